@@ -1,14 +1,10 @@
 """Hash keys that identify a lot and its content in SQL Server warehouses."""
 
-# Which bytes of a digest each group of a GUID shows; the first three groups are little-endian.
-GUID_BYTES = ((3, 2, 1, 0), (5, 4), (7, 6), (8, 9), (10, 11, 12, 13, 14, 15))
-
 
 def guid(hex_digest: str) -> str:
-    """The first 16 bytes of a hexadecimal digest, written as an upper-case GUID."""
-    groups = [", ".join(f"substr({hex_digest}, {2 * byte + 1}, 2)" for byte in group) for group in GUID_BYTES]
-    pieces = ", '-', ".join(groups)
-    return f"upper(concat({pieces}))"
+    """The first 16 bytes of a hexadecimal digest as an upper-case GUID, whose first three groups are little-endian."""
+    digits = f"hex(unhex(left({hex_digest}, 32)))"
+    return f"regexp_replace({digits}, '(..)(..)(..)(..)(..)(..)(..)(..)(....)', '$4$3$2$1-$6$5-$8$7-$9-')"
 
 
 def key_digest(*parts: str) -> str:

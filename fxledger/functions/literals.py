@@ -13,5 +13,6 @@ def literal(value: str | int | date | datetime | None) -> str:
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, int):
         return f"{value:d}L"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would expand ${name} even inside a literal.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"

@@ -21,7 +21,10 @@ def content_differences(books: DataFrame) -> DataFrame:
         "exchange_rate": "exchange_rate",
     }
     # A row counts for its own book and against the next one, so unchanged rows cancel out.
-    votes = "stack(2, batch_id, previous_batch_id, 1, next_batch_id, batch_id, -1) AS (batch_id, previous_batch_id, vote)"
+    votes = """
+        stack(2, batch_id, previous_batch_id, 1,
+                 next_batch_id, batch_id, -1) AS (batch_id, previous_batch_id, vote)
+    """
     return (
         with_book_order(books)
         .selectExpr("ledger_id", votes, *[f"{value} AS {name}" for name, value in content.items()])

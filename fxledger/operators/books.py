@@ -101,8 +101,10 @@ def with_hash_keys(lots: DataFrame, scale: int = CENTS) -> DataFrame:
     """Add ``natural_key``, a hash of the lot's place in its ledger, and ``version_key``, of its content too."""
     place = ["date_id", "lot_order"]
     return lots.selectExpr(
-        "*", f"{key_digest(*place)} AS _place", f"{key_digest(*place, *compared_values(scale))} AS _content"
-    ).selectExpr(*lots.columns, f"{guid('_place')} AS natural_key", f"{guid('_content')} AS version_key")
+        "*",
+        f"{guid(key_digest(*place))} AS natural_key",
+        f"{guid(key_digest(*place, *compared_values(scale)))} AS version_key",
+    )
 
 
 def income_date_bounds(

@@ -31,7 +31,8 @@ def ledger_gaps(
     """Per ledger, the unbroken runs of unrated days within the bounds of its latest book."""
     bounds = keep_latest(income_date_bounds(books, calendar, cover_exchange_dates))
     islands = date_islands(missing_rate_days(calendar.days(books.sparkSession), rates))
-    return clip_to_islands(bounds, islands).selectExpr("ledger_id", "first_day", "last_day", f"{DAY_COUNT} AS day_count")
+    gaps = clip_to_islands(bounds, islands)
+    return gaps.selectExpr("ledger_id", "first_day", "last_day", f"{DAY_COUNT} AS day_count")
 
 
 def ledger_periods(
@@ -58,11 +59,13 @@ def book_coverage(books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKK
         .join(rates, "date_id", "left")
         .selectExpr("day", "rate IS NULL AS unrated", "count_if(rate IS NULL) OVER (ORDER BY day) AS unrated_so_far")
     )
+    at_start = days.selectExpr("day AS first_day", "unrated_so_far - int(unrated) AS unrated_before")
+    at_end = days.selectExpr("day AS last_day", "unrated_so_far")
     dated = books.selectExpr("*", "date(income_date) AS day").join(days, "day", "left")
     return (
         income_date_bounds(dated, calendar, also=["count_if(unrated) AS unrated_lots"])
-        .join(days.selectExpr("day AS first_day", "unrated_so_far - int(unrated) AS unrated_before"), "first_day", "left")
-        .join(days.selectExpr("day AS last_day", "unrated_so_far"), "last_day", "left")
+        .join(at_start, "first_day", "left")
+        .join(at_end, "last_day", "left")
         .selectExpr(
             *BOOK_KEY,
             f"{date_key('first_day')} AS first_date_id",

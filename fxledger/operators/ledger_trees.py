@@ -19,7 +19,10 @@ def tree_roots(ledgers: DataFrame) -> DataFrame:
         CASE WHEN ends THEN IF(ahead IS NULL, 'rooted', 'broken') ELSE IF(ring_id IS NULL, 'below_ring', 'in_ring') END
     """
     return walks.join(ring_members(walks), "node", "left").selectExpr(
-        "node AS ledger_id", "IF(ends, top, NULL) AS root_id", "IF(ends, int(hops), NULL) AS depth", f"{status} AS status"
+        "node AS ledger_id",
+        "IF(ends, top, NULL) AS root_id",
+        "IF(ends, int(hops), NULL) AS depth",
+        f"{status} AS status",
     )
 
 
@@ -31,7 +34,7 @@ def group_totals(quarter_values: DataFrame, ledgers: DataFrame) -> DataFrame:
     """
     links = _management_links(ledgers)
     with_rings = links.join(ring_members(follow_links(links)), "node", "left")
-    tree = with_rings.selectExpr("node", "CASE WHEN ring_id IS NULL THEN parent WHEN ring_id <> node THEN ring_id END AS parent")
+    tree = with_rings.selectExpr("node", "IF(ring_id IS NULL, parent, nullif(ring_id, node)) AS parent")
     own = quarter_values.selectExpr("ledger_id AS node", *QUARTER, "1L AS ledger_count", "income_value")
     named_by_others = links.where("parent <> node").selectExpr("parent AS node").distinct()
     managers = with_rings.join(named_by_others, "node", "left_semi").selectExpr(

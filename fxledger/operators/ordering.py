@@ -9,9 +9,11 @@ results are exact, and the same for any choice of cuts.
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fxledger.functions.literals import literal
+
 SAMPLES_PER_TASK = 16
 MAX_SAMPLES = 16_384
 SMALL_GROUP_ROWS = 10_000
@@ -41,14 +43,15 @@ def scan_groups(
             more, to sample instead because it is cheaper to compute.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
-    slice_no = _slice_number(rows if sample_from is None else sample_from, by, order)
-    if slice_no is None:
+    cuts = _sample_cuts(rows if sample_from is None else sample_from, by, order)
+    if not cuts:
         windows = _window_columns(by, order, position, running, overall, previous)
         return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in windows.items()])
 
-    sliced = rows.withColumn("_slice", slice_no)
+    is_crowded = f"{_group_hash(by)} IN ({', '.join(map(literal, sorted({cut.group for cut in cuts})))})"
+    sliced = _with_slices(rows, _place(by, order), is_crowded, [cut.place for cut in cuts])
     summed = {**running, **({position: "1L"} if position else {})}
-    carried = _carry_over(sliced.where("_slice >= 0"), by, order, summed, overall, previous)
+    carried = _carry_over(sliced.where(is_crowded), by, order, summed, overall, previous)
     same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in [*by, "_slice"])
     # There is one carried row per slice, and there are at most two slices per sampled row.
     joined = sliced.alias("own").join(F.broadcast(carried).alias("carried"), F.expr(same_slice), "left")
@@ -141,46 +144,53 @@ def _carry_over(
     return per_slice.selectExpr(*by, "_slice", f"struct({', '.join(fields)}) AS _carried")
 
 
-def _slice_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that never falls along the order of a crowded group and is -1 in other groups.
+def _group_hash(by: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(by) or 0})"
+
+
+def _place(by: Sequence[str], order: Sequence[str]) -> str:
+    """SQL: a value that sorts the rows of each group in order."""
+    return f"struct({_group_hash(by)} AS _group, {', '.join(order)})"
+
+
+def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """The sampled rows of crowded groups, sorted, each with its ``group`` hash and its ``place`` as JSON.
 
-    A group is crowded if it holds more than one task's share of the rows. None means that no group is.
+    A group is crowded if it holds over half of one task's share of the rows and is not small anyway.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     sample_size = min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)
-    group = f"xxhash64({', '.join(by) or 0})"
-    place = f"struct({group} AS _group, {', '.join(order)})"
+    key = [*by, *order]
 
     # The lowest hash of each hash bucket is a uniform sample of fixed size that needs no row count.
     sample = (
-        rows.selectExpr(*by, *order, f"xxhash64({', '.join([*by, *order])}) AS _draw")
+        rows.selectExpr(*key, f"xxhash64({', '.join(key)}) AS _draw")
         .groupBy(F.expr(f"pmod(_draw, {sample_size})"))
-        .agg(F.expr("count(*) AS _rows"), *[F.expr(f"min_by({c}, _draw) AS {c}") for c in [*by, *order]])
-        .selectExpr("_rows", f"{place} AS _place")
+        .agg(F.expr("count(*) AS _rows"), *[F.expr(f"min_by({name}, _draw) AS {name}") for name in key])
+        .selectExpr("_rows", f"{_place(by, order)} AS _place")
+        .orderBy("_place")
+        .selectExpr("_rows AS bucket_rows", "_place._group AS group", "to_json(_place) AS place")
+        .take(sample_size)
     )
-    drawn = sample.selectExpr("_rows AS bucket_rows", "_place._group AS group", "to_json(_place) AS cut").collect()
-    row_count = sum(draw.bucket_rows for draw in drawn)
+    row_count = sum(draw.bucket_rows for draw in sample)
     crowded = {
-        key
-        for key, hits in Counter(draw.group for draw in drawn).items()
-        if not by or (hits >= SAMPLES_PER_TASK // 2 and hits * row_count >= SMALL_GROUP_ROWS * len(drawn))
+        group
+        for group, hits in Counter(draw.group for draw in sample).items()
+        if not by or (hits > SAMPLES_PER_TASK // 2 and hits * row_count >= SMALL_GROUP_ROWS * len(sample))
     }
-    if not crowded:
-        return None
-
-    cuts = [draw.cut for draw in drawn if draw.group in crowded]
-    cut_type = f"array<{sample.schema['_place'].dataType.simpleString()}>"
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    is_crowded = F.expr(f"{group} IN ({', '.join(f'{key}L' for key in sorted(crowded))})")
-    return F.when(is_crowded, _bisect(sorted_cuts, len(cuts), F.expr(place))).otherwise(-1)
-
-
-def _bisect(cuts: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most the value, by binary search."""
-    strides = ", ".join(str(2**power) for power in reversed(range(size.bit_length())))
-    return F.aggregate(
-        F.expr(f"array({strides})"),
-        F.lit(0),
-        lambda found, stride: F.when(F.try_element_at(cuts, found + stride) <= value, found + stride).otherwise(found),
-    )
+    return [draw for draw in sample if draw.group in crowded]
+
+
+def _with_slices(rows: DataFrame, place: str, is_crowded: str, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: in crowded groups the number of cuts up to the row, elsewhere null.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    sliced = rows.selectExpr("*", f"{place} AS _place", f"IF({is_crowded}, 0, NULL) AS _slice")
+    cut_type = f"array<{dict(sliced.dtypes)['_place']}>"
+    for step in reversed(range(len(cuts).bit_length())):
+        midpoints = literal(f"[{','.join(cuts[2**step - 1 :: 2 ** (step + 1)])}]")
+        is_past = f"(get(from_json({midpoints}, '{cut_type}'), _slice) <= _place) IS TRUE"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice * 2 + int({is_past})"))
+    return sliced.drop("_place")

@@ -125,10 +125,11 @@ def rate_differences(stored: DataFrame, quotes: DataFrame, calendar: Calendar) -
     status = """
         CASE WHEN stored_rate IS NULL THEN 'missing' WHEN published_rate IS NULL THEN 'unsupported' ELSE 'stale' END
     """
+    published = published_dollar_rates(quotes, calendar).selectExpr("date_id", "rate AS published_rate")
     return (
         stored.where(calendar.holds_key("date_id"))
         .selectExpr("date_id", "rate AS stored_rate")
-        .join(published_dollar_rates(quotes, calendar).selectExpr("date_id", "rate AS published_rate"), "date_id", "full")
+        .join(published, "date_id", "full")
         .where("NOT stored_rate <=> published_rate")
         .selectExpr("date_id", f"{status} AS status", "stored_rate", "published_rate")
     )

@@ -91,7 +91,7 @@ def top_ledgers(quarter_values: DataFrame, places: int = 10) -> DataFrame:
     bucket = f"{quarter}, bucket"
     best_first = "ORDER BY income_value DESC, ledger_id"
     return (
-        quarter_values.selectExpr(*LEDGER_QUARTER, "income_value", f"pmod(hash(ledger_id), {RANKING_BUCKETS}) AS bucket")
+        quarter_values.selectExpr("*", f"pmod(hash(ledger_id), {RANKING_BUCKETS}) AS bucket")
         .selectExpr(
             "*",
             f"row_number() OVER ({bucket} {best_first}) AS bucket_place",
@@ -155,7 +155,10 @@ def bank_spreads(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOK
 
 def dollar_balances(history: DataFrame, rates: DataFrame) -> DataFrame:
     """Each ledger's unsold dollars after every day with a receipt or sale, and their official value."""
-    movements = "stack(2, date_id, income_usd, NULL, exchange_date_id, NULL, exchange_value) AS (date_id, received, sold)"
+    movements = """
+        stack(2, date_id, income_usd, NULL,
+                 exchange_date_id, NULL, exchange_value) AS (date_id, received, sold)
+    """
     balance = "sum(received_usd - sold_usd) OVER (PARTITION BY ledger_id ORDER BY date_id ROWS UNBOUNDED PRECEDING)"
     return (
         current_versions(history)

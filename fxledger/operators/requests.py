@@ -62,7 +62,8 @@ def income_in_ranges(requests: DataFrame, history: DataFrame, calendar: Calendar
     A range is the difference of two running totals over the calendar, so no request meets a lot. The
     totals have one row per day, which bounds their window and their broadcasts.
     """
-    daily = current_versions(history).groupBy("date_id").agg(F.expr("count(*) AS lots"), F.expr("sum(income_usd) AS usd"))
+    lots = current_versions(history)
+    daily = lots.groupBy("date_id").agg(F.expr("count(*) AS lots"), F.expr("sum(income_usd) AS usd"))
 
     def totals(until: str) -> str:
         so_far = f"OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"

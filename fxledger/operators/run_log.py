@@ -64,7 +64,7 @@ def root_causes(log: DataFrame) -> DataFrame:
     # Causes are reduced to one row per run before the run's ledger is looked up.
     per_run = (
         failed.join(passed_on, "log_id", "left_anti")
-        .selectExpr(NAMED_STEP, "regexp_replace(error_text, '[0-9]+', '#') AS message", "ledger_id", "main_id", "started_at")
+        .selectExpr("* EXCEPT (step)", NAMED_STEP, "regexp_replace(error_text, '[0-9]+', '#') AS message")
         .groupBy("step", "message", "ledger_id", "main_id")
         .agg(F.expr("count(*) AS causes"), F.expr("min(started_at) AS first_at"), F.expr("max(started_at) AS last_at"))
     )

@@ -36,7 +36,8 @@ def income_tax(income: str, year: str, scale: TaxScale) -> str:
             for bracket, lower in zip(brackets, lower_percents)
         )
 
-    cases = " ".join(f"WHEN {year} >= {since} THEN {due(sorted(scale[since]))}" for since in sorted(scale, reverse=True))
+    newest_first = sorted(scale.items(), reverse=True)
+    cases = " ".join(f"WHEN {year} >= {since} THEN {due(sorted(brackets))}" for since, brackets in newest_first)
     return as_total(f"round(CASE {cases} END)")
 
 

@@ -99,8 +99,7 @@ def pricing_obstacles(history: DataFrame, rates: DataFrame) -> DataFrame:
     """
     return (
         lookup_rates(current_versions(history), rates)
-        .selectExpr(
-            "version_id", "ledger_id", "date_id", "exchange_date_id", "income_usd", "exchange_value", f"{reason} AS reason"
-        )
+        .selectExpr("*", f"{reason} AS reason")
         .where("reason IS NOT NULL")
+        .select("version_id", "ledger_id", "date_id", "exchange_date_id", "income_usd", "exchange_value", "reason")
     )

@@ -1,4 +1,6 @@
-WITH lots AS (SELECT *, [income_usd, exchange_date_id, exchange_value, exchange_rate] AS content FROM $latest_book_lots),
+WITH lots AS (
+    SELECT *, [income_usd, exchange_date_id, exchange_value, exchange_rate] AS content FROM $latest_book_lots
+),
 open_versions AS (
     SELECT *, [income_usd, exchange_date_id, exchange_value, exchange_rate] AS content
     FROM income_history

@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
 from fxledger.operators.history import last_version_id, new_versions, versions_to_close
@@ -30,8 +29,10 @@ def read_history(snapshot: Snapshot) -> DataFrame:
     if not snapshot.is_empty(RECENT_VERSIONS):
         history = history.unionByName(snapshot.read(RECENT_VERSIONS))
     if not snapshot.is_empty(RECENT_CLOSURES):
-        history = history.join(snapshot.read(RECENT_CLOSURES), "version_id", "left").withColumns(
-            {"end_batch_id": F.coalesce("closed_by", "end_batch_id"), "changed_at": F.coalesce("closed_at", "changed_at")}
+        history = history.join(snapshot.read(RECENT_CLOSURES), "version_id", "left").selectExpr(
+            "* EXCEPT (end_batch_id, changed_at)",
+            "coalesce(closed_by, end_batch_id) AS end_batch_id",
+            "coalesce(closed_at, changed_at) AS changed_at",
         )
     return history.selectExpr(*columns)
 

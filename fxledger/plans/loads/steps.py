@@ -17,7 +17,7 @@ from fxledger.operators.coverage import PERIOD_KEYS, shared_periods
 from fxledger.operators.valuation import build_fact_income
 from fxledger.plans.history.store import HISTORY, read_history, replace_history
 from fxledger.plans.rates.landing import LANDED_QUOTES, land_quotes
-from fxledger.schemas import SCHEMAS
+from fxledger.schemas import FACT_SCHEMA, SCHEMAS
 from fxledger.storage.audit import RunLog, describe, utc_now
 from fxledger.storage.scratch import materialize_counting
 from fxledger.storage.warehouse import Transaction, Warehouse, empty_table
@@ -162,6 +162,7 @@ def open_load(
     now = now or utc_now()
     log = RunLog(warehouse)
     with log.step(name, now=now, **asdict(options.calendar)), warehouse.transaction() as transaction:
-        for table in (BATCHES, RATES, HISTORY, FACTS):
+        for table in (BATCHES, RATES, HISTORY):
             transaction.create(table, SCHEMAS[table])
+        transaction.create(FACTS, FACT_SCHEMA)
         yield Load(transaction, log, now, options)

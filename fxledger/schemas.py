@@ -20,10 +20,6 @@ SCHEMAS = {
         "exchange_value DECIMAL(19,4), exchange_rate DECIMAL(19,4), created_at TIMESTAMP_NTZ, "
         "changed_at TIMESTAMP_NTZ"
     ),
-    "fact_income": (
-        "fact_id BIGINT, version_id BIGINT, kind STRING, ledger_id BIGINT, date_id BIGINT, "
-        "batch_id BIGINT, income_value DECIMAL(19,4), created_at TIMESTAMP_NTZ, calendar_year INT"
-    ),
     "workbook_files": (
         "file_id BIGINT, ledger_id BIGINT, file_name STRING, saved_at TIMESTAMP_NTZ, content BINARY"
     ),
@@ -54,3 +50,8 @@ SCHEMAS = {
         "info STRING, error_text STRING"
     ),
 }
+
+FACT_SCHEMA = (
+    "fact_id BIGINT, version_id BIGINT, kind STRING, ledger_id BIGINT, date_id BIGINT, batch_id BIGINT, "
+    "income_value DECIMAL(19,4), created_at TIMESTAMP_NTZ, calendar_year INT"
+)

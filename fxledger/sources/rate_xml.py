@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxledger.functions.dates import parse_dotted_date
 from fxledger.functions.money import parse_comma_decimal
 from fxledger.functions.text import parse_integer
+from fxledger.storage.files import listed_files
 
 # All fields are read as text: as a decimal, Spark would take 61,9057 for 619057.
 ANSWER_SCHEMA = "Record ARRAY<STRUCT<_Date: STRING, Nominal: STRING, Value: STRING>>, _corrupt_record STRING"
@@ -21,8 +22,9 @@ QUOTE_COLUMNS = tuple(_FIELDS)
 # So the first and the last tag are renamed: the text then parses only if they belong to each other.
 _ASIDES = r"(?:\s++|<\?(?>.*?\?>)|<!--(?>.*?-->))*+"
 _PROLOG = rf"\A\x{{FEFF}}?{_ASIDES}(?:<!DOCTYPE[^>\[]*+(?:\[.*?\])?\s*>{_ASIDES})?"
-_ROOT_WITH_CONTENT = rf"(?s)({_PROLOG})<([^\s/>]++)(.*)</\2\s*>{_ASIDES}\z"
-_EMPTY_ROOT = rf"""(?s){_PROLOG}<(?:[^<>"\x27]++|"[^"]*+"|\x27[^\x27]*+\x27)++(?<=/)>{_ASIDES}\z"""
+_TAG_BODY = r'(?:[^<>"\x27]++|"[^"]*+"|\x27[^\x27]*+\x27)*+'
+_ROOT_WITH_CONTENT = rf"(?s)({_PROLOG})<([^\s/>]++)({_TAG_BODY}(?<!/)>.*)</\2\s*>{_ASIDES}\z"
+_EMPTY_ROOT = rf"(?s){_PROLOG}<{_TAG_BODY}(?<=/)>{_ASIDES}\z"
 
 
 def read_rate_xml(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,10 +33,12 @@ def read_rate_xml(spark: SparkSession, folder: str) -> DataFrame:
     Files are read as UTF-8. Quotes are ASCII, so they also survive in a single-byte encoding.
     """
     digits = r"regexp_extract(path, r'/(-?\d+)(\.xml)?\z', 1)"
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
-        f"coalesce(try_cast({digits} AS BIGINT), raise_error('no payload id in ' || path)) AS payload_id",
-        "make_valid_utf8(string(content)) AS body",
-    )
+    payload_id = f"coalesce(try_cast({digits} AS BIGINT), raise_error('no payload id in ' || path)) AS payload_id"
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    # Spark lists empty files but gives no row for them.
+    empty = listed_files(files).selectExpr(payload_id).join(files.selectExpr(payload_id), "payload_id", "left_anti")
+    bodies = files.selectExpr(payload_id, "make_valid_utf8(string(content)) AS body")
+    return bodies.unionByName(empty.selectExpr("*", "'' AS body"))
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:

@@ -59,13 +59,19 @@ def start_stream(
                 apply(transaction, batch)
                 transaction.marks[mark] = number
 
-    writer = rows.writeStream.foreachBatch(publish).outputMode("update")
+    writer = (
+        rows.writeStream.foreachBatch(publish)
+        .outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if state_partitions is None:
+        return writer.start()
     # A query keeps the number of state partitions that the session has when it first starts.
     settings = warehouse.spark.conf
     usual_partitions = settings.get(_PARTITIONS_SETTING)
-    settings.set(_PARTITIONS_SETTING, state_partitions or usual_partitions)
+    settings.set(_PARTITIONS_SETTING, state_partitions)
     try:
-        return writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
+        return writer.start()
     finally:
         settings.set(_PARTITIONS_SETTING, usual_partitions)
