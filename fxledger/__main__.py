@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from fxledger.jobs import JOBS, summary, writes_tables
+from fxledger.jobs import JOBS, summary, takes
 from fxledger.session import build_session
 
 
@@ -16,6 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'fxledger list'")
     run.add_argument("data_dir", help="folder that holds <table>.parquet")
     run.add_argument("--warehouse", help="root of the warehouse, for jobs that write tables")
+    run.add_argument("--dry-run", action="store_true", help="only report what a maintenance job would change")
     run.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
     run.add_argument("--master", help="Spark master, unless the launcher sets one")
     return parser
@@ -28,13 +29,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in JOBS:
             print(f"{name:34}{summary(name)}")
         return
-    if options.warehouse and not writes_tables(options.job):
+    if options.warehouse and not takes(options.job, "output_dir"):
         parser.error(f"{options.job} writes no tables, so it takes no --warehouse")
+    if options.dry_run and not takes(options.job, "dry_run"):
+        parser.error(f"{options.job} has no dry run")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fxledger").setLevel(logging.INFO)
-    output = {"output_dir": options.warehouse} if options.warehouse else {}
-    result = JOBS[options.job](build_session(options.master), options.data_dir, **output)
+    given = {"output_dir": options.warehouse, "dry_run": options.dry_run}
+    parameters = {name: value for name, value in given.items() if value}
+    result = JOBS[options.job](build_session(options.master), options.data_dir, **parameters)
     if options.result:
         result.write.parquet(options.result)
     else:

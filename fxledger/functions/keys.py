@@ -1,4 +1,4 @@
-"""Hash keys that identify a lot and its content in SQL Server warehouses."""
+"""Hash keys, written as GUIDs, by which other systems identify a lot and its content."""
 
 
 def guid(hex_digest: str) -> str:

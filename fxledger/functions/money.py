@@ -41,6 +41,6 @@ def parse_comma_decimal(text: str) -> str:
 
 def decimal_to_string(value: str) -> str:
     """A decimal in plain digits, without trailing zeros and without a point if it is whole."""
-    # Unlike cast, try_cast never writes an exponent, whatever the session's ANSI mode.
-    digits = f"try_cast(CAST({value} AS DECIMAL(36,16)) AS STRING)"
+    # Adding 0.0 makes sure of a point. Unlike cast, try_cast writes no exponent in any ANSI mode.
+    digits = f"try_cast({value} + 0.0 AS STRING)"
     return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {digits}))"

@@ -32,6 +32,6 @@ def summary(name: str) -> str:
     return inspect.getdoc(JOBS[name]).splitlines()[0]
 
 
-def writes_tables(name: str) -> bool:
-    """Whether a job keeps a warehouse, and so takes an ``output_dir``."""
-    return "output_dir" in inspect.signature(JOBS[name]).parameters
+def takes(name: str, parameter: str) -> bool:
+    """Whether a job has an optional parameter, such as ``output_dir`` if it writes tables."""
+    return parameter in inspect.signature(JOBS[name]).parameters

@@ -59,6 +59,8 @@ def _examples(history: DataFrame, cutoff: date, calendar: Calendar) -> DataFrame
         .groupBy("ledger_id", "date_id")
         .agg(F.expr("sum(income_usd) AS usd"))
         .selectExpr("ledger_id", f"{key_date('date_id')} AS day", "usd")
+        # A ledger now has at most one row per day; shuffle those, not their copies for each origin.
+        .repartition("ledger_id")
         .selectExpr("*", f"explode(array({origins})) AS origin")
         .where("day < add_months(origin, 3)")
         .selectExpr(

@@ -13,6 +13,7 @@ from fxledger.functions.dates import date_key, dotted_date
 from fxledger.functions.keys import guid, key_digest
 from fxledger.functions.money import decimal_to_string
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.combine import lookup
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS, LOT_VALUES
 
@@ -37,7 +38,7 @@ def latest_books(books: DataFrame) -> DataFrame:
     """The rows of each ledger's highest batch."""
     salted = books.selectExpr("*", _SALT)
     latest = keep_latest(salted.select(*_SALTED_BOOK).distinct())
-    return salted.join(latest, _SALTED_BOOK, "left_semi").selectExpr(*books.columns)
+    return lookup(salted, latest, _SALTED_BOOK, "left_semi").selectExpr(*books.columns)
 
 
 def with_book_order(rows: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_book_order(rows: DataFrame) -> DataFrame:
             f"min(batch_id) OVER (PARTITION BY ledger_id ORDER BY batch_id DESC {others}) AS next_batch_id",
         )
     )
-    return salted.join(order, _SALTED_BOOK).drop("_salt")
+    return lookup(salted, order, _SALTED_BOOK).drop("_salt")
 
 
 def is_dropped(calendar: Calendar) -> str:

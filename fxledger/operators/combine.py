@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from fxledger.storage.scratch import materialize
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
@@ -12,10 +14,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, among which one key may dominate, to an aggregate by that key.
+    """Join many rows, among which one key may dominate, to an aggregate by that key.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would not be shuffled again, so it is rebalanced first.
-    Whether it is small enough to broadcast instead is left to Spark's size check.
+    The planner takes an aggregate to be as large as its input, and cannot split a skewed join that reads
+    straight from one. So unless it is small even by that estimate, the aggregate is written first. Spark
+    then broadcasts it if its true size allows, and otherwise shuffles and splits the dominant key.
     """
-    return rows.join(per_key.hint("rebalance"), list(on), how)
+    return rows.join(per_key if _is_known_small(per_key) else materialize(per_key), list(on), how)
+
+
+def _is_known_small(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

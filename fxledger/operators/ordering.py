@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from fxledger.functions.literals import literal
 
 SAMPLES_PER_TASK = 16
-MAX_SAMPLES = 16_384
+
+# Bounds on what is collected and on what becomes part of the plan, whatever the size of the table.
+MAX_SAMPLES = 131_072
+MAX_CUTS = 16_384
+
+# A group of fewer rows is not worth cutting.
 SMALL_GROUP_ROWS = 10_000
 
 
@@ -53,7 +58,7 @@ def scan_groups(
     summed = {**running, **({position: "1L"} if position else {})}
     carried = _carry_over(sliced.where(is_crowded), by, order, summed, overall, previous)
     same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in [*by, "_slice"])
-    # There is one carried row per slice, and there are at most two slices per sampled row.
+    # There is one carried row per slice, and there are at most two slices per cut.
     joined = sliced.alias("own").join(F.broadcast(carried).alias("carried"), F.expr(same_slice), "left")
 
     slices = [*by, "_slice"]
@@ -179,7 +184,8 @@ def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> li
         for group, hits in Counter(draw.group for draw in sample).items()
         if not by or (hits > SAMPLES_PER_TASK // 2 and hits * row_count >= SMALL_GROUP_ROWS * len(sample))
     }
-    return [draw for draw in sample if draw.group in crowded]
+    cuts = [draw for draw in sample if draw.group in crowded]
+    return cuts[:: len(cuts) // MAX_CUTS + 1]
 
 
 def _with_slices(rows: DataFrame, place: str, is_crowded: str, cuts: Sequence[str]) -> DataFrame:

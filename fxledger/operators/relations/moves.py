@@ -37,7 +37,7 @@ def _claims(related: RelatedTables, reference: Reference) -> list[DataFrame]:
 def collide_together(claims: DataFrame, moves: DataFrame) -> DataFrame:
     """The moves whose old key shares a claim with the new key, or with another key that moves to it."""
     parties = moves.selectExpr("explode(array(old_key, new_key)) AS holder", "new_key").distinct()
-    held = lookup(claims, parties, ["holder"]).distinct()
+    held = materialize(lookup(claims, parties, ["holder"]).distinct())
     contested = held.groupBy("new_key", "claim").count().where("count > 1")
     colliding = lookup(held, contested, ["new_key", "claim"], "left_semi").where("holder <> new_key")
     return colliding.selectExpr("holder AS old_key", "new_key")
@@ -48,21 +48,18 @@ def collide_alone(claims: DataFrame, moves: DataFrame) -> DataFrame:
 
     The smaller party's claims are looked up among the larger's, so a large party is never repeated per move.
     """
-    sizes = claims.groupBy("holder").count()
-    probes = (
-        moves.join(sizes.selectExpr("holder AS old_key", "count AS old_size"), "old_key")
-        .join(sizes.selectExpr("holder AS new_key", "count AS new_size"), "new_key")
-        .selectExpr(
-            *MOVE,
-            "IF(old_size <= new_size, old_key, new_key) AS holder",
-            "IF(old_size <= new_size, new_key, old_key) AS rival",
-        )
-    )
-    return (
-        lookup(claims, probes, ["holder"])
-        .join(claims.selectExpr("holder AS rival", "claim").distinct(), ["rival", "claim"], "left_semi")
-        .select(*MOVE)
+    parties = moves.selectExpr("explode(array(old_key, new_key)) AS holder").distinct()
+    held = materialize(lookup(claims, parties, ["holder"], "left_semi").distinct())
+    sizes = held.groupBy("holder").count()
+    for side in ("old", "new"):
+        moves = lookup(moves, sizes.toDF(f"{side}_key", f"{side}_size"), [f"{side}_key"])
+    probes = moves.selectExpr(
+        *MOVE,
+        "IF(old_size <= new_size, old_key, new_key) AS holder",
+        "IF(old_size <= new_size, new_key, old_key) AS rival",
     )
+    rivals = held.withColumnRenamed("holder", "rival")
+    return held.join(probes, "holder").join(rivals, ["rival", "claim"], "left_semi").select(*MOVE)
 
 
 def judge_moves(

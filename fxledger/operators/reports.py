@@ -7,6 +7,8 @@ totals, whose number per ledger is bounded by the calendar.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.functions.dates import key_date
+from fxledger.functions.literals import literal
 from fxledger.functions.money import as_total, product, total
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.history import current_versions, exchanged_lots
@@ -62,21 +64,34 @@ def annual_statements(
 
 
 def calendar_rollup(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
-    """Lots, distinct ledgers and income of every day, month, quarter and year, and of all time."""
-    month = "concat(calendar_year, '-', lpad(date_id DIV 100 % 100, 2, '0'))"
-    periods = f"""
-        array(concat({month}, '-', lpad(date_id % 100, 2, '0')), {month},
-              concat(calendar_year, '-Q', calendar_quarter), string(calendar_year), 'all')
+    """Lots, distinct ledgers and income of every day, month, quarter and year, and of all time.
+
+    A ledger is counted on its first day in each period. Distinct counts thereby add up like the other
+    figures, and all levels follow from the daily totals.
     """
+    patterns = {"month": "yyyy-MM", "quarter": "yyyy-'Q'Q", "year": "yyyy"}
+    opens = {
+        "yyyy-MM-dd": "true",
+        **{pattern: f"(day_before >= trunc(day, '{unit}')) IS NOT TRUE" for unit, pattern in patterns.items()},
+        "'all'": "day_before IS NULL",
+    }
+    levels = ", ".join(f"date_format(day, {literal(pattern)}), ledgers{level}" for level, pattern in enumerate(opens))
     return (
         reportable_lots(current_versions(history), rates, calendar)
-        .groupBy(*LEDGER_QUARTER, "date_id")
+        .groupBy("ledger_id", F.expr(f"{key_date('date_id')} AS day"))
         .agg(F.expr("count(*) AS lots"), F.expr(f"{total(LOT_VALUE)} AS value"))
-        .selectExpr(f"explode({periods}) AS period", "ledger_id", "lots", "value")
+        .selectExpr("*", "lag(day) OVER (PARTITION BY ledger_id ORDER BY day) AS day_before")
+        .groupBy("day")
+        .agg(
+            F.expr("sum(lots) AS lots"),
+            F.expr("sum(value) AS value"),
+            *[F.expr(f"count_if({condition}) AS ledgers{level}") for level, condition in enumerate(opens.values())],
+        )
+        .selectExpr(f"stack({len(opens)}, {levels}) AS (period, ledgers)", "lots", "value")
         .groupBy("period")
         .agg(
             F.expr("sum(lots) AS lot_count"),
-            F.expr("count(DISTINCT ledger_id) AS ledger_count"),
+            F.expr("sum(ledgers) AS ledger_count"),
             F.expr(f"{total('value')} AS income_value"),
         )
     )

@@ -54,7 +54,7 @@ def _is_enough(overlap: str, sizes: str, threshold: Fraction) -> str:
 def _group_copies(receipts: DataFrame, min_receipts: int) -> DataFrame:
     """Each ledger's ``size``, and the ``original`` and number of ``copies`` with the same 128-bit fingerprint."""
     fingerprint = ["size", "hash1", "hash2"]
-    profiles = (
+    profiles = materialize(
         receipts.groupBy("ledger_id")
         .agg(
             F.expr("count(*) AS size"),

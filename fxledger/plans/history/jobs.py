@@ -31,7 +31,7 @@ def stage_income_lots(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def lot_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each lot the identity and content GUIDs by which a SQL Server warehouse knows it."""
+    """Give each lot the identity and content GUIDs by which other systems know it."""
     keyed = books.with_hash_keys(books.stage_lots(read_table(spark, data_dir, "income_book")))
     return keyed.select("row_id", "ledger_id", "batch_id", "natural_key", "version_key")
 

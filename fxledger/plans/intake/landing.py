@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.operators.combine import lookup
 from fxledger.schemas import BOOK_CELLS
 from fxledger.sources.sheets import conform_income_book, rejected_sheets
 from fxledger.sources.tables import spread
@@ -23,8 +24,9 @@ WORKBOOK_QUARANTINE = "rejected_workbooks"
 SHEET_ROWS = "sheet_books"
 SHEET_QUARANTINE = "rejected_sheets"
 
-_INDEX_COLUMNS = ("ledger_id", "file_id", "saved_at", "row_count", "income_usd")
-_ROW_COLUMNS = ("ledger_id", "file_id", "row_no", *BOOK_CELLS)
+_FILE_KEY = ["ledger_id", "file_id"]
+_INDEX_COLUMNS = (*_FILE_KEY, "saved_at", "row_count", "income_usd")
+_ROW_COLUMNS = (*_FILE_KEY, "row_no", *BOOK_CELLS)
 
 
 def land_workbooks(
@@ -34,22 +36,27 @@ def land_workbooks(
     rows = materialize(workbook_rows(files, sheet))
     verdicts = materialize(workbook_verdicts(rows))
     rejected = verdicts.where("status <> 'accepted'").selectExpr("file_id", "ledger_id", "status AS reason")
-    quarantined = transaction.append_missing(WORKBOOK_QUARANTINE, rejected, ["file_id"])
+    quarantined = transaction.append_missing(WORKBOOK_QUARANTINE, rejected, _FILE_KEY)
 
     accepted = verdicts.where("status = 'accepted'").select(*_INDEX_COLUMNS)
     landed = transaction.read_or_empty(BOOK_INDEX, accepted)
     newest = F.expr(f"max_by(struct({', '.join(_INDEX_COLUMNS)}), struct({', '.join(newest_by)})) AS book")
     transaction.replace(BOOK_INDEX, landed.unionByName(accepted).groupBy("ledger_id").agg(newest).select("book.*"))
 
-    replacing = transaction.read(BOOK_INDEX).join(landed, "file_id", "left_anti")
-    new_rows = rows.where("row_no IS NOT NULL").join(replacing, "file_id", "left_semi")
+    replacing = transaction.read(BOOK_INDEX).join(landed, _FILE_KEY, "left_anti")
+    new_rows = rows.where("row_no IS NOT NULL").join(replacing, _FILE_KEY, "left_semi")
     written = transaction.append(BOOK_ROWS, new_rows.select(*_ROW_COLUMNS))
     return {"rows": written["rows"], "rejected_files": quarantined["rows"]}
 
 
 def landed_workbooks(snapshot: Snapshot) -> DataFrame:
     """The rows of every ledger's landed workbook."""
-    return snapshot.read(BOOK_ROWS).join(snapshot.read(BOOK_INDEX), "file_id", "left_semi").select(*_ROW_COLUMNS)
+    return snapshot.read(BOOK_ROWS).join(snapshot.read(BOOK_INDEX), _FILE_KEY, "left_semi").select(*_ROW_COLUMNS)
+
+
+def as_income_book(rows: DataFrame) -> DataFrame:
+    """Landed workbook or sheet rows, one book per ledger, as the books that a load takes."""
+    return rows.selectExpr("bigint(row_no) AS row_id", "ledger_id", "1L AS batch_id", *BOOK_CELLS)
 
 
 def load_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, sheet: str = DEFAULT_SHEET) -> DataFrame:
@@ -74,3 +81,12 @@ def load_sheets(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
             }
         )
     return transaction.read(SHEET_ROWS)
+
+
+def submitted_books(snapshot: Snapshot) -> DataFrame:
+    """One book per ledger from what is landed: its workbook, or else its clean sheet with the highest id."""
+    sheets = snapshot.read(SHEET_ROWS)
+    last_sheets = sheets.groupBy("ledger_id").agg(F.expr("max(sheet_id) AS sheet_id"))
+    wanted = last_sheets.join(snapshot.read(BOOK_INDEX), "ledger_id", "left_anti")
+    from_sheets = lookup(sheets, wanted, ["ledger_id", "sheet_id"], "left_semi")
+    return as_income_book(landed_workbooks(snapshot)).unionByName(as_income_book(from_sheets))

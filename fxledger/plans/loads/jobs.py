@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fxledger.operators import rates
 from fxledger.operators.history import last_version_id
 from fxledger.operators.spans import span_days
+from fxledger.operators.valuation import quarter_totals
 from fxledger.plans.history.store import HISTORY, read_history
+from fxledger.plans.intake.landing import load_sheets, load_workbooks, submitted_books
 from fxledger.plans.loads import runs
 from fxledger.plans.loads.steps import BATCHES, PERIODS, RATES, open_load
 from fxledger.plans.rates.landing import LANDED_QUOTES
@@ -88,3 +90,14 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, output_dir: str | No
     """Build a new warehouse from Excel uploads and recorded feed answers, and return its quarter totals."""
     workbooks, payloads = read_tables(spark, data_dir, "workbook_files", "rate_payloads")
     return runs.bootstrap(Warehouse(spark, output_dir), workbooks, payloads)
+
+
+def onboard_new_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring workbooks and text sheets into a running warehouse, stage by stage; return all quarter totals."""
+    warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
+    workbooks, sheets, quotes = read_tables(spark, data_dir, "workbook_files", "sheet_rows", "rate_quotes")
+    load_workbooks(warehouse, workbooks)
+    load_sheets(warehouse, sheets)
+    runs.run_extract(warehouse, submitted_books(warehouse.snapshot()), quotes)
+    runs.run_transform(warehouse)
+    return quarter_totals(runs.rebuild_facts(warehouse))

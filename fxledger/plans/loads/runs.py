@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.concurrency import side_by_side
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
 from fxledger.functions.money import TOTAL, as_total
@@ -13,10 +14,9 @@ from fxledger.operators.calendar import build_dim_date
 from fxledger.operators.rates import IS_DOLLAR
 from fxledger.operators.valuation import QUARTER, in_quarters, quarter_totals
 from fxledger.plans.calendar.store import CALENDAR_TABLE
-from fxledger.plans.intake.landing import land_workbooks, landed_workbooks
+from fxledger.plans.intake.landing import as_income_book, land_workbooks, landed_workbooks
 from fxledger.plans.loads.steps import BATCHES, FACTS, Load, LoadOptions, QuoteSource, open_load
 from fxledger.plans.rates.landing import accept_payloads
-from fxledger.schemas import BOOK_CELLS
 from fxledger.sources.rate_feed import Feed, fetch_quotes
 from fxledger.sources.rate_xml import quote_rows
 from fxledger.sources.tables import spread
@@ -62,7 +62,8 @@ def run_extract(
 ) -> int:
     """Register a batch, land the books and the quotes that they lack; return the batch id."""
     with open_load(warehouse, "extract", now, options) as load:
-        batch_id = load.register_batch()
+        batch_id = load.next_batch()
+        load.register_batch(batch_id)
         load.land_books(books)
         load.fetch_quotes(quotes, batch_id)
     return batch_id
@@ -83,12 +84,16 @@ def rebuild_facts(warehouse: Warehouse, now: datetime | None = None) -> DataFram
     return load.transaction.read(FACTS)
 
 
-def _merge_batch(load: Load, books: DataFrame, quotes: QuoteSource, batch_id: int | None = None) -> None:
-    batch_id = load.register_batch(batch_id)
+def _merge_batch(load: Load, books: DataFrame, quotes: QuoteSource, batch_id: int) -> None:
+    """All steps before the facts. Once the books are landed, rates and history don't depend on each other."""
+
+    def refresh_rates() -> None:
+        load.register_batch(batch_id)
+        load.fetch_quotes(quotes, batch_id)
+        load.merge_rates(batch_id)
+
     load.land_books(books)
-    load.fetch_quotes(quotes, batch_id)
-    load.merge_rates(batch_id)
-    load.merge_history(batch_id)
+    side_by_side(load.transaction.spark, refresh_rates, lambda: load.merge_history(batch_id))
 
 
 def run_load(
@@ -100,7 +105,7 @@ def run_load(
 ) -> DataFrame:
     """Extract, transform and rebuild the facts as one new batch; return the stored facts' quarter totals."""
     with open_load(warehouse, "load", now, options) as load:
-        _merge_batch(load, books, quotes)
+        _merge_batch(load, books, quotes, load.next_batch())
         load.fill_facts()
     return quarter_totals(load.transaction.read(FACTS), options.calendar)
 
@@ -163,9 +168,6 @@ def bootstrap(
             counts = land_workbooks(transaction, spread(workbooks, "file_id"), sheet)
             quotes = quote_rows(accept_payloads(transaction, payloads.where(IS_DOLLAR)))
             step.row_count, step.info = counts["rows"], describe(counts)
-        books = landed_workbooks(transaction).selectExpr(
-            "bigint(row_no) AS row_id", "ledger_id", "1L AS batch_id", *BOOK_CELLS
-        )
-        _merge_batch(load, books, quotes, batch_id=1)
+        _merge_batch(load, as_income_book(landed_workbooks(transaction)), quotes, batch_id=1)
         load.fill_facts()
     return quarter_totals(transaction.read(FACTS), options.calendar)

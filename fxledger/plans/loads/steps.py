@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fxledger.functions.dates import date_key, key_year
+from fxledger.functions.dates import key_year
 from fxledger.functions.literals import literal
 from fxledger.functions.money import MONEY
 from fxledger.operators import history, rates
@@ -19,8 +19,8 @@ from fxledger.plans.history.store import HISTORY, read_history, replace_history
 from fxledger.plans.rates.landing import LANDED_QUOTES, land_quotes
 from fxledger.schemas import FACT_SCHEMA, SCHEMAS
 from fxledger.storage.audit import RunLog, describe, utc_now
-from fxledger.storage.scratch import materialize_counting
-from fxledger.storage.warehouse import Transaction, Warehouse, empty_table
+from fxledger.storage.scratch import materialize_counting, scratch_scope
+from fxledger.storage.warehouse import Transaction, Warehouse, empty_table, local_rows
 
 BATCHES = "load_batches"
 LANDED_BOOKS = "landed_books"
@@ -62,17 +62,15 @@ class Load:
     def latest_batch(self) -> int | None:
         return self.transaction.read(BATCHES).selectExpr("max(batch_id)").first()[0]
 
-    def register_batch(self, batch_id: int | None = None) -> int:
-        """Register the given batch, unless it already is, or else the next one; return its id."""
-        if batch_id is None:
-            latest = self.latest_batch()
-            batch_id = 1 if latest is None else latest + 1
-        now = literal(self.now)
-        batch = self.transaction.spark.sql(
-            f"SELECT {literal(batch_id)} AS batch_id, {date_key(now)} AS date_id, {now} AS created_at"
-        )
-        self.transaction.append_missing(BATCHES, batch, ["batch_id"])
-        return batch_id
+    def next_batch(self) -> int:
+        latest = self.latest_batch()
+        return 1 if latest is None else latest + 1
+
+    def register_batch(self, batch_id: int) -> None:
+        """Add the batch, with this load's day and time, unless it is registered already."""
+        batch = {"batch_id": batch_id, "date_id": int(f"{self.now:%Y%m%d}"), "created_at": self.now}
+        rows = local_rows(self.transaction.spark, SCHEMAS[BATCHES], [batch])
+        self.transaction.append_missing(BATCHES, rows, ["batch_id"])
 
     def land_books(self, books: DataFrame) -> None:
         """Replace the landed books by each ledger's latest."""
@@ -161,7 +159,7 @@ def open_load(
     """Publish all that the block's steps write, or nothing if one fails. The log is stored either way."""
     now = now or utc_now()
     log = RunLog(warehouse)
-    with log.step(name, now=now, **asdict(options.calendar)), warehouse.transaction() as transaction:
+    with log.step(name, now=now, **asdict(options.calendar)), scratch_scope(), warehouse.transaction() as transaction:
         for table in (BATCHES, RATES, HISTORY):
             transaction.create(table, SCHEMAS[table])
         transaction.create(FACTS, FACT_SCHEMA)

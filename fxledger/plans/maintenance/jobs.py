@@ -1,4 +1,4 @@
-"""Maintenance jobs. Those that change tables publish the changed ones in their own warehouse."""
+"""Maintenance jobs. Those that change tables do so in their own warehouse, or with ``dry_run`` only report."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -10,14 +10,14 @@ from fxledger.functions.catalog import register_functions
 from fxledger.functions.literals import literal
 from fxledger.operators import ledger_trees
 from fxledger.operators.relations import deletes, impact, moves
-from fxledger.operators.relations.model import Reference, RelatedTables
+from fxledger.operators.relations.model import Change, Reference, RelatedTables
 from fxledger.operators.relations.preview import Operation, preview_steps
 from fxledger.plans.maintenance import layouts, requests
 from fxledger.plans.workspace import working_copy
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.warehouse import Warehouse
 
-_LEDGER_MOVE_COLUMNS = {"old_key": "old_ledger_id", "new_key": "new_ledger_id"}
+_LEDGER_KEYS = {"old_key": "old_ledger_id", "new_key": "new_ledger_id"}
 
 
 def _read_only(spark: SparkSession, data_dir: str, references: Sequence[Reference]) -> RelatedTables:
@@ -31,6 +31,10 @@ def _changeable(
     return warehouse, layouts.relate(warehouse.snapshot().read, references)
 
 
+def _report(change: Change, warehouse: Warehouse, dry_run: bool) -> DataFrame:
+    return change.report if dry_run else change.apply(warehouse)
+
+
 def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every row that depends on each ledger asked about, and summarize them by table and level."""
     related = _read_only(spark, data_dir, layouts.LEDGER_REFERENCES)
@@ -44,32 +48,50 @@ def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cascade_delete(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Delete the requested ledgers with all that depends on them, and list the deleted rows."""
     warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_delete(read_table(spark, data_dir, "move_requests"))
-    return deletes.plan_cascade_delete(related, "ledgers", keys).apply(warehouse).drop("action")
+    return _report(deletes.plan_cascade_delete(related, "ledgers", keys), warehouse, dry_run).drop("action")
 
 
-def bulk_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bulk_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False) -> DataFrame:
     """Delete listed ledgers with their own rows only; report what is deleted, cleared and left dangling."""
     warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_delete(read_table(spark, data_dir, "move_requests"), with_lists=True)
-    return deletes.plan_bulk_delete(related, "ledgers", keys).apply(warehouse)
+    return _report(deletes.plan_bulk_delete(related, "ledgers", keys), warehouse, dry_run)
 
 
-def repoint_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repoint_references(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Hand the rows of old ledgers to new ones, table by table, wherever no constraint forbids it."""
     warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
     mapping = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.REPOINT)
-    return moves.plan_repoint(related, "ledgers", mapping).apply(warehouse).withColumnsRenamed(_LEDGER_MOVE_COLUMNS)
+    return _report(moves.plan_repoint(related, "ledgers", mapping), warehouse, dry_run).withColumnsRenamed(_LEDGER_KEYS)
 
 
-def merge_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Fold duplicate ledgers into their survivors; rows that cannot move go with the old ledger."""
     warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
     mapping = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.MERGE)
-    return moves.plan_merge(related, "ledgers", mapping).apply(warehouse).withColumnsRenamed(_LEDGER_MOVE_COLUMNS)
+    return _report(moves.plan_merge(related, "ledgers", mapping), warehouse, dry_run).withColumnsRenamed(_LEDGER_KEYS)
+
+
+def merge_chained_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
+    """Merge every ledger straight into the end of its chain of requests, instead of refusing chains."""
+    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
+    links = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.MERGE)
+    mapping = ledger_trees.final_survivors(links, related.tables["ledgers"]).selectExpr(
+        "old_ledger_id AS old_key", "final_ledger_id AS new_key"
+    )
+    return _report(moves.plan_merge(related, "ledgers", mapping), warehouse, dry_run).withColumnsRenamed(_LEDGER_KEYS)
 
 
 def ordered_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +111,12 @@ def star_dependency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shielded_cascade_delete(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, region: str = "ASIA"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False, region: str = "ASIA"
 ) -> DataFrame:
     """Delete a region from a sales schema, keeping its suppliers and making its events anonymous."""
     warehouse, related = _changeable(spark, data_dir, output_dir, layouts.REGION_REFERENCES)
     keys = related.tables["region"].where(f"r_name = {literal(region)}").selectExpr("r_regionkey AS key")
-    return deletes.plan_cascade_delete(related, "region", keys, shielded=["supplier"]).apply(warehouse)
+    return _report(deletes.plan_cascade_delete(related, "region", keys, shielded=["supplier"]), warehouse, dry_run)
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from fxledger.functions.dates import parse_iso_time
 from fxledger.functions.money import is_plain_amount, parse_amount
 from fxledger.operators.combine import lookup
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS
+from fxledger.storage.scratch import materialize
 
 ROW_COLUMNS = ("sheet_id", "row_no", "ledger_id")
 
@@ -43,7 +44,7 @@ def rejected_sheets(sheets: DataFrame) -> DataFrame:
 def bad_cells(sheets: DataFrame) -> DataFrame:
     """Every cell that doesn't convert, with the reason and the number of such cells in its sheet."""
     per_cell = ", ".join(f"'{name}', {name}, {_reason(name)}" for name in BOOK_CELLS)
-    cells = (
+    cells = materialize(
         _bad_rows(sheets)
         .selectExpr(*ROW_COLUMNS, f"stack({len(BOOK_CELLS)}, {per_cell}) AS (column_name, cell_text, reason)")
         .where("reason IS NOT NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.functions.dates import parse_iso_time, parse_serial_time
+from fxledger.functions.literals import literal
 from fxledger.functions.money import MONEY, parse_amount, total
 from fxledger.functions.text import trimmed
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS
@@ -30,22 +31,24 @@ HEADERS = {
 FILE_COLUMNS = ("file_id", "ledger_id", "saved_at")
 
 
-def read_income_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads kept as ``<folder>/<ledger id>/<file id>[-any text].xlsx``.
+def read_income_workbooks(spark: SparkSession, location: str, ledger_id: int | None = None) -> DataFrame:
+    """The uploads kept as ``<location>/<ledger id>/<file id>[-any text].xlsx``.
 
-    A missing folder is an error, and so is an xlsx file that is named otherwise.
+    With a ``ledger_id`` the location is that ledger's one workbook, under any name, and the file's id
+    is the time of its last change. A missing location is an error, and so is a missing id.
     """
 
     def id_in_path(group: int) -> str:
         digits = rf"regexp_extract(path, r'/(\d+)/(\d+)(-[^/]*)?\.xlsx\z', {group})"
         return f"coalesce(try_cast({digits} AS BIGINT), raise_error('no ledger and file id in ' || path))"
 
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+    changed = "unix_millis(modificationTime)"
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
     return files.selectExpr(
-        f"{id_in_path(2)} AS file_id",
-        f"{id_in_path(1)} AS ledger_id",
+        f"{id_in_path(2) if ledger_id is None else changed} AS file_id",
+        f"{id_in_path(1) if ledger_id is None else literal(ledger_id)} AS ledger_id",
         "substring_index(path, '/', -1) AS file_name",
-        "TIMESTAMP_NTZ'1970-01-01' + INTERVAL '0.001' SECOND * unix_millis(modificationTime) AS saved_at",
+        f"TIMESTAMP_NTZ'1970-01-01' + INTERVAL '0.001' SECOND * {changed} AS saved_at",
         "content",
     )
 

@@ -4,15 +4,16 @@ import logging
 import secrets
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.schemas import SCHEMAS
-from fxledger.storage.warehouse import Warehouse
+from fxledger.storage.warehouse import Warehouse, local_rows
 
 LOG_TABLE = "run_log"
 LOG_SCHEMA = f"{SCHEMAS['run_log']}, dropped_count BIGINT"
@@ -55,22 +56,23 @@ class RunLog:
     def __init__(self, warehouse: Warehouse):
         self.main_id = secrets.randbits(62)
         self._warehouse = warehouse
+        self._log_ids = count(self.main_id)
         self._steps: list[Step] = []
-        self._running: list[Step] = []
+        self._running_id: ContextVar[int | None] = ContextVar("running_step", default=None)
 
     @contextmanager
     def step(self, name: str, **params: object) -> Iterator[Step]:
         """Log the block as a child of the step around it. Errors are recorded and raised again."""
         step = Step(
-            log_id=self.main_id + len(self._steps),
+            log_id=next(self._log_ids),
             main_id=self.main_id,
-            parent_id=self._running[-1].log_id if self._running else None,
+            parent_id=self._running_id.get(),
             started_at=utc_now(),
             step=name,
             params=describe(params),
         )
         self._steps.append(step)
-        self._running.append(step)
+        outer = self._running_id.set(step.log_id)
         try:
             yield step
         except BaseException as error:
@@ -81,15 +83,14 @@ class RunLog:
             step.ended_at = utc_now()
             step.duration_ms = (step.ended_at - step.started_at) // timedelta(milliseconds=1)
             logger.info("%s: %s rows, %s dropped, %s ms", name, step.row_count, step.dropped_count, step.duration_ms)
-            self._running.pop()
-            if not self._running:
+            self._running_id.reset(outer)
+            if step.parent_id is None:
                 self._store()
 
     def _store(self) -> None:
-        steps = pa.Table.from_pylist([asdict(step) for step in self._steps])
-        rows = self._warehouse.spark.createDataFrame(steps, LOG_SCHEMA)
+        rows = local_rows(self._warehouse.spark, LOG_SCHEMA, [asdict(step) for step in self._steps])
         with self._warehouse.transaction() as transaction:
-            transaction.append(LOG_TABLE, rows.coalesce(1))
+            transaction.append(LOG_TABLE, rows)
 
 
 def last_run(warehouse: Warehouse) -> DataFrame:

@@ -3,31 +3,36 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Counts = dict[str, int]
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and its path there."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
     """A folder on the cluster's file system, addressed through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, path = hadoop_path(spark, location)
+        self._path = self._system.makeQualified(path)
+        self.uri: str = self._path.toString()
 
-    @property
-    def uri(self) -> str:
-        """The location with its scheme and host."""
-        return self._system.makeQualified(self._path(self.location)).toString()
-
-    def _child(self, name: str):
-        return self._path(f"{self.location}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._system.globStatus(self._child(pattern))]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -47,7 +52,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
-            raise FileExistsError(f"{self.location}/{new_name} was written by someone else")
+            raise FileExistsError(f"{self.uri}/{new_name} was written by someone else")
 
 
 def listed_files(source: DataFrame) -> DataFrame:

@@ -1,18 +1,24 @@
 """Intermediate tables in the cluster's shared folder.
 
 A written table cuts lineage, survives the loss of executors and tells the planner its true size, so that
-it is broadcast only when it really is small.
+it is broadcast only when it really is small. Each lies in a new folder of its own, which is removed when
+the surrounding :func:`scratch_scope` ends, or else when the application does.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.storage.files import Counts, schema_ddl, write_parquet
+from fxledger.storage.files import Counts, hadoop_path, schema_ddl, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -30,11 +36,24 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fxledger-{purpose}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends. Nothing may read them afterwards."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, Counts]:
     """Compute the rows once; return them as a written table, with the number meeting each condition."""
     spark = rows.sparkSession
     location = new_location(spark, "scratch")
     counts = write_parquet(rows, location, count=conditions)
+    system, just_written = hadoop_path(spark, location)
+    if cleanup := _scope.get():
+        cleanup.callback(system.delete, just_written, True)
+    else:
+        system.deleteOnExit(just_written)
     return spark.read.schema(schema_ddl(rows)).parquet(location), counts
 
 

@@ -8,17 +8,22 @@ a job that fails earlier leaves the warehouse as it was. No file is ever changed
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
+from threading import RLock
 from typing import Any
 
-from pyspark import inheritable_thread_target
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fxledger.concurrency import side_by_side
 from fxledger.storage.files import Counts, Folder, schema_ddl, write_parquet
 from fxledger.storage.scratch import new_location
 
+# The partition column by which one write fills two tables.
+_OUTCOME = "outcome"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -40,6 +45,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def local_rows(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """A few rows of a job's own, with their fields in the schema's order. Arrow needs no Python worker for them."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)
+
+
 class Snapshot:
     """The tables and progress marks of one commit."""
 
@@ -70,6 +80,11 @@ class Snapshot:
         """The table, or no rows with the columns of ``like`` if it was never written."""
         return self.read(name) if self.has(name) else like.limit(0)
 
+    def create_views(self) -> None:
+        """Offer every table, as of this commit, to SQL users under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
 
 class Transaction(Snapshot):
     """Unpublished changes on top of a snapshot. Reads see the transaction's own writes.
@@ -96,7 +111,7 @@ class Transaction(Snapshot):
 
         The copy costs nothing: it shares the source's files, which later writes never touch.
         """
-        self.tables.setdefault(name, StoredTable(schema, [location] if location else []))
+        self.tables.setdefault(name, StoredTable(schema, [Folder(self.spark, location).uri] if location else []))
 
     def drop(self, *names: str) -> None:
         """Forget the tables, if they exist. Their files stay for readers of earlier commits."""
@@ -119,13 +134,7 @@ class Transaction(Snapshot):
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame, count: Mapping[str, str] | None = None) -> Counts:
         """Add the rows to the table."""
@@ -155,26 +164,28 @@ class Transaction(Snapshot):
         """Send each row to one of two tables in a single pass; counts ``accepted`` and ``rejected``."""
         folder = self._new_folder(accepted.table)
         outcomes = {"accepted": accepted, "rejected": rejected}
-        routed = rows.selectExpr("*", f"IF({reject_if}, 'rejected', 'accepted') AS outcome")
-        conditions = {outcome: f"outcome = '{outcome}'" for outcome in outcomes}
-        counts = write_parquet(routed, folder, ["outcome"], {**conditions, **(count or {})})
+        routed = rows.selectExpr("*", f"IF({reject_if}, 'rejected', 'accepted') AS {_OUTCOME}")
+        conditions = {outcome: f"{_OUTCOME} = '{outcome}'" for outcome in outcomes}
+        counts = write_parquet(routed, folder, [_OUTCOME], {**conditions, **(count or {})})
         for outcome, target in outcomes.items():
-            schema = schema_ddl(rows, target.columns)
-            self._record(target.table, schema, f"{folder}/outcome={outcome}", counts[outcome], target.append)
+            part = f"{folder}/{_OUTCOME}={outcome}"
+            self._record(target.table, schema_ddl(rows, target.columns), part, counts[outcome], target.append)
         return counts
 
 
 class Warehouse:
     """The tables under one root folder; without a root, a new folder in the cluster's shared one.
 
-    It expects one writer at a time. A transaction that another writer overtook fails to publish.
+    It expects one writer at a time. Threads and streams that share this object take turns; a transaction
+    that any other writer overtook fails to publish.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_location(spark, "warehouse")).rstrip("/")
+        self.root = Folder(spark, root or new_location(spark, "warehouse")).uri
         self._commits = Folder(spark, f"{self.root}/commits")
         self._last_seen = Snapshot(spark, 0, {}, {})
+        self._turn = RLock()
 
     def snapshot(self) -> Snapshot:
         """The last published state."""
@@ -193,17 +204,27 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed writes, for an operator to remove while no job runs."""
+        tables = self.snapshot().tables.values()
+        used = {folder.split(f"/{_OUTCOME}=")[0] for table in tables for folder in table.folders}
+        return sorted(set(Folder(self.spark, self.root).matching("tables/*/*")) - used)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block when it ends, or nothing if it raises."""
-        base = self.snapshot()
-        draft = Transaction(base, self.root)
-        yield draft
-        if (draft.tables, draft.marks) != (base.tables, base.marks):
-            tables = {name: asdict(table) for name, table in draft.tables.items()}
-            commit = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-            self._commits.publish_text(_commit_name(draft.version), commit)
-            self._last_seen = Snapshot(self.spark, draft.version, draft.tables, draft.marks)
+        with self._turn:
+            base = self.snapshot()
+            draft = Transaction(base, self.root)
+            yield draft
+            if (draft.tables, draft.marks) != (base.tables, base.marks):
+                self._publish(draft)
+
+    def _publish(self, draft: Transaction) -> None:
+        tables = {name: asdict(table) for name, table in draft.tables.items()}
+        commit = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
+        self._commits.publish_text(_commit_name(draft.version), commit)
+        self._last_seen = Snapshot(self.spark, draft.version, draft.tables, draft.marks)
 
 
 def _commit_name(version: int) -> str:

@@ -54,8 +54,8 @@ def watch_books(
         append_changes(transaction, materialize(replay_books(number_lots(receipts), their_history)), utc_now())
         transaction.upsert(MERGED_BOOKS, senders, ["ledger_id"])
 
-    arrivals = resolve_date_keys(read_arrivals(warehouse.spark, inbox, "income_book"), calendar)
-    return start_stream(warehouse, "books", arrivals, merge, interval)
+    arrivals = read_arrivals(warehouse.spark, inbox, "income_book", whole_deliveries=True)
+    return start_stream(warehouse, "books", resolve_date_keys(arrivals, calendar), merge, interval)
 
 
 def watch_workbooks(
@@ -119,13 +119,16 @@ def watch_quarter_totals(
     lot withdraws the totals of older ones.
     """
 
-    def add(transaction: Transaction, lots: DataFrame) -> None:
-        totals = (
-            lots.unionByName(transaction.read_or_empty(BOOK_TOTALS, lots))
-            .groupBy(*LEDGER_QUARTER, "batch_id")
-            .agg(F.expr("sum(lot_count) AS lot_count"), F.expr(f"{total('income_value')} AS income_value"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LEDGER_QUARTER, "batch_id").agg(
+            F.expr("sum(lot_count) AS lot_count"), F.expr(f"{total('income_value')} AS income_value")
         )
-        transaction.replace(BOOK_TOTALS, keep_latest(totals))
+
+    def add(transaction: Transaction, lots: DataFrame) -> None:
+        arrived = materialize(add_up(lots))
+        stored = transaction.read_or_empty(BOOK_TOTALS, arrived)
+        revised = keep_latest(add_up(arrived.unionByName(stored.join(arrived, "ledger_id", "left_semi"))))
+        transaction.replace(BOOK_TOTALS, revised.unionByName(stored.join(arrived, "ledger_id", "left_anti")))
 
     receipts = resolve_date_keys(read_arrivals(warehouse.spark, inbox, "income_book"), calendar)
     valued = lookup_rates(receipts, rates).selectExpr(

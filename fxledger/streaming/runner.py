@@ -1,5 +1,6 @@
 """Reading an inbox, and applying each micro-batch to a warehouse exactly once."""
 
+import posixpath
 import uuid
 from collections.abc import Callable
 
@@ -8,8 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxledger.schemas import SCHEMAS
 from fxledger.storage.files import Folder, write_parquet
+from fxledger.storage.scratch import scratch_scope
 from fxledger.storage.warehouse import Transaction, Warehouse
 
+# A backlog is worked off in micro-batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -23,16 +28,20 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     Folder(rows.sparkSession, inbox).rename(f"_{name}", name)
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, table: str, whole_deliveries: bool = False) -> DataFrame:
     """The rows that arrive at or below a path, with the declared schema of a table.
 
-    A micro-batch takes all files that have arrived, so it never splits a delivery.
+    With ``whole_deliveries`` a micro-batch takes all files that have arrived, so it never splits a delivery.
     """
-    parent, _, name = inbox.rstrip("/").rpartition("/")
-    if not Folder(spark, parent or ".").has(name):
+    parent, name = posixpath.split(inbox.rstrip("/"))
+    folder = Folder(spark, parent or ".")
+    if not folder.has(name):
         raise FileNotFoundError(f"no inbox at {inbox}")
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if not whole_deliveries:
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     # As a glob the path may also name a single file.
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{parent or '.'}/{{{name}}}", recursiveFileLookup=True)
+    return reader.parquet(f"{folder.uri}/{{{name}}}")
 
 
 def start_stream(
@@ -51,7 +60,7 @@ def start_stream(
     mark = f"stream.{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as transaction:
+        with scratch_scope(), warehouse.transaction() as transaction:
             if number <= transaction.marks.get(mark, -1):
                 # Spark's own state only advances if the rows are consumed.
                 batch.write.save(format="noop", mode="append")

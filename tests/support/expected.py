@@ -90,16 +90,37 @@ def _load(connection):
     connection.execute("CREATE OR REPLACE TABLE income_history AS SELECT * EXCLUDE (is_new) FROM merged_history")
 
 
-def bootstrap_warehouse(folder):
-    connection = database(folder)
-    books = [(index, row[0], 1, *row[3:]) for index, row in enumerate(load_income_workbooks(folder))]
-    quotes = [row[2:] for row in shred_rate_payloads(folder)]
-    for name, rows in {"income_book": books, "rate_quotes": quotes, "income_history": [], "daily_rates": []}.items():
+def _totals_after_load(connection, income_book, **tables):
+    in_order = sorted(income_book, key=lambda row: row[0])
+    tables["income_book"] = [(row_id, *row[1:]) for row_id, row in enumerate(in_order)]
+    for name, rows in tables.items():
         connection.execute(f"DROP TABLE {name}")
         connection.from_arrow(arrow_table(name, rows)).create(name)
     return connection.sql(sql_definition("run_warehouse_load")).fetchall()
 
 
+def _workbook_books(folder):
+    return [(row_no, ledger_id, 1, *cells) for ledger_id, _, row_no, *cells in load_income_workbooks(folder)]
+
+
+def bootstrap_warehouse(folder):
+    quotes = [row[2:] for row in shred_rate_payloads(folder)]
+    return _totals_after_load(
+        database(folder), income_book=_workbook_books(folder), rate_quotes=quotes, income_history=[], daily_rates=[]
+    )
+
+
+def onboard_new_ledgers(folder):
+    connection = database(folder)
+    with_workbook = {file["ledger_id"] for file, _ in _newest_books(folder, "file_id")}
+    sheet_books = [
+        (row_no, ledger_id, sheet_id, *cells)
+        for sheet_id, row_no, ledger_id, *cells in connection.sql(sql_definition("conform_income_sheets")).fetchall()
+        if ledger_id not in with_workbook
+    ]
+    return _totals_after_load(connection, income_book=_workbook_books(folder) + sheet_books)
+
+
 def resume_warehouse_load(folder):
     connection = database(folder)
     connection.execute("ALTER TABLE income_book RENAME TO all_books")
@@ -148,6 +169,7 @@ BRUTE_FORCE = {
         stream_rate_payloads,
         fetch_rate_quotes,
         bootstrap_warehouse,
+        onboard_new_ledgers,
         resume_warehouse_load,
         fill_fact_income,
         audit_warehouse_load,

@@ -25,3 +25,9 @@ def test_a_report_takes_no_warehouse(capsys):
     with pytest.raises(SystemExit):
         main(["run", "quarter_income", "tables", "--warehouse", "anywhere"])
     assert "writes no tables" in capsys.readouterr().err
+
+
+def test_a_dry_run_writes_no_table(spark, data_root, tmp_path, capsys):
+    main(["run", "bulk_delete", str(data_root / "sf0.01"), "--warehouse", str(tmp_path), "--dry-run"])
+    assert "row_count" in capsys.readouterr().out
+    assert not (tmp_path / "tables").exists()

@@ -1,6 +1,7 @@
 """Reading workbooks and the rate feed. All files and answers, the corrupted ones too, are made up for the tests."""
 
 import io
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from urllib.parse import parse_qs, urlsplit
@@ -12,7 +13,7 @@ from fxledger.plans.intake.landing import SHEET_QUARANTINE, WORKBOOK_QUARANTINE,
 from fxledger.plans.rates.landing import FILE_QUOTES, PAYLOAD_QUARANTINE, load_rate_folder, serve_requests
 from fxledger.sources.rate_feed import http_feed, recorded_feed
 from fxledger.sources.rate_xml import parse_answers
-from fxledger.sources.workbooks import workbook_rows, workbook_verdicts
+from fxledger.sources.workbooks import read_income_workbooks, workbook_rows, workbook_verdicts
 from fxledger.storage.audit import last_run
 from tests.support.feed import answer, record
 from tests.support.rows import tuples
@@ -73,6 +74,14 @@ def test_workbooks_load_from_a_folder(warehouse, tmp_path):
         load_workbooks(warehouse, str(tmp_path / "nowhere"))
 
 
+def test_one_ledgers_workbook_may_have_any_name(spark, tmp_path):
+    path = tmp_path / "my income.xlsx"
+    path.write_bytes(workbook([]))
+    os.utime(path, (0, 86_400))
+    files = read_income_workbooks(spark, str(path), ledger_id=9)
+    assert tuples(files, "ledger_id", "file_id", "saved_at") == [(9, 86_400_000, datetime(1970, 1, 2))]
+
+
 def test_a_rejected_sheet_keeps_its_raw_rows(frame, warehouse):
     rows = [(1, 2, 7, "2020-01-01", " 5 "), (2, 2, 8, "2020-01-01", " 5 "), (2, 3, 8, None, "5,5")]
     assert tuples(load_sheets(warehouse, frame("sheet_rows", rows)), "sheet_id", "income_usd") == [(1, 5)]

@@ -1,11 +1,14 @@
 """Publishing tables, scratch tables and the audit log."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
+from fxledger.concurrency import side_by_side
 from fxledger.storage.audit import RunLog, last_run
-from fxledger.storage.scratch import materialize, shared_folder
+from fxledger.storage.scratch import materialize, scratch_scope, shared_folder
 from fxledger.storage.warehouse import Destination, Warehouse
 from tests.support.rows import tuples
 
@@ -96,3 +99,24 @@ def test_errors_are_logged_on_the_step_and_its_callers(warehouse):
         ("fine", "outer", 3, "", None),
         ("outer", None, None, "@day=1", "KeyError: 7"),
     ]
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        (inner,) = side_by_side(spark, lambda: materialize(outer))
+        files = [Path(urlsplit(file).path) for file in inner.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outer.count() == 3
+
+
+def test_replaced_folders_are_listed_but_kept(spark, frame, warehouse):
+    rows = frame(SCHEMA, [(1, "one")])
+    with warehouse.transaction() as first:
+        first.replace("names", rows)
+    with warehouse.transaction() as second:
+        second.split(rows, "false", Destination("names", ["name"], append=False), Destination("aside", ["id"]))
+    assert warehouse.unused_folders() == first.tables["names"].folders
+    first.create_views()
+    assert tuples(spark.sql("SELECT * FROM names")) == [(1, "one")]
