@@ -11,6 +11,8 @@ from fxledger.functions.literals import literal
 RUSSIAN = "ru-RU"
 ENGLISH = "en-US"
 
+DAYS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -43,7 +45,7 @@ class Calendar:
         """One row per ``day``, with its ``date_id``; none if the calendar ends before it starts."""
         day_count = max((self.last_day - self.first_day).days + 1, 0)
         return (
-            spark.range(0, day_count, numPartitions=1)
+            spark.range(0, day_count, numPartitions=day_count // DAYS_PER_TASK + 1)
             .selectExpr(f"date_add({literal(self.first_day)}, int(id)) AS day")
             .selectExpr("day", f"{dates.date_key('day')} AS date_id")
         )

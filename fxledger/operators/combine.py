@@ -13,16 +13,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows, among which one key may dominate, to an aggregate by that key.
+def sized(aggregate: DataFrame) -> DataFrame:
+    """An aggregate in a form that is safe to join to many rows, among which one key may dominate.
 
     The planner takes an aggregate to be as large as its input, and cannot split a skewed join that reads
     straight from one. So unless it is small even by that estimate, the aggregate is written first. Spark
     then broadcasts it if its true size allows, and otherwise shuffles and splits the dominant key.
     """
-    return rows.join(per_key if _is_known_small(per_key) else materialize(per_key), list(on), how)
+    estimate = aggregate._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = estimate <= aggregate.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return aggregate if is_small else materialize(aggregate)
 
 
-def _is_known_small(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a :func:`sized` aggregate by their key."""
+    return rows.join(sized(per_key), list(on), how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.money import as_total, total
+from fxledger.operators.combine import sized
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import LOT_KEY, LOT_VALUES
 
@@ -32,7 +33,7 @@ def ledgers_as_of(history: DataFrame, batches: DataFrame) -> DataFrame:
         *[f"sum({name}) {same_end} AS {name}" for name in ("lots", "received", "sold")],
         f"max(last_date_id) {same_end} AS last_date_id",
     )
-    places = _batch_places(history, batches)
+    places = sized(_batch_places(history, batches))
     return (
         spans.join(places.selectExpr("batch_id AS opened_by", "place AS first_place", "batch_count"), "opened_by")
         .join(places.selectExpr("batch_id AS closed_by", "place AS end_place"), "closed_by", "left")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from fxledger.schemas import SCHEMAS
 from fxledger.sources.tables import read_table, table_location
 from fxledger.storage.files import schema_ddl
 from fxledger.storage.warehouse import Warehouse
@@ -13,6 +12,6 @@ def working_copy(spark: SparkSession, data_dir: str, output_dir: str | None, *ta
     warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction() as transaction:
         for name in tables:
-            schema = SCHEMAS.get(name) or schema_ddl(read_table(spark, data_dir, name))
-            transaction.create(name, schema, table_location(data_dir, name))
+            if not transaction.has(name):
+                transaction.create(name, schema_ddl(read_table(spark, data_dir, name)), table_location(data_dir, name))
     return warehouse

@@ -82,7 +82,8 @@ class RunLog:
         finally:
             step.ended_at = utc_now()
             step.duration_ms = (step.ended_at - step.started_at) // timedelta(milliseconds=1)
-            logger.info("%s: %s rows, %s dropped, %s ms", name, step.row_count, step.dropped_count, step.duration_ms)
+            counts = {"rows": step.row_count, "dropped": step.dropped_count, "ms": step.duration_ms}
+            logger.info("%s: %s", name, ", ".join(f"{n} {unit}" for unit, n in counts.items() if n is not None))
             self._running_id.reset(outer)
             if step.parent_id is None:
                 self._store()

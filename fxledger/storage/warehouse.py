@@ -109,7 +109,8 @@ class Transaction(Snapshot):
     def create(self, name: str, schema: str, location: str | None = None) -> None:
         """Declare a table unless it exists: empty, or starting as a copy of the Parquet at ``location``.
 
-        The copy costs nothing: it shares the source's files, which later writes never touch.
+        The copy costs nothing: it shares the source's files, which later writes never touch. They must
+        stay as they are until the table is first replaced.
         """
         self.tables.setdefault(name, StoredTable(schema, [Folder(self.spark, location).uri] if location else []))
 

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fxledger.concurrency import side_by_side
+from fxledger.plans.workspace import working_copy
 from fxledger.storage.audit import RunLog, last_run
 from fxledger.storage.scratch import materialize, scratch_scope, shared_folder
 from fxledger.storage.warehouse import Destination, Warehouse
@@ -120,3 +122,9 @@ def test_replaced_folders_are_listed_but_kept(spark, frame, warehouse):
     assert warehouse.unused_folders() == first.tables["names"].folders
     first.create_views()
     assert tuples(spark.sql("SELECT * FROM names")) == [(1, "one")]
+
+
+def test_a_mistyped_data_folder_is_not_remembered(spark, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        working_copy(spark, str(tmp_path / "nowhere"), warehouse.root, "ledgers")
+    assert not warehouse.snapshot().has("ledgers")
