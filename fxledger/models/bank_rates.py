@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import exchanged_lots
 
 BASIS_POINTS = 10_000
@@ -31,7 +31,7 @@ def predict_bank_rates(
     )
     is_training = f"(exchange_date_id < {date_key(literal(cutoff))} AND exchange_rate > 0)"
     lowest, highest = PLAUSIBLE_POINTS
-    per_ledger = (
+    per_ledger = sized(
         sales.where(is_training)
         .selectExpr("ledger_id", f"rint(double(exchange_rate) / double(official_rate) * {BASIS_POINTS}) AS points")
         .where(f"points >= {lowest} AND points <= {highest}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import current_versions
 
 
@@ -25,7 +25,7 @@ def sale_probabilities(history: DataFrame, cutoff: date, calendar: Calendar = BO
         .selectExpr("*", "(income_usd <= 0) IS TRUE AS is_refund", "exchange_value IS NOT NULL AS sold")
     )
     is_training = f"date_id < {date_key(literal(cutoff))}"
-    habits = (
+    habits = sized(
         lots.where(is_training)
         .groupBy("ledger_id", "is_refund")
         .agg(F.expr("count(*) AS lots"), F.expr("count_if(sold) AS sales"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.money import as_total, product, total
 from fxledger.operators.books import BOOK_KEY, keep_latest, with_book_order
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import exact_quantiles
 from fxledger.storage.scratch import materialize
 
@@ -76,7 +76,7 @@ def unusual_receipts(book_rows: DataFrame, factor: int = 10, min_receipts: int =
         CASE WHEN income_usd > median_usd * {factor} THEN 'high' WHEN income_usd * {factor} < median_usd THEN 'low' END
     """
     return (
-        lookup(receipts, medians.where(f"value_count >= {min_receipts}"), ["ledger_id"])
+        lookup(receipts, sized(medians.where(f"value_count >= {min_receipts}")), ["ledger_id"])
         .selectExpr("row_id", "ledger_id", "income_usd", "median_usd", f"{direction} AS direction")
         .where("direction IS NOT NULL")
     )

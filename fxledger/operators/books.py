@@ -13,17 +13,13 @@ from fxledger.functions.dates import date_key, dotted_date
 from fxledger.functions.keys import guid, key_digest
 from fxledger.functions.money import decimal_to_string
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS, LOT_VALUES
 
 BOOK_KEY = ("ledger_id", "batch_id")
 CENTS = 2
 
-# The salt for joins on a book: rows loaded together share it, and a large book takes up to 1,024 values.
-_SALT = "pmod(shiftright(row_id, 14), 1024) AS _salt"
-_SALTED_BOOK = [*BOOK_KEY, "_salt"]
-
 
 def keep_latest(per_book: DataFrame) -> DataFrame:
     """Of an aggregate with a bounded number of rows per book, the rows of each ledger's highest batch."""
@@ -36,26 +32,24 @@ def keep_latest(per_book: DataFrame) -> DataFrame:
 
 def latest_books(books: DataFrame) -> DataFrame:
     """The rows of each ledger's highest batch."""
-    salted = books.selectExpr("*", _SALT)
-    latest = keep_latest(salted.select(*_SALTED_BOOK).distinct())
-    return lookup(salted, latest, _SALTED_BOOK, "left_semi").selectExpr(*books.columns)
+    latest = sized(books.groupBy("ledger_id").agg(F.expr("max(batch_id) AS batch_id")))
+    return lookup(books, latest, BOOK_KEY, "left_semi").selectExpr(*books.columns)
 
 
 def with_book_order(rows: DataFrame) -> DataFrame:
     """Add the place of each row's book in its ledger: ``book_no``, ``previous_batch_id``, ``next_batch_id``."""
-    salted = rows.selectExpr("*", _SALT)
-    others = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = "OVER (PARTITION BY ledger_id ORDER BY batch_id)"
     order = (
-        salted.select(*_SALTED_BOOK)
+        rows.select(*BOOK_KEY)
         .distinct()
         .selectExpr(
             "*",
-            "dense_rank() OVER (PARTITION BY ledger_id ORDER BY batch_id) AS book_no",
-            f"max(batch_id) OVER (PARTITION BY ledger_id ORDER BY batch_id {others}) AS previous_batch_id",
-            f"min(batch_id) OVER (PARTITION BY ledger_id ORDER BY batch_id DESC {others}) AS next_batch_id",
+            f"row_number() {in_order} AS book_no",
+            f"lag(batch_id) {in_order} AS previous_batch_id",
+            f"lead(batch_id) {in_order} AS next_batch_id",
         )
     )
-    return lookup(salted, order, _SALTED_BOOK).drop("_salt")
+    return lookup(rows, sized(order), BOOK_KEY)
 
 
 def is_dropped(calendar: Calendar) -> str:

@@ -1,12 +1,18 @@
-"""Unions and joins that many operators share."""
+"""Unions, and joins of many rows to few per key that hold up when one key dominates."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fxledger.operators import crowding
 from fxledger.storage.scratch import materialize
 
+# A crowded key is spread over this many salts for each task's share of the rows that it holds.
+SALTS_PER_SHARE = 8
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
@@ -14,17 +20,45 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def sized(aggregate: DataFrame) -> DataFrame:
-    """An aggregate in a form that is safe to join to many rows, among which one key may dominate.
+    """An aggregate in a form whose size Spark can check before it plans a join.
 
-    The planner takes an aggregate to be as large as its input, and cannot split a skewed join that reads
-    straight from one. So unless it is small even by that estimate, the aggregate is written first. Spark
-    then broadcasts it if its true size allows, and otherwise shuffles and splits the dominant key.
+    The planner takes an aggregate to be as large as its input. Unless it is small even so, it is written.
     """
-    estimate = aggregate._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = estimate <= aggregate.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return aggregate if is_small else materialize(aggregate)
+    return aggregate if _is_broadcastable(aggregate) else materialize(aggregate)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a :func:`sized` aggregate by their key."""
-    return rows.join(sized(per_key), list(on), how)
+    """An inner, left, semi or anti join of many rows to a table with few rows per key.
+
+    Spark broadcasts the table if its size allows. Otherwise the rows' keys are counted first, and those of
+    crowded keys are salted with a hash of their first two other columns, which should tell them apart.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    if _is_broadcastable(per_key):
+        return rows.join(per_key, list(on), how)
+
+    tasks, types = crowding.task_count(rows), dict(per_key.dtypes)
+    key = ", ".join(f"try_cast({name} AS {types[name]})" for name in on)
+    bucket = f"pmod(xxhash64({key}), {crowding.probe_size(tasks)})"
+    # Keys are counted in a fixed number of hash buckets, and a crowded bucket is salted as a whole.
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    row_count = sum(sizes.values())
+    salts = [
+        f"{number}L, {math.ceil(size * tasks / row_count * SALTS_PER_SHARE)}"
+        for number, size in sorted(sizes.items())
+        if crowding.is_crowded(size, row_count, tasks)
+    ]
+    if not salts:
+        return rows.join(per_key, list(on), how)
+
+    salt_count = f"coalesce(try_element_at(map({', '.join(salts)}), {bucket}), 1)"
+    others = ", ".join([f"`{name}`" for name in rows.columns if name not in on][:2])
+    salted = rows.selectExpr("*", f"pmod(hash({others or 0}), {salt_count}) AS _salt")
+    copies = per_key.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_broadcastable(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

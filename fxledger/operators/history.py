@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
 from fxledger.operators.books import CENTS, compared_values, with_book_order
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import assign_ids
 from fxledger.schemas import LOT_KEY, LOT_VALUES
 
@@ -56,7 +56,8 @@ def stage_changes(
         F.expr("min(date_id) AS first_date_id"),
         F.expr("max(date_id) AS last_date_id"),
     )
-    differing = lookup(_differing_lots(lots, current_versions(history), scale), books, ["ledger_id"])
+    # Salting would take a second comparison to count its keys; adaptive execution splits this last join.
+    differing = _differing_lots(lots, current_versions(history), scale).join(sized(books), "ledger_id")
     if delete_scope == "range":
         differing = differing.where("date_id >= first_date_id AND date_id <= last_date_id")
     actions = """
@@ -125,9 +126,11 @@ def replay_books(lots: DataFrame, history: DataFrame | None = None, scale: int =
 
 def _add_stored_versions(entries: DataFrame, lots: DataFrame, current: DataFrame) -> DataFrame:
     """Mark the entries that equal a stored version, and enter the stored lots as a book number 0."""
-    first_books = lots.groupBy("ledger_id").agg(F.expr("min(batch_id) AS next_batch_id"))
-    opening = lookup(current.select(*LOT_KEY).distinct(), first_books, ["ledger_id"])
-    marked = entries.join(current.distinct().selectExpr("*", "true AS stored"), [*LOT_KEY, "content"], "left")
+    first_books = sized(lots.groupBy("ledger_id").agg(F.expr("min(batch_id) AS next_batch_id")))
+    of_senders = lookup(current, first_books, ["ledger_id"])
+    opening = of_senders.drop("content").distinct()
+    contents = of_senders.drop("next_batch_id").distinct().selectExpr("*", "true AS stored")
+    marked = entries.join(contents, [*LOT_KEY, "content"], "left")
     return marked.unionByName(opening.selectExpr("*", "0 AS book_no", "true AS stored"), allowMissingColumns=True)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fxledger.functions.money import as_total
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import sized
 from fxledger.operators.hierarchy import follow_links, ring_members, subtree_totals
 from fxledger.operators.valuation import QUARTER
 
@@ -41,7 +41,7 @@ def group_totals(quarter_values: DataFrame, ledgers: DataFrame) -> DataFrame:
         "node AS manager_id", "coalesce(ring_id, node) AS node"
     )
     totals = subtree_totals(tree, own, QUARTER, ["ledger_count", "income_value"])
-    return lookup(managers, totals, ["node"]).selectExpr(
+    return managers.join(sized(totals), "node").selectExpr(
         "manager_id", *QUARTER, "ledger_count", f"{as_total('income_value')} AS income_value"
     )
 

@@ -13,16 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
+from fxledger.operators import crowding
 
-SAMPLES_PER_TASK = 16
-
-# Bounds on what is collected and on what becomes part of the plan, whatever the size of the table.
-MAX_SAMPLES = 131_072
+# The cuts become part of the plan, so their number is bounded.
 MAX_CUTS = 16_384
 
-# A group of fewer rows is not worth cutting.
-SMALL_GROUP_ROWS = 10_000
-
 
 def scan_groups(
     rows: DataFrame,
@@ -159,13 +154,9 @@ def _place(by: Sequence[str], order: Sequence[str]) -> str:
 
 
 def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """The sampled rows of crowded groups, sorted, each with its ``group`` hash and its ``place`` as JSON.
-
-    A group is crowded if it holds over half of one task's share of the rows and is not small anyway.
-    """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    sample_size = min(tasks * SAMPLES_PER_TASK, MAX_SAMPLES)
+    """The sampled rows of crowded groups, sorted, each with its ``group`` hash and its ``place`` as JSON."""
+    tasks = crowding.task_count(rows)
+    sample_size = crowding.probe_size(tasks)
     key = [*by, *order]
 
     # The lowest hash of each hash bucket is a uniform sample of fixed size that needs no row count.
@@ -182,7 +173,7 @@ def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> li
     crowded = {
         group
         for group, hits in Counter(draw.group for draw in sample).items()
-        if not by or (hits > SAMPLES_PER_TASK // 2 and hits * row_count >= SMALL_GROUP_ROWS * len(sample))
+        if not by or crowding.is_crowded(row_count * hits / len(sample), row_count, tasks)
     }
     cuts = [draw for draw in sample if draw.group in crowded]
     return cuts[:: len(cuts) // MAX_CUTS + 1]

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import union_all
+from fxledger.operators.combine import lookup, union_all
 from fxledger.operators.relations.impact import Reach
 from fxledger.operators.relations.model import Change, Reference, RelatedTables
 
@@ -43,8 +43,8 @@ def _sweep(related: RelatedTables, name: str, gone: Mapping[str, DataFrame]) ->
 
     marked, hits = rows, {}
     for index, link in enumerate(references):
-        deleted = gone[link.parent].selectExpr(f"node AS _gone{index}")
-        marked = marked.join(deleted, F.expr(f"_gone{index} = {link.column}"), "left")
+        deleted = gone[link.parent].selectExpr(f"node AS {link.column}", f"true AS _gone{index}")
+        marked = lookup(marked, deleted, [link.column], "left")
         hits[link] = f"_gone{index} IS NOT NULL"
     is_deleted, is_nulled, is_dangling = (
         " OR ".join(hit for link, hit in hits.items() if link.on_delete == rule) or "false"

@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import union_all
+from fxledger.operators.combine import lookup, union_all
 from fxledger.operators.hierarchy import descend
 from fxledger.operators.relations.model import Reference, RelatedTables
 from fxledger.storage.scratch import materialize
@@ -70,7 +70,7 @@ class Reach:
             return rows.selectExpr(f"{own} AS node", f"{parent} AS parent")
 
         entries = [
-            links(reference, reference.column).join(self.parents(reference, "parent"), "parent").drop("parent")
+            lookup(links(reference, reference.column), self.parents(reference, "parent"), ["parent"]).drop("parent")
             for table in group
             for reference in self.references_from(table)
         ]
@@ -129,7 +129,7 @@ def _matches(rows: DataFrame, reach: Reach, reference: Reference, pointers: Mapp
     Deciding this by anti joins needs no row identity, so it also holds for tables with repeated rows.
     """
     order = list(pointers)
-    matches = rows.join(reach.parents(reference, pointers[reference]), pointers[reference])
+    matches = lookup(rows, reach.parents(reference, pointers[reference]), [pointers[reference]])
     for other, pointer in pointers.items():
         if other != reference:
             does_better = [

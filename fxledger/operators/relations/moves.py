@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup, union_all
+from fxledger.operators.combine import lookup, sized, union_all
 from fxledger.operators.relations.deletes import plan_cascade_delete
 from fxledger.operators.relations.impact import count_dependents
 from fxledger.operators.relations.model import Change, Reference, RelatedTables
@@ -37,9 +37,9 @@ def _claims(related: RelatedTables, reference: Reference) -> list[DataFrame]:
 def collide_together(claims: DataFrame, moves: DataFrame) -> DataFrame:
     """The moves whose old key shares a claim with the new key, or with another key that moves to it."""
     parties = moves.selectExpr("explode(array(old_key, new_key)) AS holder", "new_key").distinct()
-    held = materialize(lookup(claims, parties, ["holder"]).distinct())
+    held = materialize(lookup(claims, sized(parties), ["holder"]).distinct())
     contested = held.groupBy("new_key", "claim").count().where("count > 1")
-    colliding = lookup(held, contested, ["new_key", "claim"], "left_semi").where("holder <> new_key")
+    colliding = lookup(held, sized(contested), ["new_key", "claim"], "left_semi").where("holder <> new_key")
     return colliding.selectExpr("holder AS old_key", "new_key")
 
 
@@ -49,8 +49,8 @@ def collide_alone(claims: DataFrame, moves: DataFrame) -> DataFrame:
     The smaller party's claims are looked up among the larger's, so a large party is never repeated per move.
     """
     parties = moves.selectExpr("explode(array(old_key, new_key)) AS holder").distinct()
-    held = materialize(lookup(claims, parties, ["holder"], "left_semi").distinct())
-    sizes = held.groupBy("holder").count()
+    held = materialize(lookup(claims, sized(parties), ["holder"], "left_semi").distinct())
+    sizes = sized(held.groupBy("holder").count())
     for side in ("old", "new"):
         moves = lookup(moves, sizes.toDF(f"{side}_key", f"{side}_size"), [f"{side}_key"])
     probes = moves.selectExpr(
@@ -103,10 +103,10 @@ def _repointed(related: RelatedTables, references: Sequence[Reference], verdicts
     tables: dict[str, DataFrame] = {}
     for number, link in enumerate(references):
         rows = tables.get(link.table, related.tables[link.table])
-        allowed = verdicts.where(f"reference_no = {number} AND NOT blocked").select(*MOVE).toDF("_old", "_new")
+        allowed = verdicts.where(f"reference_no = {number} AND NOT blocked").select(*MOVE).toDF(link.column, "_new")
         moved = f"coalesce(CAST(_new AS {dict(rows.dtypes)[link.column]}), {link.column}) AS {link.column}"
         columns = [moved if name == link.column else f"`{name}`" for name in rows.columns]
-        tables[link.table] = rows.join(allowed, F.expr(f"_old = {link.column}"), "left").selectExpr(*columns)
+        tables[link.table] = lookup(rows, allowed, [link.column], "left").selectExpr(*columns)
     return tables
 
 

@@ -5,7 +5,7 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup, union_all
+from fxledger.operators.combine import lookup, sized, union_all
 from fxledger.operators.relations.impact import count_dependents
 from fxledger.operators.relations.model import RelatedTables
 from fxledger.operators.relations.moves import MOVE, collide_alone, judge_moves
@@ -37,7 +37,7 @@ def preview_steps(related: RelatedTables, table: str, requests: DataFrame) -> Da
         .groupBy(*MOVE)
         .agg(F.expr("array_join(sort_array(collect_set(reference_no)), ',') AS moved"))
     )
-    merging = lookup(moving.where(f"operation = {Operation.MERGE}"), moved, MOVE, "left")
+    merging = lookup(moving.where(f"operation = {Operation.MERGE}"), sized(moved), MOVE, "left")
     deleting = (
         requests.where(f"operation = {Operation.DELETE}")
         .unionByName(merging, allowMissingColumns=True)
@@ -49,7 +49,7 @@ def preview_steps(related: RelatedTables, table: str, requests: DataFrame) -> Da
         deleting.drop("request_id"),
         follows=lambda link: f"find_in_set('{references.index(link)}', moved) = 0",
     )
-    cascades = lookup(deleting, dependents.withColumnRenamed("target_id", "key"), ["key", "moved"]).selectExpr(
+    cascades = lookup(deleting, sized(dependents.withColumnRenamed("target_id", "key")), ["key", "moved"]).selectExpr(
         "request_id", "'delete' AS action", "level", "table_name", "row_count"
     )
     own_rows = deleting.join(related.key_values(table, "key"), "key", "left_semi").selectExpr(

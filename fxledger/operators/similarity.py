@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import current_versions
 from fxledger.operators.ordering import scan_groups
 from fxledger.storage.scratch import materialize
@@ -29,12 +29,13 @@ def similar_pairs(history: DataFrame, threshold: Fraction = Fraction(1, 2), min_
     )
     ledgers = materialize(_group_copies(receipts, min_receipts))
     originals = ledgers.where("ledger_id = original")
-    owned = receipts.join(originals.select("ledger_id", "size"), "ledger_id")
+    owned = lookup(receipts, originals.select("ledger_id", "size"), ["ledger_id"])
     owner_counts = owned.groupBy(*RECEIPT).agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
-    shared = materialize(lookup(owned, owner_counts, RECEIPT))
+    shared = materialize(lookup(owned, sized(owner_counts), RECEIPT))
 
+    candidates = sized(_candidates(shared, threshold))
     matches = (
-        lookup(shared.selectExpr("ledger_id AS smaller", *RECEIPT), _candidates(shared, threshold), ["smaller"])
+        lookup(shared.selectExpr("ledger_id AS smaller", *RECEIPT), candidates, ["smaller"])
         .join(shared.selectExpr("ledger_id AS larger", *RECEIPT), ["larger", *RECEIPT], "left_semi")
         .groupBy("smaller", "larger", "sizes")
         .agg(F.expr("count(*) AS shared_count"))
@@ -63,7 +64,7 @@ def _group_copies(receipts: DataFrame, min_receipts: int) -> DataFrame:
         .where(f"size >= {min_receipts}")
     )
     groups = profiles.groupBy(*fingerprint).agg(F.expr("min(ledger_id) AS original"), F.expr("count(*) AS copies"))
-    return lookup(profiles, groups, fingerprint).select("ledger_id", "size", "original", "copies")
+    return lookup(profiles, sized(groups), fingerprint).select("ledger_id", "size", "original", "copies")
 
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.schemas import BOOK_CELLS
 from fxledger.sources.sheets import conform_income_book, rejected_sheets
 from fxledger.sources.tables import spread
@@ -76,8 +76,8 @@ def load_sheets(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
     with warehouse.transaction() as transaction:
         transaction.replace_all(
             {
-                SHEET_ROWS: conform_income_book(sheets.join(rejected, "sheet_id", "left_anti")),
-                SHEET_QUARANTINE: sheets.join(rejected, "sheet_id", "left_semi"),
+                SHEET_ROWS: conform_income_book(lookup(sheets, rejected, ["sheet_id"], "left_anti")),
+                SHEET_QUARANTINE: lookup(sheets, rejected, ["sheet_id"], "left_semi"),
             }
         )
     return transaction.read(SHEET_ROWS)
@@ -88,5 +88,5 @@ def submitted_books(snapshot: Snapshot) -> DataFrame:
     sheets = snapshot.read(SHEET_ROWS)
     last_sheets = sheets.groupBy("ledger_id").agg(F.expr("max(sheet_id) AS sheet_id"))
     wanted = last_sheets.join(snapshot.read(BOOK_INDEX), "ledger_id", "left_anti")
-    from_sheets = lookup(sheets, wanted, ["ledger_id", "sheet_id"], "left_semi")
+    from_sheets = lookup(sheets, sized(wanted), ["ledger_id", "sheet_id"], "left_semi")
     return as_income_book(landed_workbooks(snapshot)).unionByName(as_income_book(from_sheets))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
+from fxledger.operators.combine import lookup
 from fxledger.operators.requests import BACKWARD_REASON, IS_BACKWARD, rate_request_url, split_request_windows
 from fxledger.sources.rate_xml import QUOTE_COLUMNS, parse_answers
 from fxledger.sources.tables import spread
@@ -86,7 +87,7 @@ def fetch_quotes(ranges: DataFrame, feed: Feed) -> Fetched:
     answers = materialize(parse_answers(feed(windows.select(*WINDOW).distinct())).drop("body"))
     outcomes = answers.selectExpr(*WINDOW, "reason", "reason IS NULL AS answered")
     unserved = (
-        windows.join(outcomes, WINDOW, "left")
+        lookup(windows, outcomes, WINDOW, "left")
         .where("answered IS NOT TRUE")
         .groupBy("request_id", "currency")
         .agg(F.expr("min_by(coalesce(reason, 'no_answer'), window_no) AS reason"))
@@ -94,8 +95,7 @@ def fetch_quotes(ranges: DataFrame, feed: Feed) -> Fetched:
     backward = ranges.where(IS_BACKWARD).selectExpr("request_id", "currency", f"'{BACKWARD_REASON}' AS reason")
     failures = materialize(unserved.unionByName(backward))
     quotes = (
-        windows.join(failures, "request_id", "left_anti")
-        .join(answers, WINDOW)
+        lookup(windows.join(failures, "request_id", "left_anti"), answers, WINDOW)
         .selectExpr("request_id", "currency", "inline(quotes)")
         .select("request_id", "currency", *QUOTE_COLUMNS)
     )

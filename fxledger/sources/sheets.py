@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.dates import parse_iso_time
 from fxledger.functions.money import is_plain_amount, parse_amount
-from fxledger.operators.combine import lookup
+from fxledger.operators.combine import lookup, sized
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS
 from fxledger.storage.scratch import materialize
 
@@ -51,6 +51,6 @@ def bad_cells(sheets: DataFrame) -> DataFrame:
         .distinct()
     )
     per_sheet = cells.groupBy("sheet_id").agg(F.expr("count(*) AS sheet_bad_cells"))
-    return lookup(cells, per_sheet, ["sheet_id"]).select(
+    return lookup(cells, sized(per_sheet), ["sheet_id"]).select(
         "sheet_id", "row_no", "column_name", "ledger_id", "cell_text", "reason", "sheet_bad_cells"
     )

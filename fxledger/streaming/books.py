@@ -8,6 +8,7 @@ from fxledger.functions.dates import quarter_columns
 from fxledger.functions.money import total
 from fxledger.operators.books import keep_latest, number_lots, resolve_date_keys
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.combine import lookup
 from fxledger.operators.history import replay_books
 from fxledger.operators.valuation import LEDGER_QUARTER, LOT_VALUE, PRICE_COLUMNS, lookup_rates
 from fxledger.plans.history.store import HISTORY, append_changes, read_history
@@ -41,7 +42,7 @@ def watch_books(
         transaction.create(HISTORY, SCHEMAS[HISTORY])
         transaction.create(MERGED_BOOKS, "ledger_id BIGINT, last_batch_id BIGINT")
         receipts, counts = materialize_counting(
-            arrived.join(transaction.read(MERGED_BOOKS), "ledger_id", "left")
+            lookup(arrived, transaction.read(MERGED_BOOKS), ["ledger_id"], "left")
             .where("last_batch_id IS NULL OR batch_id > last_batch_id")
             .drop("last_batch_id")
             .distinct(),
@@ -49,9 +50,9 @@ def watch_books(
         )
         if not counts["rows"]:
             return
-        senders = materialize(receipts.groupBy("ledger_id").agg(F.expr("max(batch_id) AS last_batch_id")))
-        their_history = read_history(transaction).join(senders, "ledger_id", "left_semi")
-        append_changes(transaction, materialize(replay_books(number_lots(receipts), their_history)), utc_now())
+        changes = materialize(replay_books(number_lots(receipts), read_history(transaction)))
+        append_changes(transaction, changes, utc_now())
+        senders = receipts.groupBy("ledger_id").agg(F.expr("max(batch_id) AS last_batch_id"))
         transaction.upsert(MERGED_BOOKS, senders, ["ledger_id"])
 
     arrivals = read_arrivals(warehouse.spark, inbox, "income_book", whole_deliveries=True)

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from fxledger.operators import ordering
+from fxledger.operators import crowding
 from fxledger.operators.ordering import assign_ids, exact_quantiles, scan_groups
 from tests.support.rows import final_plan, tuples
 
@@ -16,7 +16,7 @@ SCHEMA = "id BIGINT, owner STRING, moment TIMESTAMP_NTZ, amount BIGINT"
 @pytest.fixture(params=["sliced", "whole"])
 def slicing(request, monkeypatch):
     if request.param == "sliced":
-        monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 0)
+        monkeypatch.setattr(crowding, "SMALL_GROUP_ROWS", 0)
     return request.param
 
 

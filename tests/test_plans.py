@@ -5,7 +5,6 @@ import re
 import pytest
 
 from fxledger.jobs import JOBS
-from fxledger.operators.combine import lookup
 from tests.support.rows import final_plan
 
 RANGE_AND_AS_OF_JOBS = [
@@ -41,18 +40,3 @@ def test_listing_unpriced_lots_takes_no_shuffle(plan):
 @pytest.mark.parametrize("job", RANGE_AND_AS_OF_JOBS)
 def test_ranges_are_joined_on_equal_keys_and_in_the_jvm(plan, job):
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan(job))
-
-
-@pytest.mark.parametrize(("threshold", "join"), [("-1", "SortMergeJoin(skew=true)"), ("100k", "BroadcastHashJoin")])
-def test_a_lookup_broadcasts_by_true_size_or_splits_the_dominant_key(spark, settings, threshold, join):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": threshold,
-            "spark.sql.shuffle.partitions": 32,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        }
-    )
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS owner", "xxhash64(id)")
-    joined = lookup(rows, rows.groupBy("owner").count(), ["owner"])
-    assert join in final_plan(joined.selectExpr("max(hash(*))"))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from fxledger.concurrency import side_by_side
@@ -128,3 +129,14 @@ def test_a_mistyped_data_folder_is_not_remembered(spark, warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         working_copy(spark, str(tmp_path / "nowhere"), warehouse.root, "ledgers")
     assert not warehouse.snapshot().has("ledgers")
+
+
+def test_a_retried_task_is_written_and_counted_once(spark, warehouse):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    with warehouse.transaction() as transaction:
+        counts = transaction.replace("numbers", spark.range(0, 50_000, 1, 2).mapInArrow(fail_once, "id BIGINT"))
+    assert counts["rows"] == warehouse.read("numbers").count() == 50_000
