@@ -1,48 +1,83 @@
-"""Run a job on a folder of Parquet tables, or list the jobs."""
+"""Run a job on a folder of Parquet tables, query a warehouse, or list the jobs."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
-from fxledger.jobs import JOBS, summary, takes
+from pyspark.sql import DataFrame
+
+from fxledger.jobs import JOBS, summary
+from fxledger.plans.views import create_views
 from fxledger.session import build_session
+from fxledger.storage.warehouse import Warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
+    common.add_argument("--master", help="Spark master, unless the launcher sets one")
+
     parser = argparse.ArgumentParser(prog="fxledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job")
+
+    run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'fxledger list'")
     run.add_argument("data_dir", help="folder that holds <table>.parquet")
     run.add_argument("--warehouse", help="root of the warehouse, for jobs that write tables")
     run.add_argument("--dry-run", action="store_true", help="only report what a maintenance job would change")
-    run.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
-    run.add_argument("--master", help="Spark master, unless the launcher sets one")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
+
+    sql = commands.add_parser("sql", parents=[common], help="query a warehouse")
+    sql.add_argument("warehouse", help="root of the warehouse")
+    sql.add_argument("statement", help="Spark SQL over its tables and the view quarter_income")
     return parser
 
 
+def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
+    """The job's optional parameters as given on the command line. Dates and times are read in ISO format."""
+    declared = inspect.signature(JOBS[options.job]).parameters
+    if options.warehouse and "output_dir" not in declared:
+        raise ValueError(f"{options.job} writes no tables, so it takes no --warehouse")
+    if options.dry_run and "dry_run" not in declared:
+        raise ValueError(f"{options.job} has no dry run")
+    given = {"output_dir": options.warehouse, "dry_run": options.dry_run}
+    settable = [name for name in list(declared)[2:] if name not in given]
+    parameters = {name: value for name, value in given.items() if value}
+    for name, _, text in (item.partition("=") for item in options.set):
+        if name not in settable:
+            raise ValueError(f"{options.job} has no parameter {name}; it has: {', '.join(settable) or 'none'}")
+        parameters[name] = getattr(declared[name].annotation, "fromisoformat", str)(text)
+    return parameters
+
+
+def _output(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=60)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fxledger").setLevel(logging.INFO)
+
     if options.command == "list":
         for name in JOBS:
             print(f"{name:34}{summary(name)}")
-        return
-    if options.warehouse and not takes(options.job, "output_dir"):
-        parser.error(f"{options.job} writes no tables, so it takes no --warehouse")
-    if options.dry_run and not takes(options.job, "dry_run"):
-        parser.error(f"{options.job} has no dry run")
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("fxledger").setLevel(logging.INFO)
-    given = {"output_dir": options.warehouse, "dry_run": options.dry_run}
-    parameters = {name: value for name, value in given.items() if value}
-    result = JOBS[options.job](build_session(options.master), options.data_dir, **parameters)
-    if options.result:
-        result.write.parquet(options.result)
+    elif options.command == "sql":
+        spark = build_session(options.master)
+        create_views(Warehouse(spark, options.warehouse))
+        _output(spark.sql(options.statement), options.result)
     else:
-        result.show(truncate=60)
+        try:
+            parameters = _job_parameters(options)
+        except ValueError as error:
+            parser.error(str(error))
+        _output(JOBS[options.job](build_session(options.master), options.data_dir, **parameters), options.result)
 
 
 if __name__ == "__main__":

@@ -30,8 +30,3 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 def summary(name: str) -> str:
     """One line on what a job does."""
     return inspect.getdoc(JOBS[name]).splitlines()[0]
-
-
-def takes(name: str, parameter: str) -> bool:
-    """Whether a job has an optional parameter, such as ``output_dir`` if it writes tables."""
-    return parameter in inspect.signature(JOBS[name]).parameters

@@ -8,7 +8,6 @@ from fxledger.operators.books import BOOK_KEY, keep_latest, with_book_order
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import exact_quantiles
-from fxledger.storage.scratch import materialize
 
 
 def content_differences(books: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def repeated_receipts(book_rows: DataFrame) -> DataFrame:
 
 def unusual_receipts(book_rows: DataFrame, factor: int = 10, min_receipts: int = 10) -> DataFrame:
     """In one book per ledger, the positive amounts more than ``factor`` times off the book's exact median."""
-    receipts = materialize(book_rows.where("income_usd > 0").select("row_id", "ledger_id", "income_usd"))
+    receipts = book_rows.where("income_usd > 0").select("row_id", "ledger_id", "income_usd")
     medians = exact_quantiles(receipts, ["ledger_id"], "income_usd", {"median_usd": 50})
     direction = f"""
         CASE WHEN income_usd > median_usd * {factor} THEN 'high' WHEN income_usd * {factor} < median_usd THEN 'low' END

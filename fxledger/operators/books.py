@@ -13,9 +13,10 @@ from fxledger.functions.dates import date_key, dotted_date
 from fxledger.functions.keys import guid, key_digest
 from fxledger.functions.money import decimal_to_string
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.operators.combine import lookup, sized
+from fxledger.operators.combine import is_broadcastable, lookup, sized
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS, LOT_VALUES
+from fxledger.storage.scratch import materialize
 
 BOOK_KEY = ("ledger_id", "batch_id")
 CENTS = 2
@@ -30,10 +31,14 @@ def keep_latest(per_book: DataFrame) -> DataFrame:
     )
 
 
-def latest_books(books: DataFrame) -> DataFrame:
-    """The rows of each ledger's highest batch."""
+def latest_books(books: DataFrame, reread: bool = False) -> DataFrame:
+    """The rows of each ledger's highest batch.
+
+    With ``reread`` they are to be read several times, and so are written if picking them takes a shuffle.
+    """
     latest = sized(books.groupBy("ledger_id").agg(F.expr("max(batch_id) AS batch_id")))
-    return lookup(books, latest, BOOK_KEY, "left_semi").selectExpr(*books.columns)
+    rows = lookup(books, latest, BOOK_KEY, "left_semi").selectExpr(*books.columns)
+    return materialize(rows) if reread and not is_broadcastable(latest) else rows
 
 
 def with_book_order(rows: DataFrame) -> DataFrame:
@@ -70,9 +75,9 @@ def resolve_date_keys(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS)
     )
 
 
-def number_lots(receipts: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def number_lots(receipts: DataFrame) -> DataFrame:
     """Number the receipts of each book and day from 1 in book order, as ``lot_order``."""
-    numbered = scan_groups(receipts, [*BOOK_KEY, "date_id"], ["row_id"], position="lot_order", sample_from=sample_from)
+    numbered = scan_groups(receipts, [*BOOK_KEY, "date_id"], ["row_id"], position="lot_order")
     return numbered.selectExpr("row_id", *BOOK_KEY, "date_id", "int(lot_order) AS lot_order", *LOT_VALUES)
 
 
@@ -81,12 +86,6 @@ def stage_lots(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> Data
     return number_lots(resolve_date_keys(books, calendar))
 
 
-def latest_lots(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
-    """The numbered lots of each ledger's latest book."""
-    receipts = resolve_date_keys(latest_books(books), calendar)
-    return number_lots(receipts, sample_from=resolve_date_keys(books, calendar))
-
-
 def compared_values(scale: int = CENTS) -> list[str]:
     """SQL: a lot's values as change detection sees them, with money rounded to ``scale`` places."""
     return [name if name == "exchange_date_id" else f"round({name}, {scale})" for name in LOT_VALUES]
@@ -126,5 +125,5 @@ def book_lines(books: DataFrame) -> DataFrame:
     """Each ledger's latest book as numbered lines of five semicolon-separated fields; a null is empty."""
     fields = [dotted_date(name) if name in DATE_CELLS else decimal_to_string(name) for name in BOOK_CELLS]
     line = ", ".join(f"coalesce({field}, '')" for field in fields)
-    numbered = scan_groups(latest_books(books), ["ledger_id"], ["row_id"], position="line_no", sample_from=books)
+    numbered = scan_groups(latest_books(books, reread=True), ["ledger_id"], ["row_id"], position="line_no")
     return numbered.selectExpr("ledger_id", "line_no", f"concat_ws(';', {line}) AS line")

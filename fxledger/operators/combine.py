@@ -19,29 +19,48 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def sized(aggregate: DataFrame) -> DataFrame:
-    """An aggregate in a form whose size Spark can check before it plans a join.
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
-    The planner takes an aggregate to be as large as its input. Unless it is small even so, it is written.
+def sized(derived: DataFrame) -> DataFrame:
+    """An aggregate or selection in a form whose size Spark can check before it plans a join.
+
+    The planner takes either to be as large as its input. Unless it is small even so, it is written.
     """
-    return aggregate if _is_broadcastable(aggregate) else materialize(aggregate)
+    return derived if is_broadcastable(derived) else materialize(derived)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner", count_in: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join of many rows to a table with few rows per key.
 
-    Spark broadcasts the table if its size allows. Otherwise the rows' keys are counted first, and those of
-    crowded keys are salted with a hash of their first two other columns, which should tell them apart.
+    Spark broadcasts the table if its size allows. Otherwise the keys are counted first, in the rows or in
+    ``count_in`` if that is a cheaper frame with much the same keys. Rows of crowded keys are then salted
+    with a hash of their first three other columns, which should tell them apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if _is_broadcastable(per_key):
+    counted = rows if count_in is None else count_in
+    if is_broadcastable(per_key) or not (salt_count := _salt_count(counted, per_key, on)):
         return rows.join(per_key, list(on), how)
+    others = ", ".join([f"`{name}`" for name in rows.columns if name not in on][:3])
+    salted = rows.selectExpr("*", f"pmod(hash({others or 0}), {salt_count}) AS _salt")
+    copies = per_key.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
 
+def _salt_count(rows: DataFrame, per_key: DataFrame, on: Sequence[str]) -> str | None:
+    """SQL: the number of salts that a key needs; None if no key is crowded.
+
+    Keys are counted in a fixed number of hash buckets, and a crowded bucket is salted as a whole.
+    """
     tasks, types = crowding.task_count(rows), dict(per_key.dtypes)
     key = ", ".join(f"try_cast({name} AS {types[name]})" for name in on)
     bucket = f"pmod(xxhash64({key}), {crowding.probe_size(tasks)})"
-    # Keys are counted in a fixed number of hash buckets, and a crowded bucket is salted as a whole.
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
     row_count = sum(sizes.values())
     salts = [
@@ -49,16 +68,4 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
         for number, size in sorted(sizes.items())
         if crowding.is_crowded(size, row_count, tasks)
     ]
-    if not salts:
-        return rows.join(per_key, list(on), how)
-
-    salt_count = f"coalesce(try_element_at(map({', '.join(salts)}), {bucket}), 1)"
-    others = ", ".join([f"`{name}`" for name in rows.columns if name not in on][:2])
-    salted = rows.selectExpr("*", f"pmod(hash({others or 0}), {salt_count}) AS _salt")
-    copies = per_key.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def _is_broadcastable(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return f"coalesce(try_element_at(map({', '.join(salts)}), {bucket}), 1)" if salts else None

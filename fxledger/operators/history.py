@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
 from fxledger.operators.books import CENTS, compared_values, with_book_order
-from fxledger.operators.combine import lookup, sized
+from fxledger.operators.combine import is_broadcastable, lookup, sized
 from fxledger.operators.ordering import assign_ids
 from fxledger.schemas import LOT_KEY, LOT_VALUES
 
@@ -51,13 +51,19 @@ def stage_changes(
     """
     if delete_scope not in ("all", "range"):
         raise ValueError(f"unknown delete scope {delete_scope!r}")
-    books = lots.groupBy("ledger_id").agg(
-        F.expr("max(batch_id) AS batch_id"),
-        F.expr("min(date_id) AS first_date_id"),
-        F.expr("max(date_id) AS last_date_id"),
+    books = sized(
+        lots.groupBy("ledger_id").agg(
+            F.expr("max(batch_id) AS batch_id"),
+            F.expr("min(date_id) AS first_date_id"),
+            F.expr("max(date_id) AS last_date_id"),
+        )
     )
-    # Salting would take a second comparison to count its keys; adaptive execution splits this last join.
-    differing = _differing_lots(lots, current_versions(history), scale).join(sized(books), "ledger_id")
+    current = current_versions(history)
+    if is_broadcastable(books):
+        # A small batch then shuffles only its own ledgers' part of the history.
+        current = current.join(books, "ledger_id", "left_semi")
+    owners = lots.select("ledger_id").unionByName(current.select("ledger_id"))
+    differing = lookup(_differing_lots(lots, current, scale), books, ["ledger_id"], count_in=owners)
     if delete_scope == "range":
         differing = differing.where("date_id >= first_date_id AND date_id <= last_date_id")
     actions = """
@@ -136,8 +142,8 @@ def _add_stored_versions(entries: DataFrame, lots: DataFrame, current: DataFrame
 
 def versions_to_close(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The current versions that a change set closes, with its ``action`` and the ``closing_batch_id``."""
-    closures = changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "action", "batch_id AS closing_batch_id")
-    return current_versions(history).join(closures, list(LOT_KEY))
+    closures = sized(changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "action", "batch_id AS closing_batch_id"))
+    return lookup(current_versions(history), closures, LOT_KEY)
 
 
 def new_versions(changes: DataFrame, after: Column | int, now: datetime) -> DataFrame:
@@ -160,16 +166,11 @@ def apply_changes(history: DataFrame, changes: DataFrame, now: datetime) -> Data
     Closing a version sets only its end and change time; no version is removed. The extra column
     ``just_closed`` is true for the stored versions that the changes close.
     """
-    closures = changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "batch_id AS end_batch_id")
-    was_current = (
-        current_versions(history)
-        .drop("end_batch_id")
-        .join(closures, list(LOT_KEY), "left")
-        .selectExpr(
-            "* EXCEPT (changed_at)",
-            f"IF(end_batch_id IS NULL, changed_at, {literal(now)}) AS changed_at",
-            "end_batch_id IS NOT NULL AS just_closed",
-        )
+    closures = sized(changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "batch_id AS end_batch_id"))
+    was_current = lookup(current_versions(history).drop("end_batch_id"), closures, LOT_KEY, "left").selectExpr(
+        "* EXCEPT (changed_at)",
+        f"IF(end_batch_id IS NULL, changed_at, {literal(now)}) AS changed_at",
+        "end_batch_id IS NOT NULL AS just_closed",
     )
     untouched = history.where("end_batch_id IS NOT NULL")
     inserted = new_versions(changes, last_version_id(history), now)

@@ -18,6 +18,9 @@ from fxledger.operators import crowding
 # The cuts become part of the plan, so their number is bounded.
 MAX_CUTS = 16_384
 
+# Cuts travel as JSON, which by default drops the microseconds of a time.
+_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+
 
 def scan_groups(
     rows: DataFrame,
@@ -39,8 +42,7 @@ def scan_groups(
         running: Names and expressions to sum up to and including the row; nulls add 0.
         overall: Names and expressions to sum over the whole group; nulls add 0.
         previous: Names and expressions to take from the preceding row.
-        sample_from: A frame with the same ``by`` and ``order`` columns, holding these rows and perhaps
-            more, to sample instead because it is cheaper to compute.
+        sample_from: A cheaper frame with the same values of ``by`` and ``order``, to sample instead.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
     cuts = _sample_cuts(rows if sample_from is None else sample_from, by, order)
@@ -67,16 +69,9 @@ def scan_groups(
     )
 
 
-def assign_ids(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str,
-    after: Column | int = 0,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+def assign_ids(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
     """Give the rows consecutive ids that continue ``after`` a value, however the input is partitioned."""
-    numbered = scan_groups(rows, [], order, position=name, sample_from=sample_from)
-    return numbered.withColumn(name, F.col(name) + after)
+    return scan_groups(rows, [], order, position=name).withColumn(name, F.col(name) + after)
 
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -166,7 +161,7 @@ def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> li
         .agg(F.expr("count(*) AS _rows"), *[F.expr(f"min_by({name}, _draw) AS {name}") for name in key])
         .selectExpr("_rows", f"{_place(by, order)} AS _place")
         .orderBy("_place")
-        .selectExpr("_rows AS bucket_rows", "_place._group AS group", "to_json(_place) AS place")
+        .selectExpr("_rows AS bucket_rows", "_place._group AS group", f"to_json(_place, {_JSON_OPTIONS}) AS place")
         .take(sample_size)
     )
     row_count = sum(draw.bucket_rows for draw in sample)
@@ -188,6 +183,6 @@ def _with_slices(rows: DataFrame, place: str, is_crowded: str, cuts: Sequence[st
     cut_type = f"array<{dict(sliced.dtypes)['_place']}>"
     for step in reversed(range(len(cuts).bit_length())):
         midpoints = literal(f"[{','.join(cuts[2**step - 1 :: 2 ** (step + 1)])}]")
-        is_past = f"(get(from_json({midpoints}, '{cut_type}'), _slice) <= _place) IS TRUE"
+        is_past = f"(get(from_json({midpoints}, '{cut_type}', {_JSON_OPTIONS}), _slice) <= _place) IS TRUE"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice * 2 + int({is_past})"))
     return sliced.drop("_place")

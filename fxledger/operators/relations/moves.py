@@ -26,6 +26,7 @@ def _claims(related: RelatedTables, reference: Reference) -> list[DataFrame]:
     """Per unique key that includes the reference: its value as ``holder``, and the rest as ``claim``."""
     return [
         related.tables[reference.table].selectExpr(
+            f"{related.key(reference.table)} AS row_key",
             f"bigint({reference.column}) AS holder",
             f"struct({', '.join(name for name in columns if name != reference.column) or 0}) AS claim",
         )
@@ -37,7 +38,7 @@ def _claims(related: RelatedTables, reference: Reference) -> list[DataFrame]:
 def collide_together(claims: DataFrame, moves: DataFrame) -> DataFrame:
     """The moves whose old key shares a claim with the new key, or with another key that moves to it."""
     parties = moves.selectExpr("explode(array(old_key, new_key)) AS holder", "new_key").distinct()
-    held = materialize(lookup(claims, sized(parties), ["holder"]).distinct())
+    held = materialize(lookup(claims, sized(parties), ["holder"]).drop("row_key").distinct())
     contested = held.groupBy("new_key", "claim").count().where("count > 1")
     colliding = lookup(held, sized(contested), ["new_key", "claim"], "left_semi").where("holder <> new_key")
     return colliding.selectExpr("holder AS old_key", "new_key")
@@ -49,7 +50,7 @@ def collide_alone(claims: DataFrame, moves: DataFrame) -> DataFrame:
     The smaller party's claims are looked up among the larger's, so a large party is never repeated per move.
     """
     parties = moves.selectExpr("explode(array(old_key, new_key)) AS holder").distinct()
-    held = materialize(lookup(claims, sized(parties), ["holder"], "left_semi").distinct())
+    held = materialize(lookup(claims, sized(parties), ["holder"], "left_semi").drop("row_key").distinct())
     sizes = sized(held.groupBy("holder").count())
     for side in ("old", "new"):
         moves = lookup(moves, sizes.toDF(f"{side}_key", f"{side}_size"), [f"{side}_key"])

@@ -39,20 +39,16 @@ def lot_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the lots of all latest books without gaps, continuing after the highest stored id."""
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
-    numbered = assign_ids(
-        books.resolve_date_keys(books.latest_books(landed)),
-        ["ledger_id", "date_id", "row_id"],
-        "lot_id",
-        after=history.last_version_id(stored),
-        sample_from=books.resolve_date_keys(landed),
-    )
+    lots = books.resolve_date_keys(books.latest_books(landed, reread=True))
+    numbered = assign_ids(lots, ["ledger_id", "date_id", "row_id"], "lot_id", after=history.last_version_id(stored))
     return numbered.select("row_id", "ledger_id", "lot_id")
 
 
 def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the versions that merging the latest books would insert and close, without merging."""
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
-    changes = materialize(history.stage_changes(books.latest_lots(landed), stored))
+    lots = books.stage_lots(books.latest_books(landed, reread=True))
+    changes = materialize(history.stage_changes(lots, stored))
     inserts = changes.where(history.IS_INSERT).selectExpr(
         "action", *LOT_KEY, "bigint(NULL) AS version_id", "batch_id", *LOT_VALUES
     )

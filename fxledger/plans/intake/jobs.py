@@ -58,4 +58,4 @@ def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_unusual_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find amounts more than tenfold off their book's median, as a slipped decimal point would be."""
-    return book_checks.unusual_receipts(latest_books(read_table(spark, data_dir, "income_book")))
+    return book_checks.unusual_receipts(latest_books(read_table(spark, data_dir, "income_book"), reread=True))

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fxledger.operators import reports, restatements, valuation
 from fxledger.operators.ledger_trees import group_totals
 from fxledger.operators.tax import tax_returns
+from fxledger.plans.views import QUARTER_INCOME_VIEW
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.warehouse import Warehouse
 
-QUARTER_INCOME_VIEW = "quarter_income"
-
 
 def _history_and_rates(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "income_history", "daily_rates", *others)

@@ -80,11 +80,6 @@ class Snapshot:
         """The table, or no rows with the columns of ``like`` if it was never written."""
         return self.read(name) if self.has(name) else like.limit(0)
 
-    def create_views(self) -> None:
-        """Offer every table, as of this commit, to SQL users under its name."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
-
 
 class Transaction(Snapshot):
     """Unpublished changes on top of a snapshot. Reads see the transaction's own writes.

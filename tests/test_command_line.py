@@ -21,10 +21,23 @@ def test_a_job_writes_its_warehouse_and_result(spark, data_root, tmp_path):
     assert all("calendar_year=" in file for file in statements.inputFiles())
 
 
-def test_a_report_takes_no_warehouse(capsys):
+@pytest.mark.parametrize(
+    ("option", "message"),
+    [("--warehouse=anywhere", "writes no tables"), ("--dry-run", "has no dry run"), ("--set=year=1", "no parameter")],
+)
+def test_options_that_a_job_lacks_are_refused(capsys, option, message):
     with pytest.raises(SystemExit):
-        main(["run", "quarter_income", "tables", "--warehouse", "anywhere"])
-    assert "writes no tables" in capsys.readouterr().err
+        main(["run", "quarter_income", "tables", option])
+    assert message in capsys.readouterr().err
+
+
+def test_stored_facts_can_be_queried_after_a_rollback(spark, data_root, tmp_path, capsys):
+    data_dir, root = str(data_root / "sf0.001"), str(tmp_path)
+    main(["run", "roll_back_batches", data_dir, "--warehouse", root, "--set", "before=2020-01-01"])
+    main(["run", "fill_fact_income", data_dir, "--warehouse", root])
+    capsys.readouterr()
+    main(["sql", root, "SELECT 'until ' || decimal_to_string(max(calendar_year)) FROM quarter_income"])
+    assert "until 2019|" in capsys.readouterr().out
 
 
 def test_a_dry_run_writes_no_table(spark, data_root, tmp_path, capsys):

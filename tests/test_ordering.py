@@ -68,10 +68,9 @@ def test_quantiles_are_exact(frame, rows, slicing):
 
 
 @pytest.mark.parametrize("partitions", [1, 200])
-def test_ids_depend_neither_on_partitions_nor_on_the_sample(frame, rows, settings, partitions):
+def test_ids_do_not_depend_on_partitions(frame, rows, settings, partitions):
     settings({"spark.sql.shuffle.partitions": partitions})
-    table = frame(SCHEMA, rows).repartition(3)
-    numbered = assign_ids(table, ["id"], "number", after=40, sample_from=table.where("amount > 0"))
+    numbered = assign_ids(frame(SCHEMA, rows).repartition(3), ["id"], "number", after=40)
     assert tuples(numbered, "id", "number") == [(row[0], number) for number, row in enumerate(sorted(rows), 41)]
 
 

@@ -114,15 +114,14 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outer.count() == 3
 
 
-def test_replaced_folders_are_listed_but_kept(spark, frame, warehouse):
+def test_replaced_folders_are_listed_but_kept(frame, warehouse):
     rows = frame(SCHEMA, [(1, "one")])
     with warehouse.transaction() as first:
         first.replace("names", rows)
     with warehouse.transaction() as second:
         second.split(rows, "false", Destination("names", ["name"], append=False), Destination("aside", ["id"]))
     assert warehouse.unused_folders() == first.tables["names"].folders
-    first.create_views()
-    assert tuples(spark.sql("SELECT * FROM names")) == [(1, "one")]
+    assert tuples(first.read("names")) == [(1, "one")]
 
 
 def test_a_mistyped_data_folder_is_not_remembered(spark, warehouse, tmp_path):
