@@ -1,4 +1,4 @@
-"""Run a job on a folder of Parquet tables, query a warehouse, or list the jobs."""
+"""Run and list the jobs; set up, query and compact a warehouse."""
 
 import argparse
 import inspect
@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 
 from fxledger.jobs import JOBS, summary
 from fxledger.plans.views import create_views
+from fxledger.plans.workspace import adopt_tables, compact_tables
 from fxledger.session import build_session
 from fxledger.storage.warehouse import Warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless the launcher sets one")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
-    common.add_argument("--master", help="Spark master, unless the launcher sets one")
 
     parser = argparse.ArgumentParser(prog="fxledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -24,14 +26,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'fxledger list'")
-    run.add_argument("data_dir", help="folder that holds <table>.parquet")
+    run.add_argument("data_dir", help="folder that holds <table>.parquet, or the root of a warehouse")
     run.add_argument("--warehouse", help="root of the warehouse, for jobs that write tables")
-    run.add_argument("--dry-run", action="store_true", help="only report what a maintenance job would change")
+    run.add_argument("--apply", action="store_true", help="let a maintenance job change the warehouse, not just report")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
 
     sql = commands.add_parser("sql", parents=[common], help="query a warehouse")
     sql.add_argument("warehouse", help="root of the warehouse")
     sql.add_argument("statement", help="Spark SQL over its tables and the view quarter_income")
+
+    init = commands.add_parser("init", parents=[session], help="start a warehouse from a folder of tables")
+    init.add_argument("data_dir", help="folder that holds <table>.parquet; its files are shared, not copied")
+    init.add_argument("warehouse", help="root of the warehouse")
+
+    compact = commands.add_parser("compact", parents=[session], help="rewrite tables that lie in many folders")
+    compact.add_argument("warehouse", help="root of the warehouse")
     return parser
 
 
@@ -40,9 +49,9 @@ def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
     declared = inspect.signature(JOBS[options.job]).parameters
     if options.warehouse and "output_dir" not in declared:
         raise ValueError(f"{options.job} writes no tables, so it takes no --warehouse")
-    if options.dry_run and "dry_run" not in declared:
-        raise ValueError(f"{options.job} has no dry run")
-    given = {"output_dir": options.warehouse, "dry_run": options.dry_run}
+    if options.apply and "apply" not in declared:
+        raise ValueError(f"{options.job} has no dry run, so it takes no --apply")
+    given = {"output_dir": options.warehouse, "apply": options.apply}
     settable = [name for name in list(declared)[2:] if name not in given]
     parameters = {name: value for name, value in given.items() if value}
     for name, _, text in (item.partition("=") for item in options.set):
@@ -68,6 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name in JOBS:
             print(f"{name:34}{summary(name)}")
+    elif options.command == "init":
+        adopt_tables(build_session(options.master), options.data_dir, options.warehouse)
+    elif options.command == "compact":
+        compact_tables(Warehouse(build_session(options.master), options.warehouse))
     elif options.command == "sql":
         spark = build_session(options.master)
         create_views(Warehouse(spark, options.warehouse))

@@ -13,11 +13,24 @@ def date_key(day: str) -> str:
     return f"(year({day}) * 10000L + month({day}) * 100 + day({day}))"
 
 
+def _in_key_month(date_id: str, day: str) -> str:
+    return f"make_date(int({date_id} DIV 10000), int({date_id} DIV 100 % 100), int({day}))"
+
+
+def is_real_day(date_id: str) -> str:
+    """Whether a yyyyMMdd key names a day of the years 1 to 9999. Only days after the 28th need date arithmetic."""
+    day, month_and_day = f"{date_id} % 100", f"{date_id} % 10000"
+    return f"""
+        CASE WHEN {date_id} < 10000 OR {date_id} > 99991231 OR {month_and_day} < 100 OR {month_and_day} > 1231
+             THEN false
+             WHEN {day} <= 28 THEN {day} > 0
+             ELSE {day} <= day(last_day({_in_key_month(date_id, "1")})) END
+    """
+
+
 def key_date(date_id: str) -> str:
     """The date that a yyyyMMdd key stands for; null if the key is no real day."""
-    months = f"({date_id} DIV 10000 % 10000 - 2000) * 12 + {date_id} DIV 100 % 100 - 1"
-    day = f"date_add(add_months(DATE'2000-01-01', int({months})), int({date_id} % 100) - 1)"
-    return f"IF({date_key(day)} = {date_id}, {day}, NULL)"
+    return f"IF({is_real_day(date_id)}, {_in_key_month(date_id, f'{date_id} % 100')}, NULL)"
 
 
 def key_year(date_id: str) -> str:

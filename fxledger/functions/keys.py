@@ -1,13 +1,22 @@
 """Hash keys, written as GUIDs, by which other systems identify a lot and its content."""
 
+# The digest's bytes in each group of a GUID, as first position and length; three groups are little-endian.
+_GUID_GROUPS = (
+    ((4, 1), (3, 1), (2, 1), (1, 1)),
+    ((6, 1), (5, 1)),
+    ((8, 1), (7, 1)),
+    ((9, 2),),
+    ((11, 6),),
+)
 
-def guid(hex_digest: str) -> str:
-    """The first 16 bytes of a hexadecimal digest as an upper-case GUID, whose first three groups are little-endian."""
-    digits = f"hex(unhex(left({hex_digest}, 32)))"
-    return f"regexp_replace({digits}, '(..)(..)(..)(..)(..)(..)(..)(..)(....)', '$4$3$2$1-$6$5-$8$7-$9-')"
+
+def guid(digest: str) -> str:
+    """The first 16 bytes of a binary digest as an upper-case GUID."""
+    groups = [", ".join(f"substr({digest}, {first}, {length})" for first, length in group) for group in _GUID_GROUPS]
+    return f"concat_ws('-', {', '.join(f'hex(concat({group}))' for group in groups)})"
 
 
 def key_digest(*parts: str) -> str:
-    """The hexadecimal SHA-256 of the parts joined by ``||``, a null part being written ``null``."""
+    """The binary SHA-256 of the parts joined by ``||``, a null part being written ``null``."""
     texts = ", ".join(f"coalesce(try_cast({part} AS STRING), 'null')" for part in parts)
-    return f"sha2(concat_ws('||', {texts}), 256)"
+    return f"unhex(sha2(concat_ws('||', {texts}), 256))"

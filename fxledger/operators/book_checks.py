@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.money import as_total, product, total
-from fxledger.operators.books import BOOK_KEY, keep_latest, with_book_order
+from fxledger.operators.books import BOOK_KEY, book_order, keep_latest
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import exact_quantiles
@@ -25,7 +25,7 @@ def content_differences(books: DataFrame) -> DataFrame:
                  next_batch_id, batch_id, -1) AS (batch_id, previous_batch_id, vote)
     """
     return (
-        with_book_order(books)
+        lookup(books, sized(book_order(books)), BOOK_KEY)
         .selectExpr("ledger_id", votes, *[f"{value} AS {name}" for name, value in content.items()])
         .where("batch_id IS NOT NULL AND previous_batch_id IS NOT NULL")
         .groupBy(*BOOK_KEY, "previous_batch_id", *content)

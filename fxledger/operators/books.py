@@ -36,15 +36,16 @@ def latest_books(books: DataFrame, reread: bool = False) -> DataFrame:
 
     With ``reread`` they are to be read several times, and so are written if picking them takes a shuffle.
     """
-    latest = sized(books.groupBy("ledger_id").agg(F.expr("max(batch_id) AS batch_id")))
+    latest = books.groupBy("ledger_id").agg(F.expr("max(batch_id) AS batch_id"))
+    latest = materialize(latest) if reread else sized(latest)
     rows = lookup(books, latest, BOOK_KEY, "left_semi").selectExpr(*books.columns)
     return materialize(rows) if reread and not is_broadcastable(latest) else rows
 
 
-def with_book_order(rows: DataFrame) -> DataFrame:
-    """Add the place of each row's book in its ledger: ``book_no``, ``previous_batch_id``, ``next_batch_id``."""
+def book_order(rows: DataFrame) -> DataFrame:
+    """The place of each book in its ledger: ``book_no`` from 1, ``previous_batch_id`` and ``next_batch_id``."""
     in_order = "OVER (PARTITION BY ledger_id ORDER BY batch_id)"
-    order = (
+    return (
         rows.select(*BOOK_KEY)
         .distinct()
         .selectExpr(
@@ -54,7 +55,6 @@ def with_book_order(rows: DataFrame) -> DataFrame:
             f"lead(batch_id) {in_order} AS next_batch_id",
         )
     )
-    return lookup(rows, sized(order), BOOK_KEY)
 
 
 def is_dropped(calendar: Calendar) -> str:
@@ -78,12 +78,13 @@ def resolve_date_keys(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS)
 def number_lots(receipts: DataFrame) -> DataFrame:
     """Number the receipts of each book and day from 1 in book order, as ``lot_order``."""
     numbered = scan_groups(receipts, [*BOOK_KEY, "date_id"], ["row_id"], position="lot_order")
-    return numbered.selectExpr("row_id", *BOOK_KEY, "date_id", "int(lot_order) AS lot_order", *LOT_VALUES)
+    return numbered.selectExpr(*receipts.columns, "int(lot_order) AS lot_order")
 
 
 def stage_lots(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """The numbered lots of all books."""
-    return number_lots(resolve_date_keys(books, calendar))
+    lots = number_lots(resolve_date_keys(books, calendar))
+    return lots.selectExpr("row_id", *BOOK_KEY, "date_id", "lot_order", *LOT_VALUES)
 
 
 def compared_values(scale: int = CENTS) -> list[str]:
@@ -94,11 +95,9 @@ def compared_values(scale: int = CENTS) -> list[str]:
 def with_hash_keys(lots: DataFrame, scale: int = CENTS) -> DataFrame:
     """Add ``natural_key``, a hash of the lot's place in its ledger, and ``version_key``, of its content too."""
     place = ["date_id", "lot_order"]
-    return lots.selectExpr(
-        "*",
-        f"{guid(key_digest(*place))} AS natural_key",
-        f"{guid(key_digest(*place, *compared_values(scale)))} AS version_key",
-    )
+    hashed = {"natural_key": place, "version_key": [*place, *compared_values(scale)]}
+    digests = lots.selectExpr("*", *[f"{key_digest(*parts)} AS {name}" for name, parts in hashed.items()])
+    return digests.selectExpr(*lots.columns, *[f"{guid(name)} AS {name}" for name in hashed])
 
 
 def income_date_bounds(

@@ -34,8 +34,8 @@ class Calendar:
 
     def holds_key(self, date_id: str) -> str:
         """SQL: whether a yyyyMMdd key names one of the days."""
-        first, last = (dates.date_key(literal(day)) for day in (self.first_day, self.last_day))
-        return f"({date_id} >= {first} AND {date_id} <= {last} AND {dates.key_date(date_id)} IS NOT NULL)"
+        first, last = (int(f"{day:%Y%m%d}") for day in (self.first_day, self.last_day))
+        return f"({date_id} >= {first} AND {date_id} <= {last} AND {dates.is_real_day(date_id)})"
 
     def key(self, moment: str) -> str:
         """SQL: the yyyyMMdd key of a date or timestamp; null outside the calendar."""

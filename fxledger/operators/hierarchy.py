@@ -3,8 +3,11 @@
 ``links`` has one row per ``node`` with its ``parent``, which may be null or unknown. The operators use
 pointer jumping: each pass chains a few jumps into one that is that many times longer, so the number of
 passes grows with the logarithm of the depth. Every pass is written to the shared folder.
+
+Each join has a unique key on one side, so adaptive execution can split the links of a dominant parent.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,9 @@ from fxledger.storage.scratch import materialize, materialize_counting
 
 JUMPS_PER_PASS = 4
 
+# Going down from a few seeds, single steps are cheaper than long jumps, which need joins of all links.
+STEPWISE_PASSES = 3
+
 
 def follow_links(links: DataFrame, label: str | None = None) -> DataFrame:
     """Walk upwards from every node for as long as there are links.
@@ -138,19 +144,19 @@ def descend(links: DataFrame, seeds: DataFrame, by: Sequence[str] = (), one_pare
     """The seeds and all nodes below them, each once per group, at its lowest ``level``.
 
     A child lies one level below its parent. Seeds at level 0 only hold their place and are not searched
-    from. Without ``one_parent`` a node may have several links; long jumps could then multiply, so the
-    search goes breadth first.
+    from. The search goes breadth first, and turns to pointer jumping if the tree proves deep. Without
+    ``one_parent`` a node may have several links; long jumps could then multiply, so it never turns.
     """
     jumps = links.where("parent IS NOT NULL").select("node", "parent")
     reached = frontier = seeds.select(*by, "node", "level")
     stride = 1
-    while True:
+    for pass_no in itertools.count(1):
         children = jumps.selectExpr("parent AS node", "node AS child")
         found = [reached.selectExpr("*", "0 AS at_edge")]
         frontier = frontier.where("level > 0")
-        for count in range(1, JUMPS_PER_PASS):
+        for count in range(1, JUMPS_PER_PASS + 1):
             frontier = frontier.join(children, "node").selectExpr(*by, "child AS node", f"level + {stride} AS level")
-            found.append(frontier.selectExpr("*", f"{int(count == JUMPS_PER_PASS - 1)} AS at_edge"))
+            found.append(frontier.selectExpr("*", f"{int(count == JUMPS_PER_PASS)} AS at_edge"))
         # A node is at the edge if only the pass's last jump gives it its lowest level.
         lowest = (
             union_all(found)
@@ -161,9 +167,10 @@ def descend(links: DataFrame, seeds: DataFrame, by: Sequence[str] = (), one_pare
         lowest, counts = materialize_counting(lowest, at_edge="at_edge")
         reached = lowest.drop("at_edge")
         if not counts["at_edge"]:
-            return reached
-        if one_parent:
+            break
+        if one_parent and pass_no >= STEPWISE_PASSES:
             frontier, stride = reached, stride * JUMPS_PER_PASS
             jumps = materialize(_longest_jumps(_ancestors(jumps)))
         else:
             frontier = lowest.where("at_edge").drop("at_edge")
+    return reached

@@ -1,28 +1,23 @@
 """The versioned history of lots, a type 2 slowly changing table.
 
 A version lives from ``batch_id`` up to but excluding ``end_batch_id``, which is null while it is current.
-Merging is split in two. First books are compared with the history, giving a change set: rows with an
-``action``, a lot key, the ``batch_id`` that acts and, for inserts, ``end_batch_id`` and the lot's values.
-A closure stands for all current versions of its lot. Then :func:`apply_changes` gives the new history.
+Merging is split in two. First :mod:`.changes` compares books with the history and gives a change set. Then
+:func:`close_versions` and :func:`new_versions` turn that into the rows to write.
 """
 
 from datetime import datetime
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
-from fxledger.operators.books import CENTS, compared_values, with_book_order
-from fxledger.operators.combine import is_broadcastable, lookup, sized
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import assign_ids
 from fxledger.schemas import LOT_KEY, LOT_VALUES
 
 IS_INSERT = "startswith(action, 'insert')"
 IS_CLOSURE = "startswith(action, 'close')"
 
-DeleteScope = Literal["all", "range"]
-
 
 def current_versions(history: DataFrame) -> DataFrame:
     """The versions that no batch has closed."""
@@ -39,107 +34,6 @@ def last_version_id(history: DataFrame) -> Column:
     return history.selectExpr("coalesce(max(version_id), 0L)").scalar()
 
 
-def stage_changes(
-    lots: DataFrame, history: DataFrame, scale: int = CENTS, delete_scope: DeleteScope = "all"
-) -> DataFrame:
-    """The change set for the lots of one book per ledger.
-
-    A lot that equals any of its current versions, with money rounded to ``scale`` places, changes nothing.
-    Otherwise it gives ``insert_new``, or ``insert_changed`` and ``close_changed``. Current versions without
-    a lot give ``close_deleted``: all of them, or with the scope ``range`` those within the book's dates.
-    Ledgers that sent no lots are left alone.
-    """
-    if delete_scope not in ("all", "range"):
-        raise ValueError(f"unknown delete scope {delete_scope!r}")
-    books = sized(
-        lots.groupBy("ledger_id").agg(
-            F.expr("max(batch_id) AS batch_id"),
-            F.expr("min(date_id) AS first_date_id"),
-            F.expr("max(date_id) AS last_date_id"),
-        )
-    )
-    current = current_versions(history)
-    if is_broadcastable(books):
-        # A small batch then shuffles only its own ledgers' part of the history.
-        current = current.join(books, "ledger_id", "left_semi")
-    owners = lots.select("ledger_id").unionByName(current.select("ledger_id"))
-    differing = lookup(_differing_lots(lots, current, scale), books, ["ledger_id"], count_in=owners)
-    if delete_scope == "range":
-        differing = differing.where("date_id >= first_date_id AND date_id <= last_date_id")
-    actions = """
-        CASE WHEN NOT stored THEN array('insert_new')
-             WHEN NOT in_book THEN array('close_deleted')
-             ELSE array('insert_changed', 'close_changed') END
-    """
-    return differing.selectExpr(
-        f"explode({actions}) AS action", *LOT_KEY, "batch_id", "bigint(NULL) AS end_batch_id", *LOT_VALUES
-    )
-
-
-def _differing_lots(lots: DataFrame, current: DataFrame, scale: int) -> DataFrame:
-    """The lot keys on which book and history differ, whether each is ``in_book`` and ``stored``.
-
-    Both sides are aggregated together instead of joined, so versions that pile up on one lot collapse
-    before they are shuffled.
-    """
-    content = {f"_compared_{name}": value for name, value in zip(LOT_VALUES, compared_values(scale))}
-    compared = [f"{value} AS {name}" for name, value in content.items()]
-    both_sides = lots.selectExpr(*LOT_KEY, *compared, *LOT_VALUES, "true AS in_book", "false AS stored").unionByName(
-        current.selectExpr(*LOT_KEY, *compared, "false AS in_book", "true AS stored"), allowMissingColumns=True
-    )
-    either_side = [F.expr(f"max({name}) AS {name}") for name in ("in_book", "stored", *LOT_VALUES)]
-    return (
-        both_sides.groupBy(*LOT_KEY, *content)
-        .agg(*either_side)
-        .groupBy(*LOT_KEY)
-        .agg(F.expr("max(in_book AND stored) AS unchanged"), *either_side)
-        .where("NOT unchanged")
-    )
-
-
-def replay_books(lots: DataFrame, history: DataFrame | None = None, scale: int = CENTS) -> DataFrame:
-    """The change set for the lots of any number of books per ledger, taken by ascending batch.
-
-    It equals merging the books one after another, but takes one pass: a version is a run of consecutive
-    books in which a lot keeps its content. A window holds at most one row per book of the ledger.
-    """
-    fields = [f"{value} AS {name}" for name, value in zip(LOT_VALUES, compared_values(scale))]
-    content = f"struct({', '.join(fields)}) AS content"
-    entries = with_book_order(lots).selectExpr(*LOT_KEY, "batch_id", "next_batch_id", "book_no", *LOT_VALUES, content)
-    if history is None:
-        entries = entries.selectExpr("*", "false AS stored")
-    else:
-        entries = _add_stored_versions(entries, lots, current_versions(history).selectExpr(*LOT_KEY, content))
-
-    in_order = f"OVER (PARTITION BY {', '.join(LOT_KEY)} ORDER BY book_no)"
-    # Stored versions stay open, as one run, while every book so far agrees with one of them.
-    return (
-        entries.selectExpr("*", f"count_if(stored) {in_order} = book_no + 1 AS held")
-        .selectExpr("*", f"struct(book_no - row_number() {in_order}, IF(held, NULL, content)) AS run")
-        .selectExpr("*", f"NOT run <=> lag(run) {in_order} AS opens", f"NOT run <=> lead(run) {in_order} AS closes")
-        .where("opens OR closes")
-        .selectExpr("*", f"IF(closes, next_batch_id, lead(next_batch_id) {in_order}) AS ended_by")
-        .where("opens AND NOT (held AND ended_by IS NULL)")
-        .selectExpr(
-            "IF(held, 'close', 'insert') AS action",
-            *LOT_KEY,
-            "IF(held, ended_by, batch_id) AS batch_id",
-            "IF(held, NULL, ended_by) AS end_batch_id",
-            *LOT_VALUES,
-        )
-    )
-
-
-def _add_stored_versions(entries: DataFrame, lots: DataFrame, current: DataFrame) -> DataFrame:
-    """Mark the entries that equal a stored version, and enter the stored lots as a book number 0."""
-    first_books = sized(lots.groupBy("ledger_id").agg(F.expr("min(batch_id) AS next_batch_id")))
-    of_senders = lookup(current, first_books, ["ledger_id"])
-    opening = of_senders.drop("content").distinct()
-    contents = of_senders.drop("next_batch_id").distinct().selectExpr("*", "true AS stored")
-    marked = entries.join(contents, [*LOT_KEY, "content"], "left")
-    return marked.unionByName(opening.selectExpr("*", "0 AS book_no", "true AS stored"), allowMissingColumns=True)
-
-
 def versions_to_close(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The current versions that a change set closes, with its ``action`` and the ``closing_batch_id``."""
     closures = sized(changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "action", "batch_id AS closing_batch_id"))
@@ -160,21 +54,14 @@ def new_versions(changes: DataFrame, after: Column | int, now: datetime) -> Data
     )
 
 
-def apply_changes(history: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
-    """The history after a change set, which is read several times and should be a written table.
-
-    Closing a version sets only its end and change time; no version is removed. The extra column
-    ``just_closed`` is true for the stored versions that the changes close.
-    """
+def close_versions(history: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
+    """The current versions, with an end and a change time set on those that a change set closes."""
     closures = sized(changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "batch_id AS end_batch_id"))
-    was_current = lookup(current_versions(history).drop("end_batch_id"), closures, LOT_KEY, "left").selectExpr(
-        "* EXCEPT (changed_at)",
-        f"IF(end_batch_id IS NULL, changed_at, {literal(now)}) AS changed_at",
-        "end_batch_id IS NOT NULL AS just_closed",
+    return (
+        lookup(current_versions(history).drop("end_batch_id"), closures, LOT_KEY, "left")
+        .withColumn("changed_at", F.expr(f"IF(end_batch_id IS NULL, changed_at, {literal(now)})"))
+        .selectExpr(*history.columns)
     )
-    untouched = history.where("end_batch_id IS NOT NULL")
-    inserted = new_versions(changes, last_version_id(history), now)
-    return untouched.unionByName(inserted).selectExpr("*", "false AS just_closed").unionByName(was_current)
 
 
 def roll_back(history: DataFrame, batch_id: int | None) -> DataFrame:

@@ -50,7 +50,7 @@ def scan_groups(
         windows = _window_columns(by, order, position, running, overall, previous)
         return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in windows.items()])
 
-    is_crowded = f"{_group_hash(by)} IN ({', '.join(map(literal, sorted({cut.group for cut in cuts})))})"
+    is_crowded = _in_cut_group(by, cuts)
     sliced = _with_slices(rows, _place(by, order), is_crowded, [cut.place for cut in cuts])
     summed = {**running, **({position: "1L"} if position else {})}
     carried = _carry_over(sliced.where(is_crowded), by, order, summed, overall, previous)
@@ -92,6 +92,12 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Ma
     return ranked.groupBy(*by, "value_count").agg(*picks)
 
 
+def crowded_groups(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -> str | None:
+    """SQL: whether a row's group is too large for one task; None if no group is."""
+    cuts = _sample_cuts(rows, by, row_key)
+    return _in_cut_group(by, cuts) if cuts else None
+
+
 def _window(by: Sequence[str], order: Sequence[str] = ()) -> str:
     clauses = {"PARTITION BY": by, "ORDER BY": order}
     return " ".join(f"{clause} {', '.join(columns)}" for clause, columns in clauses.items() if columns)
@@ -143,6 +149,10 @@ def _group_hash(by: Sequence[str]) -> str:
     return f"xxhash64({', '.join(by) or 0})"
 
 
+def _in_cut_group(by: Sequence[str], cuts: Sequence[Row]) -> str:
+    return f"({_group_hash(by)} IN ({', '.join(map(literal, sorted({cut.group for cut in cuts})))}))"
+
+
 def _place(by: Sequence[str], order: Sequence[str]) -> str:
     """SQL: a value that sorts the rows of each group in order."""
     return f"struct({_group_hash(by)} AS _group, {', '.join(order)})"

@@ -91,6 +91,12 @@ def published_dollar_rates(quotes: DataFrame, calendar: Calendar | None = None,
     return forward_fill(agreed_quotes(quotes.where(IS_DOLLAR)), calendar, extend_last)
 
 
+def completed_rates(stored: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:
+    """The stored rates, and for each day of the calendar that lacks one, the latest dollar quote up to that day."""
+    published = published_dollar_rates(quotes, calendar, extend_last=True).join(stored, "date_id", "left_anti")
+    return stored.select("date_id", "rate").unionByName(published.select("date_id", "rate"))
+
+
 def days_in_periods(rows: DataFrame, periods: DataFrame, day: str = "day") -> DataFrame:
     """The rows whose ``day`` lies in one of the periods, which must be disjoint and so are few."""
     return rows.join(F.broadcast(span_days(periods).selectExpr(f"day AS {day}")), day, "left_semi")

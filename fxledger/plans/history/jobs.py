@@ -5,18 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.functions.literals import literal
 from fxledger.operators import books, history, versions
 from fxledger.operators.calendar import BOOKKEEPING_YEARS
+from fxledger.operators.changes import replay_books, stage_changes
 from fxledger.operators.ordering import assign_ids
-from fxledger.plans.history.store import HISTORY, read_history, replace_history
-from fxledger.plans.loads.steps import LoadOptions, open_load
+from fxledger.plans.history.store import HISTORY
+from fxledger.plans.loads.runs import undo_batches
+from fxledger.plans.loads.steps import BATCHES, LoadOptions, open_load
 from fxledger.plans.workspace import working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES, SCHEMAS
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.audit import RunLog, utc_now
-from fxledger.storage.scratch import materialize
-from fxledger.storage.warehouse import Warehouse
+from fxledger.storage.scratch import materialize, scratch_scope
+from fxledger.storage.warehouse import Warehouse, empty_table
 
 DEFAULT_ROLLBACK_TIME = datetime(2022, 7, 1)
 
@@ -47,8 +48,8 @@ def assign_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the versions that merging the latest books would insert and close, without merging."""
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
-    lots = books.stage_lots(books.latest_books(landed, reread=True))
-    changes = materialize(history.stage_changes(lots, stored))
+    receipts = books.resolve_date_keys(books.latest_books(landed, reread=True))
+    changes = materialize(stage_changes(receipts, stored))
     inserts = changes.where(history.IS_INSERT).selectExpr(
         "action", *LOT_KEY, "bigint(NULL) AS version_id", "batch_id", *LOT_VALUES
     )
@@ -61,21 +62,21 @@ def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partial_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge books that speak only for their own dates, comparing all four decimals; return what is current."""
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
-    is_new = F.col("version_id") > history.last_version_id(read_history(warehouse.snapshot()))
+    is_new = F.col("version_id") > history.last_version_id(warehouse.read(HISTORY))
     options = LoadOptions(compare_scale=4, delete_scope="range")
     with open_load(warehouse, "merge_partial_books", options=options) as load:
         load.land_books(read_table(spark, data_dir, "income_book"))
         load.merge_history()
-    current = history.current_versions(read_history(warehouse.snapshot()))
+    current = history.current_versions(warehouse.read(HISTORY))
     return current.select(*LOT_KEY, "batch_id", is_new.alias("is_new"), *LOT_VALUES)
 
 
 def backfill_income_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a new history from all landed books of every ledger, in one pass."""
-    changes = materialize(history.replay_books(books.stage_lots(read_table(spark, data_dir, "income_book"))))
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        transaction.create(HISTORY, SCHEMAS[HISTORY])
-        replace_history(transaction, history.new_versions(changes, after=0, now=utc_now()))
+    receipts = books.resolve_date_keys(read_table(spark, data_dir, "income_book"))
+    with scratch_scope(), Warehouse(spark, output_dir).transaction() as transaction:
+        changes = materialize(replay_books(receipts, empty_table(spark, SCHEMAS[HISTORY])))
+        transaction.replace(HISTORY, history.new_versions(changes, after=0, now=utc_now()))
     return transaction.read(HISTORY).select(*LOT_KEY, "batch_id", "end_batch_id", *LOT_VALUES)
 
 
@@ -83,17 +84,13 @@ def roll_back_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, before: datetime = DEFAULT_ROLLBACK_TIME
 ) -> DataFrame:
     """Restore the history to the last batch created before a given time, marking what is reopened."""
-    batches = read_table(spark, data_dir, "load_batches")
-    restore_point = batches.where(f"created_at < {literal(before)}").selectExpr("max(batch_id)").first()[0]
-    with working_copy(spark, data_dir, output_dir, HISTORY).transaction() as transaction:
-        restored = history.roll_back(read_history(transaction), restore_point)
-        replace_history(transaction, restored)
+    restored = undo_batches(working_copy(spark, data_dir, output_dir, HISTORY, BATCHES), before)
     return restored.select("version_id", *LOT_KEY, "batch_id", "end_batch_id", "changed_at", "reopened")
 
 
 def history_as_of_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look back at each ledger's lots and dollars as every past batch left them."""
-    return versions.ledgers_as_of(*read_tables(spark, data_dir, HISTORY, "load_batches"))
+    return versions.ledgers_as_of(*read_tables(spark, data_dir, HISTORY, BATCHES))
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

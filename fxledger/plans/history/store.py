@@ -1,56 +1,41 @@
-"""The stored history.
+"""Writing change sets to the stored history. They are read several times, so they should be written tables."""
 
-A batch load rewrites the history table. A stream's frequent, small merges only append their inserts and
-closures to two side tables, which :func:`read_history` lays over it until the next rewrite takes them in.
-"""
-
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fxledger.functions.literals import literal
-from fxledger.operators.history import last_version_id, new_versions, versions_to_close
-from fxledger.storage.files import Counts
-from fxledger.storage.warehouse import Snapshot, Transaction
+from fxledger.concurrency import side_by_side
+from fxledger.operators.history import close_versions, last_version_id, new_versions
+from fxledger.storage.warehouse import Transaction
 
 HISTORY = "income_history"
-RECENT_VERSIONS = "recent_versions"
-RECENT_CLOSURES = "recent_closures"
-
-# The side tables are taken into the history table when they hold this many appends.
-MAX_RECENT_WRITES = 64
-
-
-def read_history(snapshot: Snapshot) -> DataFrame:
-    """All versions, with the recent changes applied."""
-    history = snapshot.read(HISTORY)
-    columns = history.columns
-    if not snapshot.is_empty(RECENT_VERSIONS):
-        history = history.unionByName(snapshot.read(RECENT_VERSIONS))
-    if not snapshot.is_empty(RECENT_CLOSURES):
-        history = history.join(snapshot.read(RECENT_CLOSURES), "version_id", "left").selectExpr(
-            "* EXCEPT (end_batch_id, changed_at)",
-            "coalesce(closed_by, end_batch_id) AS end_batch_id",
-            "coalesce(closed_at, changed_at) AS changed_at",
-        )
-    return history.selectExpr(*columns)
-
-
-def replace_history(transaction: Transaction, history: DataFrame, count: Mapping[str, str] | None = None) -> Counts:
-    """Store a whole history. Columns beyond the stored ones can be counted but are not written."""
-    counts = transaction.replace(HISTORY, history, columns=transaction.read(HISTORY).columns, count=count)
-    transaction.drop(RECENT_VERSIONS, RECENT_CLOSURES)
-    return counts
-
-
-def append_changes(transaction: Transaction, changes: DataFrame, now: datetime) -> None:
-    """Apply a written change set, writing only as many rows as change."""
-    history = read_history(transaction)
-    closures = versions_to_close(history, changes).selectExpr(
-        "version_id", "closing_batch_id AS closed_by", f"{literal(now)} AS closed_at"
+
+# The last book of each ledger that the book stream has merged.
+MERGED_BOOKS = "merged_books"
+
+_IS_CLOSED = "end_batch_id IS NOT NULL"
+
+
+def merge_changes(transaction: Transaction, changes: DataFrame, now: datetime) -> int:
+    """Apply a batch's changes by rewriting the current versions; return the number closed.
+
+    Versions that earlier loads closed are archived, and no later load rewrites them. So the cost of a load
+    follows the size of the books, not the age of the history.
+    """
+    last_id = last_version_id(transaction.read(HISTORY))
+    versions = transaction.take_out(HISTORY)
+    rewritten, _, _ = side_by_side(
+        transaction.spark,
+        lambda: transaction.append(HISTORY, close_versions(versions, changes, now), count={"closed": _IS_CLOSED}),
+        lambda: transaction.append(HISTORY, new_versions(changes, last_id, now)),
+        lambda: transaction.append(HISTORY, versions.where(_IS_CLOSED), archive=True),
     )
-    transaction.append(RECENT_CLOSURES, closures)
-    transaction.append(RECENT_VERSIONS, new_versions(changes, last_version_id(history), now))
-    if sum(len(transaction.tables[name].folders) for name in (RECENT_VERSIONS, RECENT_CLOSURES)) >= MAX_RECENT_WRITES:
-        replace_history(transaction, read_history(transaction))
+    return rewritten["closed"]
+
+
+def upsert_changes(transaction: Transaction, changes: DataFrame, now: datetime) -> None:
+    """Apply a few books' changes, writing only the versions that they close and insert."""
+    history = transaction.read(HISTORY)
+    closed = close_versions(history, changes, now).where(_IS_CLOSED)
+    inserted = new_versions(changes, last_version_id(history), now)
+    transaction.upsert(HISTORY, closed.unionByName(inserted), ["version_id"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.concurrency import side_by_side
 from fxledger.operators.combine import lookup, sized
 from fxledger.schemas import BOOK_CELLS
 from fxledger.sources.sheets import conform_income_book, rejected_sheets
@@ -12,7 +13,7 @@ from fxledger.sources.tables import spread
 from fxledger.sources.workbooks import DEFAULT_SHEET, read_income_workbooks, workbook_rows, workbook_verdicts
 from fxledger.storage.audit import RunLog, describe
 from fxledger.storage.files import Counts
-from fxledger.storage.scratch import materialize
+from fxledger.storage.scratch import materialize, scratch_scope
 from fxledger.storage.warehouse import Snapshot, Transaction, Warehouse
 
 # A ledger's landed book is the rows of the one file that the index names for it. Replacing a book adds its
@@ -36,16 +37,24 @@ def land_workbooks(
     rows = materialize(workbook_rows(files, sheet))
     verdicts = materialize(workbook_verdicts(rows))
     rejected = verdicts.where("status <> 'accepted'").selectExpr("file_id", "ledger_id", "status AS reason")
-    quarantined = transaction.append_missing(WORKBOOK_QUARANTINE, rejected, _FILE_KEY)
-
     accepted = verdicts.where("status = 'accepted'").select(*_INDEX_COLUMNS)
-    landed = transaction.read_or_empty(BOOK_INDEX, accepted)
-    newest = F.expr(f"max_by(struct({', '.join(_INDEX_COLUMNS)}), struct({', '.join(newest_by)})) AS book")
-    transaction.replace(BOOK_INDEX, landed.unionByName(accepted).groupBy("ledger_id").agg(newest).select("book.*"))
 
-    replacing = transaction.read(BOOK_INDEX).join(landed, _FILE_KEY, "left_anti")
-    new_rows = rows.where("row_no IS NOT NULL").join(replacing, _FILE_KEY, "left_semi")
-    written = transaction.append(BOOK_ROWS, new_rows.select(*_ROW_COLUMNS))
+    landed = transaction.read_or_empty(BOOK_INDEX, accepted)
+    replacing = (
+        accepted.selectExpr("*", "false AS is_landed")
+        .unionByName(landed.selectExpr("*", "true AS is_landed"))
+        .groupBy("ledger_id")
+        .agg(F.expr(f"max_by(struct(*), struct({', '.join(newest_by)}, is_landed)) AS book"))
+        .where("NOT book.is_landed")
+        .selectExpr(*[f"book.{name}" for name in _INDEX_COLUMNS])
+    )
+    new_rows = rows.where("row_no IS NOT NULL").join(replacing, _FILE_KEY, "left_semi").select(*_ROW_COLUMNS)
+    written, quarantined, _ = side_by_side(
+        transaction.spark,
+        lambda: transaction.append(BOOK_ROWS, new_rows),
+        lambda: transaction.append_missing(WORKBOOK_QUARANTINE, rejected, _FILE_KEY),
+        lambda: transaction.upsert(BOOK_INDEX, replacing, ["ledger_id"]),
+    )
     return {"rows": written["rows"], "rejected_files": quarantined["rows"]}
 
 
@@ -64,7 +73,7 @@ def load_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, sheet: str
     is_folder = isinstance(workbooks, str)
     with RunLog(warehouse).step("load_workbooks", source=workbooks if is_folder else "table", sheet=sheet) as step:
         files = read_income_workbooks(warehouse.spark, workbooks) if is_folder else spread(workbooks, "file_id")
-        with warehouse.transaction() as transaction:
+        with scratch_scope(), warehouse.transaction() as transaction:
             counts = land_workbooks(transaction, files, sheet)
         step.row_count, step.info = counts["rows"], describe(counts)
     return landed_workbooks(transaction)
@@ -72,8 +81,8 @@ def load_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, sheet: str
 
 def load_sheets(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
     """Land the typed rows of clean text sheets and quarantine the raw rows of all others."""
-    rejected = materialize(rejected_sheets(sheets))
-    with warehouse.transaction() as transaction:
+    with scratch_scope(), warehouse.transaction() as transaction:
+        rejected = materialize(rejected_sheets(sheets))
         transaction.replace_all(
             {
                 SHEET_ROWS: conform_income_book(lookup(sheets, rejected, ["sheet_id"], "left_anti")),

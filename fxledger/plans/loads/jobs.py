@@ -9,7 +9,7 @@ from fxledger.operators import rates
 from fxledger.operators.history import last_version_id
 from fxledger.operators.spans import span_days
 from fxledger.operators.valuation import quarter_totals
-from fxledger.plans.history.store import HISTORY, read_history
+from fxledger.plans.history.store import HISTORY
 from fxledger.plans.intake.landing import load_sheets, load_workbooks, submitted_books
 from fxledger.plans.loads import runs
 from fxledger.plans.loads.steps import BATCHES, PERIODS, RATES, open_load
@@ -48,11 +48,11 @@ def transform_daily_rates(spark: SparkSession, data_dir: str, output_dir: str |
 def transform_income_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each ledger's latest book into the history, and return every version with the new ones marked."""
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
-    is_new = F.col("version_id") > last_version_id(read_history(warehouse.snapshot()))
+    is_new = F.col("version_id") > last_version_id(warehouse.read(HISTORY))
     with open_load(warehouse, "transform_history") as load:
         load.land_books(read_table(spark, data_dir, "income_book"))
         load.merge_history()
-    return read_history(warehouse.snapshot()).select(
+    return warehouse.read(HISTORY).select(
         "version_id", is_new.alias("is_new"), *LOT_KEY, "batch_id", "end_batch_id", *LOT_VALUES
     )
 

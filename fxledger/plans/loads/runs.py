@@ -11,9 +11,11 @@ from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
 from fxledger.functions.money import TOTAL, as_total
 from fxledger.operators.calendar import build_dim_date
+from fxledger.operators.history import roll_back
 from fxledger.operators.rates import IS_DOLLAR
 from fxledger.operators.valuation import QUARTER, in_quarters, quarter_totals
 from fxledger.plans.calendar.store import CALENDAR_TABLE
+from fxledger.plans.history.store import HISTORY, MERGED_BOOKS
 from fxledger.plans.intake.landing import as_income_book, land_workbooks, landed_workbooks
 from fxledger.plans.loads.steps import BATCHES, FACTS, Load, LoadOptions, QuoteSource, open_load
 from fxledger.plans.rates.landing import accept_payloads
@@ -63,9 +65,12 @@ def run_extract(
     """Register a batch, land the books and the quotes that they lack; return the batch id."""
     with open_load(warehouse, "extract", now, options) as load:
         batch_id = load.next_batch()
-        load.register_batch(batch_id)
-        load.land_books(books)
-        load.fetch_quotes(quotes, batch_id)
+        side_by_side(
+            warehouse.spark,
+            lambda: load.land_books(books),
+            lambda: load.fetch_quotes(quotes, batch_id, books),
+            lambda: load.register_batch(batch_id),
+        )
     return batch_id
 
 
@@ -148,6 +153,29 @@ def _batch_totals(load: Load, batch_id: int) -> DataFrame:
     )
 
 
+def undo_batches(warehouse: Warehouse, before: datetime) -> DataFrame:
+    """Restore the history to the last batch created before a time; return it with the column ``reopened``.
+
+    Later batches no longer count as merged, so that :func:`catch_up` or the book stream can take them again.
+    """
+    with warehouse.transaction() as transaction:
+        earlier = transaction.read(BATCHES).where(f"created_at < {literal(before)}")
+        restore_point = earlier.selectExpr("max(batch_id)").first()[0]
+        last_kept = f"bigint({literal(restore_point)})"
+        restored = roll_back(transaction.read(HISTORY), restore_point)
+
+        tables = {HISTORY: restored.drop("reopened")}
+        if transaction.has(BATCH_TOTALS):
+            tables[BATCH_TOTALS] = transaction.read(BATCH_TOTALS).where(f"batch_id <= {last_kept}")
+        if transaction.has(MERGED_BOOKS):
+            merged = transaction.read(MERGED_BOOKS).where(f"{last_kept} IS NOT NULL")
+            tables[MERGED_BOOKS] = merged.selectExpr("ledger_id", f"least(last_batch_id, {last_kept}) AS last_batch_id")
+        transaction.replace_all(tables)
+        finished = [] if restore_point is None else transaction.marks.get(FINISHED_BATCHES, [])
+        transaction.marks[FINISHED_BATCHES] = [batch_id for batch_id in finished if batch_id <= restore_point]
+    return restored
+
+
 def bootstrap(
     warehouse: Warehouse,
     workbooks: DataFrame,

@@ -7,15 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from fxledger.concurrency import side_by_side
 from fxledger.functions.dates import key_year
 from fxledger.functions.literals import literal
 from fxledger.functions.money import MONEY
 from fxledger.operators import history, rates
-from fxledger.operators.books import CENTS, is_dropped, latest_books, stage_lots
+from fxledger.operators.books import CENTS, is_dropped, latest_books, resolve_date_keys
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.changes import DeleteScope, stage_changes
 from fxledger.operators.coverage import PERIOD_KEYS, shared_periods
 from fxledger.operators.valuation import build_fact_income
-from fxledger.plans.history.store import HISTORY, read_history, replace_history
+from fxledger.plans.history.store import HISTORY, merge_changes
 from fxledger.plans.rates.landing import LANDED_QUOTES, land_quotes
 from fxledger.schemas import FACT_SCHEMA, SCHEMAS
 from fxledger.storage.audit import RunLog, describe, utc_now
@@ -47,7 +49,7 @@ class LoadOptions:
     cover_exchange_dates: bool = False
     extend_last: bool = False
     compare_scale: int = CENTS
-    delete_scope: history.DeleteScope = "all"
+    delete_scope: DeleteScope = "all"
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,12 @@ class Load:
     options: LoadOptions
 
     def latest_batch(self) -> int | None:
-        return self.transaction.read(BATCHES).selectExpr("max(batch_id)").first()[0]
+        """The highest registered batch id, if there is any."""
+        latest = self.transaction.read(BATCHES).orderBy("batch_id", ascending=False).first()
+        return latest.batch_id if latest else None
 
     def next_batch(self) -> int:
+        """The id for a new batch."""
         latest = self.latest_batch()
         return 1 if latest is None else latest + 1
 
@@ -117,26 +122,25 @@ class Load:
         transaction, options = self.transaction, self.options
         scale, scope = options.compare_scale, options.delete_scope
         with self.log.step("merge_history", batch_id=batch_id, compare_scale=scale, delete_scope=scope) as step:
-            lots = stage_lots(transaction.read(LANDED_BOOKS), options.calendar)
+            receipts = resolve_date_keys(transaction.read(LANDED_BOOKS), options.calendar)
             if batch_id is not None:
-                lots = lots.selectExpr("* EXCEPT (batch_id)", f"{literal(batch_id)} AS batch_id")
-            stored = read_history(transaction)
+                receipts = receipts.selectExpr("* EXCEPT (batch_id)", f"{literal(batch_id)} AS batch_id")
             changes, staged = materialize_counting(
-                history.stage_changes(lots, stored, scale, scope), changes="true", inserted=history.IS_INSERT
+                stage_changes(receipts, transaction.read(HISTORY), scale, scope),
+                changes="true",
+                inserted=history.IS_INSERT,
             )
-            written = {"closed": 0}
-            if staged["changes"]:
-                merged = history.apply_changes(stored, changes, self.now)
-                written = replace_history(transaction, merged, count={"closed": "just_closed"})
-            step.row_count, step.dropped_count = staged["inserted"] + written["closed"], 0
-            step.info = describe({"inserted": staged["inserted"], "closed": written["closed"]})
+            closed = merge_changes(transaction, changes, self.now) if staged["changes"] else 0
+            step.row_count, step.dropped_count = staged["inserted"] + closed, 0
+            step.info = describe({"inserted": staged["inserted"], "closed": closed})
 
     def fill_facts(self) -> None:
         """Rebuild the fact table, partitioned by year, from the current versions and the stored rates."""
+        transaction = self.transaction
         with self.log.step("fill_facts", table=FACTS) as step:
-            stored = read_history(self.transaction)
+            stored = transaction.read(HISTORY)
             # Ids are drawn in the stage that writes them, so a retried task cannot repeat another's.
-            facts = build_fact_income(stored, self.transaction.read(RATES)).selectExpr(
+            facts = build_fact_income(stored, transaction.read(RATES)).selectExpr(
                 "monotonically_increasing_id() + 1 AS fact_id",
                 "version_id",
                 "kind",
@@ -147,9 +151,12 @@ class Load:
                 f"{literal(self.now)} AS created_at",
                 f"{key_year('date_id')} AS calendar_year",
             )
-            counts = self.transaction.replace(FACTS, facts, ["calendar_year"], count={"priced": "kind = 'income'"})
-            step.row_count = counts["rows"]
-            step.dropped_count = history.current_versions(stored).count() - counts["priced"]
+            written, lot_count = side_by_side(
+                transaction.spark,
+                lambda: transaction.replace(FACTS, facts, ["calendar_year"], count={"priced": "kind = 'income'"}),
+                history.current_versions(stored).count,
+            )
+            step.row_count, step.dropped_count = written["rows"], lot_count - written["priced"]
 
 
 @contextmanager

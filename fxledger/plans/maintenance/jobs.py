@@ -1,4 +1,8 @@
-"""Maintenance jobs. Those that change tables do so in their own warehouse, or with ``dry_run`` only report."""
+"""Maintenance jobs.
+
+The warehouse at ``output_dir`` changes only with ``apply``; otherwise a job reports what it would do there.
+Without ``output_dir`` a job rehearses the whole change, writes included, on a new copy of its own.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -25,14 +29,22 @@ def _read_only(spark: SparkSession, data_dir: str, references: Sequence[Referenc
 
 
 def _changeable(
-    spark: SparkSession, data_dir: str, output_dir: str | None, references: Sequence[Reference]
-) -> tuple[Warehouse, RelatedTables]:
-    warehouse = working_copy(spark, data_dir, output_dir, *layouts.table_names(references))
-    return warehouse, layouts.relate(warehouse.snapshot().read, references)
+    spark: SparkSession, data_dir: str, output_dir: str | None, apply: bool, references: Sequence[Reference]
+) -> tuple[RelatedTables, Warehouse | None]:
+    """The tables to change, and the warehouse to publish in unless this is a dry run."""
+    if apply and not output_dir:
+        raise ValueError("name the warehouse to which the change is to be applied")
+    names = layouts.table_names(references)
+    if output_dir and not apply:
+        stored = Warehouse(spark, output_dir).snapshot()
+        sources = {name: output_dir if stored.has(name) else data_dir for name in names}
+        return layouts.relate(lambda name: read_table(spark, sources[name], name), references), None
+    warehouse = working_copy(spark, data_dir, output_dir, *names)
+    return layouts.relate(warehouse.snapshot().read, references), warehouse
 
 
-def _report(change: Change, warehouse: Warehouse, dry_run: bool) -> DataFrame:
-    return change.report if dry_run else change.apply(warehouse)
+def _report(change: Change, target: Warehouse | None) -> DataFrame:
+    return change.apply(target) if target else change.report
 
 
 def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,49 +61,49 @@ def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def cascade_delete(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
     """Delete the requested ledgers with all that depends on them, and list the deleted rows."""
-    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
+    related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_delete(read_table(spark, data_dir, "move_requests"))
-    return _report(deletes.plan_cascade_delete(related, "ledgers", keys), warehouse, dry_run).drop("action")
+    return _report(deletes.plan_cascade_delete(related, "ledgers", keys), target).drop("action")
 
 
-def bulk_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False) -> DataFrame:
+def bulk_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False) -> DataFrame:
     """Delete listed ledgers with their own rows only; report what is deleted, cleared and left dangling."""
-    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
+    related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_delete(read_table(spark, data_dir, "move_requests"), with_lists=True)
-    return _report(deletes.plan_bulk_delete(related, "ledgers", keys), warehouse, dry_run)
+    return _report(deletes.plan_bulk_delete(related, "ledgers", keys), target)
 
 
 def repoint_references(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
     """Hand the rows of old ledgers to new ones, table by table, wherever no constraint forbids it."""
-    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
+    related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     mapping = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.REPOINT)
-    return _report(moves.plan_repoint(related, "ledgers", mapping), warehouse, dry_run).withColumnsRenamed(_LEDGER_KEYS)
+    return _report(moves.plan_repoint(related, "ledgers", mapping), target).withColumnsRenamed(_LEDGER_KEYS)
 
 
 def merge_ledgers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
     """Fold duplicate ledgers into their survivors; rows that cannot move go with the old ledger."""
-    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
+    related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     mapping = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.MERGE)
-    return _report(moves.plan_merge(related, "ledgers", mapping), warehouse, dry_run).withColumnsRenamed(_LEDGER_KEYS)
+    return _report(moves.plan_merge(related, "ledgers", mapping), target).withColumnsRenamed(_LEDGER_KEYS)
 
 
 def merge_chained_ledgers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
     """Merge every ledger straight into the end of its chain of requests, instead of refusing chains."""
-    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.LEDGER_REFERENCES)
+    related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     links = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.MERGE)
     mapping = ledger_trees.final_survivors(links, related.tables["ledgers"]).selectExpr(
         "old_ledger_id AS old_key", "final_ledger_id AS new_key"
     )
-    return _report(moves.plan_merge(related, "ledgers", mapping), warehouse, dry_run).withColumnsRenamed(_LEDGER_KEYS)
+    return _report(moves.plan_merge(related, "ledgers", mapping), target).withColumnsRenamed(_LEDGER_KEYS)
 
 
 def ordered_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +123,12 @@ def star_dependency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shielded_cascade_delete(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False, region: str = "ASIA"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False, region: str = "ASIA"
 ) -> DataFrame:
     """Delete a region from a sales schema, keeping its suppliers and making its events anonymous."""
-    warehouse, related = _changeable(spark, data_dir, output_dir, layouts.REGION_REFERENCES)
+    related, target = _changeable(spark, data_dir, output_dir, apply, layouts.REGION_REFERENCES)
     keys = related.tables["region"].where(f"r_name = {literal(region)}").selectExpr("r_regionkey AS key")
-    return _report(deletes.plan_cascade_delete(related, "region", keys, shielded=["supplier"]), warehouse, dry_run)
+    return _report(deletes.plan_cascade_delete(related, "region", keys, shielded=["supplier"]), target)
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:

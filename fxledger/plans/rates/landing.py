@@ -9,7 +9,7 @@ from fxledger.sources.rate_feed import Feed, Fetched, fetch_quotes
 from fxledger.sources.rate_xml import parse_answers, quote_rows, read_rate_xml
 from fxledger.sources.tables import spread
 from fxledger.storage.files import Counts
-from fxledger.storage.scratch import materialize
+from fxledger.storage.scratch import materialize, scratch_scope
 from fxledger.storage.warehouse import Destination, Transaction, Warehouse
 
 LANDED_QUOTES = "landed_quotes"
@@ -61,7 +61,7 @@ def serve_requests(warehouse: Warehouse, requests: DataFrame, feed: Feed) -> Fet
 
     Requests whose quotes are already stored are not fetched again, and failed ones are retried.
     """
-    with warehouse.transaction() as transaction:
+    with scratch_scope(), warehouse.transaction() as transaction:
         if transaction.has(REQUEST_QUOTES):
             requests = requests.join(transaction.read(REQUEST_QUOTES), "request_id", "left_anti")
         quotes, failures = fetch_quotes(normalize_request_ranges(requests), feed)

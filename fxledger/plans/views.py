@@ -3,7 +3,6 @@
 from fxledger.functions.catalog import register_functions
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.valuation import quarter_totals
-from fxledger.plans.history.store import HISTORY, read_history
 from fxledger.plans.loads.steps import FACTS
 from fxledger.storage.warehouse import Warehouse
 
@@ -13,7 +12,7 @@ QUARTER_INCOME_VIEW = "quarter_income"
 def create_views(warehouse: Warehouse, calendar: Calendar = BOOKKEEPING_YEARS) -> None:
     """Define a view of every table as last published, the quarter totals and the library's SQL functions."""
     snapshot = warehouse.snapshot()
-    views = {name: read_history(snapshot) if name == HISTORY else snapshot.read(name) for name in snapshot.tables}
+    views = {name: snapshot.read(name) for name in snapshot.tables}
     if FACTS in views:
         views[QUARTER_INCOME_VIEW] = quarter_totals(views[FACTS], calendar)
     for name, rows in views.items():

@@ -1,17 +1,41 @@
-"""The warehouse in which a job works."""
+"""Setting up the warehouse in which a job works, and keeping it tidy."""
 
 from pyspark.sql import SparkSession
 
-from fxledger.sources.tables import read_table, table_location
-from fxledger.storage.files import schema_ddl
+from fxledger.plans.intake.landing import BOOK_ROWS, landed_workbooks
+from fxledger.schemas import SCHEMAS
+from fxledger.sources.tables import read_parquet_table, table_location
+from fxledger.storage.files import Folder, schema_ddl
 from fxledger.storage.warehouse import Warehouse
 
 
 def working_copy(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Warehouse:
     """The warehouse at ``output_dir``. Of the named tables, those it lacks start as they are in ``data_dir``."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, source = Warehouse(spark, output_dir), Warehouse(spark, data_dir).snapshot()
     with warehouse.transaction() as transaction:
         for name in tables:
-            if not transaction.has(name):
-                transaction.create(name, schema_ddl(read_table(spark, data_dir, name)), table_location(data_dir, name))
+            if source.has(name):
+                transaction.tables.setdefault(name, source.tables[name])
+            elif not transaction.has(name):
+                schema = schema_ddl(read_parquet_table(spark, data_dir, name))
+                transaction.create(name, schema, table_location(data_dir, name))
     return warehouse
+
+
+def adopt_tables(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
+    """The warehouse at ``root``, given every bookkeeping table of a Parquet folder that it doesn't have yet."""
+    folder = Folder(spark, data_dir)
+    names = [name for name in SCHEMAS if folder.has(f"{name}.parquet")]
+    if not names:
+        raise FileNotFoundError(f"no bookkeeping tables in {data_dir}")
+    return working_copy(spark, data_dir, root, *names)
+
+
+def compact_tables(warehouse: Warehouse) -> None:
+    """Bring every table into one folder, leaving out the rows of workbooks that newer ones have replaced."""
+    with warehouse.transaction() as transaction:
+        for name, table in list(transaction.tables.items()):
+            if name == BOOK_ROWS and len(table.folders) > 1:
+                transaction.replace(name, landed_workbooks(transaction))
+            else:
+                transaction.compact(name)

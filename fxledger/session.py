@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partition of a dominant ledger even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables are partitioned by year or by outcome; with a file open for each, their rows need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A load generates more classes than the default cache holds, and every further load needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites takes a dozen JVM calls for every column expression.

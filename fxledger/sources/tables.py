@@ -1,25 +1,34 @@
-"""Parquet tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+"""Input tables: ``<folder>/<table>.parquet``, each a file or a folder of files, or the tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.schemas import SCHEMAS
+from fxledger.storage.warehouse import Warehouse
 
 
 def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A bookkeeping table with its declared schema, or any other with the schema in its files."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_location(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """The named tables of a folder. If it is a warehouse, they all come from its last commit."""
+    published = Warehouse(spark, data_dir).snapshot()
+    return [
+        published.read(name) if published.has(name) else read_parquet_table(spark, data_dir, name) for name in names
+    ]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_tables(spark, data_dir, name)[0]
 
 
 def spread(documents: DataFrame, key: str) -> DataFrame:
-    """Share documents among all cores if they come in fewer files, since parsing far outweighs moving them."""
+    """Share documents among all cores unless their scan already does, since parsing far outweighs moving them."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores, key)
+    return documents if documents.rdd.getNumPartitions() > cores else documents.repartition(cores, key)

@@ -9,12 +9,13 @@ import posixpath
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
+BYTES_PER_READ = 65_536
 
 # A cell's text, and whether the workbook stores it as a number.
 Cell = tuple[str, bool]
@@ -79,7 +80,7 @@ def _header_columns(row_no: int, cells: Mapping[int, Cell], headers: Sequence[st
 def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
     workbook = _linked_parts(archive, "")["officeDocument"]
     parts = _linked_parts(archive, workbook)
-    sheets = {entry.get("name"): entry for entry in _elements(archive, workbook, "sheet")}
+    sheets = {entry.get("name"): entry for entry in _elements(archive, workbook, "sheet", within="sheets")}
     if sheet not in sheets:
         raise Rejected("no_sheet" if sheets else "unreadable")
     attributes = {name.rpartition("}")[2]: value for name, value in sheets[sheet].items()}
@@ -87,16 +88,15 @@ def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, C
     shared = [_string(item) for item in strings]
 
     row_no = 0
-    for row in _elements(archive, parts[attributes["id"]], "row"):
+    for row in _elements(archive, parts[attributes["id"]], "row", within="sheetData"):
         row_no = int(row.get("r", row_no + 1))
         if not 0 < row_no < 2**31:
             raise Rejected("unreadable")
-        cells, column = {}, 0
-        for cell in row.findall(_namespace(row) + "c"):
+        cells, column, prefix = {}, 0, _namespace(row)
+        for cell in row.findall(prefix + "c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = _cell(cell, shared)
+            cells[column] = _cell(cell, prefix, shared)
         yield row_no, cells
-        row.clear()
 
 
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
@@ -109,11 +109,24 @@ def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: ZipFile, part: str, name: str) -> Iterator[Element]:
+def _elements(archive: ZipFile, part: str, name: str, within: str | None = None) -> Iterator[Element]:
+    """The elements of a name under a part's root, or under one child of it. The part is never held whole."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
+
+    def take(end: int | None) -> Iterator[Element]:
+        for parent in document.findall(f"*/{{*}}{within}" if within else "*"):
+            yield from (child for child in parent[:end] if child.tag.rpartition("}")[2] == name)
+            del parent[:end]
+
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
+        while piece := stream.read(BYTES_PER_READ):
+            # The last element read so far may be incomplete.
+            yield from take(-1)
+            parser.feed(piece)
+    parser.close()
+    yield from take(None)
 
 
 def _namespace(element: Element) -> str:
@@ -126,8 +139,8 @@ def _string(item: Element) -> str:
     return "".join(run.findtext(prefix + "t", "") for run in [item, *item.findall(prefix + "r")])
 
 
-def _cell(cell: Element, shared: Sequence[str]) -> Cell:
-    prefix, kind = _namespace(cell), cell.get("t", "n")
+def _cell(cell: Element, prefix: str, shared: Sequence[str]) -> Cell:
+    kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join(map(_string, cell.findall(prefix + "is"))), False
     saved = cell.findtext(prefix + "v", "")

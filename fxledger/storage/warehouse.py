@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from threading import RLock
 from typing import Any
@@ -24,11 +24,21 @@ from fxledger.storage.scratch import new_location
 # The partition column by which one write fills two tables.
 _OUTCOME = "outcome"
 
+# The ending of folders whose rows are not expected to change again.
+_ARCHIVE = "-archive"
+
+# A table is rewritten with its upserts once it has this many.
+MAX_UPSERTS = 32
+
 
 @dataclass(frozen=True)
 class StoredTable:
+    """Where a table's rows lie. Those in ``upserts`` stand in for all earlier rows with the same ``keys``."""
+
     schema: str
     folders: Sequence[str]
+    upserts: Sequence[str] = field(default_factory=list)
+    keys: Sequence[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -69,12 +79,21 @@ class Snapshot:
         return not (self.has(name) and self.tables[name].folders)
 
     def read(self, name: str) -> DataFrame:
+        """The table's rows, with its upserts applied."""
         if not self.has(name):
             raise KeyError(f"the warehouse has no table {name}")
         table = self.tables[name]
         if not table.folders:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*table.folders)
+        rows = self.spark.read.schema(table.schema).parquet(*table.folders)
+        if not table.upserts:
+            return rows
+        newer = self.spark.read.schema(f"{table.schema}, _upsert_no INT").parquet(*table.upserts)
+        kept = rows.join(newer, list(table.keys), "left_anti")
+        if len(table.upserts) > 1:
+            last = f"max(_upsert_no) OVER (PARTITION BY {', '.join(table.keys)}) AS _last"
+            newer = newer.selectExpr("*", last).where("_upsert_no = _last")
+        return newer.select(rows.columns).unionByName(kept)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it was never written."""
@@ -90,16 +109,25 @@ class Transaction(Snapshot):
     def __init__(self, base: Snapshot, root: str):
         super().__init__(base.spark, base.version + 1, base.tables, base.marks)
         self._root = root
+        self._recording = RLock()
 
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/tables/{name}/{self.version}-{uuid.uuid4().hex}"
 
+    def _check_columns(self, action: str, name: str, schema: str) -> None:
+        if not self.is_empty(name) and _column_types(self.tables[name].schema) != _column_types(schema):
+            raise ValueError(f"cannot {action} ({schema}) to {name} ({self.tables[name].schema})")
+
     def _record(self, name: str, schema: str, folder: str, row_count: int, append: bool) -> None:
-        earlier = self.tables.get(name) if append else None
-        if earlier and earlier.folders and _column_types(earlier.schema) != _column_types(schema):
-            raise ValueError(f"cannot append ({schema}) to {name} ({earlier.schema})")
-        folders = [*(earlier.folders if earlier else []), *([folder] if row_count else [])]
-        self.tables[name] = StoredTable(schema, folders)
+        with self._recording:
+            earlier: Sequence[str] = []
+            if append and not self.is_empty(name):
+                self._check_columns("append", name, schema)
+                if self.tables[name].upserts:
+                    # They would hide appended rows that have one of their keys.
+                    self.compact(name)
+                earlier = self.tables[name].folders
+            self.tables[name] = StoredTable(schema, [*earlier, *([folder] if row_count else [])])
 
     def create(self, name: str, schema: str, location: str | None = None) -> None:
         """Declare a table unless it exists: empty, or starting as a copy of the Parquet at ``location``.
@@ -109,11 +137,6 @@ class Transaction(Snapshot):
         """
         self.tables.setdefault(name, StoredTable(schema, [Folder(self.spark, location).uri] if location else []))
 
-    def drop(self, *names: str) -> None:
-        """Forget the tables, if they exist. Their files stay for readers of earlier commits."""
-        for name in names:
-            self.tables.pop(name, None)
-
     def replace(
         self,
         name: str,
@@ -132,9 +155,26 @@ class Transaction(Snapshot):
         """Replace several independent tables, writing them side by side."""
         side_by_side(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame, count: Mapping[str, str] | None = None) -> Counts:
-        """Add the rows to the table."""
-        folder = self._new_folder(name)
+    def compact(self, name: str) -> None:
+        """Rewrite a table that appends or upserts have spread over several folders."""
+        if len(self.tables[name].folders) + len(self.tables[name].upserts) > 1:
+            self.replace(name, self.read(name))
+
+    def take_out(self, name: str) -> DataFrame:
+        """Leave only the table's archived rows in it, and return the others for the caller to append anew."""
+        table = self.tables[name]
+        archived = [] if table.upserts else [folder for folder in table.folders if folder.endswith(_ARCHIVE)]
+        others = [folder for folder in table.folders if folder not in archived]
+        self.tables[name] = StoredTable(table.schema, others, table.upserts, table.keys)
+        rows = self.read(name)
+        self.tables[name] = StoredTable(table.schema, archived)
+        return rows
+
+    def append(
+        self, name: str, rows: DataFrame, count: Mapping[str, str] | None = None, archive: bool = False
+    ) -> Counts:
+        """Add the rows to the table. With ``archive`` they stay where they are when the rest is taken out."""
+        folder = self._new_folder(name) + (_ARCHIVE if archive else "")
         counts = write_parquet(rows, folder, count={"rows": "true", **(count or {})})
         self._record(name, schema_ddl(rows), folder, counts["rows"], append=True)
         return counts
@@ -145,24 +185,39 @@ class Transaction(Snapshot):
         return self.append(name, rows.join(stored, list(keys), "left_anti").selectExpr(*rows.columns))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Counts:
-        """Put the rows in place of all stored rows that share a key with one of them."""
-        kept = self.read_or_empty(name, rows).join(rows, list(keys), "left_anti")
-        return self.replace(name, rows.unionByName(kept))
+        """Put the rows, a few per key, in place of all stored rows that share a key with one of them.
 
-    def split(
-        self,
-        rows: DataFrame,
-        reject_if: str,
-        accepted: Destination,
-        rejected: Destination,
-        count: Mapping[str, str] | None = None,
-    ) -> Counts:
+        Only these rows are written, so that a stream's frequent, small changes don't rewrite a large table.
+        """
+        if self.has(name) and self.tables[name].upserts and self.tables[name].keys != list(keys):
+            self.compact(name)
+        if self.is_empty(name):
+            return self.replace(name, rows)
+        self._check_columns("upsert", name, schema_ddl(rows))
+        table, folder = self.tables[name], self._new_folder(name)
+        numbered = rows.selectExpr("*", f"{len(table.upserts)} AS _upsert_no")
+        counts = write_parquet(numbered, folder, count={"rows": "true"})
+        if counts["rows"]:
+            self.tables[name] = StoredTable(table.schema, table.folders, [*table.upserts, folder], list(keys))
+        if len(self.tables[name].upserts) >= MAX_UPSERTS:
+            self.compact(name)
+        return counts
+
+    def split(self, rows: DataFrame, reject_if: str, accepted: Destination, rejected: Destination) -> Counts:
         """Send each row to one of two tables in a single pass; counts ``accepted`` and ``rejected``."""
         folder = self._new_folder(accepted.table)
         outcomes = {"accepted": accepted, "rejected": rejected}
         routed = rows.selectExpr("*", f"IF({reject_if}, 'rejected', 'accepted') AS {_OUTCOME}")
         conditions = {outcome: f"{_OUTCOME} = '{outcome}'" for outcome in outcomes}
-        counts = write_parquet(routed, folder, [_OUTCOME], {**conditions, **(count or {})})
+        # A column that only one table takes is left null in the files of the other.
+        shared = [name for name in accepted.columns if name in rejected.columns]
+        own = [
+            f"IF({conditions[outcome]}, {name}, NULL) AS {name}"
+            for outcome, target in outcomes.items()
+            for name in target.columns
+            if name not in shared
+        ]
+        counts = write_parquet(routed.selectExpr(*shared, *own, _OUTCOME), folder, [_OUTCOME], conditions)
         for outcome, target in outcomes.items():
             part = f"{folder}/{_OUTCOME}={outcome}"
             self._record(target.table, schema_ddl(rows, target.columns), part, counts[outcome], target.append)
@@ -203,7 +258,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed writes, for an operator to remove while no job runs."""
         tables = self.snapshot().tables.values()
-        used = {folder.split(f"/{_OUTCOME}=")[0] for table in tables for folder in table.folders}
+        used = {folder.split(f"/{_OUTCOME}=")[0] for table in tables for folder in (*table.folders, *table.upserts)}
         return sorted(set(Folder(self.spark, self.root).matching("tables/*/*")) - used)
 
     @contextmanager

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxledger.functions.dates import quarter_columns
 from fxledger.functions.money import total
-from fxledger.operators.books import keep_latest, number_lots, resolve_date_keys
+from fxledger.operators.books import keep_latest, resolve_date_keys
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.changes import replay_books
 from fxledger.operators.combine import lookup
-from fxledger.operators.history import replay_books
 from fxledger.operators.valuation import LEDGER_QUARTER, LOT_VALUE, PRICE_COLUMNS, lookup_rates
-from fxledger.plans.history.store import HISTORY, append_changes, read_history
+from fxledger.plans.history.store import HISTORY, MERGED_BOOKS, upsert_changes
 from fxledger.plans.intake.landing import land_workbooks
 from fxledger.schemas import SCHEMAS
 from fxledger.sources.tables import spread
@@ -21,7 +21,6 @@ from fxledger.storage.scratch import materialize, materialize_counting
 from fxledger.storage.warehouse import Destination, Transaction, Warehouse
 from fxledger.streaming.runner import read_arrivals, start_stream
 
-MERGED_BOOKS = "merged_books"
 PRICED_RECEIPTS = "priced_receipts"
 HELD_RECEIPTS = "held_receipts"
 BOOK_TOTALS = "book_totals"
@@ -50,8 +49,8 @@ def watch_books(
         )
         if not counts["rows"]:
             return
-        changes = materialize(replay_books(number_lots(receipts), read_history(transaction)))
-        append_changes(transaction, changes, utc_now())
+        changes = materialize(replay_books(receipts, transaction.read(HISTORY)))
+        upsert_changes(transaction, changes, utc_now())
         senders = receipts.groupBy("ledger_id").agg(F.expr("max(batch_id) AS last_batch_id"))
         transaction.upsert(MERGED_BOOKS, senders, ["ledger_id"])
 
@@ -126,10 +125,11 @@ def watch_quarter_totals(
         )
 
     def add(transaction: Transaction, lots: DataFrame) -> None:
-        arrived = materialize(add_up(lots))
-        stored = transaction.read_or_empty(BOOK_TOTALS, arrived)
-        revised = keep_latest(add_up(arrived.unionByName(stored.join(arrived, "ledger_id", "left_semi"))))
-        transaction.replace(BOOK_TOTALS, revised.unionByName(stored.join(arrived, "ledger_id", "left_anti")))
+        totals = add_up(lots)
+        if not transaction.is_empty(BOOK_TOTALS):
+            arrived = materialize(totals)
+            totals = add_up(arrived.unionByName(transaction.read(BOOK_TOTALS).join(arrived, "ledger_id", "left_semi")))
+        transaction.upsert(BOOK_TOTALS, keep_latest(totals), ["ledger_id"])
 
     receipts = resolve_date_keys(read_arrivals(warehouse.spark, inbox, "income_book"), calendar)
     valued = lookup_rates(receipts, rates).selectExpr(

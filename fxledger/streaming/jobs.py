@@ -6,12 +6,15 @@ Run again with the same ``output_dir``, a job reads only the files that were add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxledger.operators.calendar import BOOKKEEPING_YEARS
 from fxledger.operators.history import last_version_id
-from fxledger.plans.history.store import HISTORY, read_history
+from fxledger.operators.rates import completed_rates
+from fxledger.plans.history.store import HISTORY
 from fxledger.plans.intake.landing import BOOK_INDEX
 from fxledger.plans.workspace import working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES
-from fxledger.sources.tables import read_table, table_location
+from fxledger.sources.tables import read_table, read_tables, table_location
+from fxledger.storage.scratch import materialize, scratch_scope
 from fxledger.storage.warehouse import Warehouse
 from fxledger.streaming import books, rates, run_log
 
@@ -22,7 +25,7 @@ def stream_income_books(spark: SparkSession, data_dir: str, output_dir: str | No
     books.watch_books(warehouse, table_location(data_dir, "income_book")).awaitTermination()
     version_id = F.col("version_id")
     was_stored = version_id <= last_version_id(read_table(spark, data_dir, HISTORY))
-    return read_history(warehouse.snapshot()).select(
+    return warehouse.read(HISTORY).select(
         F.when(was_stored, version_id).alias("stored_version_id"), *LOT_KEY, "batch_id", "end_batch_id", *LOT_VALUES
     )
 
@@ -42,6 +45,17 @@ def stream_priced_receipts(spark: SparkSession, data_dir: str, output_dir: str |
     return warehouse.read(books.PRICED_RECEIPTS)
 
 
+def price_held_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price, from the published quotes, the book rows that were held back for want of a stored rate."""
+    warehouse = Warehouse(spark, output_dir)
+    stored_rates, quotes = read_tables(spark, data_dir, "daily_rates", "rate_quotes")
+    books.watch_receipts(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
+    held = warehouse.read(books.HELD_RECEIPTS)
+    with scratch_scope():
+        books.release_held_receipts(warehouse, materialize(completed_rates(stored_rates, quotes, BOOKKEEPING_YEARS)))
+    return warehouse.read(books.PRICED_RECEIPTS).join(held, "row_id", "left_semi")
+
+
 def stream_quarter_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each ledger's quarter totals in step with its newest book."""
     warehouse = Warehouse(spark, output_dir)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fxledger.operators.run_log import daily_health
-from fxledger.storage.scratch import materialize
 from fxledger.storage.warehouse import Transaction, Warehouse
 from fxledger.streaming.runner import read_arrivals, start_stream
 
@@ -18,8 +17,9 @@ def watch_run_log(warehouse: Warehouse, inbox: str, interval: str | None = None)
     """Keep counts of calls, failures and unfinished calls per day and step."""
 
     def upsert(transaction: Transaction, updated: DataFrame) -> None:
-        # An upsert reads its rows twice, but the stateful aggregation must run once.
-        transaction.upsert(RUN_HEALTH, materialize(updated), ["run_day", "step"])
+        transaction.upsert(RUN_HEALTH, updated, ["run_day", "step"])
 
-    counts = daily_health(read_arrivals(warehouse.spark, inbox, "run_log"))
-    return start_stream(warehouse, "run_log", counts, upsert, interval, STATE_PARTITIONS)
+    # A query takes its number of state partitions from its session, so this one gets a session of its own.
+    session = warehouse.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return start_stream(warehouse, "run_log", daily_health(read_arrivals(session, inbox, "run_log")), upsert, interval)

@@ -5,6 +5,8 @@ import pytest
 from fxledger.__main__ import main
 from fxledger.jobs import JOBS
 from fxledger.storage.warehouse import Warehouse
+from tests.support.awkward import write_empty_tables
+from tests.support.rows import tuples, write_table
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -23,7 +25,7 @@ def test_a_job_writes_its_warehouse_and_result(spark, data_root, tmp_path):
 
 @pytest.mark.parametrize(
     ("option", "message"),
-    [("--warehouse=anywhere", "writes no tables"), ("--dry-run", "has no dry run"), ("--set=year=1", "no parameter")],
+    [("--warehouse=anywhere", "writes no tables"), ("--apply", "has no dry run"), ("--set=year=1", "no parameter")],
 )
 def test_options_that_a_job_lacks_are_refused(capsys, option, message):
     with pytest.raises(SystemExit):
@@ -40,7 +42,19 @@ def test_stored_facts_can_be_queried_after_a_rollback(spark, data_root, tmp_path
     assert "until 2019|" in capsys.readouterr().out
 
 
-def test_a_dry_run_writes_no_table(spark, data_root, tmp_path, capsys):
-    main(["run", "bulk_delete", str(data_root / "sf0.01"), "--warehouse", str(tmp_path), "--dry-run"])
+def test_maintenance_is_a_dry_run_that_writes_nothing(spark, data_root, tmp_path, capsys):
+    main(["run", "bulk_delete", str(data_root / "sf0.01"), "--warehouse", str(tmp_path)])
     assert "row_count" in capsys.readouterr().out
-    assert not (tmp_path / "tables").exists()
+    assert not any(tmp_path.iterdir())
+
+
+def test_reports_read_a_warehouse_as_maintenance_left_it(spark, tmp_path):
+    write_empty_tables(tmp_path)
+    write_table(tmp_path, "income_history", [(ledger, ledger, 20200101, 1, 1, None, 10) for ledger in (7, 8)])
+    write_table(tmp_path, "daily_rates", [(20200101, 1, 60)])
+    write_table(tmp_path, "move_requests", [(1, 1, 8)])
+    root = str(tmp_path / "warehouse")
+    main(["init", str(tmp_path), root])
+    main(["run", "bulk_delete", root, "--warehouse", root, "--apply"])
+    main(["compact", root])
+    assert tuples(JOBS["quarter_income"](spark, root)) == [(7, 2020, 1, 600)]

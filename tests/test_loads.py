@@ -9,10 +9,10 @@ from fxledger.operators.rates import upsert_rates
 from fxledger.operators.valuation import quarter_totals
 from fxledger.plans.history.store import HISTORY
 from fxledger.plans.loads import runs
-from fxledger.plans.loads.steps import BATCHES, FACTS, PERIODS, RATES, LoadOptions
+from fxledger.plans.loads.steps import BATCHES, FACTS, PERIODS, RATES, LoadOptions, open_load
 from fxledger.plans.rates.landing import QUOTE_QUARANTINE
 from fxledger.sources.rate_feed import recorded_feed
-from fxledger.storage.audit import LOG_TABLE, last_run
+from fxledger.storage.audit import LOG_TABLE, last_run, utc_now
 from fxledger.storage.warehouse import Warehouse
 from tests.support.feed import answer, record
 from tests.support.rows import tuples
@@ -137,6 +137,30 @@ def test_a_stopped_catch_up_resumes_where_it_was(spark, warehouse, book, quotes)
     assert restarted.snapshot().version == version
 
 
+def test_undone_batches_are_loaded_again(warehouse, book, quotes):
+    runs.catch_up(warehouse, book(FIRST_BOOK, 10), quotes)
+    after_first = utc_now()
+    runs.catch_up(warehouse, book({1: ("2020-03-08", 999_999)}, 20), quotes)
+    assert runs.undo_batches(warehouse, before=after_first).where("reopened").count() == 7
+    totals = tuples(runs.catch_up(warehouse, book(SECOND_BOOK, 20), quotes), "batch_id", "income_value")
+    assert totals == sorted([(10, row[3]) for row in FIRST_TOTALS] + [(20, row[3]) for row in SECOND_TOTALS])
+
+
+def test_closed_versions_are_written_only_once(frame, warehouse, book):
+    with warehouse.transaction() as transaction:
+        versions = [(1, 1, 20200308, 1, 1, 2, 10), (2, 1, 20200308, 1, 2, None, 20)]
+        transaction.replace(HISTORY, frame(HISTORY, versions))
+    files_of_first_version = set()
+    for batch_id in (3, 4):
+        with open_load(warehouse, "transform") as load:
+            load.land_books(book({1: ("2020-03-08", batch_id)}, batch_id))
+            load.merge_history()
+        history = warehouse.read(HISTORY)
+        files_of_first_version.update(tuples(history.where("version_id = 1").select("_metadata.file_path")))
+    assert len(files_of_first_version) == 1
+    assert tuples(history, "version_id", "end_batch_id") == [(1, 2), (2, 3), (3, 4), (4, None)]
+
+
 def test_a_loaded_warehouse_cannot_be_bootstrapped(frame, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append(BATCHES, frame(BATCHES, [(1, 20200502, FIRST_RUN)]))

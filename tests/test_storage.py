@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from fxledger.concurrency import side_by_side
-from fxledger.plans.workspace import working_copy
+from fxledger.plans.workspace import compact_tables, working_copy
+from fxledger.sources.tables import read_table
 from fxledger.storage.audit import RunLog, last_run
 from fxledger.storage.scratch import materialize, scratch_scope, shared_folder
 from fxledger.storage.warehouse import Destination, Warehouse
@@ -139,3 +140,36 @@ def test_a_retried_task_is_written_and_counted_once(spark, warehouse):
     with warehouse.transaction() as transaction:
         counts = transaction.replace("numbers", spark.range(0, 50_000, 1, 2).mapInArrow(fail_once, "id BIGINT"))
     assert counts["rows"] == warehouse.read("numbers").count() == 50_000
+
+
+def test_upserts_write_only_their_rows_and_the_last_one_wins(spark, frame, warehouse):
+    versions = [[(1, "a"), (1, "b"), (2, "a"), (3, "a")], [(1, "c"), (2, "c")], [], [(2, "d"), (2, "e")]]
+    for rows in versions:
+        with warehouse.transaction() as transaction:
+            assert transaction.upsert("names", frame(SCHEMA, rows), ["id"]) == {"rows": len(rows)}
+    assert tuples(Warehouse(spark, warehouse.root).read("names")) == [(1, "c"), (2, "d"), (2, "e"), (3, "a")]
+
+    with warehouse.transaction() as transaction:
+        transaction.upsert("names", frame(SCHEMA, [(4, "d")]), ["name"])
+        transaction.append("names", frame(SCHEMA, [(5, "d")]))
+    assert tuples(warehouse.read("names")) == [(1, "c"), (2, "e"), (3, "a"), (4, "d"), (5, "d")]
+
+
+def test_compacting_keeps_every_row(frame, warehouse):
+    with warehouse.transaction() as transaction:
+        for number in range(2):
+            transaction.append("names", frame(SCHEMA, [(number, "appended")]))
+        transaction.upsert("names", frame(SCHEMA, [(1, "upserted")]), ["id"])
+    assert warehouse.unused_folders() == []
+    compact_tables(warehouse)
+    assert len(warehouse.unused_folders()) == 3
+    assert tuples(warehouse.read("names")) == [(0, "appended"), (1, "upserted")]
+
+
+def test_a_warehouse_serves_as_input_and_as_the_source_of_a_copy(spark, frame, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.replace("ledgers", frame("ledgers", [(1, None, "old"), (2, None, "old")]))
+        transaction.upsert("ledgers", frame("ledgers", [(2, 1, "new")]), ["ledger_id"])
+    copy = working_copy(spark, warehouse.root, None, "ledgers")
+    for ledgers in (read_table(spark, warehouse.root, "ledgers"), copy.read("ledgers")):
+        assert tuples(ledgers) == [(1, None, "old"), (2, 1, "new")]

@@ -1,20 +1,23 @@
 """Streams give the same tables however their input is cut, ordered, repeated or interrupted."""
 
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fxledger.definitions import has_definition, sql_definition
 from fxledger.jobs import JOBS
-from fxledger.plans.history import store
+from fxledger.plans.history.store import HISTORY
+from fxledger.plans.loads.runs import undo_batches
 from fxledger.sources.tables import read_table
+from fxledger.storage import warehouse as storage
 from fxledger.storage.warehouse import Warehouse
 from fxledger.streaming import books
 from fxledger.streaming.runner import deliver
-from tests.support.awkward import write_awkward_tables
+from tests.support.awkward import write_awkward_tables, write_empty_tables
 from tests.support.expected import BRUTE_FORCE
-from tests.support.rows import database, multiset, tuples
+from tests.support.rows import database, multiset, tuples, write_table
 
 # Each job's streamed table, and which of three deliveries a row goes into.
 DELIVERIES = {
@@ -84,14 +87,43 @@ def test_a_stream_survives_crashes_between_deliveries(spark, tables, tmp_path, m
     assert multiset(tuples(run())) == multiset(expected)
 
 
-def test_recent_changes_are_folded_into_the_history_table(frame, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_RECENT_WRITES", 3)
-    inbox = str(tmp_path / "inbox")
-    for batch_id in (1, 2):
-        deliver(frame("income_book", [(batch_id, 7, batch_id, "2020-01-01", batch_id)]), inbox)
+@pytest.fixture
+def send_book(frame, warehouse, tmp_path):
+    """Streams a book of one receipt into the history."""
+
+    def send(ledger_id, batch_id, amount):
+        inbox = str(tmp_path / "inbox")
+        deliver(frame("income_book", [(batch_id, ledger_id, batch_id, "2020-01-01", amount)]), inbox)
         books.watch_books(warehouse, inbox).awaitTermination()
-        assert warehouse.snapshot().has(store.RECENT_VERSIONS) == (batch_id == 1)
-    assert tuples(warehouse.read(store.HISTORY), "version_id", "end_batch_id") == [(1, 2), (2, None)]
+
+    return send
+
+
+def test_recent_changes_are_folded_into_the_history_table(warehouse, send_book, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_UPSERTS", 2)
+    for batch_id in (1, 2, 3):
+        send_book(7, batch_id, amount=batch_id)
+        assert bool(warehouse.snapshot().tables[HISTORY].upserts) == (batch_id == 2)
+        closed = [(earlier, earlier + 1) for earlier in range(1, batch_id)]
+        assert tuples(warehouse.read(HISTORY), "version_id", "end_batch_id") == [*closed, (batch_id, None)]
+
+
+def test_a_delete_reaches_versions_that_the_stream_just_wrote(spark, warehouse, send_book, tmp_path):
+    send_book(7, 1, amount=5)
+    send_book(8, 1, amount=6)
+    write_empty_tables(tmp_path)
+    write_table(tmp_path, "move_requests", [(1, 1, 8)])
+    JOBS["cascade_delete"](spark, str(tmp_path), warehouse.root, apply=True)
+    assert tuples(warehouse.read(HISTORY), "ledger_id") == [(7,)]
+
+
+def test_a_rolled_back_book_can_be_sent_again(frame, warehouse, send_book):
+    with warehouse.transaction() as transaction:
+        transaction.replace("load_batches", frame("load_batches", [(1, 20200131, "2020-01-31")]))
+    send_book(7, 2, amount=500)
+    undo_batches(warehouse, before=datetime(2020, 2, 1))
+    send_book(7, 2, amount=5)
+    assert tuples(warehouse.read(HISTORY), "batch_id", "income_usd") == [(2, 5)]
 
 
 def test_held_receipts_are_released_when_their_rate_arrives(frame, warehouse, tmp_path):
