@@ -10,6 +10,7 @@ from fxledger.functions.literals import literal
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import exchanged_lots
+from fxledger.operators.valuation import with_rate
 
 BASIS_POINTS = 10_000
 
@@ -25,10 +26,8 @@ def predict_bank_rates(
     A ledger's multiple is the median over its earlier sales; without any, the median over all ledgers.
     Whole basis points in a fixed range bound the memory of a median, however many sales it covers.
     """
-    official = rates.where(f"rate > 0 AND {calendar.holds_key('date_id')}")
-    sales = exchanged_lots(history).join(
-        official.selectExpr("date_id AS exchange_date_id", "rate AS official_rate"), "exchange_date_id"
-    )
+    official = rates.where(calendar.holds_key("date_id"))
+    sales = with_rate(exchanged_lots(history), official, "exchange_date_id", "official_rate").where("official_rate > 0")
     is_training = f"(exchange_date_id < {date_key(literal(cutoff))} AND exchange_rate > 0)"
     lowest, highest = PLAUSIBLE_POINTS
     per_ledger = sized(

@@ -8,6 +8,7 @@ from fxledger.operators.books import BOOK_KEY, book_order, keep_latest
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import exact_quantiles
+from fxledger.operators.valuation import with_rate
 
 
 def content_differences(books: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def row_fates(books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPI
     """
     per_book = (
         books.selectExpr("*", f"{calendar.key('income_date')} AS date_id")
-        .join(rates.select("date_id", "rate"), "date_id", "left")
+        .transform(with_rate, rates)
         .groupBy(*BOOK_KEY, F.expr(f"{fate} AS fate"))
         .agg(
             F.expr("count(*) AS row_count"),

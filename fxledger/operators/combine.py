@@ -39,26 +39,36 @@ def lookup(
     """An inner, left, semi or anti join of many rows to a table with few rows per key.
 
     Spark broadcasts the table if its size allows. Otherwise the keys are counted first, in the rows or in
-    ``count_in`` if that is a cheaper frame with much the same keys. Rows of crowded keys are then salted
-    with a hash of their first three other columns, which should tell them apart.
+    ``count_in`` if that is a cheaper frame with much the same keys, and the crowded ones are salted.
+    """
+    salts = None if is_broadcastable(per_key) else count_salts(rows if count_in is None else count_in, on)
+    return salted_join(rows, per_key, on, how, salts)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str, salts: str | None) -> DataFrame:
+    """Join with each key spread over as many salts as :func:`count_salts` gave it.
+
+    A row's salt is a hash of its first three other columns and of its partition, which spreads even exact
+    copies. Unlike a random number it comes out the same when a lost task is run again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    counted = rows if count_in is None else count_in
-    if is_broadcastable(per_key) or not (salt_count := _salt_count(counted, per_key, on)):
+    if not salts:
         return rows.join(per_key, list(on), how)
-    others = ", ".join([f"`{name}`" for name in rows.columns if name not in on][:3])
-    salted = rows.selectExpr("*", f"pmod(hash({others or 0}), {salt_count}) AS _salt")
-    copies = per_key.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
+    others = [f"`{name}`" for name in rows.columns if name not in on][:3]
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join([*others, 'spark_partition_id()'])}), {salts}) AS _salt")
+    copies = per_key.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _salt_count(rows: DataFrame, per_key: DataFrame, on: Sequence[str]) -> str | None:
-    """SQL: the number of salts that a key needs; None if no key is crowded.
+def count_salts(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """SQL: the number of salts that a key needs; None if the rows are few or no key is crowded.
 
     Keys are counted in a fixed number of hash buckets, and a crowded bucket is salted as a whole.
     """
-    tasks, types = crowding.task_count(rows), dict(per_key.dtypes)
+    if is_broadcastable(rows):
+        return None
+    tasks, types = crowding.task_count(rows), dict(rows.dtypes)
     key = ", ".join(f"try_cast({name} AS {types[name]})" for name in on)
     bucket = f"pmod(xxhash64({key}), {crowding.probe_size(tasks)})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())

@@ -3,8 +3,7 @@
 ``links`` has one row per ``node`` with its ``parent``, which may be null or unknown. The operators use
 pointer jumping: each pass chains a few jumps into one that is that many times longer, so the number of
 passes grows with the logarithm of the depth. Every pass is written to the shared folder.
-
-Each join has a unique key on one side, so adaptive execution can split the links of a dominant parent.
+One node may be the parent of most others, so the joins are broadcast or salted.
 """
 
 import itertools
@@ -13,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import union_all
+from fxledger.operators.combine import count_salts, is_broadcastable, lookup, salted_join, sized, union_all
 from fxledger.storage.scratch import materialize, materialize_counting
 
 JUMPS_PER_PASS = 4
@@ -41,7 +40,7 @@ def follow_links(links: DataFrame, label: str | None = None) -> DataFrame:
     finished: list[DataFrame] = []
     while True:
         jumps = union_all([*finished, walks])
-        for _ in range(JUMPS_PER_PASS - 1):
+        for _ in range(_chain_length(jumps) - 1):
             walks = _extend(walks, jumps)
         walks, counts = materialize_counting(walks, unfinished="NOT ends", just_ended="just_ended")
         walks = walks.drop("just_ended")
@@ -52,23 +51,23 @@ def follow_links(links: DataFrame, label: str | None = None) -> DataFrame:
         walks = walks.where("NOT ends")
 
 
+def _chain_length(jumps: DataFrame) -> int:
+    """How many jumps a pass chains. Shuffled joins need their keys counted, so a pass then has only one."""
+    return JUMPS_PER_PASS if is_broadcastable(jumps) else 2
+
+
 def _extend(walks: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Continue each unfinished walk by the jump that starts where it stands."""
-    # Finished walks join on their own node, so that they don't pile up under one key.
-    continues = F.expr("jump.node = IF(walk.ends, walk.node, walk.ahead) AND NOT walk.ends")
-    return (
-        walks.alias("walk")
-        .join(jumps.alias("jump"), continues, "left")
-        .selectExpr(
-            "walk.node",
-            "IF(jump.node IS NULL, walk.ahead, jump.ahead) AS ahead",
-            "coalesce(jump.top, walk.top) AS top",
-            "least(jump.lowest, walk.lowest) AS lowest",
-            "walk.hops + coalesce(jump.hops + 1, 0) AS hops",
-            "coalesce(jump.ends, true) AS ends",
-            "coalesce(concat(jump.path, '/', walk.path), walk.path) AS path",
-            "NOT walk.ends AND coalesce(jump.ends, true) AS just_ended",
-        )
+    """Continue each unfinished walk by the jump that starts where it stands. A finished one finds none."""
+    onward = jumps.selectExpr("node AS ahead", "struct(ahead, top, lowest, hops, ends, path) AS jump")
+    return lookup(walks, onward, ["ahead"], "left").selectExpr(
+        "node",
+        "IF(jump IS NULL, ahead, jump.ahead) AS ahead",
+        "coalesce(jump.top, top) AS top",
+        "least(jump.lowest, lowest) AS lowest",
+        "hops + coalesce(jump.hops + 1, 0) AS hops",
+        "coalesce(jump.ends, true) AS ends",
+        "coalesce(concat(jump.path, '/', path), path) AS path",
+        "NOT ends AND coalesce(jump.ends, true) AS just_ended",
     )
 
 
@@ -81,17 +80,14 @@ def ring_members(walks: DataFrame) -> DataFrame:
     def landings(jumps: DataFrame) -> DataFrame:
         return jumps.selectExpr("ahead AS node", "true AS landed_on").distinct()
 
-    endless = walks.where("NOT ends").select("node", "ahead", "lowest")
+    endless = sized(walks.where("NOT ends").select("node", "ahead", "lowest"))
     jumps = endless.join(landings(endless), "node", "left_semi")
     while True:
+        onward = jumps.selectExpr("node AS ahead", "ahead AS far_ahead", "lowest AS far_lowest")
         doubled = (
-            jumps.alias("near")
-            .join(jumps.alias("far"), F.expr("far.node = near.ahead"))
+            lookup(jumps, onward, ["ahead"])
             .selectExpr(
-                "near.node",
-                "far.ahead",
-                "least(near.lowest, far.lowest) AS lowest",
-                "far.lowest < near.lowest AS lowered",
+                "node", "far_ahead AS ahead", "least(lowest, far_lowest) AS lowest", "far_lowest < lowest AS lowered"
             )
             .join(landings(jumps), "node", "left")
         )
@@ -107,10 +103,10 @@ def subtree_totals(links: DataFrame, values: DataFrame, by: Sequence[str], sums:
     Partial sums move upwards; the pairs of ancestors and descendants are never listed.
     """
     jumps = links.where("parent IS NOT NULL").select("node", "parent")
-    receivers = ", ".join(["node", *[f"up{count}" for count in range(1, JUMPS_PER_PASS)]])
-    longest = f"up{JUMPS_PER_PASS}"
     while True:
-        ancestors, counts = materialize_counting(_ancestors(jumps), deeper=f"{longest} IS NOT NULL")
+        length = _chain_length(jumps)
+        ancestors, counts = materialize_counting(_ancestors(jumps, length), deeper=f"up{length} IS NOT NULL")
+        receivers = ", ".join(["node", *[f"up{count}" for count in range(1, length)]])
         values = (
             values.join(ancestors, "node", "left")
             .selectExpr(f"explode(array({receivers})) AS node", *by, *sums)
@@ -120,24 +116,20 @@ def subtree_totals(links: DataFrame, values: DataFrame, by: Sequence[str], sums:
         )
         if not counts["deeper"]:
             return values
-        jumps = _longest_jumps(ancestors)
+        jumps = _longest_jumps(ancestors, length)
 
 
-def _ancestors(jumps: DataFrame) -> DataFrame:
+def _ancestors(jumps: DataFrame, length: int) -> DataFrame:
     """Where each node lands after one jump (``up1``), two jumps (``up2``) and so on; null past the top."""
     ancestors = jumps.selectExpr("node", "parent AS up1")
-    for count in range(1, JUMPS_PER_PASS):
-        continues = F.expr(f"jump.node = coalesce(up{count}, walk.node) AND up{count} IS NOT NULL")
-        ancestors = (
-            ancestors.alias("walk")
-            .join(jumps.alias("jump"), continues, "left")
-            .selectExpr("walk.*", f"jump.parent AS up{count + 1}")
-        )
+    for count in range(1, length):
+        onward = jumps.selectExpr(f"node AS up{count}", f"parent AS up{count + 1}")
+        ancestors = lookup(ancestors, onward, [f"up{count}"], "left").select(*ancestors.columns, f"up{count + 1}")
     return ancestors
 
 
-def _longest_jumps(ancestors: DataFrame) -> DataFrame:
-    return ancestors.selectExpr("node", f"up{JUMPS_PER_PASS} AS parent").where("parent IS NOT NULL")
+def _longest_jumps(ancestors: DataFrame, length: int) -> DataFrame:
+    return ancestors.selectExpr("node", f"up{length} AS parent").where("parent IS NOT NULL")
 
 
 def descend(links: DataFrame, seeds: DataFrame, by: Sequence[str] = (), one_parent: bool = True) -> DataFrame:
@@ -152,10 +144,12 @@ def descend(links: DataFrame, seeds: DataFrame, by: Sequence[str] = (), one_pare
     stride = 1
     for pass_no in itertools.count(1):
         children = jumps.selectExpr("parent AS node", "node AS child")
+        salts = count_salts(children, ["node"])
         found = [reached.selectExpr("*", "0 AS at_edge")]
         frontier = frontier.where("level > 0")
         for count in range(1, JUMPS_PER_PASS + 1):
-            frontier = frontier.join(children, "node").selectExpr(*by, "child AS node", f"level + {stride} AS level")
+            below = salted_join(children, frontier, ["node"], "inner", salts)
+            frontier = below.selectExpr(*by, "child AS node", f"level + {stride} AS level")
             found.append(frontier.selectExpr("*", f"{int(count == JUMPS_PER_PASS)} AS at_edge"))
         # A node is at the edge if only the pass's last jump gives it its lowest level.
         lowest = (
@@ -169,8 +163,9 @@ def descend(links: DataFrame, seeds: DataFrame, by: Sequence[str] = (), one_pare
         if not counts["at_edge"]:
             break
         if one_parent and pass_no >= STEPWISE_PASSES:
-            frontier, stride = reached, stride * JUMPS_PER_PASS
-            jumps = materialize(_longest_jumps(_ancestors(jumps)))
+            length = _chain_length(jumps)
+            frontier, stride = reached, stride * length
+            jumps = materialize(_longest_jumps(_ancestors(jumps, length), length))
         else:
             frontier = lowest.where("at_edge").drop("at_edge")
     return reached

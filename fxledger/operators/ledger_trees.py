@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fxledger.functions.money import as_total
-from fxledger.operators.combine import sized
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.hierarchy import follow_links, ring_members, subtree_totals
 from fxledger.operators.valuation import QUARTER
 
@@ -33,7 +33,7 @@ def group_totals(quarter_values: DataFrame, ledgers: DataFrame) -> DataFrame:
     leaves a tree, and then share that member's totals.
     """
     links = _management_links(ledgers)
-    with_rings = links.join(ring_members(follow_links(links)), "node", "left")
+    with_rings = sized(links.join(ring_members(follow_links(links)), "node", "left"))
     tree = with_rings.selectExpr("node", "IF(ring_id IS NULL, parent, nullif(ring_id, node)) AS parent")
     own = quarter_values.selectExpr("ledger_id AS node", *QUARTER, "1L AS ledger_count", "income_value")
     named_by_others = links.where("parent <> node").selectExpr("parent AS node").distinct()
@@ -41,7 +41,7 @@ def group_totals(quarter_values: DataFrame, ledgers: DataFrame) -> DataFrame:
         "node AS manager_id", "coalesce(ring_id, node) AS node"
     )
     totals = subtree_totals(tree, own, QUARTER, ["ledger_count", "income_value"])
-    return managers.join(sized(totals), "node").selectExpr(
+    return lookup(managers, sized(totals), ["node"]).selectExpr(
         "manager_id", *QUARTER, "ledger_count", f"{as_total('income_value')} AS income_value"
     )
 
@@ -49,7 +49,7 @@ def group_totals(quarter_values: DataFrame, ledgers: DataFrame) -> DataFrame:
 def final_survivors(merges: DataFrame, ledgers: DataFrame) -> DataFrame:
     """For a mapping of ``old_key`` to ``new_key``, the ledger in which each chain of merges ends."""
     walks = follow_links(merges.selectExpr("old_key AS node", "new_key AS parent"))
-    return walks.join(ledgers.selectExpr("ledger_id AS ahead", "true AS known"), "ahead", "left").selectExpr(
+    return lookup(walks, ledgers.selectExpr("ledger_id AS ahead", "true AS known"), ["ahead"], "left").selectExpr(
         "node AS old_ledger_id",
         "IF(ends, ahead, NULL) AS final_ledger_id",
         "IF(ends, int(hops) + 1, NULL) AS hops",

@@ -181,7 +181,9 @@ def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> li
         if not by or crowding.is_crowded(row_count * hits / len(sample), row_count, tasks)
     }
     cuts = [draw for draw in sample if draw.group in crowded]
-    return cuts[:: len(cuts) // MAX_CUTS + 1]
+    # Cuts cost planning time, so in a small table they lie at least a quarter of a small group apart.
+    draws_per_slice = crowding.SMALL_GROUP_ROWS // 4 * len(sample) // max(row_count, 1)
+    return cuts[:: max(draws_per_slice, len(cuts) // MAX_CUTS + 1)]
 
 
 def _with_slices(rows: DataFrame, place: str, is_crowded: str, cuts: Sequence[str]) -> DataFrame:

@@ -4,12 +4,12 @@ Tables are visited parents first, with one join per reference. Only references t
 a table pointing at itself, need iteration, and only over the keys of the tables in that cycle.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup, union_all
+from fxledger.operators.combine import count_salts, is_broadcastable, lookup, salted_join, union_all
 from fxledger.operators.hierarchy import descend
 from fxledger.operators.relations.model import Reference, RelatedTables
 from fxledger.storage.scratch import materialize
@@ -112,8 +112,7 @@ def _nearest_paths(related: RelatedTables, table: str, reach: Reach, counted: bo
         )
         if counted and name != table and len(references) == 1:
             rows = rows.groupBy("pointer0").agg(F.expr("min(row_key) AS row_key"), F.expr("count(*) AS row_count"))
-        for reference in references:
-            matches = _matches(rows, reach, reference, pointers)
+        for reference, matches in _matches(rows, reach, pointers):
             if name == table:
                 matches = matches.where("row_key <> target_id")
             labels = [f"'{name}' AS table_name", f"'{reference.column}' AS column_name"]
@@ -123,23 +122,22 @@ def _nearest_paths(related: RelatedTables, table: str, reach: Reach, counted: bo
     return union_all(parts)
 
 
-def _matches(rows: DataFrame, reach: Reach, reference: Reference, pointers: Mapping[Reference, str]) -> DataFrame:
-    """The rows and targets for which no other reference gives a shorter chain, nor an earlier one as short.
+def _matches(rows: DataFrame, reach: Reach, pointers: Mapping[Reference, str]) -> Iterator[tuple[Reference, DataFrame]]:
+    """Per reference, the rows and targets for which no other gives a shorter chain, nor an earlier one as short.
 
-    Deciding this by anti joins needs no row identity, so it also holds for tables with repeated rows.
+    Deciding this by looking up the other pointers needs no row identity, so it also holds for repeated rows.
     """
-    order = list(pointers)
-    matches = lookup(rows, reach.parents(reference, pointers[reference]), [pointers[reference]])
-    for other, pointer in pointers.items():
-        if other != reference:
-            does_better = [
-                f"rival_key = {pointer}",
-                f"rival.level {'<=' if order.index(other) < order.index(reference) else '<'} own.level",
-                *[f"rival.{column} = own.{column}" for column in reach.by],
-            ]
-            rivals = reach.parents(other, "rival_key").alias("rival")
-            matches = matches.alias("own").join(rivals, F.expr(" AND ".join(does_better)), "left_anti")
-    return matches
+    parents = {pointer: reach.parents(link, pointer) for link, pointer in pointers.items()}
+    salts = {name: None if is_broadcastable(keys) else count_salts(rows, [name]) for name, keys in parents.items()}
+    for own_place, (reference, own) in enumerate(pointers.items()):
+        matches = salted_join(rows, parents[own], [own], "inner", salts[own])
+        for place, other in enumerate(parents):
+            if other != own:
+                rivals = parents[other].withColumnRenamed("level", "rival_level")
+                is_beaten = f"rival_level {'<=' if place < own_place else '<'} level"
+                compared = salted_join(matches, rivals, [other, *reach.by], "left", salts[other])
+                matches = compared.where(f"({is_beaten}) IS NOT TRUE").drop("rival_level")
+        yield reference, matches
 
 
 def _targets(keys: DataFrame) -> DataFrame:

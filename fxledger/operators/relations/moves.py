@@ -60,7 +60,7 @@ def collide_alone(claims: DataFrame, moves: DataFrame) -> DataFrame:
         "IF(old_size <= new_size, new_key, old_key) AS rival",
     )
     rivals = held.withColumnRenamed("holder", "rival")
-    return held.join(probes, "holder").join(rivals, ["rival", "claim"], "left_semi").select(*MOVE)
+    return lookup(lookup(held, sized(probes), ["holder"]), rivals, ["rival", "claim"], "left_semi").select(*MOVE)
 
 
 def judge_moves(
@@ -81,7 +81,7 @@ def judge_moves(
         for number, link in enumerate(references)
     )
     known = related.key_values(table, "new_key").selectExpr("*", "true AS known")
-    verdicts = counts.join(moves.join(known, "new_key", "left"), "old_key")
+    verdicts = lookup(lookup(moves, known, ["new_key"], "left"), counts, ["old_key"], count_in=moves)
     collisions = [
         collide(claims, moves).selectExpr(*MOVE, f"{number} AS reference_no", "true AS collides")
         for number, link in enumerate(references)
@@ -174,11 +174,10 @@ def plan_merge(
 
 def _screen_merges(related: RelatedTables, table: str, candidates: DataFrame) -> DataFrame:
     reason = "CASE WHEN known IS NULL THEN 'new_key_missing' WHEN leaving IS NOT NULL THEN 'new_key_merged' END"
-    return materialize(
-        candidates.join(related.key_values(table, "known"), F.expr("known = new_key"), "left")
-        .join(candidates.selectExpr("old_key AS leaving"), F.expr("leaving = new_key"), "left")
-        .selectExpr(*MOVE, f"{reason} AS reason")
-    )
+    known = related.key_values(table, "new_key").selectExpr("*", "true AS known")
+    leaving = candidates.selectExpr("old_key AS new_key", "true AS leaving")
+    screened = lookup(lookup(candidates, known, ["new_key"], "left"), leaving, ["new_key"], "left", count_in=candidates)
+    return materialize(screened.selectExpr(*MOVE, f"{reason} AS reason"))
 
 
 def _possible_leftovers(related: RelatedTables, table: str, moved: Sequence[Reference]) -> RelatedTables:

@@ -9,6 +9,7 @@ from fxledger.operators.combine import lookup, sized, union_all
 from fxledger.operators.relations.impact import count_dependents
 from fxledger.operators.relations.model import RelatedTables
 from fxledger.operators.relations.moves import MOVE, collide_alone, judge_moves
+from fxledger.storage.scratch import materialize
 
 
 class Operation(IntEnum):
@@ -27,7 +28,7 @@ def preview_steps(related: RelatedTables, table: str, requests: DataFrame) -> Da
     references = related.pointing_at(table)
     moving = requests.where(f"operation IN ({Operation.REPOINT}, {Operation.MERGE}) AND old_key <> new_key")
     verdicts = judge_moves(related, table, references, moving.select(*MOVE).distinct(), collide_alone)
-    moves = moving.join(verdicts, MOVE).selectExpr(
+    moves = lookup(moving, verdicts, MOVE).selectExpr(
         "request_id", "IF(blocked, 'skip', 'move') AS action", "1 AS level", "table_name", "row_count"
     )
 
@@ -38,7 +39,7 @@ def preview_steps(related: RelatedTables, table: str, requests: DataFrame) -> Da
         .agg(F.expr("array_join(sort_array(collect_set(reference_no)), ',') AS moved"))
     )
     merging = lookup(moving.where(f"operation = {Operation.MERGE}"), sized(moved), MOVE, "left")
-    deleting = (
+    deleting = materialize(
         requests.where(f"operation = {Operation.DELETE}")
         .unionByName(merging, allowMissingColumns=True)
         .selectExpr("request_id", "old_key AS key", "coalesce(moved, '') AS moved")
@@ -52,7 +53,7 @@ def preview_steps(related: RelatedTables, table: str, requests: DataFrame) -> Da
     cascades = lookup(deleting, sized(dependents.withColumnRenamed("target_id", "key")), ["key", "moved"]).selectExpr(
         "request_id", "'delete' AS action", "level", "table_name", "row_count"
     )
-    own_rows = deleting.join(related.key_values(table, "key"), "key", "left_semi").selectExpr(
+    own_rows = lookup(deleting, related.key_values(table, "key"), ["key"], "left_semi").selectExpr(
         "request_id", "'delete' AS action", "0 AS level", f"'{table}' AS table_name", "1L AS row_count"
     )
 

@@ -21,6 +21,7 @@ from fxledger.operators.valuation import (
     in_quarters,
     lookup_rates,
     reportable_lots,
+    with_rate,
 )
 
 # Rankings are first taken within this many hash buckets of each quarter's ledgers.
@@ -152,7 +153,8 @@ def bank_spreads(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOK
     sales = exchanged_lots(history).where("exchange_value > 0 AND exchange_rate > 0")
     return (
         in_quarters(sales, calendar, "exchange_date_id")
-        .join(rates.selectExpr("date_id AS exchange_date_id", "rate AS sale_rate"), "exchange_date_id")
+        .transform(with_rate, rates, "exchange_date_id", "sale_rate")
+        .where("sale_rate IS NOT NULL")
         .groupBy("ledger_id", "calendar_year")
         .agg(
             F.expr("count(*) AS sale_count"),
@@ -182,7 +184,7 @@ def dollar_balances(history: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy("ledger_id", "date_id")
         .agg(F.expr(f"{total('received')} AS received_usd"), F.expr(f"{total('sold')} AS sold_usd"))
         .selectExpr("*", f"{as_total(balance)} AS balance_usd")
-        .join(rates.select("date_id", "rate"), "date_id", "left")
+        .transform(with_rate, rates)
         .selectExpr(
             "ledger_id",
             "date_id",

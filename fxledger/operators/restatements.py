@@ -9,7 +9,6 @@ from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.history import current_versions
 from fxledger.operators.rates import published_dollar_rates
 from fxledger.operators.valuation import LEDGER_QUARTER, LOT_VALUE, QUARTER, in_quarters, lookup_rates, reportable_lots
-from fxledger.storage.scratch import materialize
 
 
 def quarter_deltas(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
@@ -72,9 +71,9 @@ def correction_impact(
         "income_rate AS stored_income_rate",
         "sale_rate AS stored_sale_rate",
     )
-    # Sales may lie outside the calendar, so the series has no fixed bound; once written, its size is known.
+    # Sales may lie outside the calendar, so the series covers every day from the first quote to the last.
     return (
-        lookup_rates(as_stored, materialize(published_dollar_rates(quotes)))
+        lookup_rates(as_stored, published_dollar_rates(quotes))
         .withColumns({name: F.expr(f"coalesce({name}, stored_{name})") for name in ("income_rate", "sale_rate")})
         .groupBy(*LEDGER_QUARTER)
         .agg(F.expr(f"{total('stored_lot_value')} AS stored_value"), F.expr(f"{total(value)} AS corrected_value"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.operators.combine import lookup
 from fxledger.operators.hierarchy import follow_links, subtree_totals
 from fxledger.operators.lists import split_to_rows
 from fxledger.operators.ordering import exact_quantiles, scan_groups
@@ -70,7 +71,7 @@ def root_causes(log: DataFrame) -> DataFrame:
     )
     owners = log.where("ledger_id IS NOT NULL").selectExpr("log_id AS main_id", "ledger_id AS main_ledger_id")
     return (
-        per_run.join(owners, "main_id", "left")
+        lookup(per_run, owners, ["main_id"], "left", count_in=failed)
         .groupBy("step", "message")
         .agg(
             F.expr("sum(causes) AS failure_count"),

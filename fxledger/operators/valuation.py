@@ -1,7 +1,7 @@
 """Lots in rubles: income at the official rate, and the exchange gain on dollars sold later.
 
-Rates have one row per day. The joins carry no hint: Spark broadcasts the rates when their size allows,
-and the lots are then priced where they are read, without a shuffle.
+Rates have one row per day however many lots there are, so they are broadcast, and the lots are priced
+where they are read, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -25,16 +25,20 @@ LOT_VALUE = f"(coalesce({INCOME}, 0) + {GAIN})"
 PRICE_COLUMNS = (f"CAST({INCOME} AS {MONEY}) AS income_value", f"CAST({GAIN} AS {MONEY}) AS gain_value")
 
 
-def lookup_rates(lots: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the ``income_rate`` of ``date_id`` and the ``sale_rate`` of ``exchange_date_id``, null if unrated."""
+def with_rate(rows: DataFrame, rates: DataFrame, date_id: str = "date_id", name: str = "rate") -> DataFrame:
+    """Add the rate of the day in the column ``date_id`` under the given name; null if that day has none."""
     return (
-        lots.alias("lot")
-        .join(rates.alias("received"), F.expr("received.date_id = lot.date_id"), "left")
-        .join(rates.alias("sold"), F.expr("sold.date_id = lot.exchange_date_id"), "left")
-        .selectExpr("lot.*", "received.rate AS income_rate", "sold.rate AS sale_rate")
+        rows.alias("own")
+        .join(F.broadcast(rates).alias("daily"), F.expr(f"daily.date_id = own.{date_id}"), "left")
+        .selectExpr("own.*", f"daily.rate AS {name}")
     )
 
 
+def lookup_rates(lots: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the ``income_rate`` of ``date_id`` and the ``sale_rate`` of ``exchange_date_id``, null if unrated."""
+    return with_rate(with_rate(lots, rates, "date_id", "income_rate"), rates, "exchange_date_id", "sale_rate")
+
+
 def in_quarters(rows: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS, date_id: str = "date_id") -> DataFrame:
     """The rows dated in the calendar, with their ``calendar_year`` and ``calendar_quarter``."""
     return rows.where(calendar.holds_key(date_id)).selectExpr(
@@ -78,12 +82,11 @@ def quarter_totals(facts: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) ->
 
 def price_from_quotes(history: DataFrame, quotes: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Price the current versions at the latest dollar quote on or before each day, however old it is."""
-    # The series has at most one row per day of the calendar.
-    series = F.broadcast(published_dollar_rates(quotes, calendar, extend_last=True))
+    series = published_dollar_rates(quotes, calendar, extend_last=True)
     lots = current_versions(history).where(calendar.holds_key("date_id"))
     return (
         lookup_rates(lots, series)
-        .join(series.select("date_id", "quote_date"), "date_id", "left")
+        .join(F.broadcast(series.select("date_id", "quote_date")), "date_id", "left")
         .selectExpr("version_id", "ledger_id", "date_id", "quote_date", "income_rate AS rate", *PRICE_COLUMNS)
     )
 

@@ -9,7 +9,11 @@ from fxledger.storage.warehouse import Warehouse
 
 
 def fill_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the Russian calendar for every year from the first load to the last."""
+    """Store the Russian calendar for every year from the first load to the last.
+
+    Reports and spreadsheets join it on ``date_id`` for names, week numbers and the ends of months and quarters.
+    Stored days are left alone, so the job can be repeated. Returns the whole table.
+    """
     years = read_table(spark, data_dir, "load_batches").selectExpr(
         "make_date(year(min(created_at)), 1, 1)", "make_date(year(max(created_at)), 12, 31)"
     )
@@ -18,7 +22,10 @@ def fill_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def extend_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extend the Russian calendar, with English names, until it covers every landed income date."""
+    """Extend the Russian calendar, with English names, until it covers every landed income date.
+
+    Returns every stored day with its names; ``added`` marks those outside the bookkeeping years.
+    """
     warehouse = Warehouse(spark, output_dir)
     store_calendar(warehouse, BOOKKEEPING_YEARS.first_day, BOOKKEEPING_YEARS.last_day, RUSSIAN)
     books = read_table(spark, data_dir, "income_book")

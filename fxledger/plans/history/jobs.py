@@ -23,7 +23,11 @@ DEFAULT_ROLLBACK_TIME = datetime(2022, 7, 1)
 
 
 def stage_income_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn every landed receipt into a numbered lot, and log how many have no usable date."""
+    """Turn every landed receipt into a numbered lot, and log how many have no usable date.
+
+    Lots are numbered from 1 within their book and day, in the order of the book's rows. Receipts dated outside
+    the calendar are dropped; a sale dated outside it only loses its date.
+    """
     landed = read_table(spark, data_dir, "income_book")
     with RunLog(Warehouse(spark, output_dir)).step("stage_lots", source=data_dir) as step:
         receipts, dropped = landed.selectExpr("count(*)", f"count_if({books.is_dropped(BOOKKEEPING_YEARS)})").first()
@@ -32,13 +36,20 @@ def stage_income_lots(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def lot_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each lot the identity and content GUIDs by which other systems know it."""
+    """Give each lot the identity and content GUIDs by which other systems know it.
+
+    ``natural_key`` hashes the day and position, and ``version_key`` also the values in cents. Neither covers
+    the ledger or the batch, so a lot keeps its keys from book to book.
+    """
     keyed = books.with_hash_keys(books.stage_lots(read_table(spark, data_dir, "income_book")))
     return keyed.select("row_id", "ledger_id", "batch_id", "natural_key", "version_key")
 
 
 def assign_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the lots of all latest books without gaps, continuing after the highest stored id."""
+    """Number the lots of all latest books without gaps, continuing after the highest stored id.
+
+    Ids follow ledger, day and book order, so they are the same however the input is split.
+    """
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
     lots = books.resolve_date_keys(books.latest_books(landed, reread=True))
     numbered = assign_ids(lots, ["ledger_id", "date_id", "row_id"], "lot_id", after=history.last_version_id(stored))
@@ -46,7 +57,11 @@ def assign_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the versions that merging the latest books would insert and close, without merging."""
+    """Show the versions that merging the latest books would insert and close, without merging.
+
+    The ``action`` is insert_new, insert_changed, close_changed or close_deleted. Inserts show the book's
+    values, and closures those of the version that would end.
+    """
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
     receipts = books.resolve_date_keys(books.latest_books(landed, reread=True))
     changes = materialize(stage_changes(receipts, stored))
@@ -60,7 +75,11 @@ def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_partial_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge books that speak only for their own dates, comparing all four decimals; return what is current."""
+    """Merge books that speak only for their own dates, comparing all four decimals; return what is current.
+
+    This suits traders who send one year at a time: lots before a book's first or after its last receipt stay
+    open.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
     is_new = F.col("version_id") > history.last_version_id(warehouse.read(HISTORY))
     options = LoadOptions(compare_scale=4, delete_scope="range")
@@ -72,7 +91,10 @@ def merge_partial_books(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def backfill_income_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a new history from all landed books of every ledger, in one pass."""
+    """Write a new history from all landed books of every ledger, in one pass.
+
+    The result equals loading the books one by one into an empty warehouse. Returns every version.
+    """
     receipts = books.resolve_date_keys(read_table(spark, data_dir, "income_book"))
     with scratch_scope(), Warehouse(spark, output_dir).transaction() as transaction:
         changes = materialize(replay_books(receipts, empty_table(spark, SCHEMAS[HISTORY])))
@@ -83,26 +105,42 @@ def backfill_income_history(spark: SparkSession, data_dir: str, output_dir: str
 def roll_back_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, before: datetime = DEFAULT_ROLLBACK_TIME
 ) -> DataFrame:
-    """Restore the history to the last batch created before a given time, marking what is reopened."""
+    """Restore the history to the last batch created before a given time, marking what is reopened.
+
+    Later versions are removed and later closures undone. Without such a batch the history becomes empty.
+    """
     restored = undo_batches(working_copy(spark, data_dir, output_dir, HISTORY, BATCHES), before)
     return restored.select("version_id", *LOT_KEY, "batch_id", "end_batch_id", "changed_at", "reopened")
 
 
 def history_as_of_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look back at each ledger's lots and dollars as every past batch left them."""
+    """Look back at each ledger's lots and dollars as every past batch left them.
+
+    There is a row for every registered batch at which the ledger had live lots, changed by it or not.
+    """
     return versions.ledgers_as_of(*read_tables(spark, data_dir, HISTORY, BATCHES))
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lots with overlapping or backward versions, the trace of loads that ran at the same time."""
+    """Find lots with overlapping or backward versions, the trace of loads that ran at the same time.
+
+    A sound history gives no rows. Pauses between a lot's versions are no fault.
+    """
     return versions.unsound_lots(read_table(spark, data_dir, HISTORY))
 
 
 def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lots that each past batch added, changed, removed and brought back in each ledger."""
+    """Count the lots that each past batch added, changed, removed and brought back in each ledger.
+
+    ``usd_change`` is the net effect of the batch on the dollars received.
+    """
     return versions.batch_changes(read_table(spark, data_dir, HISTORY))
 
 
 def lot_revision_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show auditors what each later version of a lot changed."""
+    """Show auditors what each later version of a lot changed.
+
+    Each version is set against its predecessor at all four decimals. ``after_pause`` marks a lot that had been
+    absent from the book in between.
+    """
     return versions.revision_trail(read_table(spark, data_dir, HISTORY))

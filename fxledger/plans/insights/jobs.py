@@ -16,35 +16,57 @@ DEFAULT_CUTOFF = date(2022, 1, 1)
 
 
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each quarter's median receipt and its 90th and 99th percentiles."""
+    """Estimate each quarter's median receipt and its 90th and 99th percentiles.
+
+    Each estimate is an amount that occurs, and its rank is off by well under a thousandth of the lots.
+    """
     return estimates.amount_quantiles(read_table(spark, data_dir, "income_history"))
 
 
 def approx_distinct_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct ledgers and receipts in the landed books, which repeat with every batch."""
+    """Estimate the distinct ledgers and receipts in the landed books, which repeat with every batch.
+
+    There is a row per month, per year and for all time. The standard error is below one percent.
+    """
     return estimates.distinct_receipt_estimates(read_table(spark, data_dir, "income_book"))
 
 
 def similar_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the ledgers that share at least half of their receipts, as one trader entered twice would."""
+    """Pair the ledgers that share at least half of their receipts, as one trader entered twice would.
+
+    A receipt is a day and an amount, and a ledger needs five to take part. The search misses no pair.
+    """
     return similar_pairs(read_table(spark, data_dir, "income_history"))
 
 
 def audit_sample_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the lots that hold every 100,000th dollar of each year, for an auditor to check."""
+    """Pick the lots that hold every 100,000th dollar of each year, for an auditor to check.
+
+    A lot's chance thus grows with its amount, and the sample is the same on every run. ``hits`` counts the
+    sampled dollars in a lot.
+    """
     return estimates.monetary_unit_sample(read_table(spark, data_dir, "income_history"))
 
 
 def forecast_quarter_income(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Forecast each ledger's dollars for the quarter from the cutoff, beside what really came in."""
+    """Forecast each ledger's dollars for the quarter from the cutoff, beside what really came in.
+
+    Only lots before the cutoff are learned from. ``previous_usd`` is the naive forecast to compare with.
+    """
     return forecast_next_quarter(read_table(spark, data_dir, "income_history"), cutoff)
 
 
 def predict_lot_sale(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Rate how likely each lot from the cutoff on was sold; a likely lot without a sale may lack an entry."""
+    """Rate how likely each lot from the cutoff on was sold; a likely lot without a sale may lack an entry.
+
+    The probability follows from the ledger's habits before the cutoff, never from the lot's own sale columns.
+    """
     return sale_probabilities(read_table(spark, data_dir, "income_history"), cutoff)
 
 
 def impute_bank_rates(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict the bank's rate for sales that lack one, and for recent sales to check what was typed."""
+    """Predict the bank's rate for sales that lack one, and for recent sales to check what was typed.
+
+    It is the official rate times the ratio that the ledger usually got before the cutoff.
+    """
     return predict_bank_rates(*read_tables(spark, data_dir, "income_history", "daily_rates"), cutoff)

@@ -13,28 +13,48 @@ from fxledger.storage.warehouse import Warehouse
 
 
 def load_income_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land each ledger's last valid Excel upload as its book, and quarantine the invalid ones."""
+    """Land each ledger's last valid Excel upload as its book, and quarantine the invalid ones.
+
+    The five book columns are found by their headers, and a single cell that doesn't convert rejects its file.
+    Returns the typed rows of all landed books under their row numbers in the sheet.
+    """
     return load_workbooks(Warehouse(spark, output_dir), read_table(spark, data_dir, "workbook_files"))
 
 
 def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each Excel upload whether it would load, or what stops it."""
+    """Say of each Excel upload whether it would load, or what stops it.
+
+    Nothing is landed. Each file gets a ``status`` (unreadable, no_sheet, no_header, bad_cell or accepted) and,
+    if its sheet could be read, its numbers of rows and of bad cells.
+    """
     files = spread(read_table(spark, data_dir, "workbook_files"), "file_id")
     return workbook_verdicts(workbook_rows(files)).select("file_id", "ledger_id", "status", "row_count", "bad_cells")
 
 
 def conform_income_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land books that came as text with typed cells; one bad cell sends its whole sheet to quarantine."""
+    """Land books that came as text with typed cells; one bad cell sends its whole sheet to quarantine.
+
+    A book with rows missing would close their lots in the history, which is why no sheet is taken in part.
+    Returns the landed rows, those delivered twice only once.
+    """
     return load_sheets(Warehouse(spark, output_dir), read_table(spark, data_dir, "sheet_rows"))
 
 
 def validate_income_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all bad cells of the text books, so that a trader can correct a sheet in one go."""
+    """List all bad cells of the text books, so that a trader can correct a sheet in one go.
+
+    Each cell comes with its text as delivered, a ``reason`` (bad_date, bad_amount or too_large) and the number
+    of bad cells in its sheet.
+    """
     return bad_cells(read_table(spark, data_dir, "sheet_rows"))
 
 
 def export_income_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each ledger's latest book as semicolon-separated lines; defines ``decimal_to_string`` for SQL."""
+    """Write each ledger's latest book as semicolon-separated lines; defines ``decimal_to_string`` for SQL.
+
+    Dates are written the Russian way and amounts without trailing zeros, but no digit is lost. Returns the
+    lines, numbered from 1 in each ledger.
+    """
     register_functions(spark, "decimal_to_string")
     with Warehouse(spark, output_dir).transaction() as transaction:
         transaction.replace("book_export", book_lines(read_table(spark, data_dir, "income_book")))
@@ -42,20 +62,33 @@ def export_income_books(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def diff_books_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each ledger's successive books as multisets, so that shifted rows are no change."""
+    """Compare each ledger's successive books as multisets, so that shifted rows are no change.
+
+    The history knows a lot by its position, so removing one row there looks like editing its neighbours. Here
+    ``row_change`` says how many rows of each content a book really gained or lost.
+    """
     return book_checks.content_differences(read_table(spark, data_dir, "income_book"))
 
 
 def reconcile_book_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the gap between each latest book and its report: rows priced, and rows lost by cause."""
+    """Explain the gap between each latest book and its report: rows priced, and rows lost by cause.
+
+    Every row is counted under exactly one ``fate``: no_date, outside_calendar, no_rate, no_amount or priced.
+    """
     return book_checks.row_fates(*read_tables(spark, data_dir, "income_book", "daily_rates"))
 
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find receipts of equal day and amount in a latest book, which would inflate its income."""
+    """Find receipts of equal day and amount in a latest book, which would inflate its income.
+
+    Loads keep such rows, since two equal payments are possible. ``extra_usd`` is what the repeats add.
+    """
     return book_checks.repeated_receipts(latest_books(read_table(spark, data_dir, "income_book")))
 
 
 def flag_unusual_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find amounts more than tenfold off their book's median, as a slipped decimal point would be."""
+    """Find amounts more than tenfold off their book's median, as a slipped decimal point would be.
+
+    Only positive amounts count, and a book needs ten of them to have a usual size. The median is exact.
+    """
     return book_checks.unusual_receipts(latest_books(read_table(spark, data_dir, "income_book"), reread=True))

@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxledger.functions.money import MONEY
 from fxledger.operators import rates
 from fxledger.operators.history import last_version_id
 from fxledger.operators.spans import span_days
@@ -22,7 +23,11 @@ from fxledger.storage.warehouse import Warehouse
 
 
 def extract_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Start a batch: land the latest books and fetch quotes for the months that lack rates."""
+    """Start a batch: land the latest books and fetch quotes for the months that lack rates.
+
+    The transform stage works from what this one publishes. Returns each planned period with its quotes, or with
+    one empty quote if it got none.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES)
     runs.run_extract(warehouse, *read_tables(spark, data_dir, "income_book", "rate_quotes"))
     periods = warehouse.read(PERIODS)
@@ -34,7 +39,11 @@ def extract_batch(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def transform_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refill the months in which the books lack rates, and return the rate table with each day's fate."""
+    """Refill the months in which the books lack rates, and return the rate table with each day's fate.
+
+    Whole months are refilled, which also corrects their stale days. The ``action`` is inserted, updated or
+    kept.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES)
     books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
     before = warehouse.read(RATES)
@@ -46,7 +55,11 @@ def transform_daily_rates(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def transform_income_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each ledger's latest book into the history, and return every version with the new ones marked."""
+    """Merge each ledger's latest book into the history, and return every version with the new ones marked.
+
+    A changed lot gets a new version and a vanished one is closed, both stamped with the book's batch. Nothing
+    is removed, and merging the same books again changes nothing.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
     is_new = F.col("version_id") > last_version_id(warehouse.read(HISTORY))
     with open_load(warehouse, "transform_history") as load:
@@ -58,26 +71,40 @@ def transform_income_history(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def fill_fact_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the ruble facts: each current lot's income, and its exchange gain if it has one."""
+    """Rebuild the ruble facts: each current lot's income, and its exchange gain if it has one.
+
+    Both facts are booked on the day of the receipt. Lots without a rate give none and are counted in the log.
+    """
     facts = runs.rebuild_facts(working_copy(spark, data_dir, output_dir, HISTORY, RATES))
-    return facts.drop("created_at", "calendar_year")
+    return facts.drop("created_at", "calendar_year").withColumn("income_value", F.col("income_value").cast(MONEY))
 
 
 def run_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run one whole incremental load and return each ledger's quarter totals."""
+    """Run one whole incremental load and return each ledger's quarter totals.
+
+    It lands the latest books, fetches the missing rates, merges rates and history and rebuilds the facts.
+    Readers see all of that at once, or nothing if a step fails.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
     return runs.run_load(warehouse, *read_tables(spark, data_dir, "income_book", "rate_quotes"))
 
 
 def audit_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run one whole incremental load and return its audit log."""
+    """Run one whole incremental load and return its audit log.
+
+    There is a row for the load and one for each of its five steps, with the rows it wrote and dropped.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
     runs.run_load(warehouse, *read_tables(spark, data_dir, "income_book", "rate_quotes"))
     return last_run(warehouse)
 
 
 def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery: load all landed batches in order, stop the last one halfway, and restart."""
+    """Rehearse recovery: load all landed batches in order, stop the last one halfway, and restart.
+
+    Returns the facts and income of each quarter after each batch, which the stop must not affect. To catch up
+    without the drill, call :func:`.runs.catch_up`.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
     books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
     last_batch = books.selectExpr("max(batch_id)").first()[0]
@@ -87,13 +114,19 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a new warehouse from Excel uploads and recorded feed answers, and return its quarter totals."""
+    """Build a new warehouse from Excel uploads and recorded feed answers, and return its quarter totals.
+
+    It creates the calendar and all tables, quarantines what cannot be read and publishes the rest as batch 1.
+    """
     workbooks, payloads = read_tables(spark, data_dir, "workbook_files", "rate_payloads")
     return runs.bootstrap(Warehouse(spark, output_dir), workbooks, payloads)
 
 
 def onboard_new_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring workbooks and text sheets into a running warehouse, stage by stage; return all quarter totals."""
+    """Bring workbooks and text sheets into a running warehouse, stage by stage; return all quarter totals.
+
+    A ledger that sent both is loaded from its workbook. Extract, transform and facts are published separately.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
     workbooks, sheets, quotes = read_tables(spark, data_dir, "workbook_files", "sheet_rows", "rate_quotes")
     load_workbooks(warehouse, workbooks)

@@ -10,20 +10,12 @@ from fxledger.concurrency import side_by_side
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
 from fxledger.functions.money import TOTAL, as_total
-from fxledger.operators.calendar import build_dim_date
 from fxledger.operators.history import roll_back
-from fxledger.operators.rates import IS_DOLLAR
 from fxledger.operators.valuation import QUARTER, in_quarters, quarter_totals
-from fxledger.plans.calendar.store import CALENDAR_TABLE
 from fxledger.plans.history.store import HISTORY, MERGED_BOOKS
-from fxledger.plans.intake.landing import as_income_book, land_workbooks, landed_workbooks
 from fxledger.plans.loads.steps import BATCHES, FACTS, Load, LoadOptions, QuoteSource, open_load
-from fxledger.plans.rates.landing import accept_payloads
 from fxledger.sources.rate_feed import Feed, fetch_quotes
-from fxledger.sources.rate_xml import quote_rows
-from fxledger.sources.tables import spread
 from fxledger.sources.workbooks import DEFAULT_SHEET
-from fxledger.storage.audit import describe
 from fxledger.storage.warehouse import Warehouse
 
 BATCH_TOTALS = "batch_totals"
@@ -188,14 +180,12 @@ def bootstrap(
     if not warehouse.snapshot().is_empty(BATCHES):
         raise ValueError(f"the warehouse at {warehouse.root} has been loaded before")
     with open_load(warehouse, "bootstrap", now, options) as load:
-        transaction = load.transaction
-        with load.log.step("fill_calendar", table=CALENDAR_TABLE) as step:
-            days = build_dim_date(warehouse.spark, options.calendar)
-            step.row_count = transaction.append_missing(CALENDAR_TABLE, days, ["date_id"])["rows"]
-        with load.log.step("read_sources", sheet=sheet) as step:
-            counts = land_workbooks(transaction, spread(workbooks, "file_id"), sheet)
-            quotes = quote_rows(accept_payloads(transaction, payloads.where(IS_DOLLAR)))
-            step.row_count, step.info = counts["rows"], describe(counts)
-        _merge_batch(load, as_income_book(landed_workbooks(transaction)), quotes, batch_id=1)
+        books, quotes, _ = side_by_side(
+            warehouse.spark,
+            lambda: load.read_workbooks(workbooks, sheet),
+            lambda: load.read_answers(payloads),
+            load.fill_calendar,
+        )
+        _merge_batch(load, books, quotes, batch_id=1)
         load.fill_facts()
-    return quarter_totals(transaction.read(FACTS), options.calendar)
+    return quarter_totals(load.transaction.read(FACTS), options.calendar)

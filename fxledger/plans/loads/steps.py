@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from fxledger.concurrency import side_by_side
 from fxledger.functions.dates import key_year
 from fxledger.functions.literals import literal
-from fxledger.functions.money import MONEY
 from fxledger.operators import history, rates
 from fxledger.operators.books import CENTS, is_dropped, latest_books, resolve_date_keys
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar, build_dim_date
 from fxledger.operators.changes import DeleteScope, stage_changes
 from fxledger.operators.coverage import PERIOD_KEYS, shared_periods
 from fxledger.operators.valuation import build_fact_income
+from fxledger.plans.calendar.store import CALENDAR_TABLE
 from fxledger.plans.history.store import HISTORY, merge_changes
-from fxledger.plans.rates.landing import LANDED_QUOTES, land_quotes
+from fxledger.plans.intake.landing import as_income_book, land_workbooks, landed_workbooks
+from fxledger.plans.rates.landing import LANDED_QUOTES, accept_payloads, land_quotes
 from fxledger.schemas import FACT_SCHEMA, SCHEMAS
+from fxledger.sources.rate_xml import quote_rows
+from fxledger.sources.tables import spread
 from fxledger.storage.audit import RunLog, describe, utc_now
 from fxledger.storage.scratch import materialize_counting, scratch_scope
 from fxledger.storage.warehouse import Transaction, Warehouse, empty_table, local_rows
@@ -77,6 +80,24 @@ class Load:
         rows = local_rows(self.transaction.spark, SCHEMAS[BATCHES], [batch])
         self.transaction.append_missing(BATCHES, rows, ["batch_id"])
 
+    def fill_calendar(self) -> None:
+        """Add the days of the load's calendar that the calendar table lacks."""
+        with self.log.step("fill_calendar", table=CALENDAR_TABLE) as step:
+            days = build_dim_date(self.transaction.spark, self.options.calendar)
+            step.row_count = self.transaction.append_missing(CALENDAR_TABLE, days, ["date_id"])["rows"]
+
+    def read_workbooks(self, workbooks: DataFrame, sheet: str) -> DataFrame:
+        """The books in each ledger's newest valid upload; invalid uploads go to quarantine."""
+        with self.log.step("read_workbooks", sheet=sheet) as step:
+            counts = land_workbooks(self.transaction, spread(workbooks, "file_id"), sheet)
+            step.row_count, step.info = counts["rows"], describe(counts)
+        return as_income_book(landed_workbooks(self.transaction))
+
+    def read_answers(self, payloads: DataFrame) -> DataFrame:
+        """The dollar quotes in recorded feed answers; faulty answers go to quarantine."""
+        with self.log.step("read_answers", where=rates.IS_DOLLAR):
+            return quote_rows(accept_payloads(self.transaction, payloads.where(rates.IS_DOLLAR)))
+
     def land_books(self, books: DataFrame) -> None:
         """Replace the landed books by each ledger's latest."""
         with self.log.step("land_books", table=LANDED_BOOKS) as step:
@@ -147,7 +168,7 @@ class Load:
                 "ledger_id",
                 "date_id",
                 "batch_id",
-                f"CAST(income_value AS {MONEY}) AS income_value",
+                "income_value",
                 f"{literal(self.now)} AS created_at",
                 f"{key_year('date_id')} AS calendar_year",
             )

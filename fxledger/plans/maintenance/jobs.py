@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.catalog import register_functions
 from fxledger.functions.literals import literal
 from fxledger.operators import ledger_trees
+from fxledger.operators.combine import lookup
 from fxledger.operators.relations import deletes, impact, moves
 from fxledger.operators.relations.model import Change, Reference, RelatedTables
 from fxledger.operators.relations.preview import Operation, preview_steps
@@ -48,7 +49,11 @@ def _report(change: Change, target: Warehouse | None) -> DataFrame:
 
 
 def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every row that depends on each ledger asked about, and summarize them by table and level."""
+    """Store every row that depends on each ledger asked about, and summarize them by table and level.
+
+    Run it before a delete to see what would go. Level 1 points straight at the ledger, level 2 at a row of
+    level 1, and so on.
+    """
     related = _read_only(spark, data_dir, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_report(read_table(spark, data_dir, "move_requests"))
     with Warehouse(spark, output_dir).transaction() as transaction:
@@ -63,14 +68,20 @@ def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None
 def cascade_delete(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
-    """Delete the requested ledgers with all that depends on them, and list the deleted rows."""
+    """Delete the requested ledgers with all that depends on them, and list the deleted rows.
+
+    Managed ledgers and nested log calls go too, at any depth, so that no remaining row points at a deleted one.
+    """
     related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_delete(read_table(spark, data_dir, "move_requests"))
     return _report(deletes.plan_cascade_delete(related, "ledgers", keys), target).drop("action")
 
 
 def bulk_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False) -> DataFrame:
-    """Delete listed ledgers with their own rows only; report what is deleted, cleared and left dangling."""
+    """Delete listed ledgers with their own rows only; report what is deleted, cleared and left dangling.
+
+    Ledgers that they managed stay and lose their parent. Log calls below a deleted call stay as they are.
+    """
     related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     keys = requests.keys_to_delete(read_table(spark, data_dir, "move_requests"), with_lists=True)
     return _report(deletes.plan_bulk_delete(related, "ledgers", keys), target)
@@ -79,7 +90,11 @@ def bulk_delete(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def repoint_references(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
-    """Hand the rows of old ledgers to new ones, table by table, wherever no constraint forbids it."""
+    """Hand the rows of old ledgers to new ones, table by table, wherever no constraint forbids it.
+
+    A table is skipped if the new ledger doesn't exist or two lots would get the same key. The old ledgers stay.
+    Returns the rows moved and skipped per request and table.
+    """
     related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     mapping = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.REPOINT)
     return _report(moves.plan_repoint(related, "ledgers", mapping), target).withColumnsRenamed(_LEDGER_KEYS)
@@ -88,7 +103,11 @@ def repoint_references(
 def merge_ledgers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
-    """Fold duplicate ledgers into their survivors; rows that cannot move go with the old ledger."""
+    """Fold duplicate ledgers into their survivors; rows that cannot move go with the old ledger.
+
+    A merge is refused if its survivor is missing or is merged away itself. A history that collides with the
+    survivor's is deleted whole. Returns the rows moved and deleted per merge and table.
+    """
     related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     mapping = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.MERGE)
     return _report(moves.plan_merge(related, "ledgers", mapping), target).withColumnsRenamed(_LEDGER_KEYS)
@@ -97,7 +116,10 @@ def merge_ledgers(
 def merge_chained_ledgers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
 ) -> DataFrame:
-    """Merge every ledger straight into the end of its chain of requests, instead of refusing chains."""
+    """Merge every ledger straight into the end of its chain of requests, instead of refusing chains.
+
+    Chains that run in a circle or end in a missing ledger are left undone.
+    """
     related, target = _changeable(spark, data_dir, output_dir, apply, layouts.LEDGER_REFERENCES)
     links = requests.requested_mapping(read_table(spark, data_dir, "move_requests"), Operation.MERGE)
     mapping = ledger_trees.final_survivors(links, related.tables["ledgers"]).selectExpr(
@@ -107,7 +129,10 @@ def merge_chained_ledgers(
 
 
 def ordered_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview each request's effect on the ledgers, the history and the log, step by step."""
+    """Preview each request's effect on the ledgers, the history and the log, step by step.
+
+    Every request is judged as if it ran alone: first its moves, then its deletes from the deepest level up.
+    """
     references = [link for link in layouts.LEDGER_REFERENCES if link.table in ("ledgers", "income_history", "run_log")]
     pending = read_table(spark, data_dir, "move_requests").selectExpr(
         "request_id", "operation", "old_ledger_id AS old_key", "new_ledger_id AS new_key"
@@ -116,7 +141,10 @@ def ordered_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_dependency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of a sales schema that depend on each nation, by their shortest path to it."""
+    """Count the rows of a sales schema that depend on each nation, by their shortest path to it.
+
+    A line item leads to a nation through its supplier and through its order, and counts once per nation.
+    """
     related = _read_only(spark, data_dir, layouts.NATION_REFERENCES)
     counts = impact.count_dependents(related, "nation", related.key_values("nation", "key"))
     return counts.withColumnRenamed("target_id", "nation_key")
@@ -125,35 +153,48 @@ def star_dependency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def shielded_cascade_delete(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False, region: str = "ASIA"
 ) -> DataFrame:
-    """Delete a region from a sales schema, keeping its suppliers and making its events anonymous."""
+    """Delete a region from a sales schema, keeping its suppliers and making its events anonymous.
+
+    Returns the rows that are deleted, those whose reference is nulled, and the suppliers left dangling.
+    """
     related, target = _changeable(spark, data_dir, output_dir, apply, layouts.REGION_REFERENCES)
     keys = related.tables["region"].where(f"r_name = {literal(region)}").selectExpr("r_regionkey AS key")
     return _report(deletes.plan_cascade_delete(related, "region", keys, shielded=["supplier"]), target)
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ledgers, batches and calls that rows point at although they don't exist."""
+    """List the ledgers, batches and calls that rows point at although they don't exist.
+
+    Parquet enforces no references, so this is the check for them. Sound tables give no rows.
+    """
     references = [*layouts.LEDGER_REFERENCES, *layouts.ORIGIN_REFERENCES]
     return impact.missing_parents(_read_only(spark, data_dir, references))
 
 
 def resolve_merge_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten chains of merge requests to their final ledger, and expose those that go in circles."""
+    """Shorten chains of merge requests to their final ledger, and expose those that go in circles.
+
+    The ``status`` is resolved, missing if the final ledger doesn't exist, or ring.
+    """
     pending, ledgers = read_tables(spark, data_dir, "move_requests", "ledgers")
     return ledger_trees.final_survivors(requests.requested_mapping(pending, Operation.MERGE), ledgers)
 
 
 def ledger_tree_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each ledger's topmost manager, and the chains of managers that break off or form rings."""
+    """Find each ledger's topmost manager, and the chains of managers that break off or form rings.
+
+    The ``status`` is rooted, broken, in_ring or below_ring; the last two have no root and no depth.
+    """
     return ledger_trees.tree_roots(read_table(spark, data_dir, "ledgers"))
 
 
 def split_key_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each item of the requests' key lists against the ledgers; defines ``split_to_rows`` for SQL."""
+    """Check each item of the requests' key lists against the ledgers; defines ``split_to_rows`` for SQL.
+
+    A bulk delete ignores items that are no id, so this shows typing errors beforehand.
+    """
     register_functions(spark, "split_to_rows")
     pending, ledgers = read_tables(spark, data_dir, "move_requests", "ledgers")
-    return (
-        requests.listed_keys(pending)
-        .join(ledgers.selectExpr("ledger_id AS known_id"), F.expr("known_id = ledger_id"), "left")
-        .selectExpr("request_id", "item_no", "item", "ledger_id", "known_id IS NOT NULL AS known")
-    )
+    known = ledgers.selectExpr("ledger_id", "true AS known")
+    items = lookup(requests.listed_keys(pending), known, ["ledger_id"], "left")
+    return items.selectExpr("request_id", "item_no", "item", "ledger_id", "known IS TRUE AS known")

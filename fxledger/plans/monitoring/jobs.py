@@ -7,25 +7,41 @@ from fxledger.sources.tables import read_table
 
 
 def run_step_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, month by month, how often each load step ran and how long it usually and at worst took."""
+    """Show, month by month, how often each load step ran and how long it usually and at worst took.
+
+    The median and the 95th percentile are exact, and each is the duration of a real call.
+    """
     return run_log.monthly_summary(read_table(spark, data_dir, "run_log"))
 
 
 def run_call_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each logged call in its tree and separate its own time from that of its children."""
+    """Place each logged call in its tree and separate its own time from that of its children.
+
+    A call whose caller is missing from the log counts as the top of a tree.
+    """
     return run_log.call_trees(read_table(spark, data_dir, "run_log"))
 
 
 def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count failures by the step and message at which they began."""
+    """Count failures by the step and message at which they began.
+
+    Callers that only passed an error on are left out, and numbers in messages are masked so that like ones
+    group.
+    """
     return run_log.root_causes(read_table(spark, data_dir, "run_log"))
 
 
 def overlapping_ledger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs that shared a ledger with another run, against the rule of one writer."""
+    """Find the runs that shared a ledger with another run, against the rule of one writer.
+
+    Only finished top-level calls count. ``overlap_count`` is the number of others that ran meanwhile.
+    """
     return run_log.overlapping_runs(read_table(spark, data_dir, "run_log"))
 
 
 def parse_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each call's logged parameters into names and values that can be queried."""
+    """Split each call's logged parameters into names and values that can be queried.
+
+    Arguments keep their order as ``item_no``, and their text stays as it was logged.
+    """
     return run_log.call_arguments(read_table(spark, data_dir, "run_log"))

@@ -14,7 +14,11 @@ FEED_URL = "https://rates.example/daily"
 
 
 def fetch_rate_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Serve every rate request from the recorded feed: all its quotes, or one row saying that it failed."""
+    """Serve every rate request from the recorded feed: all its quotes, or one row saying that it failed.
+
+    A request is cut into the windows that the feed accepts. It fails whole if its range is backward or any
+    window lacks a usable answer, because a partial series would be filled with wrong rates.
+    """
     asked, payloads = read_tables(spark, data_dir, "rate_requests", "rate_payloads")
     quotes, failures = serve_requests(Warehouse(spark, output_dir), asked, recorded_feed(payloads))
     return quotes.selectExpr("request_id", "currency", "false AS failed", *QUOTE_COLUMNS).unionByName(
@@ -23,7 +27,10 @@ def fetch_rate_quotes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def shred_rate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn recorded XML answers into typed quotes; an answer with any fault goes to quarantine whole."""
+    """Turn recorded XML answers into typed quotes; an answer with any fault goes to quarantine whole.
+
+    Returns one row per ``Record`` with its position in its answer. Rates are not divided by their nominal.
+    """
     payloads = read_table(spark, data_dir, "rate_payloads").select("payload_id", "currency", "body")
     with Warehouse(spark, output_dir).transaction() as transaction:
         answers = accept_payloads(transaction, payloads)
@@ -33,7 +40,10 @@ def shred_rate_payloads(spark: SparkSession, data_dir: str, output_dir: str | No
 def plan_request_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_url: str = FEED_URL
 ) -> DataFrame:
-    """List the feed calls that each rate request needs, and record the requests that cannot be served."""
+    """List the feed calls that each rate request needs, and record the requests that cannot be served.
+
+    Nothing is fetched. Each row is one call, with its first and last day and its address.
+    """
     ranges = requests.normalize_request_ranges(read_table(spark, data_dir, "rate_requests"))
     with Warehouse(spark, output_dir).transaction() as transaction:
         rejected = ranges.where(requests.IS_BACKWARD).selectExpr("*", f"'{requests.BACKWARD_REASON}' AS reason")
@@ -44,30 +54,45 @@ def plan_request_windows(
 
 
 def coalesce_rate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the requests of each currency into ranges that ask the feed for no day twice."""
+    """Merge the requests of each currency into ranges that ask the feed for no day twice.
+
+    Each range tells how many requests it serves and how many feed calls it takes.
+    """
     return requests.coalesce_ranges(requests.normalize_request_ranges(read_table(spark, data_dir, "rate_requests")))
 
 
 def income_in_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each dollar rate request by the current lots and dollars dated within its range."""
+    """Weigh each dollar rate request by the current lots and dollars dated within its range.
+
+    This shows which requests matter most. Both figures are given without and with the range's last day.
+    """
     asked, history = read_tables(spark, data_dir, "rate_requests", "income_history")
     return requests.income_in_ranges(asked.where(rates.IS_DOLLAR), history)
 
 
 def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days for which the feed gave different rates; loads leave them out."""
+    """List the days for which the feed gave different rates; loads leave them out.
+
+    For someone to settle the matter, each day comes with its lowest, highest and last fetched rate.
+    """
     return rates.quote_conflicts(read_table(spark, data_dir, "rate_quotes"))
 
 
 def quote_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each agreed quote the days for which it is valid, and quarantine the disputed ones."""
+    """Give each agreed quote the days for which it is valid, and quarantine the disputed ones.
+
+    A quote holds until the day before its currency's next one. The last holds only on its own day.
+    """
     with Warehouse(spark, output_dir).transaction() as transaction:
         land_quotes(transaction, read_table(spark, data_dir, "rate_quotes"))
     return rates.validity_intervals(transaction.read(LANDED_QUOTES))
 
 
 def forward_fill_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a rate for every currency and calendar day, carrying quotes over weekends and holidays."""
+    """Store a rate for every currency and calendar day, carrying quotes over weekends and holidays.
+
+    A series runs from its currency's first agreed quote to its last; ``age_days`` is how old the quote was.
+    """
     with Warehouse(spark, output_dir).transaction() as transaction:
         land_quotes(transaction, read_table(spark, data_dir, "rate_quotes"))
         series = rates.forward_fill(transaction.read(LANDED_QUOTES), BOOKKEEPING_YEARS).selectExpr(
@@ -78,22 +103,34 @@ def forward_fill_rates(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def reconcile_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which the stored dollar rate and the published one don't agree."""
+    """List the days on which the stored dollar rate and the published one don't agree.
+
+    The ``status`` is missing if no rate is stored, unsupported if no quote backs it, and otherwise stale.
+    """
     return rates.rate_differences(*read_tables(spark, data_dir, "daily_rates", "rate_quotes"), BOOKKEEPING_YEARS)
 
 
 def book_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, for each landed book, the days and lots within its dates that have no stored rate."""
+    """Measure, for each landed book, the days and lots within its dates that have no stored rate.
+
+    Books without a dated row are listed too, with null bounds and counts of 0.
+    """
     return coverage.book_coverage(*read_tables(spark, data_dir, "income_book", "daily_rates"))
 
 
 def missing_rate_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the gaps in the stored rates that fall within each ledger's latest book."""
+    """List the gaps in the stored rates that fall within each ledger's latest book.
+
+    A gap is an unbroken run of unrated days between the first and last receipt, with or without income.
+    """
     return coverage.ledger_gaps(*read_tables(spark, data_dir, "income_book", "daily_rates"))
 
 
 def plan_rate_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the months that each ledger needs fetched before its receipts and sales can be priced."""
+    """Store the months that each ledger needs fetched before its receipts and sales can be priced.
+
+    Consecutive months form one period, which ends before its ``end_date_id``.
+    """
     books, stored = read_tables(spark, data_dir, "income_book", "daily_rates")
     with Warehouse(spark, output_dir).transaction() as transaction:
         transaction.replace("ledger_rate_periods", coverage.ledger_periods(books, stored, cover_exchange_dates=True))

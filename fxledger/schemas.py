@@ -9,41 +9,53 @@ LOT_KEY = ("ledger_id", "date_id", "lot_order")
 LOT_VALUES = ("income_usd", "exchange_date_id", "exchange_value", "exchange_rate")
 
 SCHEMAS = {
+    # Receipts as traders sent them, a whole book per ledger and batch. The exchange columns describe a sale.
     "income_book": (
         "row_id BIGINT, ledger_id BIGINT, batch_id BIGINT, income_date TIMESTAMP_NTZ, "
         "income_usd DECIMAL(19,4), exchange_date TIMESTAMP_NTZ, exchange_value DECIMAL(19,4), "
         "exchange_rate DECIMAL(19,4)"
     ),
+    # Every version of every lot. Date ids are days written yyyyMMdd.
     "income_history": (
         "version_id BIGINT, ledger_id BIGINT, date_id BIGINT, lot_order INT, batch_id BIGINT, "
         "end_batch_id BIGINT, income_usd DECIMAL(19,4), exchange_date_id BIGINT, "
         "exchange_value DECIMAL(19,4), exchange_rate DECIMAL(19,4), created_at TIMESTAMP_NTZ, "
         "changed_at TIMESTAMP_NTZ"
     ),
+    # Excel uploads, numbered in order of arrival.
     "workbook_files": (
         "file_id BIGINT, ledger_id BIGINT, file_name STRING, saved_at TIMESTAMP_NTZ, content BINARY"
     ),
+    # Books that came as unchecked text, a sheet per book.
     "sheet_rows": (
         "sheet_id BIGINT, row_no INT, ledger_id BIGINT, income_date STRING, income_usd STRING, "
         "exchange_date STRING, exchange_value STRING, exchange_rate STRING, note STRING"
     ),
+    # Who asked for which currency's rates over which days.
     "rate_requests": (
         "request_id BIGINT, currency STRING, from_at TIMESTAMP_NTZ, to_at TIMESTAMP_NTZ, "
         "requested_at TIMESTAMP_NTZ"
     ),
+    # The XML that the rate feed returned for each window of days.
     "rate_payloads": (
         "payload_id BIGINT, currency STRING, from_date DATE, to_date DATE, fetched_at TIMESTAMP_NTZ, "
         "body STRING"
     ),
+    # Rubles per currency and published day, as often as it was fetched.
     "rate_quotes": (
         "currency STRING, quote_date DATE, nominal INT, rate DECIMAL(19,4), fetched_at TIMESTAMP_NTZ"
     ),
+    # The dollar rate in force on each day.
     "daily_rates": "date_id BIGINT, batch_id BIGINT, rate DECIMAL(19,4), created_at TIMESTAMP_NTZ",
+    # One row per load.
     "load_batches": "batch_id BIGINT, date_id BIGINT, created_at TIMESTAMP_NTZ",
+    # The traders; the parent is the ledger that manages this one.
     "ledgers": "ledger_id BIGINT, parent_id BIGINT, title STRING",
+    # Ledgers waiting to be reported on, deleted, moved or merged.
     "move_requests": (
         "request_id BIGINT, operation INT, old_ledger_id BIGINT, new_ledger_id BIGINT, key_list STRING"
     ),
+    # One row per call of a load step; main_id is the outermost call of its run.
     "run_log": (
         "log_id BIGINT, main_id BIGINT, parent_id BIGINT, ledger_id BIGINT, started_at TIMESTAMP_NTZ, "
         "ended_at TIMESTAMP_NTZ, duration_ms BIGINT, row_count BIGINT, step STRING, params STRING, "
@@ -51,7 +63,8 @@ SCHEMAS = {
     ),
 }
 
+# Rubles get more digits than dollars, so that one absurd amount in a book cannot fail everyone's load.
 FACT_SCHEMA = (
     "fact_id BIGINT, version_id BIGINT, kind STRING, ledger_id BIGINT, date_id BIGINT, batch_id BIGINT, "
-    "income_value DECIMAL(19,4), created_at TIMESTAMP_NTZ, calendar_year INT"
+    "income_value DECIMAL(29,4), created_at TIMESTAMP_NTZ, calendar_year INT"
 )

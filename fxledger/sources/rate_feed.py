@@ -1,6 +1,9 @@
 """Serving rate requests from a feed that answers one window of days per call."""
 
-from collections.abc import Callable, Iterator, Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from http.client import HTTPException
 from typing import NamedTuple
 from urllib.request import urlopen
 
@@ -48,20 +51,21 @@ def http_feed(
     connections: int = 4,
     encoding: str = FEED_ENCODING,
     timeout: float = 60,
+    retry_after: Sequence[float] = (0.5, 2),
     open_url: Callable = urlopen,
 ) -> Feed:
     """A feed that calls a live service from at most ``connections`` tasks.
 
-    ``codes`` gives the service's code of each currency; other currencies get no answer, and a window whose
-    call fails gets one without a body.
+    ``codes`` gives the service's code of each currency; other currencies get no answer. A failed call is
+    repeated after each pause in ``retry_after``, in seconds; then its window gets an answer without a body.
     """
 
     def download(url: str) -> str | None:
-        try:
-            with open_url(url, timeout=timeout) as response:
+        for pause in (0, *retry_after):
+            time.sleep(pause)
+            with suppress(OSError, HTTPException, UnicodeError), open_url(url, timeout=timeout) as response:
                 return response.read().decode(encoding)
-        except (OSError, UnicodeError):
-            return None
+        return None
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,11 +1,11 @@
 """Answers of the rate feed: XML documents whose root holds one ``Record`` per published day."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.functions.dates import parse_dotted_date
 from fxledger.functions.money import parse_comma_decimal
 from fxledger.functions.text import parse_integer
-from fxledger.storage.files import listed_files
 
 # All fields are read as text: as a decimal, Spark would take 61,9057 for 619057.
 ANSWER_SCHEMA = "Record ARRAY<STRUCT<_Date: STRING, Nominal: STRING, Value: STRING>>, _corrupt_record STRING"
@@ -36,7 +36,8 @@ def read_rate_xml(spark: SparkSession, folder: str) -> DataFrame:
     payload_id = f"coalesce(try_cast({digits} AS BIGINT), raise_error('no payload id in ' || path)) AS payload_id"
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Spark lists empty files but gives no row for them.
-    empty = listed_files(files).selectExpr(payload_id).join(files.selectExpr(payload_id), "payload_id", "left_anti")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.selectExpr(payload_id).join(files.selectExpr(payload_id), "payload_id", "left_anti")
     bodies = files.selectExpr(payload_id, "make_valid_utf8(string(content)) AS body")
     return bodies.unionByName(empty.selectExpr("*", "'' AS body"))
 

@@ -55,14 +55,6 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{new_name} was written by someone else")
 
 
-def listed_files(source: DataFrame) -> DataFrame:
-    """The ``path`` of every file that Spark listed for a source, without copying the list to Python."""
-    spark = source.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
-
-
 def schema_ddl(rows: DataFrame, columns: Sequence[str] = ()) -> str:
     """The names and types of the given columns, or of all."""
     types = dict(rows.dtypes)

@@ -115,7 +115,8 @@ class Transaction(Snapshot):
         return f"{self._root}/tables/{name}/{self.version}-{uuid.uuid4().hex}"
 
     def _check_columns(self, action: str, name: str, schema: str) -> None:
-        if not self.is_empty(name) and _column_types(self.tables[name].schema) != _column_types(schema):
+        """New rows must have all stored columns. Further ones are added to the table, null in the older rows."""
+        if not self.is_empty(name) and not _column_types(self.tables[name].schema) <= _column_types(schema):
             raise ValueError(f"cannot {action} ({schema}) to {name} ({self.tables[name].schema})")
 
     def _record(self, name: str, schema: str, folder: str, row_count: int, append: bool) -> None:
@@ -193,12 +194,12 @@ class Transaction(Snapshot):
             self.compact(name)
         if self.is_empty(name):
             return self.replace(name, rows)
-        self._check_columns("upsert", name, schema_ddl(rows))
-        table, folder = self.tables[name], self._new_folder(name)
+        table, schema, folder = self.tables[name], schema_ddl(rows), self._new_folder(name)
+        self._check_columns("upsert", name, schema)
         numbered = rows.selectExpr("*", f"{len(table.upserts)} AS _upsert_no")
         counts = write_parquet(numbered, folder, count={"rows": "true"})
         if counts["rows"]:
-            self.tables[name] = StoredTable(table.schema, table.folders, [*table.upserts, folder], list(keys))
+            self.tables[name] = StoredTable(schema, table.folders, [*table.upserts, folder], list(keys))
         if len(self.tables[name].upserts) >= MAX_UPSERTS:
             self.compact(name)
         return counts

@@ -14,13 +14,15 @@ from fxledger.plans.intake.landing import BOOK_INDEX
 from fxledger.plans.workspace import working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES
 from fxledger.sources.tables import read_table, read_tables, table_location
-from fxledger.storage.scratch import materialize, scratch_scope
 from fxledger.storage.warehouse import Warehouse
 from fxledger.streaming import books, rates, run_log
 
 
 def stream_income_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge every arriving book into the history once, in batch order, and return all versions."""
+    """Merge every arriving book into the history once, in batch order, and return all versions.
+
+    ``stored_version_id`` is null for the versions that the stream inserted.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
     books.watch_books(warehouse, table_location(data_dir, "income_book")).awaitTermination()
     version_id = F.col("version_id")
@@ -31,14 +33,20 @@ def stream_income_books(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land uploads as they arrive, and return the file that is each ledger's book."""
+    """Land uploads as they arrive, and return the file that is each ledger's book.
+
+    The valid file that was saved last wins, even if an older one arrives after it.
+    """
     warehouse = Warehouse(spark, output_dir)
     books.watch_workbooks(warehouse, table_location(data_dir, "workbook_files")).awaitTermination()
     return warehouse.read(BOOK_INDEX)
 
 
 def stream_priced_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price book rows as they arrive, hold back those without a rate, and return the priced ones."""
+    """Price book rows as they arrive, hold back those without a rate, and return the priced ones.
+
+    Every row ends up in exactly one of the two tables, also across restarts.
+    """
     warehouse = Warehouse(spark, output_dir)
     stored_rates = read_table(spark, data_dir, "daily_rates")
     books.watch_receipts(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
@@ -46,18 +54,23 @@ def stream_priced_receipts(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def price_held_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price, from the published quotes, the book rows that were held back for want of a stored rate."""
+    """Price, from the published quotes, the book rows that were held back for want of a stored rate.
+
+    New arrivals are worked off first. Rows that still have no rate stay held. Returns the rows released.
+    """
     warehouse = Warehouse(spark, output_dir)
     stored_rates, quotes = read_tables(spark, data_dir, "daily_rates", "rate_quotes")
     books.watch_receipts(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
     held = warehouse.read(books.HELD_RECEIPTS)
-    with scratch_scope():
-        books.release_held_receipts(warehouse, materialize(completed_rates(stored_rates, quotes, BOOKKEEPING_YEARS)))
+    books.release_held_receipts(warehouse, completed_rates(stored_rates, quotes, BOOKKEEPING_YEARS))
     return warehouse.read(books.PRICED_RECEIPTS).join(held, "row_id", "left_semi")
 
 
 def stream_quarter_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each ledger's quarter totals in step with its newest book."""
+    """Keep each ledger's quarter totals in step with its newest book.
+
+    A newer book withdraws all totals of the one before, also for quarters that it doesn't mention.
+    """
     warehouse = Warehouse(spark, output_dir)
     stored_rates = read_table(spark, data_dir, "daily_rates")
     books.watch_quarter_totals(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
@@ -65,21 +78,30 @@ def stream_quarter_income(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_rate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse feed answers as they arrive, and return the last fetched quote of each currency and day."""
+    """Parse feed answers as they arrive, and return the last fetched quote of each currency and day.
+
+    Faulty answers go to quarantine, and a late answer never overwrites one that was fetched after it.
+    """
     warehouse = Warehouse(spark, output_dir)
     rates.watch_payloads(warehouse, table_location(data_dir, "rate_payloads")).awaitTermination()
     return warehouse.read(rates.FEED_QUOTES).select("currency", "quote_date", "rate", "payload_id", "fetched_at")
 
 
 def stream_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill and revise every currency's daily rates as quotes arrive."""
+    """Fill and revise every currency's daily rates as quotes arrive.
+
+    Unlike a load, the stream settles a disputed day in favor of the last fetch.
+    """
     warehouse = Warehouse(spark, output_dir)
     rates.watch_quotes(warehouse, table_location(data_dir, "rate_quotes")).awaitTermination()
     return warehouse.read(rates.LIVE_RATES)
 
 
 def stream_run_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each step's daily calls, failures and unfinished calls as the log grows."""
+    """Count each step's daily calls, failures and unfinished calls as the log grows.
+
+    Log rows may be stored weeks late, so a day's counts are never final.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_log.watch_run_log(warehouse, table_location(data_dir, "run_log")).awaitTermination()
     return warehouse.read(run_log.RUN_HEALTH)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from fxledger.operators import crowding
 from fxledger.session import build_session
 from fxledger.storage.warehouse import Warehouse
 from tests.support.rows import arrow_table, table_schema
@@ -62,3 +63,10 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Makes small tables take the ways of large ones: nothing is broadcast by size, and crowded keys are split."""
+    monkeypatch.setattr(crowding, "SMALL_GROUP_ROWS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

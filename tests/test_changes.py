@@ -6,7 +6,6 @@ import pytest
 
 from fxledger.definitions import sql_definition
 from fxledger.jobs import JOBS
-from fxledger.operators import crowding
 from fxledger.operators.books import resolve_date_keys
 from fxledger.operators.changes import replay_books, stage_changes
 from fxledger.sources.tables import read_tables
@@ -30,15 +29,12 @@ def busy_tables(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", ["stage_income_changes", "backfill_income_history", "stream_income_books"])
-def test_a_busy_day_changes_no_result(spark, busy_tables, monkeypatch, settings, job):
-    monkeypatch.setattr(crowding, "SMALL_GROUP_ROWS", 0)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_a_busy_day_changes_no_result(spark, busy_tables, as_if_large, job):
     expected = database(busy_tables).sql(sql_definition(job)).fetchall()
     assert multiset(tuples(JOBS[job](spark, str(busy_tables)))) == multiset(expected)
 
 
-def test_a_busy_day_is_numbered_in_slices(spark, busy_tables, monkeypatch):
-    monkeypatch.setattr(crowding, "SMALL_GROUP_ROWS", 0)
+def test_a_busy_day_is_numbered_in_slices(spark, busy_tables, as_if_large):
     books, history = read_tables(spark, str(busy_tables), "income_book", "income_history")
     assert "_slice" in final_plan(stage_changes(resolve_date_keys(books.where("batch_id = 3")), history))
 

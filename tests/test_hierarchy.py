@@ -78,3 +78,14 @@ def test_nodes_with_several_parents_take_the_shortest_way(frame):
     links = [(node, node - step) for node in range(1, 15) for step in (1, 2)] + [(0, 14)]
     reached = descend(frame(LINKS, links), frame("node BIGINT, level INT", [(0, 1)]), one_parent=False)
     assert tuples(reached) == [(node, 1 + (node + 1) // 2) for node in range(15)]
+
+
+def test_a_dominant_parent_in_links_too_large_to_broadcast(frame, as_if_large):
+    tree = {0: None, **{node: node - 1 for node in range(1, 25)}, **dict.fromkeys(range(100, 300), 3)}
+    paths = {node: walk(tree, node) for node in tree}
+    links = frame(LINKS, tree.items())
+    assert tuples(follow_links(links), "node", "hops") == [(node, len(path) - 1) for node, path in paths.items()]
+    sizes = subtree_totals(links, links.selectExpr("node", "1L AS size"), [], ["size"])
+    assert tuples(sizes) == sorted(Counter(node for path in paths.values() for node in path).items())
+    reached = descend(links, frame("node BIGINT, level INT", [(0, 1)]))
+    assert tuples(reached) == [(node, len(path)) for node, path in paths.items()]

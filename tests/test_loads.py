@@ -161,6 +161,13 @@ def test_closed_versions_are_written_only_once(frame, warehouse, book):
     assert tuples(history, "version_id", "end_batch_id") == [(1, 2), (2, 3), (3, 4), (4, None)]
 
 
+def test_the_largest_amount_does_not_fail_the_facts(frame, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.replace(HISTORY, frame(HISTORY, [(1, 1, 20200308, 1, 1, None, "999999999999999.9999")]))
+        transaction.replace(RATES, frame(RATES, [(20200308, 1, 100)]))
+    assert tuples(runs.rebuild_facts(warehouse), "income_value") == [(Decimal("99999999999999999.99"),)]
+
+
 def test_a_loaded_warehouse_cannot_be_bootstrapped(frame, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append(BATCHES, frame(BATCHES, [(1, 20200502, FIRST_RUN)]))

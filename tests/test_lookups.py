@@ -29,6 +29,14 @@ def test_a_dominant_key_is_spread_over_tasks(spark, rows, no_help_from_spark):
     assert max(size or 0 for _, size in tuples(tasks.groupBy("task").sum("dominant"))) < 15_000
 
 
+def test_exact_copies_are_spread_over_tasks(spark, no_help_from_spark):
+    copies = spark.range(0, 64_000, numPartitions=32).selectExpr("id DIV 64000 AS owner")
+    joined = lookup(copies, spark.range(1000).toDF("owner"), ["owner"], "left_semi")
+    sizes = [size for _, size in tuples(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == 64_000
+    assert max(sizes) < 24_000
+
+
 def test_a_small_aggregate_of_a_large_table_is_broadcast(rows, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     plan = final_plan(lookup(rows, sized(rows.groupBy("owner").count()), ["owner"]).where("count > id"))

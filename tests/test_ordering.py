@@ -68,7 +68,7 @@ def test_quantiles_are_exact(frame, rows, slicing):
 
 
 @pytest.mark.parametrize("partitions", [1, 200])
-def test_ids_do_not_depend_on_partitions(frame, rows, settings, partitions):
+def test_ids_do_not_depend_on_partitions(frame, rows, settings, slicing, partitions):
     settings({"spark.sql.shuffle.partitions": partitions})
     numbered = assign_ids(frame(SCHEMA, rows).repartition(3), ["id"], "number", after=40)
     assert tuples(numbered, "id", "number") == [(row[0], number) for number, row in enumerate(sorted(rows), 41)]

@@ -153,8 +153,12 @@ def test_failed_requests_are_recorded_and_retried(frame, warehouse):
 
 def test_a_live_feed_is_asked_for_each_window(frame, warehouse):
     template = answer(record("{day}", "70,5"), "<Note>курс</Note>")
+    tried = set()
 
     def open_url(url, timeout):
+        if url not in tried:
+            tried.add(url)
+            raise TimeoutError(url)
         query = parse_qs(urlsplit(url).query)
         if query["VAL_NM_RQ"] != ["R01235"] or query["date_req2"] == ["13.01.2019"]:
             raise ConnectionError(url)

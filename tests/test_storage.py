@@ -105,6 +105,14 @@ def test_errors_are_logged_on_the_step_and_its_callers(warehouse):
     ]
 
 
+def test_a_log_from_before_the_warehouse_is_continued(frame, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.replace("run_log", frame("run_log", [{"log_id": 1, "step": "earlier"}]))
+    with RunLog(warehouse).step("later") as step:
+        step.dropped_count = 2
+    assert tuples(warehouse.read("run_log"), "step", "dropped_count") == [("earlier", None), ("later", 2)]
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
