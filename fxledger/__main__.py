@@ -1,16 +1,23 @@
-"""Run and list the jobs; set up, query and compact a warehouse."""
+"""Load, query and maintain a warehouse, or run any job by name."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from fxledger.jobs import JOBS, summary
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.plans.intake.landing import as_income_book, load_workbooks
+from fxledger.plans.loads.runs import quotes_from_feed, run_load
+from fxledger.plans.loads.steps import LoadOptions
 from fxledger.plans.views import create_views
 from fxledger.plans.workspace import adopt_tables, compact_tables
 from fxledger.session import build_session
+from fxledger.sources.rate_feed import http_feed
+from fxledger.sources.workbooks import DEFAULT_SHEET, read_income_workbooks
 from fxledger.storage.warehouse import Warehouse
 
 
@@ -19,6 +26,12 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master, unless the launcher sets one")
     common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
+    common.add_argument(
+        "--calendar",
+        type=Calendar.fromisoformat,
+        default=BOOKKEEPING_YEARS,
+        help=f"the days that are kept; by default {BOOKKEEPING_YEARS.first_day}/{BOOKKEEPING_YEARS.last_day}",
+    )
 
     parser = argparse.ArgumentParser(prog="fxledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -31,6 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--apply", action="store_true", help="let a maintenance job change the warehouse, not just report")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
 
+    load = commands.add_parser("load", parents=[common], help="load Excel books, with rates from a live feed")
+    load.add_argument("workbooks", help="folder that holds <ledger id>/<file id>.xlsx, or with --ledger one workbook")
+    load.add_argument("warehouse", help="root of the warehouse")
+    load.add_argument("--feed", required=True, help="address of the rate feed, without a query")
+    load.add_argument("--ledger", type=int, help="the ledger that a single workbook belongs to")
+    load.add_argument("--sheet", default=DEFAULT_SHEET, help="the sheet that holds the book")
+
     sql = commands.add_parser("sql", parents=[common], help="query a warehouse")
     sql.add_argument("warehouse", help="root of the warehouse")
     sql.add_argument("statement", help="Spark SQL over its tables and the view quarter_income")
@@ -51,9 +71,9 @@ def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
         raise ValueError(f"{options.job} writes no tables, so it takes no --warehouse")
     if options.apply and "apply" not in declared:
         raise ValueError(f"{options.job} has no dry run, so it takes no --apply")
-    given = {"output_dir": options.warehouse, "apply": options.apply}
+    given = {"output_dir": options.warehouse, "apply": options.apply, "calendar": options.calendar}
     settable = [name for name in list(declared)[2:] if name not in given]
-    parameters = {name: value for name, value in given.items() if value}
+    parameters = {name: value for name, value in given.items() if name in declared}
     for name, _, text in (item.partition("=") for item in options.set):
         if name not in settable:
             raise ValueError(f"{options.job} has no parameter {name}; it has: {', '.join(settable) or 'none'}")
@@ -61,6 +81,13 @@ def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
     return parameters
 
 
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    uploads = read_income_workbooks(warehouse.spark, options.workbooks, options.ledger)
+    books = as_income_book(load_workbooks(warehouse, uploads, options.sheet))
+    quotes = quotes_from_feed(http_feed(options.feed), date.today())
+    return run_load(warehouse, books, quotes, options=LoadOptions(options.calendar))
+
+
 def _output(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
@@ -74,23 +101,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fxledger").setLevel(logging.INFO)
 
-    if options.command == "list":
-        for name in JOBS:
-            print(f"{name:34}{summary(name)}")
-    elif options.command == "init":
-        adopt_tables(build_session(options.master), options.data_dir, options.warehouse)
-    elif options.command == "compact":
-        compact_tables(Warehouse(build_session(options.master), options.warehouse))
-    elif options.command == "sql":
-        spark = build_session(options.master)
-        create_views(Warehouse(spark, options.warehouse))
-        _output(spark.sql(options.statement), options.result)
-    else:
-        try:
-            parameters = _job_parameters(options)
-        except ValueError as error:
-            parser.error(str(error))
-        _output(JOBS[options.job](build_session(options.master), options.data_dir, **parameters), options.result)
+    match options.command:
+        case "list":
+            for name in JOBS:
+                print(f"{name:34}{summary(name)}")
+        case "run":
+            try:
+                parameters = _job_parameters(options)
+            except ValueError as error:
+                parser.error(str(error))
+            _output(JOBS[options.job](build_session(options.master), options.data_dir, **parameters), options.result)
+        case "load":
+            _output(_load(Warehouse(build_session(options.master), options.warehouse), options), options.result)
+        case "sql":
+            spark = build_session(options.master)
+            create_views(Warehouse(spark, options.warehouse), options.calendar)
+            _output(spark.sql(options.statement), options.result)
+        case "init":
+            adopt_tables(build_session(options.master), options.data_dir, options.warehouse)
+        case "compact":
+            compact_tables(Warehouse(build_session(options.master), options.warehouse))
 
 
 if __name__ == "__main__":

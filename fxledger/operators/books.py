@@ -13,9 +13,10 @@ from fxledger.functions.dates import date_key, dotted_date
 from fxledger.functions.keys import guid, key_digest
 from fxledger.functions.money import decimal_to_string
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.operators.combine import is_broadcastable, lookup, sized
+from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS, LOT_VALUES
+from fxledger.storage.files import is_broadcastable
 from fxledger.storage.scratch import materialize
 
 BOOK_KEY = ("ledger_id", "batch_id")

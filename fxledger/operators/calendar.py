@@ -28,6 +28,12 @@ class Calendar:
     def of_years(cls, first_year: int, last_year: int) -> "Calendar":
         return cls(date(first_year, 1, 1), date(last_year, 12, 31))
 
+    @classmethod
+    def fromisoformat(cls, interval: str) -> "Calendar":
+        """The calendar written like ``2019-01-01/2022-12-31``."""
+        first_day, last_day = map(date.fromisoformat, interval.split("/"))
+        return cls(first_day, last_day)
+
     def holds(self, moment: str) -> str:
         """SQL: whether a date or timestamp falls on one of the days; null if it is null."""
         return f"(date({moment}) >= {literal(self.first_day)} AND date({moment}) <= {literal(self.last_day)})"

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.operators.books import BOOK_KEY, CENTS, book_order, compared_values, number_lots
-from fxledger.operators.combine import is_broadcastable, lookup, union_all
+from fxledger.operators.combine import lookup, union_all
 from fxledger.operators.history import current_versions
 from fxledger.operators.ordering import crowded_groups
 from fxledger.schemas import LOT_KEY, LOT_VALUES
+from fxledger.storage.files import is_broadcastable
 from fxledger.storage.scratch import materialize
 
 DeleteScope = Literal["all", "range"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.operators import crowding
+from fxledger.storage.files import is_broadcastable
 from fxledger.storage.scratch import materialize
 
 # A crowded key is spread over this many salts for each task's share of the rows that it holds.
@@ -19,12 +20,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def sized(derived: DataFrame) -> DataFrame:
     """An aggregate or selection in a form whose size Spark can check before it plans a join.
 

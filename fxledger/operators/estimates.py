@@ -31,16 +31,17 @@ def amount_quantiles(history: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS)
     )
     # The sketch holds doubles, so huge amounts get their last digits back from the table. Parquet
     # statistics let this second scan skip every row group that has none.
-    huge = lots.where(f"income_usd >= {_BLURRED_FROM} OR income_usd <= -{_BLURRED_FROM}")
-    picks = [
-        f"coalesce(min(income_usd) FILTER (WHERE double(income_usd) = estimates[{index}]), "
-        f"try_cast(min(estimates[{index}]) AS {MONEY})) AS {name}"
-        for index, name in enumerate(QUANTILES)
-    ]
+    huge = (
+        lots.where(f"income_usd >= {_BLURRED_FROM} OR income_usd <= -{_BLURRED_FROM}")
+        .groupBy(*QUARTER, F.expr("double(income_usd) AS estimate"))
+        .agg(F.expr("min(income_usd) AS exact"))
+    )
     return (
-        sketched.join(huge.select(*QUARTER, "income_usd").distinct(), list(QUARTER), "left")
+        sketched.selectExpr(*QUARTER, "lot_count", "posexplode(estimates) AS (index, estimate)")
+        .join(huge, [*QUARTER, "estimate"], "left")
+        .selectExpr("*", f"coalesce(exact, try_cast(estimate AS {MONEY})) AS amount")
         .groupBy(*QUARTER, "lot_count")
-        .agg(*map(F.expr, picks))
+        .agg(*[F.expr(f"min(amount) FILTER (WHERE index = {index}) AS {name}") for index, name in enumerate(QUANTILES)])
     )
 
 

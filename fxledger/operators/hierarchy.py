@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import count_salts, is_broadcastable, lookup, salted_join, sized, union_all
+from fxledger.operators.combine import count_salts, lookup, salted_join, sized, union_all
+from fxledger.storage.files import is_broadcastable
 from fxledger.storage.scratch import materialize, materialize_counting
 
 JUMPS_PER_PASS = 4

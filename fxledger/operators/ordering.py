@@ -47,25 +47,29 @@ def scan_groups(
     running, overall, previous = running or {}, overall or {}, previous or {}
     cuts = _sample_cuts(rows if sample_from is None else sample_from, by, order)
     if not cuts:
-        windows = _window_columns(by, order, position, running, overall, previous)
-        return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in windows.items()])
+        return rows.selectExpr("*", *_window_columns(by, order, position, running, overall, previous))
 
     is_crowded = _in_cut_group(by, cuts)
     sliced = _with_slices(rows, _place(by, order), is_crowded, [cut.place for cut in cuts])
     summed = {**running, **({position: "1L"} if position else {})}
     carried = _carry_over(sliced.where(is_crowded), by, order, summed, overall, previous)
-    same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in [*by, "_slice"])
-    # There is one carried row per slice, and there are at most two slices per cut.
-    joined = sliced.alias("own").join(F.broadcast(carried).alias("carried"), F.expr(same_slice), "left")
 
     slices = [*by, "_slice"]
-    local = _window_columns(slices, order, position, running, overall, previous)
-    opens_slice = f"row_number() OVER ({_window(slices, order)}) = 1"
-    return joined.selectExpr("own.*", "_carried").selectExpr(
-        *rows.columns,
-        *[f"{local[name]} + coalesce(_carried.{name}, 0) AS {name}" for name in summed],
-        *[f"coalesce(_carried.{name}, {local[name]}) AS {name}" for name in overall],
-        *[f"IF({opens_slice}, _carried.{name}, {local[name]}) AS {name}" for name in previous],
+    windows = _window_columns(slices, order, position, running, overall, previous)
+    opens_slice = f"row_number() OVER ({_window(slices, order)}) = 1 AS _opens_slice"
+    same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in slices)
+    return (
+        sliced.selectExpr("*", *windows, opens_slice)
+        .alias("own")
+        # There is one carried row per slice, and there are at most two slices per cut.
+        .join(F.broadcast(carried).alias("carried"), F.expr(same_slice), "left")
+        .selectExpr("own.*", "_carried")
+        .selectExpr(
+            *rows.columns,
+            *[f"{name} + coalesce(_carried.{name}, 0) AS {name}" for name in summed],
+            *[f"coalesce(_carried.{name}, {name}) AS {name}" for name in overall],
+            *[f"IF(_opens_slice, _carried.{name}, {name}) AS {name}" for name in previous],
+        )
     )
 
 
@@ -110,15 +114,15 @@ def _window_columns(
     running: Mapping[str, str],
     overall: Mapping[str, str],
     previous: Mapping[str, str],
-) -> dict[str, str]:
+) -> list[str]:
     in_order = _window(by, order)
     so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    return {
-        **{name: f"coalesce(sum({value}) OVER ({so_far}), 0)" for name, value in running.items()},
-        **({position: f"bigint(row_number() OVER ({in_order}))"} if position else {}),
-        **{name: f"coalesce(sum({value}) OVER ({_window(by)}), 0)" for name, value in overall.items()},
-        **{name: f"lag({value}) OVER ({in_order})" for name, value in previous.items()},
-    }
+    return [
+        *[f"coalesce(sum({value}) OVER ({so_far}), 0) AS {name}" for name, value in running.items()],
+        *([f"bigint(row_number() OVER ({in_order})) AS {position}"] if position else []),
+        *[f"coalesce(sum({value}) OVER ({_window(by)}), 0) AS {name}" for name, value in overall.items()],
+        *[f"lag({value}) OVER ({in_order}) AS {name}" for name, value in previous.items()],
+    ]
 
 
 def _carry_over(

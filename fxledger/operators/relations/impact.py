@@ -9,9 +9,10 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import count_salts, is_broadcastable, lookup, salted_join, union_all
+from fxledger.operators.combine import count_salts, lookup, salted_join, sized, union_all
 from fxledger.operators.hierarchy import descend
 from fxledger.operators.relations.model import Reference, RelatedTables
+from fxledger.storage.files import is_broadcastable
 from fxledger.storage.scratch import materialize
 
 
@@ -35,7 +36,7 @@ class Reach:
         pointed_at: Collection[str] = (),
     ):
         self.by = [name for name in targets.columns if name != "node"]
-        self.keys = {table: materialize(targets.selectExpr(*self.by, "bigint(node) AS node", "0 AS level"))}
+        self.keys = {table: sized(targets.selectExpr(*self.by, "bigint(node) AS node", "0 AS level"))}
         self._related = related
         self._table = table
         self._follows = follows

@@ -1,9 +1,14 @@
 """Ledgers that share most of their receipts, found exactly and without comparing all pairs.
 
-This is the prefix filter of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
-Detection" (WWW 2008). With receipts ordered from rare to common, two similar ledgers must already meet
-among their rarer ones, so a receipt that many ledgers have pairs nobody. Exact copies of a ledger are
-searched as one.
+With receipts ordered from rare to common, two similar ledgers must already share some of their rarer ones,
+so a receipt that many ledgers have pairs nobody. This is the prefix filter of Xiao, Wang, Lin and Yu,
+"Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+
+In a large history even rare receipts recur by chance, so ledgers meet only on two receipts at once. Receipts
+are hashed into k classes, with k chosen from the ledger's size so that a class holds only a few. Of any k + 1
+shared receipts two fall into one class, so the couples within the classes are enough to find every match.
+
+Exact copies of a ledger are searched as one.
 """
 
 from fractions import Fraction
@@ -24,6 +29,8 @@ COPIES_PER_BLOCK = 256
 
 def similar_pairs(history: DataFrame, threshold: Fraction = Fraction(1, 2), min_receipts: int = 5) -> DataFrame:
     """All pairs of ledgers whose sets of current receipts have at least the given Jaccard similarity."""
+    if 2 * min_receipts * threshold / (1 + threshold) <= 1:
+        raise ValueError("with so low a threshold and minimum, a single shared receipt would make a match")
     receipts = materialize(
         current_versions(history).where("income_usd IS NOT NULL").select("ledger_id", *RECEIPT).distinct()
     )
@@ -33,7 +40,7 @@ def similar_pairs(history: DataFrame, threshold: Fraction = Fraction(1, 2), min_
     owner_counts = owned.groupBy(*RECEIPT).agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
     shared = materialize(lookup(owned, sized(owner_counts), RECEIPT))
 
-    candidates = sized(_candidates(shared, threshold))
+    candidates = sized(_candidates(materialize(_couples(shared, threshold)), threshold))
     matches = (
         lookup(shared.selectExpr("ledger_id AS smaller", *RECEIPT), candidates, ["smaller"])
         .join(shared.selectExpr("ledger_id AS larger", *RECEIPT), ["larger", *RECEIPT], "left_semi")
@@ -67,16 +74,42 @@ def _group_copies(receipts: DataFrame, min_receipts: int) -> DataFrame:
     return lookup(profiles, sized(groups), fingerprint).select("ledger_id", "size", "original", "copies")
 
 
-def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that meet on a receipt after which both still have enough receipts left to be similar."""
-    ranked = scan_groups(shared, ["ledger_id"], ["rarity", *RECEIPT], position="left_over")
-    as_smaller = ranked.where(_is_enough("left_over", "size * 2", threshold))
-    as_larger = ranked.where(f"left_over * {threshold.denominator} >= size * {threshold.numerator}")
+def _class_bits(size: str, threshold: Fraction) -> str:
+    """SQL: the binary logarithm of k for matches whose smaller ledger has this size; k is half the overlap at most."""
+    half_overlap = f"{size} * {threshold.numerator} DIV {threshold.numerator + threshold.denominator}"
+    return f"int(log2(greatest({half_overlap}, 1)))"
+
+
+def _couples(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ledger's couples of rare receipts in one class, for its own k and that of any smaller match.
+
+    ``reach`` is the most that the ledger can share with another if the couple is among their k + 1 rarest.
+    """
+    smallest_match = f"(size * {threshold.numerator} DIV {threshold.denominator})"
+    bits = f"explode(sequence({_class_bits(smallest_match, threshold)}, {_class_bits('size', threshold)})) AS bits"
+    rare = (
+        scan_groups(shared, ["ledger_id"], ["rarity", *RECEIPT], position="left_over")
+        .selectExpr("ledger_id", "size", "left_over", f"xxhash64({', '.join(RECEIPT)}) AS receipt", bits)
+        .selectExpr("*", "left_over + shiftleft(1L, bits) AS reach", "pmod(receipt, shiftleft(1L, bits)) AS class")
+        .where(f"reach * {threshold.denominator} >= size * {threshold.numerator}")
+    )
+    return (
+        rare.alias("a")
+        .join(rare.alias("b"), ["ledger_id", "size", "bits", "class"])
+        .where("a.reach < b.reach")
+        .selectExpr("ledger_id", "size", "bits", "a.reach", "xxhash64(bits, a.receipt, b.receipt) AS couple")
+    )
+
+
+def _candidates(couples: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ledgers that meet on a couple from which both can still reach the overlap that they need."""
+    as_smaller = couples.where(f"bits = {_class_bits('size', threshold)}")
     return (
-        as_smaller.alias("a")
-        .join(as_larger.alias("b"), RECEIPT)
+        as_smaller.where(_is_enough("reach", "size * 2", threshold))
+        .alias("a")
+        .join(couples.alias("b"), "couple")
         .where("(a.size, a.ledger_id) < (b.size, b.ledger_id)")
-        .where(_is_enough("least(a.left_over, b.left_over)", "a.size + b.size", threshold))
+        .where(_is_enough("least(a.reach, b.reach)", "a.size + b.size", threshold))
         .selectExpr("a.ledger_id AS smaller", "b.ledger_id AS larger", "a.size + b.size AS sizes")
         .distinct()
     )

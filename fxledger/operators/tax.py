@@ -19,10 +19,17 @@ class Bracket(NamedTuple):
 TaxScale = Mapping[int, Sequence[Bracket]]
 
 # Russian personal income tax for residents (Tax Code, article 224), by the year each scale took effect.
-# It covers the years to 2024; pass a scale of your own for later years or another regime.
+# The last one applies to all later years; pass a scale of your own after a change of law or for another regime.
 RESIDENT_SCALE: TaxScale = {
     2001: (Bracket(0, Decimal(13)),),
     2021: (Bracket(0, Decimal(13)), Bracket(5_000_000, Decimal(15))),
+    2025: (
+        Bracket(0, Decimal(13)),
+        Bracket(2_400_000, Decimal(15)),
+        Bracket(5_000_000, Decimal(18)),
+        Bracket(20_000_000, Decimal(20)),
+        Bracket(50_000_000, Decimal(22)),
+    ),
 }
 
 

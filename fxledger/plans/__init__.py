@@ -1,8 +1,9 @@
 """Batch jobs, one package per area.
 
-Each package's ``jobs`` module holds functions of ``(spark, data_dir)`` that read the Parquet tables in that
-folder and return a DataFrame. Jobs that write also take ``output_dir``, the root of their warehouse; without
-it they use a new folder in the cluster's shared one. The input tables are never changed.
+Each package's ``jobs`` module holds functions of ``(spark, data_dir)`` that read the tables in that folder,
+plain Parquet or a warehouse, and return a DataFrame. Jobs that write also take ``output_dir``, the root of
+their warehouse; without it they use a new folder in the cluster's shared one. No input file is ever changed.
+Jobs whose result depends on the days that are kept take a ``calendar``.
 
 The ``.sql`` files state the jobs' results in plain SQL; see :mod:`fxledger.definitions`.
 """

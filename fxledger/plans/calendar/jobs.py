@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, ENGLISH, RUSSIAN
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, ENGLISH, RUSSIAN, Calendar
 from fxledger.plans.calendar.store import store_calendar
 from fxledger.sources.tables import read_table
 from fxledger.storage.warehouse import Warehouse
@@ -21,15 +21,17 @@ def fill_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store_calendar(Warehouse(spark, output_dir), first_day, last_day, RUSSIAN)
 
 
-def extend_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extend_calendar(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Extend the Russian calendar, with English names, until it covers every landed income date.
 
-    Returns every stored day with its names; ``added`` marks those outside the bookkeeping years.
+    Returns every stored day with its names; ``added`` marks those outside the given calendar.
     """
     warehouse = Warehouse(spark, output_dir)
-    store_calendar(warehouse, BOOKKEEPING_YEARS.first_day, BOOKKEEPING_YEARS.last_day, RUSSIAN)
+    store_calendar(warehouse, calendar.first_day, calendar.last_day, RUSSIAN)
     books = read_table(spark, data_dir, "income_book")
     first_day, last_day = books.selectExpr("date(min(income_date))", "date(max(income_date))").first()
     return store_calendar(warehouse, first_day, last_day, ENGLISH).selectExpr(
-        "date_id", "full_date", "day_name", "month_name", f"NOT {BOOKKEEPING_YEARS.holds('full_date')} AS added"
+        "date_id", "full_date", "day_name", "month_name", f"NOT {calendar.holds('full_date')} AS added"
     )

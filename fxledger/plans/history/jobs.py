@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import books, history, versions
-from fxledger.operators.calendar import BOOKKEEPING_YEARS
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.changes import replay_books, stage_changes
 from fxledger.operators.ordering import assign_ids
 from fxledger.plans.history.store import HISTORY
@@ -22,7 +22,9 @@ from fxledger.storage.warehouse import Warehouse, empty_table
 DEFAULT_ROLLBACK_TIME = datetime(2022, 7, 1)
 
 
-def stage_income_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_income_lots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Turn every landed receipt into a numbered lot, and log how many have no usable date.
 
     Lots are numbered from 1 within their book and day, in the order of the book's rows. Receipts dated outside
@@ -30,40 +32,40 @@ def stage_income_lots(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     landed = read_table(spark, data_dir, "income_book")
     with RunLog(Warehouse(spark, output_dir)).step("stage_lots", source=data_dir) as step:
-        receipts, dropped = landed.selectExpr("count(*)", f"count_if({books.is_dropped(BOOKKEEPING_YEARS)})").first()
+        receipts, dropped = landed.selectExpr("count(*)", f"count_if({books.is_dropped(calendar)})").first()
         step.row_count, step.dropped_count = receipts - dropped, dropped
-    return books.stage_lots(landed)
+    return books.stage_lots(landed, calendar)
 
 
-def lot_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_hash_keys(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Give each lot the identity and content GUIDs by which other systems know it.
 
     ``natural_key`` hashes the day and position, and ``version_key`` also the values in cents. Neither covers
     the ledger or the batch, so a lot keeps its keys from book to book.
     """
-    keyed = books.with_hash_keys(books.stage_lots(read_table(spark, data_dir, "income_book")))
+    keyed = books.with_hash_keys(books.stage_lots(read_table(spark, data_dir, "income_book"), calendar))
     return keyed.select("row_id", "ledger_id", "batch_id", "natural_key", "version_key")
 
 
-def assign_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_lot_ids(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Number the lots of all latest books without gaps, continuing after the highest stored id.
 
     Ids follow ledger, day and book order, so they are the same however the input is split.
     """
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
-    lots = books.resolve_date_keys(books.latest_books(landed, reread=True))
+    lots = books.resolve_date_keys(books.latest_books(landed, reread=True), calendar)
     numbered = assign_ids(lots, ["ledger_id", "date_id", "row_id"], "lot_id", after=history.last_version_id(stored))
     return numbered.select("row_id", "ledger_id", "lot_id")
 
 
-def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_income_changes(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Show the versions that merging the latest books would insert and close, without merging.
 
     The ``action`` is insert_new, insert_changed, close_changed or close_deleted. Inserts show the book's
     values, and closures those of the version that would end.
     """
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
-    receipts = books.resolve_date_keys(books.latest_books(landed, reread=True))
+    receipts = books.resolve_date_keys(books.latest_books(landed, reread=True), calendar)
     changes = materialize(stage_changes(receipts, stored))
     inserts = changes.where(history.IS_INSERT).selectExpr(
         "action", *LOT_KEY, "bigint(NULL) AS version_id", "batch_id", *LOT_VALUES
@@ -74,7 +76,9 @@ def stage_income_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserts.unionByName(closures)
 
 
-def merge_partial_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_partial_books(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Merge books that speak only for their own dates, comparing all four decimals; return what is current.
 
     This suits traders who send one year at a time: lots before a book's first or after its last receipt stay
@@ -82,7 +86,7 @@ def merge_partial_books(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
     is_new = F.col("version_id") > history.last_version_id(warehouse.read(HISTORY))
-    options = LoadOptions(compare_scale=4, delete_scope="range")
+    options = LoadOptions(calendar, compare_scale=4, delete_scope="range")
     with open_load(warehouse, "merge_partial_books", options=options) as load:
         load.land_books(read_table(spark, data_dir, "income_book"))
         load.merge_history()
@@ -90,12 +94,14 @@ def merge_partial_books(spark: SparkSession, data_dir: str, output_dir: str | No
     return current.select(*LOT_KEY, "batch_id", is_new.alias("is_new"), *LOT_VALUES)
 
 
-def backfill_income_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_income_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Write a new history from all landed books of every ledger, in one pass.
 
     The result equals loading the books one by one into an empty warehouse. Returns every version.
     """
-    receipts = books.resolve_date_keys(read_table(spark, data_dir, "income_book"))
+    receipts = books.resolve_date_keys(read_table(spark, data_dir, "income_book"), calendar)
     with scratch_scope(), Warehouse(spark, output_dir).transaction() as transaction:
         changes = materialize(replay_books(receipts, empty_table(spark, SCHEMAS[HISTORY])))
         transaction.replace(HISTORY, history.new_versions(changes, after=0, now=utc_now()))

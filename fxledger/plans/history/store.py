@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fxledger.concurrency import side_by_side
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import close_versions, last_version_id, new_versions
 from fxledger.storage.warehouse import Transaction
 
@@ -13,9 +14,19 @@ HISTORY = "income_history"
 # The last book of each ledger that the book stream has merged.
 MERGED_BOOKS = "merged_books"
 
+_CALENDAR_MARK = "history_calendar"
 _IS_CLOSED = "end_batch_id IS NOT NULL"
 
 
+def record_calendar(transaction: Transaction, calendar: Calendar) -> None:
+    """Note the calendar of a merge. It may only grow: a shorter one would close the lots that it leaves out."""
+    bounds = [str(calendar.first_day), str(calendar.last_day)]
+    first_day, last_day = transaction.marks.get(_CALENDAR_MARK, bounds)
+    if bounds[0] > first_day or bounds[1] < last_day:
+        raise ValueError(f"the history is kept for {first_day}/{last_day}; give a calendar that covers these days")
+    transaction.marks[_CALENDAR_MARK] = bounds
+
+
 def merge_changes(transaction: Transaction, changes: DataFrame, now: datetime) -> int:
     """Apply a batch's changes by rewriting the current versions; return the number closed.
 

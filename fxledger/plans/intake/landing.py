@@ -39,7 +39,7 @@ def land_workbooks(
     rejected = verdicts.where("status <> 'accepted'").selectExpr("file_id", "ledger_id", "status AS reason")
     accepted = verdicts.where("status = 'accepted'").select(*_INDEX_COLUMNS)
 
-    landed = transaction.read_or_empty(BOOK_INDEX, accepted)
+    landed = transaction.read_or_empty(BOOK_INDEX, accepted).join(accepted, "ledger_id", "left_semi")
     replacing = (
         accepted.selectExpr("*", "false AS is_landed")
         .unionByName(landed.selectExpr("*", "true AS is_landed"))

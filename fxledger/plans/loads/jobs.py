@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.money import MONEY
 from fxledger.operators import rates
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.history import last_version_id
 from fxledger.operators.spans import span_days
 from fxledger.operators.valuation import quarter_totals
 from fxledger.plans.history.store import HISTORY
 from fxledger.plans.intake.landing import load_sheets, load_workbooks, submitted_books
 from fxledger.plans.loads import runs
-from fxledger.plans.loads.steps import BATCHES, PERIODS, RATES, open_load
+from fxledger.plans.loads.steps import BATCHES, PERIODS, RATES, LoadOptions, open_load
 from fxledger.plans.rates.landing import LANDED_QUOTES
 from fxledger.plans.workspace import working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES
@@ -22,14 +23,17 @@ from fxledger.storage.audit import last_run
 from fxledger.storage.warehouse import Warehouse
 
 
-def extract_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Start a batch: land the latest books and fetch quotes for the months that lack rates.
 
     The transform stage works from what this one publishes. Returns each planned period with its quotes, or with
     one empty quote if it got none.
     """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES)
-    runs.run_extract(warehouse, *read_tables(spark, data_dir, "income_book", "rate_quotes"))
+    books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
+    runs.run_extract(warehouse, books, quotes, options=LoadOptions(calendar))
     periods = warehouse.read(PERIODS)
     asked_days = span_days(periods.selectExpr("start_date_id", "first_day", "date_add(last_day, 1) AS last_day"))
     quotes = asked_days.join(warehouse.read(LANDED_QUOTES), F.expr("quote_date = day"))
@@ -38,7 +42,9 @@ def extract_batch(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def transform_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transform_daily_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Refill the months in which the books lack rates, and return the rate table with each day's fate.
 
     Whole months are refilled, which also corrects their stale days. The ``action`` is inserted, updated or
@@ -47,14 +53,16 @@ def transform_daily_rates(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES)
     books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
     before = warehouse.read(RATES)
-    with open_load(warehouse, "transform_rates") as load:
+    with open_load(warehouse, "transform_rates", options=LoadOptions(calendar)) as load:
         batch_id = load.latest_batch()
         load.fetch_quotes(quotes, batch_id, books)
         load.merge_rates(batch_id)
     return rates.rate_actions(before, warehouse.read(RATES))
 
 
-def transform_income_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transform_income_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Merge each ledger's latest book into the history, and return every version with the new ones marked.
 
     A changed lot gets a new version and a vanished one is closed, both stamped with the book's batch. Nothing
@@ -62,7 +70,7 @@ def transform_income_history(spark: SparkSession, data_dir: str, output_dir: str
     """
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
     is_new = F.col("version_id") > last_version_id(warehouse.read(HISTORY))
-    with open_load(warehouse, "transform_history") as load:
+    with open_load(warehouse, "transform_history", options=LoadOptions(calendar)) as load:
         load.land_books(read_table(spark, data_dir, "income_book"))
         load.merge_history()
     return warehouse.read(HISTORY).select(
@@ -79,27 +87,35 @@ def fill_fact_income(spark: SparkSession, data_dir: str, output_dir: str | None
     return facts.drop("created_at", "calendar_year").withColumn("income_value", F.col("income_value").cast(MONEY))
 
 
-def run_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Run one whole incremental load and return each ledger's quarter totals.
 
     It lands the latest books, fetches the missing rates, merges rates and history and rebuilds the facts.
     Readers see all of that at once, or nothing if a step fails.
     """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
-    return runs.run_load(warehouse, *read_tables(spark, data_dir, "income_book", "rate_quotes"))
+    books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
+    return runs.run_load(warehouse, books, quotes, options=LoadOptions(calendar))
 
 
-def audit_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Run one whole incremental load and return its audit log.
 
     There is a row for the load and one for each of its five steps, with the rows it wrote and dropped.
     """
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
-    runs.run_load(warehouse, *read_tables(spark, data_dir, "income_book", "rate_quotes"))
+    books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
+    runs.run_load(warehouse, books, quotes, options=LoadOptions(calendar))
     return last_run(warehouse)
 
 
-def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Rehearse recovery: load all landed batches in order, stop the last one halfway, and restart.
 
     Returns the facts and income of each quarter after each batch, which the stop must not affect. To catch up
@@ -108,21 +124,26 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
     books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
     last_batch = books.selectExpr("max(batch_id)").first()[0]
+    options = LoadOptions(calendar)
     with suppress(runs.LoadStopped):
-        runs.catch_up(warehouse, books, quotes, should_stop=lambda batch_id: batch_id == last_batch)
-    return runs.catch_up(Warehouse(spark, warehouse.root), books, quotes)
+        runs.catch_up(warehouse, books, quotes, options, should_stop=lambda batch_id: batch_id == last_batch)
+    return runs.catch_up(Warehouse(spark, warehouse.root), books, quotes, options)
 
 
-def bootstrap_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bootstrap_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Build a new warehouse from Excel uploads and recorded feed answers, and return its quarter totals.
 
     It creates the calendar and all tables, quarantines what cannot be read and publishes the rest as batch 1.
     """
     workbooks, payloads = read_tables(spark, data_dir, "workbook_files", "rate_payloads")
-    return runs.bootstrap(Warehouse(spark, output_dir), workbooks, payloads)
+    return runs.bootstrap(Warehouse(spark, output_dir), workbooks, payloads, options=LoadOptions(calendar))
 
 
-def onboard_new_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def onboard_new_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Bring workbooks and text sheets into a running warehouse, stage by stage; return all quarter totals.
 
     A ledger that sent both is loaded from its workbook. Extract, transform and facts are published separately.
@@ -131,6 +152,6 @@ def onboard_new_ledgers(spark: SparkSession, data_dir: str, output_dir: str | No
     workbooks, sheets, quotes = read_tables(spark, data_dir, "workbook_files", "sheet_rows", "rate_quotes")
     load_workbooks(warehouse, workbooks)
     load_sheets(warehouse, sheets)
-    runs.run_extract(warehouse, submitted_books(warehouse.snapshot()), quotes)
-    runs.run_transform(warehouse)
-    return quarter_totals(runs.rebuild_facts(warehouse))
+    runs.run_extract(warehouse, submitted_books(warehouse.snapshot()), quotes, options=LoadOptions(calendar))
+    runs.run_transform(warehouse, options=LoadOptions(calendar))
+    return quarter_totals(runs.rebuild_facts(warehouse), calendar)

@@ -17,7 +17,7 @@ from fxledger.operators.changes import DeleteScope, stage_changes
 from fxledger.operators.coverage import PERIOD_KEYS, shared_periods
 from fxledger.operators.valuation import build_fact_income
 from fxledger.plans.calendar.store import CALENDAR_TABLE
-from fxledger.plans.history.store import HISTORY, merge_changes
+from fxledger.plans.history.store import HISTORY, merge_changes, record_calendar
 from fxledger.plans.intake.landing import as_income_book, land_workbooks, landed_workbooks
 from fxledger.plans.rates.landing import LANDED_QUOTES, accept_payloads, land_quotes
 from fxledger.schemas import FACT_SCHEMA, SCHEMAS
@@ -143,6 +143,7 @@ class Load:
         transaction, options = self.transaction, self.options
         scale, scope = options.compare_scale, options.delete_scope
         with self.log.step("merge_history", batch_id=batch_id, compare_scale=scale, delete_scope=scope) as step:
+            record_calendar(transaction, options.calendar)
             receipts = resolve_date_keys(transaction.read(LANDED_BOOKS), options.calendar)
             if batch_id is not None:
                 receipts = receipts.selectExpr("* EXCEPT (batch_id)", f"{literal(batch_id)} AS batch_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.operators import reports, restatements, valuation
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.ledger_trees import group_totals
 from fxledger.operators.tax import tax_returns
 from fxledger.plans.views import QUARTER_INCOME_VIEW
@@ -20,75 +21,81 @@ def _store_by_year(spark: SparkSession, output_dir: str | None, table: str, rows
     return transaction.read(table).selectExpr(*rows.columns)
 
 
-def quarter_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_income(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Total each ledger's ruble income and exchange gains by quarter; also the SQL view ``quarter_income``.
 
     This is the figure that a trader files. It is computed from the current versions and the stored rates, so it
     needs no fact table. A quarter without a rated lot is absent.
     """
-    totals = valuation.quarter_totals(valuation.build_fact_income(*_history_and_rates(spark, data_dir)))
+    totals = valuation.quarter_totals(valuation.build_fact_income(*_history_and_rates(spark, data_dir)), calendar)
     totals.createOrReplaceTempView(QUARTER_INCOME_VIEW)
     return totals
 
 
-def annual_income_statement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def annual_income_statement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Store each ledger's quarterly and cumulative income per year, partitioned by year.
 
     Quarters without income show 0, and ``gain_value`` is the part of the year that came from exchange gains.
     """
-    statements = reports.annual_statements(*_history_and_rates(spark, data_dir, "ledgers"))
+    statements = reports.annual_statements(*_history_and_rates(spark, data_dir, "ledgers"), calendar)
     return _store_by_year(spark, output_dir, "annual_statements", statements)
 
 
-def fill_tax_declarations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fill_tax_declarations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Store the figures of each ledger's yearly income tax return, partitioned by year.
 
     A return has the receipts, gains, tax base and tax, with the three advance payments and the final one. The
     statutory scale is applied without deductions, since the books hold no expenses.
     """
-    statements = reports.annual_statements(*_history_and_rates(spark, data_dir, "ledgers"))
+    statements = reports.annual_statements(*_history_and_rates(spark, data_dir, "ledgers"), calendar)
     return _store_by_year(spark, output_dir, "tax_declarations", tax_returns(statements))
 
 
-def income_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_calendar_rollup(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Total the income of all ledgers at every level of the calendar.
 
     A ``period`` is a day, a month, a quarter, a year or all time. Ledgers are counted exactly in each.
     """
-    return reports.calendar_rollup(*_history_and_rates(spark, data_dir))
+    return reports.calendar_rollup(*_history_and_rates(spark, data_dir), calendar)
 
 
-def top_ledgers_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ledgers_per_quarter(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Rank each quarter's ten highest-earning ledgers and give their share of its income.
 
     Of ledgers with equal income, the one with the lower id ranks first.
     """
-    return reports.top_ledgers(reports.ledger_quarter_values(*_history_and_rates(spark, data_dir)))
+    return reports.top_ledgers(reports.ledger_quarter_values(*_history_and_rates(spark, data_dir), calendar))
 
 
-def group_quarter_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_quarter_income(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Consolidate quarter totals for each managing ledger over everything it manages, at any depth.
 
     A group includes its manager. Groups nest, so their totals must not be added up.
     """
-    values = reports.ledger_quarter_values(*_history_and_rates(spark, data_dir))
+    values = reports.ledger_quarter_values(*_history_and_rates(spark, data_dir), calendar)
     return group_totals(values, read_table(spark, data_dir, "ledgers"))
 
 
-def exchange_results_by_sale_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_results_by_sale_quarter(
+    spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Set the exchange losses, which income ignores, beside the gains, by quarter of the sale.
 
     Both compare the official rates of the two days. Losses are negative, and ``net_value`` is the balance.
     """
-    return reports.exchange_results(*_history_and_rates(spark, data_dir))
+    return reports.exchange_results(*_history_and_rates(spark, data_dir), calendar)
 
 
-def bank_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_rate_spread(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Show what the bank's rate cost each ledger per year against the official one.
 
     A positive ``spread_value`` is money lost. Typed rates are taken as they are, mistakes included.
     """
-    return reports.bank_spreads(*_history_and_rates(spark, data_dir))
+    return reports.bank_spreads(*_history_and_rates(spark, data_dir), calendar)
 
 
 def unsold_usd_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,34 +114,34 @@ def unpriced_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.pricing_obstacles(*_history_and_rates(spark, data_dir))
 
 
-def price_lots_from_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_lots_from_quotes(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Price the current lots from the published quotes, so that lots after the last stored rate count.
 
     Each lot shows the quote that priced it, whose age tells how far to trust the value.
     """
-    return valuation.price_from_quotes(*read_tables(spark, data_dir, "income_history", "rate_quotes"))
+    return valuation.price_from_quotes(*read_tables(spark, data_dir, "income_history", "rate_quotes"), calendar)
 
 
-def restated_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_quarters(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Find the quarters that changed after they were reported and may need an amended filing.
 
     A quarter counts as reported by the first batch after its end. Both totals use today's rates, so only
     changes to the books show.
     """
-    return restatements.restated_totals(*_history_and_rates(spark, data_dir, "load_batches"))
+    return restatements.restated_totals(*_history_and_rates(spark, data_dir, "load_batches"), calendar)
 
 
-def quarter_income_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_income_deltas(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Break each ledger's quarter total into the increments that the batches made to it.
 
     ``income_value`` is the running total, whose last value is the quarter's income today.
     """
-    return restatements.quarter_deltas(*_history_and_rates(spark, data_dir))
+    return restatements.quarter_deltas(*_history_and_rates(spark, data_dir), calendar)
 
 
-def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_correction_impact(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
     """Show the quarter totals that refreshing the stored rates from all quotes would change.
 
     Nothing is refreshed. Lots that would get their first rate count towards the corrected total.
     """
-    return restatements.correction_impact(*_history_and_rates(spark, data_dir, "rate_quotes"))
+    return restatements.correction_impact(*_history_and_rates(spark, data_dir, "rate_quotes"), calendar)

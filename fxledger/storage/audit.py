@@ -83,7 +83,8 @@ class RunLog:
             step.ended_at = utc_now()
             step.duration_ms = (step.ended_at - step.started_at) // timedelta(milliseconds=1)
             counts = {"rows": step.row_count, "dropped": step.dropped_count, "ms": step.duration_ms}
-            logger.info("%s: %s", name, ", ".join(f"{n} {unit}" for unit, n in counts.items() if n is not None))
+            figures = ", ".join(f"{n} {unit}" for unit, n in counts.items() if n is not None)
+            logger.info("%s: %s%s", name, figures, f" ({step.info})" if step.info else "")
             self._running_id.reset(outer)
             if step.parent_id is None:
                 self._store()

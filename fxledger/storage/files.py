@@ -1,4 +1,7 @@
-"""Small-file and Parquet helpers for any file system that Spark can reach."""
+"""Small-file and Parquet helpers for any file system that Spark can reach.
+
+PySpark has no API for the file system or for a table's size, so this module, and no other, asks the JVM.
+"""
 
 import uuid
 from collections.abc import Mapping, Sequence
@@ -55,6 +58,12 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{new_name} was written by someone else")
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def schema_ddl(rows: DataFrame, columns: Sequence[str] = ()) -> str:
     """The names and types of the given columns, or of all."""
     types = dict(rows.dtypes)

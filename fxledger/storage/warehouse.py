@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.concurrency import side_by_side
-from fxledger.storage.files import Counts, Folder, schema_ddl, write_parquet
+from fxledger.storage.files import Counts, Folder, is_broadcastable, schema_ddl, write_parquet
 from fxledger.storage.scratch import new_location
 
 # The partition column by which one write fills two tables.
@@ -27,7 +27,7 @@ _OUTCOME = "outcome"
 # The ending of folders whose rows are not expected to change again.
 _ARCHIVE = "-archive"
 
-# A table is rewritten with its upserts once it has this many.
+# A table is rewritten with its upserts at the latest when it has this many.
 MAX_UPSERTS = 32
 
 
@@ -189,6 +189,7 @@ class Transaction(Snapshot):
         """Put the rows, a few per key, in place of all stored rows that share a key with one of them.
 
         Only these rows are written, so that a stream's frequent, small changes don't rewrite a large table.
+        Once the upserts are too large to broadcast it is rewritten after all, or every read would shuffle it.
         """
         if self.has(name) and self.tables[name].upserts and self.tables[name].keys != list(keys):
             self.compact(name)
@@ -199,9 +200,10 @@ class Transaction(Snapshot):
         numbered = rows.selectExpr("*", f"{len(table.upserts)} AS _upsert_no")
         counts = write_parquet(numbered, folder, count={"rows": "true"})
         if counts["rows"]:
-            self.tables[name] = StoredTable(schema, table.folders, [*table.upserts, folder], list(keys))
-        if len(self.tables[name].upserts) >= MAX_UPSERTS:
-            self.compact(name)
+            upserts = [*table.upserts, folder]
+            self.tables[name] = StoredTable(schema, table.folders, upserts, list(keys))
+            if len(upserts) >= MAX_UPSERTS or not is_broadcastable(self.spark.read.schema(schema).parquet(*upserts)):
+                self.compact(name)
         return counts
 
     def split(self, rows: DataFrame, reject_if: str, accepted: Destination, rejected: Destination) -> Counts:

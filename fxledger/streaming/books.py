@@ -11,7 +11,7 @@ from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.changes import replay_books
 from fxledger.operators.combine import lookup
 from fxledger.operators.valuation import LEDGER_QUARTER, LOT_VALUE, PRICE_COLUMNS, lookup_rates
-from fxledger.plans.history.store import HISTORY, MERGED_BOOKS, upsert_changes
+from fxledger.plans.history.store import HISTORY, MERGED_BOOKS, record_calendar, upsert_changes
 from fxledger.plans.intake.landing import land_workbooks
 from fxledger.schemas import SCHEMAS
 from fxledger.sources.tables import spread
@@ -38,6 +38,7 @@ def watch_books(
     """
 
     def merge(transaction: Transaction, arrived: DataFrame) -> None:
+        record_calendar(transaction, calendar)
         transaction.create(HISTORY, SCHEMAS[HISTORY])
         transaction.create(MERGED_BOOKS, "ledger_id BIGINT, last_batch_id BIGINT")
         receipts, counts = materialize_counting(

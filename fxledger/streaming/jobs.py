@@ -6,7 +6,7 @@ Run again with the same ``output_dir``, a job reads only the files that were add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators.calendar import BOOKKEEPING_YEARS
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.history import last_version_id
 from fxledger.operators.rates import completed_rates
 from fxledger.plans.history.store import HISTORY
@@ -18,13 +18,15 @@ from fxledger.storage.warehouse import Warehouse
 from fxledger.streaming import books, rates, run_log
 
 
-def stream_income_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_income_books(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Merge every arriving book into the history once, in batch order, and return all versions.
 
     ``stored_version_id`` is null for the versions that the stream inserted.
     """
     warehouse = working_copy(spark, data_dir, output_dir, HISTORY)
-    books.watch_books(warehouse, table_location(data_dir, "income_book")).awaitTermination()
+    books.watch_books(warehouse, table_location(data_dir, "income_book"), calendar=calendar).awaitTermination()
     version_id = F.col("version_id")
     was_stored = version_id <= last_version_id(read_table(spark, data_dir, HISTORY))
     return warehouse.read(HISTORY).select(
@@ -42,38 +44,45 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, output_dir: str |
     return warehouse.read(BOOK_INDEX)
 
 
-def stream_priced_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_priced_receipts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Price book rows as they arrive, hold back those without a rate, and return the priced ones.
 
     Every row ends up in exactly one of the two tables, also across restarts.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored_rates = read_table(spark, data_dir, "daily_rates")
-    books.watch_receipts(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
+    inbox, stored_rates = table_location(data_dir, "income_book"), read_table(spark, data_dir, "daily_rates")
+    books.watch_receipts(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
     return warehouse.read(books.PRICED_RECEIPTS)
 
 
-def price_held_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_held_receipts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Price, from the published quotes, the book rows that were held back for want of a stored rate.
 
     New arrivals are worked off first. Rows that still have no rate stay held. Returns the rows released.
     """
     warehouse = Warehouse(spark, output_dir)
     stored_rates, quotes = read_tables(spark, data_dir, "daily_rates", "rate_quotes")
-    books.watch_receipts(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
+    inbox = table_location(data_dir, "income_book")
+    books.watch_receipts(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
     held = warehouse.read(books.HELD_RECEIPTS)
-    books.release_held_receipts(warehouse, completed_rates(stored_rates, quotes, BOOKKEEPING_YEARS))
+    books.release_held_receipts(warehouse, completed_rates(stored_rates, quotes, calendar), calendar)
     return warehouse.read(books.PRICED_RECEIPTS).join(held, "row_id", "left_semi")
 
 
-def stream_quarter_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quarter_income(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Keep each ledger's quarter totals in step with its newest book.
 
     A newer book withdraws all totals of the one before, also for quarters that it doesn't mention.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored_rates = read_table(spark, data_dir, "daily_rates")
-    books.watch_quarter_totals(warehouse, table_location(data_dir, "income_book"), stored_rates).awaitTermination()
+    inbox, stored_rates = table_location(data_dir, "income_book"), read_table(spark, data_dir, "daily_rates")
+    books.watch_quarter_totals(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
     return books.live_quarter_totals(warehouse)
 
 
@@ -87,13 +96,15 @@ def stream_rate_payloads(spark: SparkSession, data_dir: str, output_dir: str | N
     return warehouse.read(rates.FEED_QUOTES).select("currency", "quote_date", "rate", "payload_id", "fetched_at")
 
 
-def stream_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+) -> DataFrame:
     """Fill and revise every currency's daily rates as quotes arrive.
 
     Unlike a load, the stream settles a disputed day in favor of the last fetch.
     """
     warehouse = Warehouse(spark, output_dir)
-    rates.watch_quotes(warehouse, table_location(data_dir, "rate_quotes")).awaitTermination()
+    rates.watch_quotes(warehouse, table_location(data_dir, "rate_quotes"), calendar=calendar).awaitTermination()
     return warehouse.read(rates.LIVE_RATES)
 
 

@@ -6,7 +6,9 @@ from fxledger.__main__ import main
 from fxledger.jobs import JOBS
 from fxledger.storage.warehouse import Warehouse
 from tests.support.awkward import write_empty_tables
+from tests.support.feed import answer, record
 from tests.support.rows import tuples, write_table
+from tests.support.workbooks import workbook
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -58,3 +60,14 @@ def test_reports_read_a_warehouse_as_maintenance_left_it(spark, tmp_path):
     main(["run", "bulk_delete", root, "--warehouse", root, "--apply"])
     main(["compact", root])
     assert tuples(JOBS["quarter_income"](spark, root)) == [(7, 2020, 1, 600)]
+
+
+def test_one_command_loads_a_workbook_of_any_year(spark, tmp_path):
+    # The book and the feed's answer are made up; the answer lies in a file named like its address.
+    book, result = tmp_path / "book.xlsx", str(tmp_path / "result")
+    book.write_bytes(workbook([["2025-03-05", 10, "2025-03-20", 10]]))
+    quotes = answer(record("01.03.2025", "80"), record("20.03.2025", "81,5"))
+    (tmp_path / "feed?date_req1=01.03.2025&date_req2=01.04.2025&VAL_NM_RQ=R01235").write_text(quotes)
+    options = ["--ledger=1", f"--feed={tmp_path.as_uri()}/feed", "--calendar=2025-01-01/2025-12-31"]
+    main(["load", str(book), str(tmp_path / "warehouse"), *options, "--result", result])
+    assert tuples(spark.read.parquet(result)) == [(1, 2025, 1, 815)]

@@ -46,6 +46,24 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(frame, monkeypatch, thres
     assert tuples(similarity.similar_pairs(frame("income_history", lots * 2), threshold)) == expected
 
 
+def test_ledgers_of_any_size_match_exactly_at_the_threshold(frame):
+    sets, expected = [], []
+    for size in range(5, 70):
+        # The common half is made the rarer or the commoner one by further ledgers that match nothing.
+        own = range(size * 1000, size * 1000 + size * 2)
+        popular = own[:size] if size % 2 else own[size:]
+        expected.append((len(sets), len(sets) + 1, size, 0.5))
+        sets += [own[:size], own]
+        sets += [[*popular, *range(own[0] + offset, own[0] + offset + size + 1)] for offset in (300, 600)]
+    lots = [{"ledger_id": n, "date_id": 1, "income_usd": item} for n, items in enumerate(sets) for item in items]
+    assert tuples(similarity.similar_pairs(frame("income_history", lots))) == expected
+
+
+def test_a_match_must_need_two_shared_receipts(frame):
+    with pytest.raises(ValueError, match="single shared receipt"):
+        similarity.similar_pairs(frame("income_history", []), min_receipts=1)
+
+
 def test_quantiles_keep_every_digit_of_huge_amounts(frame):
     amounts = ["-999999999999999.9999"] * 6 + ["99999999999.9999"] * 3 + ["999999999999999.9999"]
     lots = frame("income_history", [{"date_id": 20200101, "income_usd": amount} for amount in amounts])

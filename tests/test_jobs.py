@@ -1,5 +1,6 @@
 """Every job against its SQL statement, a brute-force version or the bounds it promises."""
 
+import inspect
 import math
 import statistics
 from concurrent.futures import ThreadPoolExecutor
@@ -71,6 +72,11 @@ def test_every_job_is_checked():
     assert sorted([*STATED_IN_SQL, *BRUTE_FORCE, *ESTIMATED]) == sorted(JOBS)
 
 
+def test_jobs_that_depend_on_the_calendar_take_one():
+    dependent = [name for name in STATED_IN_SQL if sql_definition("calendar_days") in sql_definition(name)]
+    assert [name for name in dependent if "calendar" in inspect.signature(JOBS[name]).parameters] == dependent != []
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
 def test_job_equals_its_sql_statement(run, job, result):
     expected = run.sql(sql_definition(job)).to_arrow_table()

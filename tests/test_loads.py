@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.rates import upsert_rates
 from fxledger.operators.valuation import quarter_totals
 from fxledger.plans.history.store import HISTORY
@@ -168,6 +169,14 @@ def test_the_largest_amount_does_not_fail_the_facts(frame, warehouse):
     assert tuples(runs.rebuild_facts(warehouse), "income_value") == [(Decimal("99999999999999999.99"),)]
 
 
+def test_a_load_refuses_a_shorter_calendar_than_the_last(warehouse, book):
+    with open_load(warehouse, "transform", options=LoadOptions(Calendar.of_years(2019, 2025))) as load:
+        load.land_books(book({1: ("2025-03-08", 1)}))
+        load.merge_history()
+    with pytest.raises(ValueError, match="kept for 2019-01-01/2025-12-31"):
+        runs.run_transform(warehouse)
+
+
 def test_a_loaded_warehouse_cannot_be_bootstrapped(frame, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append(BATCHES, frame(BATCHES, [(1, 20200502, FIRST_RUN)]))

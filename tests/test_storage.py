@@ -163,6 +163,14 @@ def test_upserts_write_only_their_rows_and_the_last_one_wins(spark, frame, wareh
     assert tuples(warehouse.read("names")) == [(1, "c"), (2, "e"), (3, "a"), (4, "d"), (5, "d")]
 
 
+def test_upserts_too_large_to_broadcast_are_folded_in_at_once(frame, warehouse, as_if_large):
+    with warehouse.transaction() as transaction:
+        transaction.replace("names", frame(SCHEMA, [(1, "old"), (2, "old")]))
+        transaction.upsert("names", frame(SCHEMA, [(2, "new")]), ["id"])
+    assert not transaction.tables["names"].upserts
+    assert tuples(warehouse.read("names")) == [(1, "old"), (2, "new")]
+
+
 def test_compacting_keeps_every_row(frame, warehouse):
     with warehouse.transaction() as transaction:
         for number in range(2):
