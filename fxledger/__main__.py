@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from fxledger.jobs import JOBS, summary
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.plans.intake.landing import as_income_book, load_workbooks
+from fxledger.plans.calendar.store import store_calendar
+from fxledger.plans.intake.landing import WORKBOOK_QUARANTINE, as_income_book, load_workbooks
 from fxledger.plans.loads.runs import quotes_from_feed, run_load
 from fxledger.plans.loads.steps import LoadOptions
 from fxledger.plans.views import create_views
@@ -84,6 +85,10 @@ def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     uploads = read_income_workbooks(warehouse.spark, options.workbooks, options.ledger)
     books = as_income_book(load_workbooks(warehouse, uploads, options.sheet))
+    rejected = warehouse.read(WORKBOOK_QUARANTINE).join(uploads, ["ledger_id", "file_id"], "left_semi")
+    if options.ledger is not None and (upload := rejected.first()):
+        raise SystemExit(f"{options.workbooks} was rejected: {upload.reason}")
+    store_calendar(warehouse, options.calendar.first_day, options.calendar.last_day)
     quotes = quotes_from_feed(http_feed(options.feed), date.today())
     return run_load(warehouse, books, quotes, options=LoadOptions(options.calendar))
 

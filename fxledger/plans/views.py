@@ -1,8 +1,10 @@
 """A warehouse as SQL users see it."""
 
 from fxledger.functions.catalog import register_functions
+from fxledger.operators.books import with_hash_keys
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
 from fxledger.operators.valuation import quarter_totals
+from fxledger.plans.history.store import HISTORY
 from fxledger.plans.loads.steps import FACTS
 from fxledger.storage.warehouse import Warehouse
 
@@ -13,6 +15,9 @@ def create_views(warehouse: Warehouse, calendar: Calendar = BOOKKEEPING_YEARS) -
     """Define a view of every table as last published, the quarter totals and the library's SQL functions."""
     snapshot = warehouse.snapshot()
     views = {name: snapshot.read(name) for name in snapshot.tables}
+    if HISTORY in views:
+        # The hash keys are not stored; they are computed only for queries that select them.
+        views[HISTORY] = with_hash_keys(views[HISTORY])
     if FACTS in views:
         views[QUARTER_INCOME_VIEW] = quarter_totals(views[FACTS], calendar)
     for name, rows in views.items():

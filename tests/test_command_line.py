@@ -4,6 +4,7 @@ import pytest
 
 from fxledger.__main__ import main
 from fxledger.jobs import JOBS
+from fxledger.plans.views import create_views
 from fxledger.storage.warehouse import Warehouse
 from tests.support.awkward import write_empty_tables
 from tests.support.feed import answer, record
@@ -71,3 +72,13 @@ def test_one_command_loads_a_workbook_of_any_year(spark, tmp_path):
     options = ["--ledger=1", f"--feed={tmp_path.as_uri()}/feed", "--calendar=2025-01-01/2025-12-31"]
     main(["load", str(book), str(tmp_path / "warehouse"), *options, "--result", result])
     assert tuples(spark.read.parquet(result)) == [(1, 2025, 1, 815)]
+    create_views(Warehouse(spark, str(tmp_path / "warehouse")))
+    keyed = spark.sql("SELECT day_name, length(version_key) FROM income_history JOIN dim_date USING (date_id)")
+    assert tuples(keyed) == [("среда", 36)]
+
+
+def test_a_traders_own_bad_workbook_stops_the_load(spark, tmp_path):
+    # A deliberately corrupted book, made up for the test.
+    (tmp_path / "book.xlsx").write_bytes(workbook([["soon", 10]]))
+    with pytest.raises(SystemExit, match="rejected: bad_cell"):
+        main(["load", str(tmp_path / "book.xlsx"), str(tmp_path / "warehouse"), "--ledger=1", "--feed=unused"])
