@@ -27,6 +27,8 @@ _DAY = ("ledger_id", "date_id")
 # The columns that hold a lot's values as they are compared.
 _CONTENT = tuple(f"compared_{name}" for name in LOT_VALUES)
 
+_EQUALS_A_VERSION = f"max(NOT in_book) OVER (PARTITION BY {', '.join([*LOT_KEY, *_CONTENT])})"
+
 
 def stage_changes(
     receipts: DataFrame, history: DataFrame, scale: int = CENTS, delete_scope: DeleteScope = "all"
@@ -77,8 +79,11 @@ def replay_books(receipts: DataFrame, history: DataFrame, scale: int = CENTS) ->
     as_stored = books.where("book_no = 1").selectExpr("ledger_id", "0 AS book_no", "batch_id AS next_batch_id")
     versions = lookup(current_versions(history).drop("batch_id"), as_stored, ["ledger_id"])
     ordinary, *busy = _line_up(lookup(receipts, books, BOOK_KEY), versions, scale)
-    # On a busy day versions may have piled up on one lot, so each window gets only one of those that are alike.
-    marked = [_mark_stored(ordinary), *[_mark_stored(entries.distinct()).distinct() for entries in busy]]
+    if history.isEmpty():
+        marked = [_mark_stored(entries, is_stored="false") for entries in (ordinary, *busy)]
+    else:
+        # On a busy day versions may have piled up on one lot, so each window gets only one of those that are alike.
+        marked = [_mark_stored(ordinary), *[_mark_stored(entries.distinct()).distinct() for entries in busy]]
     return union_all(map(_version_runs, marked))
 
 
@@ -121,7 +126,7 @@ def _differing_lots(entries: DataFrame) -> DataFrame:
     )
 
 
-def _mark_stored(entries: DataFrame) -> DataFrame:
+def _mark_stored(entries: DataFrame, is_stored: str = _EQUALS_A_VERSION) -> DataFrame:
     """Mark as ``stored`` the entries whose content a version of their lot has. Versions then lose theirs."""
     return entries.selectExpr(
         *LOT_KEY,
@@ -130,7 +135,7 @@ def _mark_stored(entries: DataFrame) -> DataFrame:
         "book_no",
         *LOT_VALUES,
         f"IF(in_book, struct({', '.join(_CONTENT)}), NULL) AS content",
-        f"max(NOT in_book) OVER (PARTITION BY {', '.join([*LOT_KEY, *_CONTENT])}) AS stored",
+        f"{is_stored} AS stored",
     )
 
 
