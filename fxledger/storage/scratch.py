@@ -5,35 +5,35 @@ it is broadcast only when it really is small. Each lies in a new folder of its o
 the surrounding :func:`scratch_scope` ends, or else when the application does.
 """
 
-import tempfile
+import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.storage.files import Counts, hadoop_path, schema_ddl, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "FXLEDGER_SCRATCH_DIR"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that the caller has named for all executors to share.
+
+    Only a session on a single machine may leave the setting out. It then gets the folder in the environment
+    variable ``FXLEDGER_SCRATCH_DIR``, or else its own ``spark.sql.warehouse.dir``.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fxledger-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/fxledger-{purpose}/{uuid.uuid4().hex}"
+    return folder.rstrip("/")
 
 
 @contextmanager
@@ -44,19 +44,38 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder in the shared one, and see to its removal."""
+    location = f"{shared_folder(spark)}/fxledger-scratch/{uuid.uuid4().hex}"
+    system, just_made = hadoop_path(spark, location)
+    system.mkdirs(just_made)
+    if cleanup := _scope.get():
+        cleanup.callback(system.delete, just_made, True)
+    else:
+        system.deleteOnExit(just_made)
+    return location
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """A scratch folder that stays until the application ends, whatever scope it is made in."""
+    return Context().run(scratch_folder, spark)
+
+
 def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, Counts]:
     """Compute the rows once; return them as a written table, with the number meeting each condition."""
     spark = rows.sparkSession
-    location = new_location(spark, "scratch")
+    location = f"{scratch_folder(spark)}/rows"
     counts = write_parquet(rows, location, count=conditions)
-    system, just_written = hadoop_path(spark, location)
-    if cleanup := _scope.get():
-        cleanup.callback(system.delete, just_written, True)
-    else:
-        system.deleteOnExit(just_written)
     return spark.read.schema(schema_ddl(rows)).parquet(location), counts
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a written table."""
     return materialize_counting(rows)[0]
+
+
+def materialize_outcome(work: Callable[[], DataFrame]) -> DataFrame:
+    """Write what the work returns, and at once remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, work())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.concurrency import side_by_side
 from fxledger.storage.files import Counts, Folder, is_broadcastable, schema_ddl, write_parquet
-from fxledger.storage.scratch import new_location
+from fxledger.storage.scratch import lasting_folder
 
 # The partition column by which one write fills two tables.
 _OUTCOME = "outcome"
@@ -57,6 +57,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def local_rows(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
     """A few rows of a job's own, with their fields in the schema's order. Arrow needs no Python worker for them."""
+    if not rows:
+        return empty_table(spark, schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)
 
 
@@ -228,7 +230,7 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under one root folder; without a root, a new folder in the cluster's shared one.
+    """The tables under one root folder; without a root, a scratch folder that ends with the application.
 
     It expects one writer at a time. Threads and streams that share this object take turns; a transaction
     that any other writer overtook fails to publish.
@@ -236,7 +238,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, root or new_location(spark, "warehouse")).uri
+        self.root = Folder(spark, root or lasting_folder(spark)).uri
         self._commits = Folder(spark, f"{self.root}/commits")
         self._last_seen = Snapshot(spark, 0, {}, {})
         self._turn = RLock()
