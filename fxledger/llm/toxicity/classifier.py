@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.support.arrays import list_array, offsets_of, struct_array
+from fxledger.llm.support.arrays import list_array, offsets_of, reduce_lists, struct_array
 from fxledger.llm.support.documents import TEXT, labelled_texts, with_fields
 from fxledger.llm.support.tasks import text_function
+from fxledger.llm.support.text import shingle_hashes, split_words
 from fxledger.llm.toxicity.ordinal import OrdinalModel, fit_ordinal_model
 from fxledger.llm.toxicity.terms import known_terms, telling_terms
 from fxledger.storage.scratch import materialize_counting, scratch_scope
@@ -48,7 +49,7 @@ def train_toxicity_model(
     highest label. Without toxic examples the model rejects nothing.
     """
     with scratch_scope():
-        sample = labelled_texts(docs, labels, label, max_examples)
+        sample = _one_per_family(labelled_texts(docs, labels, label, max_examples))
         examples, sizes = materialize_counting(sample, toxic="label > 0", clean="label <= 0")
         vocabulary = telling_terms(examples, sizes["toxic"], sizes["clean"], max_terms)
         find = text_function(docs.sparkSession, lambda texts: list_array(*known_terms(texts, vocabulary)), "array<int>")
@@ -76,6 +77,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(~_judgement(docs, model, threshold)["toxic"])
 
 
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Thin out copies and near copies, or else every harmless word of a much copied toxic text would look telling."""
+
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        shingles, offsets = shingle_hashes(words.hashes(), words.offsets, width=5)
+        return pa.array(reduce_lists(shingles.view(np.int64), offsets, np.int64, np.minimum))
+
+    family = text_function(examples.sparkSession, least_shingle, "bigint")
+    families = examples.withColumn("family", family("text")).groupBy("family", "label")
+    return families.agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+
+
 def _judgement(docs: DataFrame, model: ToxicityModel, threshold: float) -> Column:
     schema = ", ".join(f"{name} {kind}" for name, kind in _JUDGEMENT.items())
     return text_function(docs.sparkSession, lambda texts: model.judge(texts, threshold), schema)(F.expr(TEXT))

@@ -30,9 +30,9 @@ class OrdinalModel:
 
 
 def fit_ordinal_model(
-    features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, feature_count: int, penalty: float = 0.2
+    features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, feature_count: int, penalty: float = 0.05
 ) -> OrdinalModel:
-    """Maximize the likelihood of grades from 0 up, less ``penalty`` times the sum of the weights.
+    """Maximize the likelihood of grades from 0 up, less ``penalty`` times the sum of the squared weights.
 
     The parameters are the weights, the first threshold and the gaps to the further ones, so that the constraints
     are plain lower bounds, to which each step of Adam is cut back. Without rows, no grade above 0 is likely.
@@ -45,7 +45,7 @@ def fit_ordinal_model(
     for step in range(1, _STEPS + 1):
         model = OrdinalModel(parameters[:feature_count], parameters[feature_count:].cumsum())
         by_row, by_threshold = _gradients(model.exceedance(features, offsets), grades)
-        by_weight = np.bincount(features, by_row[rows], feature_count) - penalty
+        by_weight = np.bincount(features, by_row[rows], feature_count) - 2 * penalty * model.weights
         gradient = np.concatenate([by_weight, by_threshold[::-1].cumsum()[::-1]])
         mean += (1 - _DECAYS[0]) * (gradient - mean)
         square += (1 - _DECAYS[1]) * (gradient**2 - square)

@@ -49,13 +49,14 @@ def known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np
 def telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> np.ndarray:
     """At most ``limit`` terms that occur in the ``toxic`` examples more often than chance explains.
 
-    The measure is the G statistic. Of n unrelated terms the luckiest reaches about ``2 ln n``, so that is the bar.
+    The measure is the G statistic of the n terms that several toxic examples have. If they were all unrelated, the
+    luckiest would reach about ``2 ln n``, so that is the bar.
     """
     if not toxic or not clean:
         return np.zeros(0, np.int64)
     per_chunk = map_batches(examples.select("text", "label"), _count_documents, "term bigint, toxic int, seen int")
     totals = per_chunk.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-    in_toxic, found = materialize_counting(totals.where("toxic > 0"), terms="true")
+    in_toxic, found = materialize_counting(totals.where("toxic > 1"), terms="true")
     everything = toxic + clean
     cells = [
         ("toxic", "seen", toxic),
