@@ -8,6 +8,9 @@ In a large history even rare receipts recur by chance, so ledgers meet only on t
 are hashed into k classes, with k chosen from the ledger's size so that a class holds only a few. Of any k + 1
 shared receipts two fall into one class, so the couples within the classes are enough to find every match.
 
+A couple that many ledgers have would pair them all. Those ledgers meet on single receipts instead, where the filter
+has no slack: a block of common receipts that is too small for a match pairs nobody.
+
 Exact copies of a ledger are searched as one.
 """
 
@@ -19,13 +22,16 @@ from pyspark.sql import functions as F
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import current_versions
 from fxledger.operators.ordering import scan_groups
-from fxledger.storage.scratch import materialize
+from fxledger.storage.scratch import materialize, materialize_counting
 
 RECEIPT = ["date_id", "income_usd"]
 
 # The pairs among many copies are written by one task per this many of them.
 COPIES_PER_BLOCK = 256
 
+# A couple or receipt of more ledgers than this is crowded, and no task pairs more of them with the rest.
+LEDGERS_PER_KEY = 64
+
 
 def similar_pairs(history: DataFrame, threshold: Fraction = Fraction(1, 2), min_receipts: int = 5) -> DataFrame:
     """All pairs of ledgers whose sets of current receipts have at least the given Jaccard similarity."""
@@ -40,7 +46,7 @@ def similar_pairs(history: DataFrame, threshold: Fraction = Fraction(1, 2), min_
     owner_counts = owned.groupBy(*RECEIPT).agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
     shared = materialize(lookup(owned, sized(owner_counts), RECEIPT))
 
-    candidates = sized(_candidates(materialize(_couples(shared, threshold)), threshold))
+    candidates = sized(candidate_pairs(shared, threshold))
     matches = (
         lookup(shared.selectExpr("ledger_id AS smaller", *RECEIPT), candidates, ["smaller"])
         .join(shared.selectExpr("ledger_id AS larger", *RECEIPT), ["larger", *RECEIPT], "left_semi")
@@ -80,34 +86,65 @@ def _class_bits(size: str, threshold: Fraction) -> str:
     return f"int(log2(greatest({half_overlap}, 1)))"
 
 
-def _couples(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ledger's couples of rare receipts in one class, for its own k and that of any smaller match.
+def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``smaller`` and ``larger`` ledgers that may match, from their receipts that others have too."""
+    ranked = materialize(
+        scan_groups(shared, ["ledger_id"], ["rarity", *RECEIPT], position="left_over", overall={"shared_size": "1L"})
+        .where(f"shared_size * {threshold.denominator} >= size * {threshold.numerator}")
+        .selectExpr("ledger_id", "size", "shared_size", "left_over", f"xxhash64({', '.join(RECEIPT)}) AS receipt")
+    )
+    couples = materialize(_couples(ranked, threshold))
+    crowded, found = materialize_counting(_crowded_keys(couples), keys="true")
+    if not found["keys"]:
+        return _meetings(couples.selectExpr("*", "1L AS blocks"), threshold)
+
+    in_crowds = sized(lookup(couples, crowded, ["key"], "left_semi").select("ledger_id").distinct())
+    singles = materialize(
+        lookup(ranked, in_crowds, ["ledger_id"], "left_semi")
+        .where(f"left_over * {threshold.denominator} >= size * {threshold.numerator}")
+        .selectExpr("ledger_id", "size", "left_over AS reach", "receipt AS key", "true AS leads")
+    )
+    blocked = lookup(singles, sized(_crowded_keys(singles)), ["key"], "left")
+    keys = blocked.unionByName(lookup(couples, crowded, ["key"], "left_anti"), allowMissingColumns=True)
+    return _meetings(keys.fillna({"blocks": 1}), threshold)
+
+
+def _couples(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ledger's couples of rare receipts in one class: for its own k, where it ``leads``, and for smaller ones.
 
     ``reach`` is the most that the ledger can share with another if the couple is among their k + 1 rarest.
     """
     smallest_match = f"(size * {threshold.numerator} DIV {threshold.denominator})"
-    bits = f"explode(sequence({_class_bits(smallest_match, threshold)}, {_class_bits('size', threshold)})) AS bits"
+    own_bits = _class_bits("size", threshold)
     rare = (
-        scan_groups(shared, ["ledger_id"], ["rarity", *RECEIPT], position="left_over")
-        .selectExpr("ledger_id", "size", "left_over", f"xxhash64({', '.join(RECEIPT)}) AS receipt", bits)
-        .selectExpr("*", "left_over + shiftleft(1L, bits) AS reach", "pmod(receipt, shiftleft(1L, bits)) AS class")
+        ranked.selectExpr("*", f"explode(sequence({_class_bits(smallest_match, threshold)}, {own_bits})) AS bits")
+        .selectExpr(
+            "*",
+            "least(left_over + shiftleft(1L, bits), shared_size) AS reach",
+            "pmod(receipt, shiftleft(1L, bits)) AS class",
+        )
         .where(f"reach * {threshold.denominator} >= size * {threshold.numerator}")
     )
+    key = "xxhash64(bits, a.receipt, b.receipt) AS key"
     return (
         rare.alias("a")
         .join(rare.alias("b"), ["ledger_id", "size", "bits", "class"])
-        .where("a.reach < b.reach")
-        .selectExpr("ledger_id", "size", "bits", "a.reach", "xxhash64(bits, a.receipt, b.receipt) AS couple")
+        .where("a.left_over < b.left_over")
+        .selectExpr("ledger_id", "size", "a.reach", key, f"bits = {own_bits} AS leads")
     )
 
 
-def _candidates(couples: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ledgers that meet on a couple from which both can still reach the overlap that they need."""
-    as_smaller = couples.where(f"bits = {_class_bits('size', threshold)}")
+def _crowded_keys(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("key").agg(F.expr(f"ceil(count(*) / {LEDGERS_PER_KEY}) AS blocks")).where("blocks > 1")
+
+
+def _meetings(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ledgers that meet on a key from which both can still reach the overlap that they need."""
+    as_smaller = keys.where(f"leads AND {_is_enough('reach', 'size * 2', threshold)}")
     return (
-        as_smaller.where(_is_enough("reach", "size * 2", threshold))
+        as_smaller.selectExpr("*", "pmod(hash(ledger_id), blocks) AS block")
         .alias("a")
-        .join(couples.alias("b"), "couple")
+        .join(keys.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").alias("b"), ["key", "block"])
         .where("(a.size, a.ledger_id) < (b.size, b.ledger_id)")
         .where(_is_enough("least(a.reach, b.reach)", "a.size + b.size", threshold))
         .selectExpr("a.ledger_id AS smaller", "b.ledger_id AS larger", "a.size + b.size AS sizes")
@@ -116,22 +153,19 @@ def _candidates(couples: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _expand_copies(matches: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """Turn matches between originals into the pairs of their copies."""
+    """Turn matches between originals into the pairs of their copies, joining each side a block at a time."""
     blocks = f"((copies - 1) DIV {COPIES_PER_BLOCK} + 1)"
-    all_blocks = ledgers.where("ledger_id = original").selectExpr(
-        "ledger_id AS larger", f"explode(sequence(0, {blocks} - 1)) AS block"
-    )
-    by_block = ledgers.selectExpr("original AS larger", f"pmod(hash(ledger_id), {blocks}) AS block", "ledger_id AS two")
-    return (
-        matches.join(all_blocks, "larger")
-        .join(ledgers.selectExpr("original AS smaller", "ledger_id AS one"), "smaller")
-        .hint("rebalance")
-        .join(by_block, ["larger", "block"])
-        .where("smaller <> larger OR one < two")
-        .selectExpr(
-            "least(one, two) AS ledger_a",
-            "greatest(one, two) AS ledger_b",
-            "shared_count",
-            "shared_count / (sizes - shared_count) AS similarity",
-        )
+    block_counts = ledgers.where("ledger_id = original AND copies > 1").selectExpr("original", blocks)
+    by_block = ledgers.selectExpr("original", f"pmod(hash(ledger_id), {blocks})", "ledger_id")
+    pairs = matches
+    for side in ("smaller", "larger"):
+        pairs = pairs.join(block_counts.toDF(side, f"{side}_blocks"), side, "left")
+    for side, copy in (("smaller", "one"), ("larger", "two")):
+        dealt = pairs.selectExpr("*", f"explode(sequence(0, coalesce({side}_blocks, 1) - 1)) AS block")
+        pairs = dealt.hint("rebalance").join(by_block.toDF(side, "block", copy), [side, "block"]).drop("block")
+    return pairs.where("smaller <> larger OR one < two").selectExpr(
+        "least(one, two) AS ledger_a",
+        "greatest(one, two) AS ledger_b",
+        "shared_count",
+        "shared_count / (sizes - shared_count) AS similarity",
     )
