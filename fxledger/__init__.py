@@ -9,4 +9,4 @@
 ``streaming``  Structured Streaming jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

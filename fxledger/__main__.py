@@ -3,17 +3,21 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from types import UnionType
 
 from pyspark.sql import DataFrame
 
 from fxledger.jobs import JOBS, summary
 from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
-from fxledger.plans.calendar.store import store_calendar
-from fxledger.plans.intake.landing import WORKBOOK_QUARANTINE, as_income_book, load_workbooks
+from fxledger.operators.relations.model import Reference
+from fxledger.operators.relations.named_key import OPERATIONS, KeyCall
+from fxledger.operators.tax import TaxScale, parse_scale
+from fxledger.plans.calendar.store import store_calendar, stored_calendar
+from fxledger.plans.intake.landing import WORKBOOK_QUARANTINE, load_workbooks, workbook_books
 from fxledger.plans.loads.runs import quotes_from_feed, run_load
-from fxledger.plans.loads.steps import LoadOptions
+from fxledger.plans.maintenance.jobs import maintain_named_key
 from fxledger.plans.views import create_views
 from fxledger.plans.workspace import adopt_tables, compact_tables
 from fxledger.session import build_session
@@ -21,17 +25,27 @@ from fxledger.sources.rate_feed import http_feed
 from fxledger.sources.workbooks import DEFAULT_SHEET, read_income_workbooks
 from fxledger.storage.warehouse import Warehouse
 
+# How a job's parameter of each type is read from the command line.
+_READERS: dict[object, Callable[[str], object]] = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    TaxScale: parse_scale,
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, unless the launcher sets one")
-    common = argparse.ArgumentParser(add_help=False, parents=[session])
-    common.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
+    result = argparse.ArgumentParser(add_help=False, parents=[session])
+    result.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
+    common = argparse.ArgumentParser(add_help=False, parents=[result])
     common.add_argument(
         "--calendar",
         type=Calendar.fromisoformat,
-        default=BOOKKEEPING_YEARS,
-        help=f"the days that are kept; by default {BOOKKEEPING_YEARS.first_day}/{BOOKKEEPING_YEARS.last_day}",
+        help="the days that count; by default those of the warehouse, and where there are none yet"
+        f" {BOOKKEEPING_YEARS.first_day}/{BOOKKEEPING_YEARS.last_day}",
     )
 
     parser = argparse.ArgumentParser(prog="fxledger", description=__doc__)
@@ -42,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'fxledger list'")
     run.add_argument("data_dir", help="folder that holds <table>.parquet, or the root of a warehouse")
     run.add_argument("--warehouse", help="root of the warehouse, for jobs that write tables")
-    run.add_argument("--apply", action="store_true", help="let a maintenance job change the warehouse, not just report")
+    run.add_argument("--apply", action="store_true", help="let a job that destroys data change the warehouse")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
 
     load = commands.add_parser("load", parents=[common], help="load Excel books, with rates from a live feed")
@@ -56,6 +70,21 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse", help="root of the warehouse")
     sql.add_argument("statement", help="Spark SQL over its tables and the view quarter_income")
 
+    maintain = commands.add_parser("maintain", parents=[result], help="report on, delete, re-point or merge one row")
+    maintain.add_argument("warehouse", help="root of the warehouse")
+    maintain.add_argument("operation", choices=OPERATIONS)
+    maintain.add_argument("table")
+    maintain.add_argument("old_key", type=int)
+    maintain.add_argument("new_key", type=int, nargs="?", help="the key that takes over")
+    maintain.add_argument("--tables", help="folder with the tables that the warehouse doesn't have yet")
+    many = {"action": "append", "default": []}
+    maintain.add_argument("--reference", type=Reference.parse, metavar="TABLE.COLUMN=PARENT", **many)
+    maintain.add_argument("--no-moves", metavar="TABLE", help="a table whose rows keep the old key", **many)
+    maintain.add_argument("--no-deletes", metavar="TABLE", help="a table whose rows are never deleted", **many)
+    maintain.add_argument("--exclude", metavar="TABLE", help="a table that is barred from both", **many)
+    maintain.add_argument("--on-conflict", choices=("error", "delete"), default="error", help="if rows can't move")
+    maintain.add_argument("--apply", action="store_true", help="change the warehouse, don't just report")
+
     init = commands.add_parser("init", parents=[session], help="start a warehouse from a folder of tables")
     init.add_argument("data_dir", help="folder that holds <table>.parquet; its files are shared, not copied")
     init.add_argument("warehouse", help="root of the warehouse")
@@ -65,6 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _reader(annotation: object) -> Callable[[str], object] | None:
+    return _READERS.get(annotation.__args__[0] if isinstance(annotation, UnionType) else annotation)
+
+
 def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
     """The job's optional parameters as given on the command line. Dates and times are read in ISO format."""
     declared = inspect.signature(JOBS[options.job]).parameters
@@ -73,24 +106,34 @@ def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
     if options.apply and "apply" not in declared:
         raise ValueError(f"{options.job} has no dry run, so it takes no --apply")
     given = {"output_dir": options.warehouse, "apply": options.apply, "calendar": options.calendar}
-    settable = [name for name in list(declared)[2:] if name not in given]
+    readers = {name: _reader(declared[name].annotation) for name in list(declared)[2:] if name not in given}
+    settable = [name for name, reader in readers.items() if reader]
     parameters = {name: value for name, value in given.items() if name in declared}
     for name, _, text in (item.partition("=") for item in options.set):
         if name not in settable:
             raise ValueError(f"{options.job} has no parameter {name}; it has: {', '.join(settable) or 'none'}")
-        parameters[name] = getattr(declared[name].annotation, "fromisoformat", str)(text)
+        parameters[name] = readers[name](text)
     return parameters
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Load the books of the ledgers that have uploads here. A calendar that is given extends the warehouse's own."""
     uploads = read_income_workbooks(warehouse.spark, options.workbooks, options.ledger)
-    books = as_income_book(load_workbooks(warehouse, uploads, options.sheet))
+    load_workbooks(warehouse, options.workbooks if options.ledger is None else uploads, options.sheet)
     rejected = warehouse.read(WORKBOOK_QUARANTINE).join(uploads, ["ledger_id", "file_id"], "left_semi")
     if options.ledger is not None and (upload := rejected.first()):
         raise SystemExit(f"{options.workbooks} was rejected: {upload.reason}")
-    store_calendar(warehouse, options.calendar.first_day, options.calendar.last_day)
-    quotes = quotes_from_feed(http_feed(options.feed), date.today())
-    return run_load(warehouse, books, quotes, options=LoadOptions(options.calendar))
+    calendar = options.calendar or stored_calendar(warehouse.snapshot())
+    store_calendar(warehouse, calendar.first_day, calendar.last_day)
+    books = workbook_books(warehouse.snapshot()).join(uploads.select("ledger_id"), "ledger_id", "left_semi")
+    return run_load(warehouse, books, quotes_from_feed(http_feed(options.feed), date.today()))
+
+
+def _maintain(options: argparse.Namespace) -> DataFrame:
+    barred = options.no_moves + options.exclude, options.no_deletes + options.exclude
+    call = KeyCall(options.operation, options.table, options.old_key, options.new_key, *barred, options.on_conflict)
+    spark, data_dir = build_session(options.master), options.tables or options.warehouse
+    return maintain_named_key(spark, data_dir, options.warehouse, options.apply, call, options.reference)
 
 
 def _output(result: DataFrame, folder: str | None) -> None:
@@ -122,6 +165,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             spark = build_session(options.master)
             create_views(Warehouse(spark, options.warehouse), options.calendar)
             _output(spark.sql(options.statement), options.result)
+        case "maintain":
+            _output(_maintain(options), options.result)
         case "init":
             adopt_tables(build_session(options.master), options.data_dir, options.warehouse)
         case "compact":

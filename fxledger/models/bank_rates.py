@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import exchanged_lots
 from fxledger.operators.valuation import with_rate
@@ -19,7 +19,7 @@ PLAUSIBLE_POINTS = (5_000, 15_000)
 
 
 def predict_bank_rates(
-    history: DataFrame, rates: DataFrame, cutoff: date, calendar: Calendar = BOOKKEEPING_YEARS
+    history: DataFrame, rates: DataFrame, cutoff: date, calendar: Calendar
 ) -> DataFrame:
     """The ``predicted_rate`` of the sales from the cutoff on, and of earlier ones without a typed rate.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.dates import key_date
 from fxledger.functions.literals import literal
 from fxledger.functions.money import as_total, total
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import current_versions
 from fxledger.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ DORMANT_GAPS = 5
 _SEGMENT = ["silence", "frequency"]
 
 
-def forecast_next_quarter(history: DataFrame, cutoff: date, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def forecast_next_quarter(history: DataFrame, cutoff: date, calendar: Calendar) -> DataFrame:
     """For ledgers paid in the year before the cutoff: the quarter before it, the one after it and its forecast."""
     examples = materialize(_examples(history, cutoff, calendar))
     share = f"coalesce(share, IF(silence < {DORMANT_GAPS}, 1, 0))"

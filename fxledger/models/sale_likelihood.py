@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.history import current_versions
 
 
-def sale_probabilities(history: DataFrame, cutoff: date, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def sale_probabilities(history: DataFrame, cutoff: date, calendar: Calendar) -> DataFrame:
     """For the current lots from the cutoff on, whether each was ``sold`` and the probability of that."""
     lots = (
         current_versions(history)

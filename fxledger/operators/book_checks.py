@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.money import as_total, product, total
 from fxledger.operators.books import BOOK_KEY, book_order, keep_latest
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import exact_quantiles
 from fxledger.operators.valuation import with_rate
@@ -35,7 +35,7 @@ def content_differences(books: DataFrame) -> DataFrame:
     )
 
 
-def row_fates(books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def row_fates(books: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows of each ledger's latest book, counted by whether they can be priced and if not, why."""
     fate = """
         CASE WHEN income_date IS NULL THEN 'no_date'

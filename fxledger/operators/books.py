@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.dates import date_key, dotted_date
 from fxledger.functions.keys import guid, key_digest
 from fxledger.functions.money import decimal_to_string
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS, LOT_VALUES
@@ -58,12 +58,33 @@ def book_order(rows: DataFrame) -> DataFrame:
     )
 
 
+def judge_books(books: DataFrame, merged: DataFrame) -> DataFrame:
+    """Set arriving books against those merged before. Each has a stamp, ``merged_in``, that it asks for or got.
+
+    A book's ``standing`` is new, current if it is the last one merged, replaced if a later one was merged after it,
+    or late if a later one came first. Its stamp is raised, if need be, so that a ledger's stamps never fall.
+    """
+    last = merged.groupBy("ledger_id").agg(F.expr("max(batch_id) AS last_book"), F.expr("max(merged_in) AS last_stamp"))
+    seen = merged.selectExpr(*BOOK_KEY, "true AS seen").distinct()
+    standing = """
+        CASE WHEN last_book IS NULL OR batch_id > last_book THEN 'new' WHEN batch_id = last_book THEN 'current'
+             WHEN seen THEN 'replaced' ELSE 'late' END
+    """
+    turn = "count_if(standing = 'new') OVER (PARTITION BY ledger_id ORDER BY batch_id)"
+    return (
+        books.join(seen, list(BOOK_KEY), "left")
+        .join(last, "ledger_id", "left")
+        .selectExpr("*", f"{standing} AS standing")
+        .selectExpr(*BOOK_KEY, f"greatest(merged_in, last_stamp + {turn}) AS merged_in", "standing")
+    )
+
+
 def is_dropped(calendar: Calendar) -> str:
     """SQL: whether a book row is no lot, because it is undated or dated outside the calendar."""
     return f"{calendar.holds('income_date')} IS NOT TRUE"
 
 
-def resolve_date_keys(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def resolve_date_keys(books: DataFrame, calendar: Calendar) -> DataFrame:
     """The receipts dated in the calendar, with date keys. An exchange date outside it becomes null."""
     return books.where(calendar.holds("income_date")).selectExpr(
         "row_id",
@@ -82,7 +103,7 @@ def number_lots(receipts: DataFrame) -> DataFrame:
     return numbered.selectExpr(*receipts.columns, "int(lot_order) AS lot_order")
 
 
-def stage_lots(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def stage_lots(books: DataFrame, calendar: Calendar) -> DataFrame:
     """The numbered lots of all books."""
     lots = number_lots(resolve_date_keys(books, calendar))
     return lots.selectExpr("row_id", *BOOK_KEY, "date_id", "lot_order", *LOT_VALUES)
@@ -103,7 +124,7 @@ def with_hash_keys(lots: DataFrame, scale: int = CENTS) -> DataFrame:
 
 def income_date_bounds(
     books: DataFrame,
-    calendar: Calendar = BOOKKEEPING_YEARS,
+    calendar: Calendar,
     cover_exchange_dates: bool = False,
     also: Sequence[str] = (),
 ) -> DataFrame:

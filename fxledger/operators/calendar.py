@@ -34,6 +34,12 @@ class Calendar:
         first_day, last_day = map(date.fromisoformat, interval.split("/"))
         return cls(first_day, last_day)
 
+    def within_year(self, year: int) -> "Calendar":
+        """The days of one year. It is an error if there are none, since every report of it would be empty."""
+        if not self.first_day.year <= year <= self.last_day.year:
+            raise ValueError(f"{year} lies outside the calendar {self.first_day}/{self.last_day}")
+        return Calendar(max(self.first_day, date(year, 1, 1)), min(self.last_day, date(year, 12, 31)))
+
     def holds(self, moment: str) -> str:
         """SQL: whether a date or timestamp falls on one of the days; null if it is null."""
         return f"(date({moment}) >= {literal(self.first_day)} AND date({moment}) <= {literal(self.last_day)})"
@@ -57,7 +63,7 @@ class Calendar:
         )
 
 
-# The years for which the bookkeeping service keeps books.
+# The calendar of tables that bring none of their own.
 BOOKKEEPING_YEARS = Calendar.of_years(2019, 2022)
 
 

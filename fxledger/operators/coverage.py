@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.dates import date_key
 from fxledger.operators.books import BOOK_KEY, income_date_bounds, keep_latest
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.spans import DAY_COUNT, clip_to_islands, date_islands, merge_spans, span_days, whole_months
 
 # A period as stored: its first day and the first day after it.
@@ -26,7 +26,7 @@ def missing_rate_days(days: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def ledger_gaps(
-    books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS, cover_exchange_dates: bool = False
+    books: DataFrame, rates: DataFrame, calendar: Calendar, cover_exchange_dates: bool = False
 ) -> DataFrame:
     """Per ledger, the unbroken runs of unrated days within the bounds of its latest book."""
     bounds = keep_latest(income_date_bounds(books, calendar, cover_exchange_dates))
@@ -36,7 +36,7 @@ def ledger_gaps(
 
 
 def ledger_periods(
-    books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS, cover_exchange_dates: bool = False
+    books: DataFrame, rates: DataFrame, calendar: Calendar, cover_exchange_dates: bool = False
 ) -> DataFrame:
     """Per ledger, the runs of whole months that hold its unrated days."""
     months = whole_months(ledger_gaps(books, rates, calendar, cover_exchange_dates), ["ledger_id"], ["day_count"])
@@ -44,7 +44,7 @@ def ledger_periods(
 
 
 def shared_periods(
-    books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS, cover_exchange_dates: bool = False
+    books: DataFrame, rates: DataFrame, calendar: Calendar, cover_exchange_dates: bool = False
 ) -> DataFrame:
     """The runs of whole months that hold an unrated day of any ledger's latest book."""
     bounds = keep_latest(income_date_bounds(books, calendar, cover_exchange_dates))
@@ -52,7 +52,7 @@ def shared_periods(
     return whole_months(missing_rate_days(needed_days, rates).selectExpr("day AS first_day", "day AS last_day"))
 
 
-def book_coverage(books: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def book_coverage(books: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """Per book, its bounds and how many days and lots within them have no stored rate."""
     days = F.broadcast(
         calendar.days(books.sparkSession)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.money import MONEY, as_total
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import current_versions
 from fxledger.operators.ordering import scan_groups
 from fxledger.operators.valuation import QUARTER, in_quarters
@@ -21,7 +21,7 @@ SKETCH_BITS = 14
 _BLURRED_FROM = 10**11
 
 
-def amount_quantiles(history: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def amount_quantiles(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Per quarter, the number of current amounts and estimates of their quantiles, each a real amount."""
     lots = in_quarters(current_versions(history).where("income_usd IS NOT NULL"), calendar)
     fractions = ", ".join(map(str, QUANTILES.values()))
@@ -45,7 +45,7 @@ def amount_quantiles(history: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS)
     )
 
 
-def distinct_receipt_estimates(books: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def distinct_receipt_estimates(books: DataFrame, calendar: Calendar) -> DataFrame:
     """Rows, and estimated distinct ledgers and receipts, per month, per year and overall.
 
     The rows are read once into a sketch per month; years and the total are unions of those sketches.
@@ -68,7 +68,7 @@ def distinct_receipt_estimates(books: DataFrame, calendar: Calendar = BOOKKEEPIN
 
 
 def monetary_unit_sample(
-    history: DataFrame, interval_usd: int = 100_000, calendar: Calendar = BOOKKEEPING_YEARS
+    history: DataFrame, calendar: Calendar, interval_usd: int = 100_000
 ) -> DataFrame:
     """The current lots on which a year's running dollar total passes a multiple of the interval, and how often."""
     lots = in_quarters(current_versions(history).where("income_usd > 0"), calendar)

@@ -142,10 +142,11 @@ def descend(links: DataFrame, seeds: DataFrame, by: Sequence[str] = (), one_pare
     """
     jumps = links.where("parent IS NOT NULL").select("node", "parent")
     reached = frontier = seeds.select(*by, "node", "level")
-    stride = 1
+    stride, counted = 1, None
     for pass_no in itertools.count(1):
-        children = jumps.selectExpr("parent AS node", "node AS child")
-        salts = count_salts(children, ["node"])
+        if counted is not jumps:
+            children = jumps.selectExpr("parent AS node", "node AS child")
+            salts, counted = count_salts(children, ["node"]), jumps
         found = [reached.selectExpr("*", "0 AS at_edge")]
         frontier = frontier.where("level > 0")
         for count in range(1, JUMPS_PER_PASS + 1):

@@ -55,13 +55,13 @@ def new_versions(changes: DataFrame, after: Column | int, now: datetime) -> Data
 
 
 def close_versions(history: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
-    """The current versions, with an end and a change time set on those that a change set closes."""
-    closures = sized(changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "batch_id AS end_batch_id"))
-    return (
-        lookup(current_versions(history).drop("end_batch_id"), closures, LOT_KEY, "left")
-        .withColumn("changed_at", F.expr(f"IF(end_batch_id IS NULL, changed_at, {literal(now)})"))
-        .selectExpr(*history.columns)
-    )
+    """All versions, with an end and a change time set on those that a change set closes and marks ``just_closed``."""
+    closures = sized(changes.where(IS_CLOSURE).selectExpr(*LOT_KEY, "batch_id AS closing_batch_id"))
+    closes = "(end_batch_id IS NULL AND closing_batch_id IS NOT NULL)"
+    stamps = {"end_batch_id": "closing_batch_id", "changed_at": literal(now)}
+    stamped = {name: f"IF({closes}, {stamp}, {name}) AS {name}" for name, stamp in stamps.items()}
+    columns = [stamped.get(name, name) for name in history.columns]
+    return lookup(history, closures, LOT_KEY, "left").selectExpr(*columns, f"{closes} AS just_closed")
 
 
 def roll_back(history: DataFrame, batch_id: int | None) -> DataFrame:

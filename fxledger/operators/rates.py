@@ -92,8 +92,8 @@ def published_dollar_rates(quotes: DataFrame, calendar: Calendar | None = None,
 
 
 def completed_rates(stored: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:
-    """The stored rates, and for each day of the calendar that lacks one, the latest dollar quote up to that day."""
-    published = published_dollar_rates(quotes, calendar, extend_last=True).join(stored, "date_id", "left_anti")
+    """The stored rates, and the published ones for the days that lack one, up to the last dollar quote."""
+    published = published_dollar_rates(quotes, calendar).join(stored, "date_id", "left_anti")
     return stored.select("date_id", "rate").unionByName(published.select("date_id", "rate"))
 
 

@@ -4,11 +4,12 @@ from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup, union_all
+from fxledger.operators.relations.edits import Change, Edit, affected_rows
 from fxledger.operators.relations.impact import Reach
-from fxledger.operators.relations.model import Change, Reference, RelatedTables
+from fxledger.operators.relations.model import Reference, RelatedTables
+
+_ACTIONS = {"cascade": "deleted", "set_null": "nulled", "keep": "dangling"}
 
 
 def plan_cascade_delete(related: RelatedTables, table: str, keys: DataFrame, shielded: Collection[str] = ()) -> Change:
@@ -17,51 +18,28 @@ def plan_cascade_delete(related: RelatedTables, table: str, keys: DataFrame, shi
     Rows that point at a key are handled even if ``table`` lacks it. Shielded tables never change. The
     report counts rows by ``table_name``, ``action`` (deleted, nulled or dangling) and ``row_key``.
     """
-    related = related.shielding(shielded)
+    edits = cascade_edits(related.shielding(shielded), table, keys)
+    return Change(related, edits, affected_rows(related, edits))
+
+
+def cascade_edits(related: RelatedTables, table: str, keys: DataFrame) -> dict[str, list[Edit]]:
+    """What deleting the keys means for each table that it can reach."""
     targets = keys.where("key IS NOT NULL").selectExpr("key AS node").distinct()
     parents = {link.parent for link in related.references}
     gone = Reach(related.cascading(), table, targets, pointed_at=parents).keys
-    changes = [change for name in related.tables if (change := _sweep(related, name, gone))]
-    report = (
-        union_all(change.report for change in changes)
-        .groupBy("table_name", "action", "row_key")
-        .agg(F.expr("count(*) AS row_count"))
-    )
-    return Change({name: rows for change in changes for name, rows in change.tables.items()}, report)
-
-
-def _sweep(related: RelatedTables, name: str, gone: Mapping[str, DataFrame]) -> Change | None:
-    """What the deleted keys of all tables mean for one table, with a report row per affected row."""
-    rows = related.tables[name]
+    return {name: edits for name in related.tables if (edits := _sweep(related, name, gone))}
+
+
+def _sweep(related: RelatedTables, name: str, gone: Mapping[str, DataFrame]) -> list[Edit]:
     references = [link for link in related.references if link.table == name and link.parent in gone]
     if name in gone:
         # The table's own deleted keys are known, which settles all its cascading references at once.
         others = [link for link in references if link.on_delete != "cascade"]
         references = [Reference(name, related.key(name), name), *others]
-    if not references:
-        return None
-
-    marked, hits = rows, {}
-    for index, link in enumerate(references):
-        deleted = gone[link.parent].selectExpr(f"node AS {link.column}", f"true AS _gone{index}")
-        marked = lookup(marked, deleted, [link.column], "left")
-        hits[link] = f"_gone{index} IS NOT NULL"
-    is_deleted, is_nulled, is_dangling = (
-        " OR ".join(hit for link, hit in hits.items() if link.on_delete == rule) or "false"
-        for rule in ("cascade", "set_null", "keep")
-    )
-    if_kept = f"array(IF({is_nulled}, 'nulled', NULL), IF({is_dangling}, 'dangling', NULL))"
-    report = marked.where(" OR ".join(hits.values())).selectExpr(
-        f"'{name}' AS table_name",
-        f"explode(IF({is_deleted}, array('deleted'), {if_kept})) AS action",
-        f"bigint({related.key(name)}) AS row_key",
-    )
-    cleared = {link.column: hit for link, hit in hits.items() if link.on_delete == "set_null"}
-    remaining = marked.where(f"NOT ({is_deleted})").selectExpr(
-        *[f"IF({cleared[c]}, NULL, `{c}`) AS `{c}`" if c in cleared else f"`{c}`" for c in rows.columns]
-    )
-    changes = any(link.on_delete != "keep" for link in references)
-    return Change({name: remaining} if changes else {}, report.where("action IS NOT NULL"))
+    return [
+        Edit(_ACTIONS[link.on_delete], link.column, gone[link.parent].selectExpr("node AS old_key"))
+        for link in references
+    ]
 
 
 def plan_bulk_delete(related: RelatedTables, table: str, keys: DataFrame, shielded: Collection[str] = ()) -> Change:

@@ -1,13 +1,12 @@
-"""Tables, the references between them, and planned changes to them."""
+"""Tables and the references between them."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from fxledger.storage.warehouse import Warehouse
-
 
 @dataclass(frozen=True)
 class Reference:
@@ -25,6 +24,13 @@ class Reference:
         if self.on_delete not in ("cascade", "set_null", "keep"):
             raise ValueError(f"unknown delete rule {self.on_delete!r}")
 
+    @classmethod
+    def parse(cls, text: str) -> "Reference":
+        """The reference written like ``orders.o_custkey=customer``, optionally followed by ``:set_null``."""
+        if not (parts := re.fullmatch(r"(\w+)\.(\w+)=(\w+)(?::(\w+))?", text)):
+            raise ValueError(f"{text!r} is not of the form table.column=parent")
+        return cls(*filter(None, parts.groups()))
+
 
 @dataclass(frozen=True)
 class RelatedTables:
@@ -79,19 +85,3 @@ class RelatedTables:
     def cascading(self) -> "RelatedTables":
         """The same tables with only the references that a delete follows."""
         return self.with_references(link for link in self.references if link.on_delete == "cascade")
-
-
-@dataclass(frozen=True)
-class Change:
-    """A dry run: the new content of the tables that would change, and a report of what would happen."""
-
-    tables: Mapping[str, DataFrame]
-    report: DataFrame
-    refused: DataFrame | None = None
-
-    def apply(self, warehouse: Warehouse, report_table: str = "change_report") -> DataFrame:
-        """Publish all changed tables and the report together, or nothing; return the stored report."""
-        refused = {} if self.refused is None else {f"{report_table}_refused": self.refused}
-        with warehouse.transaction() as transaction:
-            transaction.replace_all({**self.tables, report_table: self.report, **refused})
-        return transaction.read(report_table)

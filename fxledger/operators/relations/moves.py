@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.operators.combine import lookup, sized, union_all
-from fxledger.operators.relations.deletes import plan_cascade_delete
+from fxledger.operators.relations.deletes import cascade_edits
+from fxledger.operators.relations.edits import Change, Edit, edited
 from fxledger.operators.relations.impact import count_dependents
-from fxledger.operators.relations.model import Change, Reference, RelatedTables
+from fxledger.operators.relations.model import Reference, RelatedTables
 from fxledger.storage.scratch import materialize
 
 MOVE = ["old_key", "new_key"]
@@ -100,15 +101,14 @@ def _real_moves(mapping: DataFrame) -> DataFrame:
     return materialize(moves.agg(F.expr(f"{new_key} AS new_key")))
 
 
-def _repointed(related: RelatedTables, references: Sequence[Reference], verdicts: DataFrame) -> dict[str, DataFrame]:
-    tables: dict[str, DataFrame] = {}
+def _move_edits(references: Sequence[Reference], verdicts: DataFrame, *actions: str) -> dict[str, list[Edit]]:
+    """For each table, what is skipped or moved. Skips come first, or they would also catch rows that just moved."""
+    edits: dict[str, list[Edit]] = {}
     for number, link in enumerate(references):
-        rows = tables.get(link.table, related.tables[link.table])
-        allowed = verdicts.where(f"reference_no = {number} AND NOT blocked").select(*MOVE).toDF(link.column, "_new")
-        moved = f"coalesce(CAST(_new AS {dict(rows.dtypes)[link.column]}), {link.column}) AS {link.column}"
-        columns = [moved if name == link.column else f"`{name}`" for name in rows.columns]
-        tables[link.table] = lookup(rows, allowed, [link.column], "left").selectExpr(*columns)
-    return tables
+        for action in actions:
+            keys = verdicts.where(f"reference_no = {number} AND blocked = {action == 'skipped'}")
+            edits.setdefault(link.table, []).append(Edit(action, link.column, keys))
+    return edits
 
 
 def _report(outcomes: DataFrame) -> DataFrame:
@@ -122,9 +122,11 @@ def plan_repoint(related: RelatedTables, table: str, mapping: DataFrame, exclude
     report counts rows per move, ``table_name`` and ``action`` (moved or skipped).
     """
     references = [link for link in related.pointing_at(table) if link.table not in excluded]
-    verdicts = judge_moves(related, table, references, _real_moves(mapping), collide_together)
+    moves = _real_moves(mapping)
+    verdicts = judge_moves(related, table, references, moves, collide_together)
     report = _report(verdicts.selectExpr("*", "IF(blocked, 'skipped', 'moved') AS action"))
-    return Change(_repointed(related, references, verdicts), report)
+    possible = moves.join(related.key_values(table, "new_key"), "new_key", "left_semi")
+    return Change(related, _move_edits(references, verdicts, "skipped", "moved"), report, possible)
 
 
 def plan_merge(
@@ -148,28 +150,31 @@ def plan_merge(
     merges = screened.where("reason IS NULL").select(*MOVE)
     old_keys = merges.selectExpr("old_key AS key", "new_key")
 
-    is_old = F.expr(f"_old = {related.key(table)}")
-    survivors = related.tables[table].join(merges.selectExpr("old_key AS _old"), is_old, "left_anti")
-    remaining = related.shielding(shielded).with_tables({table: survivors})
+    removal = Edit("deleted", related.key(table), merges)
+    remaining = related.shielding(shielded).with_tables({table: edited(related.tables[table], [removal])})
     references = [link for link in remaining.pointing_at(table) if link.table not in excluded]
     verdicts = judge_moves(remaining, table, references, merges, collide_together)
     if on_conflict == "error" and (clash := verdicts.where("blocked").first()):
         raise ValueError(f"merging {clash.old_key} into {clash.new_key} breaks a unique key of {clash.table_name}")
 
-    tables = {table: survivors, **_repointed(remaining, references, verdicts)}
+    edits = _move_edits(references, verdicts, "moved")
+    edits[table] = [removal, *edits.get(table, [])]
     outcomes = [
         verdicts.where("NOT blocked").selectExpr(*MOVE, "table_name", "'moved' AS action", "row_count"),
         merges.join(related.key_values(table, "old_key"), "old_key", "left_semi").selectExpr(
             *MOVE, f"'{table}' AS table_name", "'deleted' AS action", "1L AS row_count"
         ),
     ]
-    leftovers = _possible_leftovers(remaining.with_tables(tables), table, references)
+    leftovers = _possible_leftovers(remaining, table, references)
     if leftovers.references:
-        tables.update(plan_cascade_delete(leftovers, table, old_keys).tables)
+        names = {link.table for link in leftovers.references} & set(edits)
+        leftovers = leftovers.with_tables({name: edited(related.tables[name], edits[name]) for name in names})
+        for name, more in cascade_edits(leftovers, table, old_keys).items():
+            edits[name] = [*edits.get(name, []), *more]
     if leftovers.cascading().pointing_at(table):
         lost = count_dependents(leftovers.cascading(), table, old_keys).withColumnRenamed("target_id", "old_key")
         outcomes.append(lost.selectExpr(*MOVE, "table_name", "'deleted' AS action", "row_count"))
-    return Change(tables, _report(union_all(outcomes)), screened.where("reason IS NOT NULL"))
+    return Change(related, edits, _report(union_all(outcomes)), merges, screened.where("reason IS NOT NULL"))
 
 
 def _screen_merges(related: RelatedTables, table: str, candidates: DataFrame) -> DataFrame:

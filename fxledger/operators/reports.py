@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.dates import key_date
 from fxledger.functions.literals import literal
 from fxledger.functions.money import as_total, product, total
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import current_versions, exchanged_lots
 from fxledger.operators.valuation import (
     EXCHANGE_RESULT,
@@ -28,7 +28,7 @@ from fxledger.operators.valuation import (
 RANKING_BUCKETS = 1024
 
 
-def ledger_quarter_values(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def ledger_quarter_values(history: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """Per ledger and quarter, the ``income_value`` of its current lots and the ``gain_value`` within it."""
     return (
         reportable_lots(current_versions(history), rates, calendar)
@@ -38,7 +38,7 @@ def ledger_quarter_values(history: DataFrame, rates: DataFrame, calendar: Calend
 
 
 def annual_statements(
-    history: DataFrame, rates: DataFrame, ledgers: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS
+    history: DataFrame, rates: DataFrame, ledgers: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Per ledger and year, the income of each quarter and from the start of the year."""
     quarters = [f"{total(f'IF(calendar_quarter = {number}, lot_value, NULL)')} AS q{number}" for number in range(1, 5)]
@@ -64,7 +64,7 @@ def annual_statements(
     )
 
 
-def calendar_rollup(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def calendar_rollup(history: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """Lots, distinct ledgers and income of every day, month, quarter and year, and of all time.
 
     A ledger is counted on its first day in each period. Distinct counts thereby add up like the other
@@ -130,7 +130,7 @@ def top_ledgers(quarter_values: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def exchange_results(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def exchange_results(history: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """Per ledger and quarter of the sale, the exchange gains and the losses beside them."""
     sales = in_quarters(exchanged_lots(history).where(calendar.holds_key("date_id")), calendar, "exchange_date_id")
     return (
@@ -148,7 +148,7 @@ def exchange_results(history: DataFrame, rates: DataFrame, calendar: Calendar =
     )
 
 
-def bank_spreads(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def bank_spreads(history: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """Per ledger and year of the sale, what its dollars fetched at the bank and were worth officially."""
     sales = exchanged_lots(history).where("exchange_value > 0 AND exchange_rate > 0")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.dates import dotted_date
 from fxledger.functions.literals import literal
 from fxledger.functions.money import as_total
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import current_versions
 from fxledger.operators.spans import DAY_COUNT, merge_spans, split_spans
 
@@ -56,7 +56,7 @@ def coalesce_ranges(ranges: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     )
 
 
-def income_in_ranges(requests: DataFrame, history: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def income_in_ranges(requests: DataFrame, history: DataFrame, calendar: Calendar) -> DataFrame:
     """Per request, the current lots and dollars in its range as given, without and with its last day.
 
     A range is the difference of two running totals over the calendar, so no request meets a lot. The

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
 from fxledger.functions.money import as_total, total
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import current_versions
 from fxledger.operators.rates import published_dollar_rates
 from fxledger.operators.valuation import LEDGER_QUARTER, LOT_VALUE, QUARTER, in_quarters, lookup_rates, reportable_lots
 
 
-def quarter_deltas(history: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def quarter_deltas(history: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """What each batch added to or took from each ledger's quarter, and the total after it."""
     so_far = f"OVER (PARTITION BY {', '.join(LEDGER_QUARTER)} ORDER BY batch_id ROWS UNBOUNDED PRECEDING)"
     return (
@@ -25,7 +25,7 @@ def quarter_deltas(history: DataFrame, rates: DataFrame, calendar: Calendar = BO
     )
 
 
-def reporting_batches(batches: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def reporting_batches(batches: DataFrame, calendar: Calendar) -> DataFrame:
     """For each quarter of the calendar, the lowest batch created after its end, as ``report_batch_id``."""
 
     def quarter_no(day: str) -> str:
@@ -42,7 +42,7 @@ def reporting_batches(batches: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS
 
 
 def restated_totals(
-    history: DataFrame, rates: DataFrame, batches: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS
+    history: DataFrame, rates: DataFrame, batches: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """The ledgers' quarters whose total differs from what it was when the quarter was first reported."""
     was_live = "batch_id <= report_batch_id AND (end_batch_id IS NULL OR end_batch_id > report_batch_id)"
@@ -61,7 +61,7 @@ def restated_totals(
 
 
 def correction_impact(
-    history: DataFrame, rates: DataFrame, quotes: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS
+    history: DataFrame, rates: DataFrame, quotes: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """The ledgers' quarters whose total would change if published quotes overrode the stored rates."""
     value = f"IF(income_rate IS NULL, NULL, {LOT_VALUE})"

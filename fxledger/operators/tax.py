@@ -1,12 +1,15 @@
 """The figures of a sole trader's yearly income tax return."""
 
+import json
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fxledger.functions.money import as_total
+from fxledger.functions.money import TOTAL, as_total, total
+from fxledger.operators.combine import lookup, sized
 
 
 class Bracket(NamedTuple):
@@ -18,9 +21,9 @@ class Bracket(NamedTuple):
 
 TaxScale = Mapping[int, Sequence[Bracket]]
 
-# Russian personal income tax for residents (Tax Code, article 224), by the year each scale took effect.
-# The last one applies to all later years; pass a scale of your own after a change of law or for another regime.
-RESIDENT_SCALE: TaxScale = {
+# An example modelled on Russian personal income tax for residents, by the year each scale takes effect; the last
+# applies to all later years. It has not been checked against the law, so pass a scale of your own before filing.
+EXAMPLE_SCALE: TaxScale = {
     2001: (Bracket(0, Decimal(13)),),
     2021: (Bracket(0, Decimal(13)), Bracket(5_000_000, Decimal(15))),
     2025: (
@@ -33,6 +36,14 @@ RESIDENT_SCALE: TaxScale = {
 }
 
 
+def parse_scale(text: str) -> TaxScale:
+    """The scale written in JSON as years, then amounts, then percentages: ``{"2021": {"0": 13, "5000000": 15}}``."""
+    return {
+        int(year): [Bracket(int(above), Decimal(percent)) for above, percent in brackets.items()]
+        for year, brackets in json.loads(text, parse_float=Decimal).items()
+    }
+
+
 def income_tax(income: str, year: str, scale: TaxScale) -> str:
     """SQL: the tax in whole rubles on an income from the start of a year; null before the first scale."""
 
@@ -48,7 +59,7 @@ def income_tax(income: str, year: str, scale: TaxScale) -> str:
     return as_total(f"round(CASE {cases} END)")
 
 
-def tax_returns(statements: DataFrame, scale: TaxScale = RESIDENT_SCALE) -> DataFrame:
+def tax_returns(statements: DataFrame, scale: TaxScale = EXAMPLE_SCALE) -> DataFrame:
     """From annual statements, each return's income, tax base, tax and the payments that settle it.
 
     Every payment is the tax on the income so far minus the earlier payments, so a negative one is a
@@ -70,3 +81,63 @@ def tax_returns(statements: DataFrame, scale: TaxScale = RESIDENT_SCALE) -> Data
         f"{as_total('tax_nine_months - tax_half_year')} AS advance_nine_months",
         f"{as_total('tax_full_year - tax_nine_months')} AS final_payment",
     )
+
+
+def tax_forms(totals: DataFrame, regimes: DataFrame, brackets: DataFrame, entries: DataFrame, year: int) -> DataFrame:
+    """The year's form for each ledger with quarter totals in it, under the regime that the ledger chose.
+
+    The base is the income less the expenses, and never negative. Each bracket taxes the part of the base between its
+    own amount and the next one's, rounded to four places. What is due is the tax less the payments, so a negative
+    amount is a refund. Both are null if the ledger has no regime, or the regime no brackets in that year. Names of
+    regimes and kinds count only as they are spelt.
+    """
+    quarters = [f"{total(f'IF(calendar_quarter = {n}, income_value, NULL)')} AS q{n}" for n in range(1, 5)]
+    incomes = totals.where(f"calendar_year = {year}").groupBy("ledger_id", "calendar_year")
+    figures = (
+        incomes.agg(*map(F.expr, quarters), F.expr(f"{total('income_value')} AS income_value"))
+        .join(_chosen_regimes(regimes, year), "ledger_id", "left")
+        .join(_entry_sums(entries, year), "ledger_id", "left")
+        .withColumns({name: F.expr(as_total(f"coalesce({name}, 0)")) for name in ("expense_value", "paid_value")})
+        .selectExpr("*", f"{as_total('greatest(income_value - expense_value, 0)')} AS tax_base")
+    )
+    # The part has 4 places and the rate is made whole, so the product is exact before it is rounded.
+    part = as_total("greatest(least(tax_base, bracket.to_value) - bracket.from_value, 0)")
+    due_on_part = f"{as_total(f'round({part} * CAST(bracket.rate * 10000 AS DECIMAL(8,0)))')} * 0.0001"
+    tax = f"aggregate(scale, CAST(0 AS {TOTAL}), (tax, bracket) -> {as_total(f'tax + {due_on_part}')}) AS tax_value"
+    taxed = lookup(sized(figures), _scales(brackets, year), ["regime"], "left").selectExpr("*", tax)
+    return taxed.selectExpr(
+        "ledger_id",
+        "calendar_year",
+        "regime",
+        *[f"q{number}" for number in range(1, 5)],
+        "income_value",
+        "expense_value",
+        "tax_base",
+        "tax_value",
+        "paid_value",
+        f"{as_total('tax_value - paid_value')} AS due_value",
+    )
+
+
+def _chosen_regimes(regimes: DataFrame, year: int) -> DataFrame:
+    """Each ledger's choice with the latest first year up to this one; of several, the last entered."""
+    latest = F.expr("max_by(regime, struct(from_year, choice_id)) AS regime")
+    return regimes.where(f"from_year <= {year}").groupBy("ledger_id").agg(latest)
+
+
+def _entry_sums(entries: DataFrame, year: int) -> DataFrame:
+    once_each = entries.where(f"tax_year = {year}").select("entry_id", "ledger_id", "kind", "amount").distinct()
+    kinds = {"expense_value": "IF(kind = 'expense', amount, NULL)", "paid_value": "IF(kind = 'payment', amount, NULL)"}
+    return once_each.groupBy("ledger_id").agg(*[F.expr(f"{total(amount)} AS {name}") for name, amount in kinds.items()])
+
+
+def _scales(brackets: DataFrame, year: int) -> DataFrame:
+    """Each regime's brackets as the array ``scale``. A bracket that was entered again has its last rate."""
+    return (
+        brackets.where(f"tax_year = {year}")
+        .groupBy("regime", "from_value")
+        .agg(F.expr("max_by(rate, bracket_id) AS rate"))
+        .selectExpr("*", "lead(from_value) OVER (PARTITION BY regime ORDER BY from_value) AS to_value")
+        .groupBy("regime")
+        .agg(F.expr("collect_list(struct(from_value, to_value, rate)) AS scale"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.dates import quarter_columns
 from fxledger.functions.money import MONEY, as_total, product
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import current_versions
 from fxledger.operators.rates import published_dollar_rates
 
@@ -39,14 +39,14 @@ def lookup_rates(lots: DataFrame, rates: DataFrame) -> DataFrame:
     return with_rate(with_rate(lots, rates, "date_id", "income_rate"), rates, "exchange_date_id", "sale_rate")
 
 
-def in_quarters(rows: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS, date_id: str = "date_id") -> DataFrame:
+def in_quarters(rows: DataFrame, calendar: Calendar, date_id: str = "date_id") -> DataFrame:
     """The rows dated in the calendar, with their ``calendar_year`` and ``calendar_quarter``."""
     return rows.where(calendar.holds_key(date_id)).selectExpr(
         *[name for name in rows.columns if name not in QUARTER], *quarter_columns(date_id)
     )
 
 
-def reportable_lots(lots: DataFrame, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def reportable_lots(lots: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:
     """The lots that reports count, those on a rated day of the calendar, with their rates and quarter."""
     return lookup_rates(in_quarters(lots, calendar), rates).where("income_rate IS NOT NULL")
 
@@ -71,7 +71,7 @@ def build_fact_income(history: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def quarter_totals(facts: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def quarter_totals(facts: DataFrame, calendar: Calendar) -> DataFrame:
     """Each ledger's ruble income by calendar quarter; null for a quarter that has only null facts."""
     return (
         in_quarters(facts, calendar)
@@ -80,7 +80,14 @@ def quarter_totals(facts: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) ->
     )
 
 
-def price_from_quotes(history: DataFrame, quotes: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def quarter_overview(facts: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each quarter's ledgers, facts and ruble income; the income is null if all its facts are."""
+    figures = "count(DISTINCT ledger_id) AS ledger_count", "count(*) AS fact_count"
+    income = f"{as_total('sum(income_value)')} AS income_value"
+    return in_quarters(facts, calendar).groupBy(*QUARTER).agg(*map(F.expr, [*figures, income]))
+
+
+def price_from_quotes(history: DataFrame, quotes: DataFrame, calendar: Calendar) -> DataFrame:
     """Price the current versions at the latest dollar quote on or before each day, however old it is."""
     series = published_dollar_rates(quotes, calendar, extend_last=True)
     lots = current_versions(history).where(calendar.holds_key("date_id"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, ENGLISH, RUSSIAN, Calendar
-from fxledger.plans.calendar.store import store_calendar
+from fxledger.operators.calendar import ENGLISH, RUSSIAN, Calendar
+from fxledger.plans.calendar.store import calendar_at, store_calendar
 from fxledger.sources.tables import read_table
 from fxledger.storage.warehouse import Warehouse
 
@@ -22,12 +22,13 @@ def fill_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def extend_calendar(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Extend the Russian calendar, with English names, until it covers every landed income date.
 
     Returns every stored day with its names; ``added`` marks those outside the given calendar.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     warehouse = Warehouse(spark, output_dir)
     store_calendar(warehouse, calendar.first_day, calendar.last_day, RUSSIAN)
     books = read_table(spark, data_dir, "income_book")

@@ -1,14 +1,45 @@
-"""The stored calendar dimension."""
+"""The calendar of a warehouse, which decides what its loads keep and its reports show."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators.calendar import RUSSIAN, Calendar, build_dim_date
-from fxledger.storage.warehouse import Warehouse
+from fxledger.operators.calendar import BOOKKEEPING_YEARS, RUSSIAN, Calendar, build_dim_date
+from fxledger.storage.warehouse import Snapshot, Transaction, Warehouse
 
 CALENDAR_TABLE = "dim_date"
 
+# The first and the last day for which books have been merged into the history.
+CALENDAR_MARK = "history_calendar"
+
+
+def stored_calendar(*snapshots: Snapshot) -> Calendar:
+    """The calendar of the first warehouse that has one; without any, the bookkeeping years.
+
+    It runs from the first to the last day that is in the calendar table or that the history was kept for.
+    """
+    for snapshot in snapshots:
+        days = [date.fromisoformat(day) for day in snapshot.marks.get(CALENDAR_MARK, [])]
+        if not snapshot.is_empty(CALENDAR_TABLE):
+            days += snapshot.read(CALENDAR_TABLE).selectExpr("min(full_date)", "max(full_date)").first()
+        if days:
+            return Calendar(min(days), max(days))
+    return BOOKKEEPING_YEARS
+
+
+def calendar_at(spark: SparkSession, *folders: str | None) -> Calendar:
+    """The :func:`stored_calendar` of the folders that a job writes and reads."""
+    return stored_calendar(*[Warehouse(spark, folder).snapshot() for folder in folders if folder])
+
+
+def record_calendar(transaction: Transaction, calendar: Calendar) -> None:
+    """Note the calendar of a merge. It may only grow: a shorter one would close the lots that it leaves out."""
+    bounds = [str(calendar.first_day), str(calendar.last_day)]
+    first_day, last_day = transaction.marks.get(CALENDAR_MARK, bounds)
+    if bounds[0] > first_day or bounds[1] < last_day:
+        raise ValueError(f"the history is kept for {first_day}/{last_day}; give a calendar that covers these days")
+    transaction.marks[CALENDAR_MARK] = bounds
+
 
 def store_calendar(
     warehouse: Warehouse,

@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import books, history, versions
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.changes import replay_books, stage_changes
 from fxledger.operators.ordering import assign_ids
-from fxledger.plans.history.store import HISTORY
-from fxledger.plans.loads.runs import undo_batches
-from fxledger.plans.loads.steps import BATCHES, LoadOptions, open_load
-from fxledger.plans.workspace import working_copy
+from fxledger.plans.calendar.store import calendar_at
+from fxledger.plans.history.store import BATCHES, HISTORY
+from fxledger.plans.loads import runs
+from fxledger.plans.loads.steps import LoadOptions, open_load
+from fxledger.plans.workspace import guarded_copy, working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES, SCHEMAS
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.audit import RunLog, utc_now
-from fxledger.storage.scratch import materialize, scratch_scope
+from fxledger.storage.scratch import materialize
 from fxledger.storage.warehouse import Warehouse, empty_table
 
-DEFAULT_ROLLBACK_TIME = datetime(2022, 7, 1)
+# How far a rollback goes that is only tried out.
+REHEARSAL_TIME = datetime(2022, 7, 1)
 
 
 def stage_income_lots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Turn every landed receipt into a numbered lot, and log how many have no usable date.
 
     Lots are numbered from 1 within their book and day, in the order of the book's rows. Receipts dated outside
     the calendar are dropped; a sale dated outside it only loses its date.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     landed = read_table(spark, data_dir, "income_book")
     with RunLog(Warehouse(spark, output_dir)).step("stage_lots", source=data_dir) as step:
         receipts, dropped = landed.selectExpr("count(*)", f"count_if({books.is_dropped(calendar)})").first()
@@ -37,33 +40,36 @@ def stage_income_lots(
     return books.stage_lots(landed, calendar)
 
 
-def lot_hash_keys(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def lot_hash_keys(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Give each lot the identity and content GUIDs by which other systems know it.
 
     ``natural_key`` hashes the day and position, and ``version_key`` also the values in cents. Neither covers
     the ledger or the batch, so a lot keeps its keys from book to book.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     keyed = books.with_hash_keys(books.stage_lots(read_table(spark, data_dir, "income_book"), calendar))
     return keyed.select("row_id", "ledger_id", "batch_id", "natural_key", "version_key")
 
 
-def assign_lot_ids(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def assign_lot_ids(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Number the lots of all latest books without gaps, continuing after the highest stored id.
 
     Ids follow ledger, day and book order, so they are the same however the input is split.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
     lots = books.resolve_date_keys(books.latest_books(landed, reread=True), calendar)
     numbered = assign_ids(lots, ["ledger_id", "date_id", "row_id"], "lot_id", after=history.last_version_id(stored))
     return numbered.select("row_id", "ledger_id", "lot_id")
 
 
-def stage_income_changes(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def stage_income_changes(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Show the versions that merging the latest books would insert and close, without merging.
 
     The ``action`` is insert_new, insert_changed, close_changed or close_deleted. Inserts show the book's
     values, and closures those of the version that would end.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
     receipts = books.resolve_date_keys(books.latest_books(landed, reread=True), calendar)
     changes = materialize(stage_changes(receipts, stored))
@@ -77,7 +83,7 @@ def stage_income_changes(spark: SparkSession, data_dir: str, calendar: Calendar
 
 
 def merge_partial_books(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Merge books that speak only for their own dates, comparing all four decimals; return what is current.
 
@@ -95,27 +101,47 @@ def merge_partial_books(
 
 
 def backfill_income_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    apply: bool = False,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Write a new history from all landed books of every ledger, in one pass.
 
-    The result equals loading the books one by one into an empty warehouse. Returns every version.
+    The result equals loading the books one by one into an empty warehouse. A named warehouse loses its history to
+    the new one, and so is changed only with ``apply``. Returns every version.
     """
-    receipts = books.resolve_date_keys(read_table(spark, data_dir, "income_book"), calendar)
-    with scratch_scope(), Warehouse(spark, output_dir).transaction() as transaction:
-        changes = materialize(replay_books(receipts, empty_table(spark, SCHEMAS[HISTORY])))
-        transaction.replace(HISTORY, history.new_versions(changes, after=0, now=utc_now()))
-    return transaction.read(HISTORY).select(*LOT_KEY, "batch_id", "end_batch_id", *LOT_VALUES)
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
+    landed = read_table(spark, data_dir, "income_book")
+    if target := guarded_copy(spark, data_dir, output_dir, apply)[1]:
+        rebuilt = runs.replace_history(target, landed, calendar)
+    else:
+        changes = replay_books(books.resolve_date_keys(landed, calendar), empty_table(spark, SCHEMAS[HISTORY]))
+        rebuilt = history.new_versions(materialize(changes), after=0, now=utc_now())
+    return rebuilt.select(*LOT_KEY, "batch_id", "end_batch_id", *LOT_VALUES)
 
 
 def roll_back_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: datetime = DEFAULT_ROLLBACK_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    apply: bool = False,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Restore the history to the last batch created before a given time, marking what is reopened.
 
-    Later versions are removed and later closures undone. Without such a batch the history becomes empty.
+    Later versions are removed and later closures undone. Without such a batch the history becomes empty. A named
+    warehouse is changed, facts included, only with ``apply``, and only to a time that the caller gives.
     """
-    restored = undo_batches(working_copy(spark, data_dir, output_dir, HISTORY, BATCHES), before)
+    if apply and not before:
+        raise ValueError("give the time before which batches are kept")
+    before = before or REHEARSAL_TIME
+    tables, target = guarded_copy(spark, data_dir, output_dir, apply, HISTORY, BATCHES)
+    if target:
+        restored = runs.undo_batches(target, before)
+    else:
+        restored = history.roll_back(tables.read(HISTORY), runs.restore_point(tables, before))
     return restored.select("version_id", *LOT_KEY, "batch_id", "end_batch_id", "changed_at", "reopened")
 
 

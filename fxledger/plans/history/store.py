@@ -1,52 +1,125 @@
-"""Writing change sets to the stored history. They are read several times, so they should be written tables."""
+"""The one way by which books enter the stored history, whether a load or a stream brings them."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from fxledger.concurrency import side_by_side
+from fxledger.functions.literals import literal
+from fxledger.operators.books import BOOK_KEY, judge_books, resolve_date_keys
 from fxledger.operators.calendar import Calendar
-from fxledger.operators.history import close_versions, last_version_id, new_versions
-from fxledger.storage.warehouse import Transaction
+from fxledger.operators.combine import lookup
+from fxledger.operators.history import IS_INSERT, close_versions, new_versions
+from fxledger.plans.calendar.store import record_calendar
+from fxledger.schemas import SCHEMAS
+from fxledger.storage.audit import logger
+from fxledger.storage.files import Counts
+from fxledger.storage.scratch import materialize_counting
+from fxledger.storage.warehouse import Snapshot, Transaction
 
 HISTORY = "income_history"
+BATCHES = "load_batches"
 
-# The last book of each ledger that the book stream has merged.
+# Every book that was merged: the batch that brought it, and the one that stamped its changes.
 MERGED_BOOKS = "merged_books"
 
-_CALENDAR_MARK = "history_calendar"
-_IS_CLOSED = "end_batch_id IS NOT NULL"
+# The rows of books that came after a newer one of their ledger. The mark of this name counts the books.
+LATE_BOOKS = "late_books"
 
+# Takes receipts and stored versions, and returns a change set.
+Comparison = Callable[[DataFrame, DataFrame], DataFrame]
 
-def record_calendar(transaction: Transaction, calendar: Calendar) -> None:
-    """Note the calendar of a merge. It may only grow: a shorter one would close the lots that it leaves out."""
-    bounds = [str(calendar.first_day), str(calendar.last_day)]
-    first_day, last_day = transaction.marks.get(_CALENDAR_MARK, bounds)
-    if bounds[0] > first_day or bounds[1] < last_day:
-        raise ValueError(f"the history is kept for {first_day}/{last_day}; give a calendar that covers these days")
-    transaction.marks[_CALENDAR_MARK] = bounds
 
+def _highest(snapshot: Snapshot, table: str, column: str) -> int | None:
+    if snapshot.is_empty(table):
+        return None
+    top = snapshot.read(table).select(column).orderBy(column, ascending=False).first()
+    return top[0] if top else None
 
-def merge_changes(transaction: Transaction, changes: DataFrame, now: datetime) -> int:
-    """Apply a batch's changes by rewriting the current versions; return the number closed.
 
-    Versions that earlier loads closed are archived, and no later load rewrites them. So the cost of a load
-    follows the size of the books, not the age of the history.
+def latest_batch_id(snapshot: Snapshot) -> int | None:
+    """The highest registered batch id, if there is any."""
+    return _highest(snapshot, BATCHES, "batch_id")
+
+
+def next_batch_id(snapshot: Snapshot) -> int:
+    """An id above all registered batches, and above all that have stamped the history without being registered."""
+    used = [latest_batch_id(snapshot), _highest(snapshot, MERGED_BOOKS, "merged_in")]
+    return max((batch_id for batch_id in used if batch_id is not None), default=0) + 1
+
+
+def merge_books(
+    transaction: Transaction,
+    rows: DataFrame,
+    calendar: Calendar,
+    compare: Comparison,
+    now: datetime,
+    batch_id: int | None = None,
+    again: bool = False,
+) -> Counts:
+    """Merge a written table of whole books; count the versions ``inserted`` and ``closed``, and the ``late_books``.
+
+    Changes are stamped with ``batch_id``, or else with their book's own. No book is merged over a newer one: if it was
+    merged before it is skipped, and otherwise it goes to quarantine. With ``again``, a ledger's current book is
+    compared once more, which picks up a longer calendar or a correction under the same number.
     """
-    last_id = last_version_id(transaction.read(HISTORY))
-    versions = transaction.take_out(HISTORY)
-    rewritten, _, _ = side_by_side(
+    record_calendar(transaction, calendar)
+    transaction.create(HISTORY, SCHEMAS[HISTORY])
+    stamp = "batch_id" if batch_id is None else literal(batch_id)
+    receipts = resolve_date_keys(rows, calendar).selectExpr("*", f"{stamp} AS merged_in")
+    books, late = receipts.select(*BOOK_KEY, "merged_in").distinct(), 0
+
+    if not transaction.is_empty(MERGED_BOOKS):
+        is_due = "standing IN ('new', 'current')" if again else "standing = 'new'"
+        merged = transaction.read(MERGED_BOOKS).join(books, "ledger_id", "left_semi")
+        judged, found = materialize_counting(judge_books(books, merged), due=is_due, late="standing = 'late'")
+        late = _quarantine(transaction, rows, judged.where("standing = 'late'")) if found["late"] else 0
+        if not found["due"]:
+            return {"inserted": 0, "closed": 0, LATE_BOOKS: late}
+        books = judged.where(is_due).drop("standing")
+        receipts = lookup(receipts.drop("merged_in"), books, BOOK_KEY)
+
+    def stage() -> tuple[DataFrame, Counts]:
+        stamped = receipts.selectExpr("* EXCEPT (batch_id, merged_in)", "merged_in AS batch_id")
+        versions = transaction.read_around(HISTORY, books.select("ledger_id"))
+        return materialize_counting(compare(stamped, versions), changes="true", inserted=IS_INSERT)
+
+    (changes, staged), last_id, _ = side_by_side(
         transaction.spark,
-        lambda: transaction.append(HISTORY, close_versions(versions, changes, now), count={"closed": _IS_CLOSED}),
-        lambda: transaction.append(HISTORY, new_versions(changes, last_id, now)),
-        lambda: transaction.append(HISTORY, versions.where(_IS_CLOSED), archive=True),
+        stage,
+        lambda: highest_version_id(transaction),
+        lambda: transaction.append(MERGED_BOOKS, books),
     )
-    return rewritten["closed"]
+    closed = _apply_changes(transaction, changes, last_id, now) if staged["changes"] else 0
+    transaction.tables[HISTORY] = replace(transaction.tables[HISTORY], last_id=last_id + staged["inserted"])
+    return {"inserted": staged["inserted"], "closed": closed, LATE_BOOKS: late}
+
+
+def highest_version_id(snapshot: Snapshot) -> int:
+    """The id after which new versions are numbered. A merge notes it in its commit, which spares the next a scan."""
+    noted = snapshot.tables[HISTORY].last_id
+    return (_highest(snapshot, HISTORY, "version_id") or 0) if noted is None else noted
+
+
+def _apply_changes(transaction: Transaction, changes: DataFrame, last_id: int, now: datetime) -> int:
+    """Rewrite the buckets of the changed ledgers, in one pass; return the number of versions closed."""
+    inserted = new_versions(changes, last_id, now)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return close_versions(stored, changes, now).unionByName(inserted, allowMissingColumns=True)
+
+    ledgers = changes.select("ledger_id")
+    return transaction.rewrite(HISTORY, merge, ledgers, {"closed": "just_closed"}, inserted.columns)["closed"]
 
 
-def upsert_changes(transaction: Transaction, changes: DataFrame, now: datetime) -> None:
-    """Apply a few books' changes, writing only the versions that they close and insert."""
-    history = transaction.read(HISTORY)
-    closed = close_versions(history, changes, now).where(_IS_CLOSED)
-    inserted = new_versions(changes, last_version_id(history), now)
-    transaction.upsert(HISTORY, closed.unionByName(inserted), ["version_id"])
+def _quarantine(transaction: Transaction, rows: DataFrame, late: DataFrame) -> int:
+    """Set aside the rows of late books, once each, and return the number of those books."""
+    known = transaction.read_or_empty(LATE_BOOKS, rows).select(*BOOK_KEY).distinct()
+    unknown, found = materialize_counting(late.join(known, list(BOOK_KEY), "left_anti"), books="true")
+    if found["books"]:
+        transaction.append(LATE_BOOKS, lookup(rows, unknown, BOOK_KEY, "left_semi").select(rows.columns))
+        transaction.marks[LATE_BOOKS] = transaction.marks.get(LATE_BOOKS, 0) + found["books"]
+        logger.warning("%d books came after a newer one of their ledger; see the table %s", found["books"], LATE_BOOKS)
+    return found["books"]

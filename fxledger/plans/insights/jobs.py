@@ -8,27 +8,30 @@ from fxledger.models.bank_rates import predict_bank_rates
 from fxledger.models.income_forecast import forecast_next_quarter
 from fxledger.models.sale_likelihood import sale_probabilities
 from fxledger.operators import estimates
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.similarity import similar_pairs
+from fxledger.plans.calendar.store import calendar_at
 from fxledger.sources.tables import read_table, read_tables
 
 # Models learn from the days before this one and are tried on the rest.
 DEFAULT_CUTOFF = date(2022, 1, 1)
 
 
-def approx_income_quantiles(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def approx_income_quantiles(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Estimate each quarter's median receipt and its 90th and 99th percentiles.
 
     Each estimate is an amount that occurs, and its rank is off by well under a thousandth of the lots.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return estimates.amount_quantiles(read_table(spark, data_dir, "income_history"), calendar)
 
 
-def approx_distinct_receipts(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def approx_distinct_receipts(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Estimate the distinct ledgers and receipts in the landed books, which repeat with every batch.
 
     There is a row per month, per year and for all time. The standard error is below one percent.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return estimates.distinct_receipt_estimates(read_table(spark, data_dir, "income_book"), calendar)
 
 
@@ -40,40 +43,44 @@ def similar_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_pairs(read_table(spark, data_dir, "income_history"))
 
 
-def audit_sample_lots(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def audit_sample_lots(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Pick the lots that hold every 100,000th dollar of each year, for an auditor to check.
 
     A lot's chance thus grows with its amount, and the sample is the same on every run. ``hits`` counts the
     sampled dollars in a lot.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return estimates.monetary_unit_sample(read_table(spark, data_dir, "income_history"), calendar=calendar)
 
 
 def forecast_quarter_income(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar | None = None
 ) -> DataFrame:
     """Forecast each ledger's dollars for the quarter from the cutoff, beside what really came in.
 
     Only lots before the cutoff are learned from. ``previous_usd`` is the naive forecast to compare with.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return forecast_next_quarter(read_table(spark, data_dir, "income_history"), cutoff, calendar)
 
 
 def predict_lot_sale(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar | None = None
 ) -> DataFrame:
     """Rate how likely each lot from the cutoff on was sold; a likely lot without a sale may lack an entry.
 
     The probability follows from the ledger's habits before the cutoff, never from the lot's own sale columns.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return sale_probabilities(read_table(spark, data_dir, "income_history"), cutoff, calendar)
 
 
 def impute_bank_rates(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar | None = None
 ) -> DataFrame:
     """Predict the bank's rate for sales that lack one, and for recent sales to check what was typed.
 
     It is the official rate times the ratio that the ledger usually got before the cutoff.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return predict_bank_rates(*read_tables(spark, data_dir, "income_history", "daily_rates"), cutoff, calendar)

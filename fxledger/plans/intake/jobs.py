@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fxledger.functions.catalog import register_functions
 from fxledger.operators import book_checks
 from fxledger.operators.books import book_lines, latest_books
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
+from fxledger.plans.calendar.store import calendar_at
 from fxledger.plans.intake.landing import load_sheets, load_workbooks
 from fxledger.sources.sheets import bad_cells
 from fxledger.sources.tables import read_table, read_tables, spread
@@ -71,11 +72,12 @@ def diff_books_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_checks.content_differences(read_table(spark, data_dir, "income_book"))
 
 
-def reconcile_book_to_report(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def reconcile_book_to_report(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Explain the gap between each latest book and its report: rows priced, and rows lost by cause.
 
     Every row is counted under exactly one ``fate``: no_date, outside_calendar, no_rate, no_amount or priced.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return book_checks.row_fates(*read_tables(spark, data_dir, "income_book", "daily_rates"), calendar)
 
 

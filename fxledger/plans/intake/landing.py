@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.concurrency import side_by_side
+from fxledger.functions.literals import literal
 from fxledger.operators.combine import lookup, sized
+from fxledger.plans.history.store import next_batch_id
+from fxledger.plans.strays import without_strays
 from fxledger.schemas import BOOK_CELLS
 from fxledger.sources.sheets import conform_income_book, rejected_sheets
 from fxledger.sources.tables import spread
@@ -63,17 +66,25 @@ def landed_workbooks(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(BOOK_ROWS).join(snapshot.read(BOOK_INDEX), _FILE_KEY, "left_semi").select(*_ROW_COLUMNS)
 
 
-def as_income_book(rows: DataFrame) -> DataFrame:
-    """Landed workbook or sheet rows, one book per ledger, as the books that a load takes."""
-    return rows.selectExpr("bigint(row_no) AS row_id", "ledger_id", "1L AS batch_id", *BOOK_CELLS)
+def as_income_book(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Landed workbook or sheet rows, one book per ledger, as the books that the given batch brings."""
+    return rows.selectExpr("bigint(row_no) AS row_id", "ledger_id", f"{literal(batch_id)} AS batch_id", *BOOK_CELLS)
+
+
+def workbook_books(snapshot: Snapshot) -> DataFrame:
+    """The landed workbooks as the books of the next load."""
+    return as_income_book(landed_workbooks(snapshot), next_batch_id(snapshot))
 
 
 def load_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Land a table or a folder of workbooks and return all landed books."""
+    """Land a table or a folder of workbooks and return all landed books. A folder's stray files go to quarantine."""
     is_folder = isinstance(workbooks, str)
     with RunLog(warehouse).step("load_workbooks", source=workbooks if is_folder else "table", sheet=sheet) as step:
-        files = read_income_workbooks(warehouse.spark, workbooks) if is_folder else spread(workbooks, "file_id")
         with scratch_scope(), warehouse.transaction() as transaction:
+            if is_folder:
+                files = without_strays(transaction, read_income_workbooks(warehouse.spark, workbooks), _FILE_KEY)
+            else:
+                files = spread(workbooks, "file_id")
             counts = land_workbooks(transaction, files, sheet)
         step.row_count, step.info = counts["rows"], describe(counts)
     return landed_workbooks(transaction)
@@ -98,4 +109,5 @@ def submitted_books(snapshot: Snapshot) -> DataFrame:
     last_sheets = sheets.groupBy("ledger_id").agg(F.expr("max(sheet_id) AS sheet_id"))
     wanted = last_sheets.join(snapshot.read(BOOK_INDEX), "ledger_id", "left_anti")
     from_sheets = lookup(sheets, sized(wanted), ["ledger_id", "sheet_id"], "left_semi")
-    return as_income_book(landed_workbooks(snapshot)).unionByName(as_income_book(from_sheets))
+    batch_id = next_batch_id(snapshot)
+    return as_income_book(landed_workbooks(snapshot), batch_id).unionByName(as_income_book(from_sheets, batch_id))

@@ -1,30 +1,35 @@
 """Warehouse load jobs."""
 
 from contextlib import suppress
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.functions.money import MONEY
 from fxledger.operators import rates
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import last_version_id
 from fxledger.operators.spans import span_days
-from fxledger.operators.valuation import quarter_totals
-from fxledger.plans.history.store import HISTORY
+from fxledger.operators.valuation import LEDGER_QUARTER
+from fxledger.plans.calendar.store import store_calendar, stored_calendar
+from fxledger.plans.history.store import BATCHES, HISTORY, latest_batch_id
 from fxledger.plans.intake.landing import load_sheets, load_workbooks, submitted_books
 from fxledger.plans.loads import runs
-from fxledger.plans.loads.steps import BATCHES, PERIODS, RATES, LoadOptions, open_load
+from fxledger.plans.loads.facts import RATES
+from fxledger.plans.loads.steps import PERIODS, LoadOptions, open_load
 from fxledger.plans.rates.landing import LANDED_QUOTES
+from fxledger.plans.views import create_views
 from fxledger.plans.workspace import working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES
+from fxledger.sources.rate_feed import recorded_attempts
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.audit import last_run
 from fxledger.storage.warehouse import Warehouse
 
 
 def extract_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Start a batch: land the latest books and fetch quotes for the months that lack rates.
 
@@ -43,7 +48,7 @@ def extract_batch(
 
 
 def transform_daily_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Refill the months in which the books lack rates, and return the rate table with each day's fate.
 
@@ -54,14 +59,14 @@ def transform_daily_rates(
     books, quotes = read_tables(spark, data_dir, "income_book", "rate_quotes")
     before = warehouse.read(RATES)
     with open_load(warehouse, "transform_rates", options=LoadOptions(calendar)) as load:
-        batch_id = load.latest_batch()
+        batch_id = latest_batch_id(load.transaction)
         load.fetch_quotes(quotes, batch_id, books)
         load.merge_rates(batch_id)
     return rates.rate_actions(before, warehouse.read(RATES))
 
 
 def transform_income_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Merge each ledger's latest book into the history, and return every version with the new ones marked.
 
@@ -88,7 +93,7 @@ def fill_fact_income(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def run_warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Run one whole incremental load and return each ledger's quarter totals.
 
@@ -101,7 +106,7 @@ def run_warehouse_load(
 
 
 def audit_warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Run one whole incremental load and return its audit log.
 
@@ -114,7 +119,7 @@ def audit_warehouse_load(
 
 
 def resume_warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Rehearse recovery: load all landed batches in order, stop the last one halfway, and restart.
 
@@ -131,7 +136,7 @@ def resume_warehouse_load(
 
 
 def bootstrap_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Build a new warehouse from Excel uploads and recorded feed answers, and return its quarter totals.
 
@@ -142,7 +147,7 @@ def bootstrap_warehouse(
 
 
 def onboard_new_ledgers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Bring workbooks and text sheets into a running warehouse, stage by stage; return all quarter totals.
 
@@ -154,4 +159,42 @@ def onboard_new_ledgers(
     load_sheets(warehouse, sheets)
     runs.run_extract(warehouse, submitted_books(warehouse.snapshot()), quotes, options=LoadOptions(calendar))
     runs.run_transform(warehouse, options=LoadOptions(calendar))
-    return quarter_totals(runs.rebuild_facts(warehouse), calendar)
+    runs.rebuild_facts(warehouse)
+    return runs.published_totals(warehouse)
+
+
+def _load_from_answers(warehouse: Warehouse, data_dir: str) -> Column:
+    books, answers = read_tables(warehouse.spark, data_dir, "income_book", "feed_answers")
+    attempts = {number: runs.quotes_from_feed(feed, date.max) for number, feed in recorded_attempts(answers).items()}
+    return F.lit(runs.load_with_retries(warehouse, books, attempts)).cast("int").alias("attempt")
+
+
+def load_from_rate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run a whole load against the recorded feed, trying again until it answers every window.
+
+    Returns each ledger's quarter totals with the ``attempt`` that succeeded. If none did, that is null, and the totals
+    are those of the unchanged history and rates.
+    """
+    warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
+    attempt = _load_from_answers(warehouse, data_dir)
+    return runs.published_totals(warehouse).select("*", attempt)
+
+
+def open_calendar_years(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_year: int = 2018, last_year: int = 2023
+) -> DataFrame:
+    """Load, extend the stored calendar by further years, load again, and set the quarter totals side by side.
+
+    The second load turns the receipts of the added years into lots, resolves the sales dated in them and fetches their
+    rates. Both go as in :func:`load_from_rate_feed`; ``attempt`` is that of the second. SQL users then find the added
+    years in the view ``quarter_income``.
+    """
+    warehouse = working_copy(spark, data_dir, output_dir, BATCHES, RATES, HISTORY)
+    totals = []
+    for calendar in (stored_calendar(warehouse.snapshot()), Calendar.of_years(first_year, last_year)):
+        store_calendar(warehouse, calendar.first_day, calendar.last_day)
+        attempt = _load_from_answers(warehouse, data_dir)
+        totals.append(runs.published_totals(warehouse))
+    create_views(warehouse)
+    before = totals[0].withColumnRenamed("income_value", "before_value")
+    return before.join(totals[1], list(LEDGER_QUARTER), "full").select("*", attempt)

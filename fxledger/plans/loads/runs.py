@@ -1,6 +1,7 @@
 """Entry points that load a warehouse. Each publishes all of its tables or none."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,19 @@ from fxledger.concurrency import side_by_side
 from fxledger.functions.dates import date_key
 from fxledger.functions.literals import literal
 from fxledger.functions.money import TOTAL, as_total
+from fxledger.operators.calendar import Calendar
+from fxledger.operators.changes import replay_books
 from fxledger.operators.history import roll_back
 from fxledger.operators.valuation import QUARTER, in_quarters, quarter_totals
-from fxledger.plans.history.store import HISTORY, MERGED_BOOKS
-from fxledger.plans.loads.steps import BATCHES, FACTS, Load, LoadOptions, QuoteSource, open_load
+from fxledger.plans.calendar.store import stored_calendar
+from fxledger.plans.history.store import BATCHES, HISTORY, MERGED_BOOKS, latest_batch_id, merge_books, next_batch_id
+from fxledger.plans.loads.facts import FACTS, refresh_facts
+from fxledger.plans.loads.steps import Load, LoadOptions, QuoteSource, open_load
 from fxledger.sources.rate_feed import Feed, fetch_quotes
 from fxledger.sources.workbooks import DEFAULT_SHEET
-from fxledger.storage.warehouse import Warehouse
+from fxledger.storage.audit import utc_now
+from fxledger.storage.scratch import scratch_scope
+from fxledger.storage.warehouse import Snapshot, Warehouse
 
 BATCH_TOTALS = "batch_totals"
 BATCH_TOTALS_SCHEMA = (
@@ -29,6 +36,10 @@ class LoadStopped(Exception):
     """A load was told to stop before it was published."""
 
 
+class FeedError(RuntimeError):
+    """The rate feed gave no usable answer for a window that a load needs."""
+
+
 def quotes_from_feed(feed: Feed, today: date) -> QuoteSource:
     """A quote source that asks a feed for each period up to today. A failed fetch fails the load."""
 
@@ -41,7 +52,7 @@ def quotes_from_feed(feed: Feed, today: date) -> QuoteSource:
         )
         quotes, failures = fetch_quotes(ranges, feed)
         if failure := failures.first():
-            raise RuntimeError(f"no quotes for the period from {failure.request_id}: {failure.reason}")
+            raise FeedError(f"no quotes for the period from {failure.request_id}: {failure.reason}")
         return quotes
 
     return fetch
@@ -56,7 +67,7 @@ def run_extract(
 ) -> int:
     """Register a batch, land the books and the quotes that they lack; return the batch id."""
     with open_load(warehouse, "extract", now, options) as load:
-        batch_id = load.next_batch()
+        batch_id = next_batch_id(load.transaction)
         side_by_side(
             warehouse.spark,
             lambda: load.land_books(books),
@@ -69,7 +80,7 @@ def run_extract(
 def run_transform(warehouse: Warehouse, now: datetime | None = None, options: LoadOptions = LoadOptions()) -> None:
     """Merge what the last extract landed into the rates and the history."""
     with open_load(warehouse, "transform", now, options) as load:
-        batch_id = load.latest_batch()
+        batch_id = latest_batch_id(load.transaction)
         load.merge_rates(batch_id)
         load.merge_history(batch_id)
 
@@ -102,9 +113,35 @@ def run_load(
 ) -> DataFrame:
     """Extract, transform and rebuild the facts as one new batch; return the stored facts' quarter totals."""
     with open_load(warehouse, "load", now, options) as load:
-        _merge_batch(load, books, quotes, load.next_batch())
+        _merge_batch(load, books, quotes, next_batch_id(load.transaction))
         load.fill_facts()
-    return quarter_totals(load.transaction.read(FACTS), options.calendar)
+    return quarter_totals(load.transaction.read(FACTS), load.options.calendar)
+
+
+def load_with_retries(warehouse: Warehouse, books: DataFrame, attempts: Mapping[int, QuoteSource]) -> int | None:
+    """Try the load with each source of quotes in turn; return the attempt that succeeded, if one did.
+
+    A failed attempt publishes nothing but its log. If all fail, the facts are rebuilt from what is stored.
+    """
+    for attempt, quotes in attempts.items():
+        with suppress(FeedError):
+            with open_load(warehouse, "load") as load:
+                batch_id = next_batch_id(load.transaction)
+                # The feed comes first, so that a failure wastes no merge.
+                load.fetch_quotes(quotes, batch_id, books)
+                load.register_batch(batch_id)
+                load.land_books(books)
+                side_by_side(warehouse.spark, lambda: load.merge_rates(batch_id), lambda: load.merge_history(batch_id))
+                load.fill_facts()
+            return attempt
+    rebuild_facts(warehouse)
+    return None
+
+
+def published_totals(warehouse: Warehouse) -> DataFrame:
+    """Each ledger's quarter totals, from the facts and the calendar as they are published now."""
+    snapshot = warehouse.snapshot()
+    return quarter_totals(snapshot.read(FACTS), stored_calendar(snapshot))
 
 
 def catch_up(
@@ -145,29 +182,39 @@ def _batch_totals(load: Load, batch_id: int) -> DataFrame:
     )
 
 
+def restore_point(snapshot: Snapshot, before: datetime) -> int | None:
+    """The last batch created before a time, if there is one."""
+    return snapshot.read(BATCHES).where(f"created_at < {literal(before)}").selectExpr("max(batch_id)").first()[0]
+
+
 def undo_batches(warehouse: Warehouse, before: datetime) -> DataFrame:
-    """Restore the history to the last batch created before a time; return it with the column ``reopened``.
+    """Restore the history and its facts to the last batch before a time; return it with the column ``reopened``.
 
     Later batches no longer count as merged, so that :func:`catch_up` or the book stream can take them again.
     """
     with warehouse.transaction() as transaction:
-        earlier = transaction.read(BATCHES).where(f"created_at < {literal(before)}")
-        restore_point = earlier.selectExpr("max(batch_id)").first()[0]
-        last_kept = f"bigint({literal(restore_point)})"
-        restored = roll_back(transaction.read(HISTORY), restore_point)
-
-        tables = {HISTORY: restored.drop("reopened")}
-        if transaction.has(BATCH_TOTALS):
-            tables[BATCH_TOTALS] = transaction.read(BATCH_TOTALS).where(f"batch_id <= {last_kept}")
-        if transaction.has(MERGED_BOOKS):
-            merged = transaction.read(MERGED_BOOKS).where(f"{last_kept} IS NOT NULL")
-            tables[MERGED_BOOKS] = merged.selectExpr("ledger_id", f"least(last_batch_id, {last_kept}) AS last_batch_id")
-        transaction.replace_all(tables)
-        finished = [] if restore_point is None else transaction.marks.get(FINISHED_BATCHES, [])
-        transaction.marks[FINISHED_BATCHES] = [batch_id for batch_id in finished if batch_id <= restore_point]
+        point = restore_point(transaction, before)
+        restored = roll_back(transaction.read(HISTORY), point)
+        transaction.rewrite(HISTORY, lambda _: restored.drop("reopened"))
+        refresh_facts(transaction)
+        for table, stamp in ((BATCH_TOTALS, "batch_id"), (MERGED_BOOKS, "merged_in")):
+            if transaction.has(table):
+                transaction.replace(table, transaction.read(table).where(f"{stamp} <= {literal(point)}"))
+        finished = [] if point is None else transaction.marks.get(FINISHED_BATCHES, [])
+        transaction.marks[FINISHED_BATCHES] = [batch_id for batch_id in finished if batch_id <= point]
     return restored
 
 
+def replace_history(warehouse: Warehouse, books: DataFrame, calendar: Calendar) -> DataFrame:
+    """Discard the history, and publish and return the one that all the given books make, with its facts."""
+    with scratch_scope(), warehouse.transaction() as transaction:
+        for table in (HISTORY, MERGED_BOOKS):
+            transaction.tables.pop(table, None)
+        merge_books(transaction, books, calendar, replay_books, utc_now())
+        refresh_facts(transaction)
+    return transaction.read(HISTORY)
+
+
 def bootstrap(
     warehouse: Warehouse,
     workbooks: DataFrame,
@@ -188,4 +235,4 @@ def bootstrap(
         )
         _merge_batch(load, books, quotes, batch_id=1)
         load.fill_facts()
-    return quarter_totals(load.transaction.read(FACTS), options.calendar)
+    return quarter_totals(load.transaction.read(FACTS), load.options.calendar)

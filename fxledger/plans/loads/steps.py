@@ -2,36 +2,33 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fxledger.concurrency import side_by_side
-from fxledger.functions.dates import key_year
 from fxledger.functions.literals import literal
 from fxledger.operators import history, rates
-from fxledger.operators.books import CENTS, is_dropped, latest_books, resolve_date_keys
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar, build_dim_date
+from fxledger.operators.books import CENTS, is_dropped, latest_books
+from fxledger.operators.calendar import Calendar, build_dim_date
 from fxledger.operators.changes import DeleteScope, stage_changes
 from fxledger.operators.coverage import PERIOD_KEYS, shared_periods
-from fxledger.operators.valuation import build_fact_income
-from fxledger.plans.calendar.store import CALENDAR_TABLE
-from fxledger.plans.history.store import HISTORY, merge_changes, record_calendar
-from fxledger.plans.intake.landing import as_income_book, land_workbooks, landed_workbooks
+from fxledger.plans.calendar.store import CALENDAR_TABLE, stored_calendar
+from fxledger.plans.history.store import BATCHES, HISTORY, merge_books
+from fxledger.plans.intake.landing import land_workbooks, workbook_books
+from fxledger.plans.loads.facts import FACTS, RATES, write_facts
 from fxledger.plans.rates.landing import LANDED_QUOTES, accept_payloads, land_quotes
 from fxledger.schemas import FACT_SCHEMA, SCHEMAS
 from fxledger.sources.rate_xml import quote_rows
 from fxledger.sources.tables import spread
-from fxledger.storage.audit import RunLog, describe, utc_now
-from fxledger.storage.scratch import materialize_counting, scratch_scope
+from fxledger.storage.audit import RunLog, describe, logger, utc_now
+from fxledger.storage.scratch import scratch_scope
 from fxledger.storage.warehouse import Transaction, Warehouse, empty_table, local_rows
 
-BATCHES = "load_batches"
 LANDED_BOOKS = "landed_books"
 PERIODS = "rate_periods"
-RATES = "daily_rates"
-FACTS = "fact_income"
 
 # A table of quotes, or a function that fetches those of the given ``first_day`` to ``last_day`` spans.
 QuoteSource = DataFrame | Callable[[DataFrame], DataFrame]
@@ -42,13 +39,14 @@ class LoadOptions:
     """Accounting rules of a load.
 
     Attributes:
+        calendar: The days that are kept; by default the warehouse's own.
         cover_exchange_dates: Fetch rates for the days of sales too, not only between the days of receipts.
         extend_last: Carry the last quote to the end of its period, so that the newest income is priced.
         compare_scale: The decimal places at which an edited amount makes a new version.
         delete_scope: Whether a book closes all its ledger's vanished lots, or those within its own dates.
     """
 
-    calendar: Calendar = BOOKKEEPING_YEARS
+    calendar: Calendar | None = None
     cover_exchange_dates: bool = False
     extend_last: bool = False
     compare_scale: int = CENTS
@@ -64,16 +62,6 @@ class Load:
     now: datetime
     options: LoadOptions
 
-    def latest_batch(self) -> int | None:
-        """The highest registered batch id, if there is any."""
-        latest = self.transaction.read(BATCHES).orderBy("batch_id", ascending=False).first()
-        return latest.batch_id if latest else None
-
-    def next_batch(self) -> int:
-        """The id for a new batch."""
-        latest = self.latest_batch()
-        return 1 if latest is None else latest + 1
-
     def register_batch(self, batch_id: int) -> None:
         """Add the batch, with this load's day and time, unless it is registered already."""
         batch = {"batch_id": batch_id, "date_id": int(f"{self.now:%Y%m%d}"), "created_at": self.now}
@@ -91,7 +79,7 @@ class Load:
         with self.log.step("read_workbooks", sheet=sheet) as step:
             counts = land_workbooks(self.transaction, spread(workbooks, "file_id"), sheet)
             step.row_count, step.info = counts["rows"], describe(counts)
-        return as_income_book(landed_workbooks(self.transaction))
+        return workbook_books(self.transaction)
 
     def read_answers(self, payloads: DataFrame) -> DataFrame:
         """The dollar quotes in recorded feed answers; faulty answers go to quarantine."""
@@ -99,11 +87,16 @@ class Load:
             return quote_rows(accept_payloads(self.transaction, payloads.where(rates.IS_DOLLAR)))
 
     def land_books(self, books: DataFrame) -> None:
-        """Replace the landed books by each ledger's latest."""
+        """Replace the landed books by each ledger's latest, and warn of receipts that the calendar leaves out."""
+        calendar = self.options.calendar
         with self.log.step("land_books", table=LANDED_BOOKS) as step:
-            dropped = is_dropped(self.options.calendar)
-            counts = self.transaction.replace(LANDED_BOOKS, latest_books(books), count={"dropped": dropped})
+            lost = {"dropped": is_dropped(calendar), "outside": f"NOT {calendar.holds('income_date')}"}
+            counts = self.transaction.replace(LANDED_BOOKS, latest_books(books), count=lost)
             step.row_count, step.dropped_count = counts["rows"], counts["dropped"]
+            step.info = describe({"outside_calendar": counts["outside"]})
+        if counts["outside"]:
+            message = "%d receipts lie outside the calendar %s/%s and are not loaded; extend it to keep them"
+            logger.warning(message, counts["outside"], calendar.first_day, calendar.last_day)
 
     def fetch_quotes(self, quotes: QuoteSource, batch_id: int | None, books: DataFrame | None = None) -> None:
         """Plan the months in which the landed books, or the given ones, lack rates, and land their quotes."""
@@ -143,41 +136,16 @@ class Load:
         transaction, options = self.transaction, self.options
         scale, scope = options.compare_scale, options.delete_scope
         with self.log.step("merge_history", batch_id=batch_id, compare_scale=scale, delete_scope=scope) as step:
-            record_calendar(transaction, options.calendar)
-            receipts = resolve_date_keys(transaction.read(LANDED_BOOKS), options.calendar)
-            if batch_id is not None:
-                receipts = receipts.selectExpr("* EXCEPT (batch_id)", f"{literal(batch_id)} AS batch_id")
-            changes, staged = materialize_counting(
-                stage_changes(receipts, transaction.read(HISTORY), scale, scope),
-                changes="true",
-                inserted=history.IS_INSERT,
-            )
-            closed = merge_changes(transaction, changes, self.now) if staged["changes"] else 0
-            step.row_count, step.dropped_count = staged["inserted"] + closed, 0
-            step.info = describe({"inserted": staged["inserted"], "closed": closed})
+            books, compare = transaction.read(LANDED_BOOKS), partial(stage_changes, scale=scale, delete_scope=scope)
+            counts = merge_books(transaction, books, options.calendar, compare, self.now, batch_id, again=True)
+            step.row_count, step.dropped_count, step.info = counts["inserted"] + counts["closed"], 0, describe(counts)
 
     def fill_facts(self) -> None:
-        """Rebuild the fact table, partitioned by year, from the current versions and the stored rates."""
-        transaction = self.transaction
+        """Rebuild the fact table, and count the current lots that have no rate."""
         with self.log.step("fill_facts", table=FACTS) as step:
-            stored = transaction.read(HISTORY)
-            # Ids are drawn in the stage that writes them, so a retried task cannot repeat another's.
-            facts = build_fact_income(stored, transaction.read(RATES)).selectExpr(
-                "monotonically_increasing_id() + 1 AS fact_id",
-                "version_id",
-                "kind",
-                "ledger_id",
-                "date_id",
-                "batch_id",
-                "income_value",
-                f"{literal(self.now)} AS created_at",
-                f"{key_year('date_id')} AS calendar_year",
-            )
-            written, lot_count = side_by_side(
-                transaction.spark,
-                lambda: transaction.replace(FACTS, facts, ["calendar_year"], count={"priced": "kind = 'income'"}),
-                history.current_versions(stored).count,
-            )
+            lots = history.current_versions(self.transaction.read(HISTORY))
+            write = partial(write_facts, self.transaction, self.now)
+            written, lot_count = side_by_side(self.transaction.spark, write, lots.count)
             step.row_count, step.dropped_count = written["rows"], lot_count - written["priced"]
 
 
@@ -187,6 +155,7 @@ def open_load(
 ) -> Iterator[Load]:
     """Publish all that the block's steps write, or nothing if one fails. The log is stored either way."""
     now = now or utc_now()
+    options = replace(options, calendar=options.calendar or stored_calendar(warehouse.snapshot()))
     log = RunLog(warehouse)
     with log.step(name, now=now, **asdict(options.calendar)), scratch_scope(), warehouse.transaction() as transaction:
         for table in (BATCHES, RATES, HISTORY):

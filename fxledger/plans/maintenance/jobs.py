@@ -15,10 +15,18 @@ from fxledger.functions.literals import literal
 from fxledger.operators import ledger_trees
 from fxledger.operators.combine import lookup
 from fxledger.operators.relations import deletes, impact, moves
-from fxledger.operators.relations.model import Change, Reference, RelatedTables
+from fxledger.operators.relations.edits import Change
+from fxledger.operators.relations.model import Reference, RelatedTables
+from fxledger.operators.relations.named_key import KeyCall
 from fxledger.operators.relations.preview import Operation, preview_steps
-from fxledger.plans.maintenance import layouts, requests
-from fxledger.plans.workspace import working_copy
+from fxledger.operators.valuation import quarter_overview
+from fxledger.plans.calendar.store import stored_calendar
+from fxledger.plans.history.store import BATCHES
+from fxledger.plans.loads import runs
+from fxledger.plans.loads.facts import FACTS, RATES
+from fxledger.plans.maintenance import derived, layouts, requests
+from fxledger.plans.views import create_views
+from fxledger.plans.workspace import guarded_copy
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.warehouse import Warehouse
 
@@ -33,19 +41,12 @@ def _changeable(
     spark: SparkSession, data_dir: str, output_dir: str | None, apply: bool, references: Sequence[Reference]
 ) -> tuple[RelatedTables, Warehouse | None]:
     """The tables to change, and the warehouse to publish in unless this is a dry run."""
-    if apply and not output_dir:
-        raise ValueError("name the warehouse to which the change is to be applied")
-    names = layouts.table_names(references)
-    if output_dir and not apply:
-        stored = Warehouse(spark, output_dir).snapshot()
-        sources = {name: output_dir if stored.has(name) else data_dir for name in names}
-        return layouts.relate(lambda name: read_table(spark, sources[name], name), references), None
-    warehouse = working_copy(spark, data_dir, output_dir, *names)
-    return layouts.relate(warehouse.snapshot().read, references), warehouse
+    tables, target = guarded_copy(spark, data_dir, output_dir, apply, *layouts.table_names(references))
+    return layouts.relate(tables.read, references), target
 
 
 def _report(change: Change, target: Warehouse | None) -> DataFrame:
-    return change.apply(target) if target else change.report
+    return derived.publish(change, target) if target else change.report
 
 
 def dependency_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,6 +129,54 @@ def merge_chained_ledgers(
     return _report(moves.plan_merge(related, "ledgers", mapping), target).withColumnsRenamed(_LEDGER_KEYS)
 
 
+def purge_loaded_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, apply: bool = False
+) -> DataFrame:
+    """Load, purge the ledgers whose deletion is requested, and transform again; show the facts after each stage.
+
+    The purge is :func:`cascade_delete`, which also takes the landed books and the facts. So the stage ``rerun`` has the
+    same figures as ``purged``. A dry run on a named warehouse goes through all stages on a copy of it.
+    """
+    names = BATCHES, RATES, *layouts.table_names(layouts.LEDGER_REFERENCES)
+    tables, warehouse = guarded_copy(spark, data_dir, output_dir, apply, *names)
+    warehouse = warehouse or Warehouse.copy_of(tables)
+
+    def figures(stage: str) -> DataFrame:
+        published = warehouse.snapshot()
+        overview = quarter_overview(published.read(FACTS), stored_calendar(published))
+        return overview.selectExpr(f"'{stage}' AS stage", "*")
+
+    runs.run_load(warehouse, warehouse.read("income_book"), read_table(spark, data_dir, "rate_quotes"))
+    loaded = figures("loaded")
+    cascade_delete(spark, data_dir, warehouse.root, apply=True)
+    purged = figures("purged")
+    runs.run_transform(warehouse)
+    runs.rebuild_facts(warehouse)
+    create_views(warehouse)
+    return loaded.union(purged).union(figures("rerun"))
+
+
+def maintain_named_key(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    apply: bool = False,
+    call: KeyCall | None = None,
+    references: Sequence[Reference] = (),
+) -> DataFrame:
+    """Report on, delete, re-point or merge one row of any table, and list every row that this affects.
+
+    Without ``references``, the known ones that lead to the table are followed. Without a ``call``, which only a
+    rehearsal may leave out, nation 19 is merged into 24, with customers barred from moves and events from deletes.
+    """
+    if apply and not call:
+        raise ValueError("say what is to be done, as the command 'fxledger maintain' does")
+    call = call or KeyCall("merge", "nation", 19, 24, no_moves=["customer"], no_deletes=["events"])
+    references = references or layouts.references_below(call.table)
+    related, target = _changeable(spark, data_dir, output_dir, apply, references)
+    return _report(call.plan(related), target)
+
+
 def ordered_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each request's effect on the ledgers, the history and the log, step by step.
 

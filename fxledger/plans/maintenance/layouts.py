@@ -1,6 +1,7 @@
 """How the tables point at each other. Parquet declares none of this itself."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,14 @@ NATION_REFERENCES = (
 REGION_REFERENCES = (Reference("nation", "n_regionkey", "region"), *NATION_REFERENCES)
 
 
+def references_below(table: str) -> list[Reference]:
+    """The known references that lead to a table, directly or not, each with deletes cascading along it."""
+    known, parents = (*LEDGER_REFERENCES, *REGION_REFERENCES), {table}
+    while more := {link.table for link in known if link.parent in parents} - parents:
+        parents |= more
+    return [replace(link, on_delete="cascade") for link in known if link.parent in parents]
+
+
 def table_names(references: Sequence[Reference]) -> list[str]:
     """The tables at either end of the references."""
     return list(dict.fromkeys(name for link in references for name in (link.parent, link.table)))

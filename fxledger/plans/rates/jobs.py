@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.operators import coverage, rates, requests
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
+from fxledger.plans.calendar.store import calendar_at
 from fxledger.plans.rates.landing import LANDED_QUOTES, accept_payloads, land_quotes, serve_requests
 from fxledger.sources.rate_feed import recorded_feed
 from fxledger.sources.rate_xml import QUOTE_COLUMNS, quote_rows
@@ -61,11 +62,12 @@ def coalesce_rate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.coalesce_ranges(requests.normalize_request_ranges(read_table(spark, data_dir, "rate_requests")))
 
 
-def income_in_request_ranges(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def income_in_request_ranges(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Weigh each dollar rate request by the current lots and dollars dated within its range.
 
     This shows which requests matter most. Both figures are given without and with the range's last day.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     asked, history = read_tables(spark, data_dir, "rate_requests", "income_history")
     return requests.income_in_ranges(asked.where(rates.IS_DOLLAR), history, calendar)
 
@@ -89,12 +91,13 @@ def quote_intervals(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def forward_fill_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Store a rate for every currency and calendar day, carrying quotes over weekends and holidays.
 
     A series runs from its currency's first agreed quote to its last; ``age_days`` is how old the quote was.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     with Warehouse(spark, output_dir).transaction() as transaction:
         land_quotes(transaction, read_table(spark, data_dir, "rate_quotes"))
         series = rates.forward_fill(transaction.read(LANDED_QUOTES), calendar).selectExpr(
@@ -104,37 +107,41 @@ def forward_fill_rates(
     return transaction.read("rate_series")
 
 
-def reconcile_daily_rates(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def reconcile_daily_rates(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """List the days on which the stored dollar rate and the published one don't agree.
 
     The ``status`` is missing if no rate is stored, unsupported if no quote backs it, and otherwise stale.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return rates.rate_differences(*read_tables(spark, data_dir, "daily_rates", "rate_quotes"), calendar)
 
 
-def book_rate_coverage(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def book_rate_coverage(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Measure, for each landed book, the days and lots within its dates that have no stored rate.
 
     Books without a dated row are listed too, with null bounds and counts of 0.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return coverage.book_coverage(*read_tables(spark, data_dir, "income_book", "daily_rates"), calendar)
 
 
-def missing_rate_islands(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def missing_rate_islands(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """List the gaps in the stored rates that fall within each ledger's latest book.
 
     A gap is an unbroken run of unrated days between the first and last receipt, with or without income.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return coverage.ledger_gaps(*read_tables(spark, data_dir, "income_book", "daily_rates"), calendar)
 
 
 def plan_rate_periods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Store the months that each ledger needs fetched before its receipts and sales can be priced.
 
     Consecutive months form one period, which ends before its ``end_date_id``.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     books, stored = read_tables(spark, data_dir, "income_book", "daily_rates")
     with Warehouse(spark, output_dir).transaction() as transaction:
         periods = coverage.ledger_periods(books, stored, calendar, cover_exchange_dates=True)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from fxledger.functions.money import TOTAL, as_total
 from fxledger.operators.rates import IS_CONFLICT, QUOTE_KEY, quoted_days
 from fxledger.operators.requests import normalize_request_ranges
+from fxledger.plans.strays import without_strays
 from fxledger.sources.rate_feed import Feed, Fetched, fetch_quotes
 from fxledger.sources.rate_xml import parse_answers, quote_rows, read_rate_xml
 from fxledger.sources.tables import spread
@@ -21,14 +22,21 @@ FAILED_REQUESTS = "failed_requests"
 
 
 def land_quotes(transaction: Transaction, quotes: DataFrame) -> Counts:
-    """Replace the landed quotes by one per currency and day; quarantine the days whose rates disagree."""
+    """Replace the landed quotes by one per currency and day; quarantine the days whose rates disagree.
+
+    The quarantine has one row per currency and day, that of the last dispute.
+    """
     days = quoted_days(quotes)
-    return transaction.split(
+    earlier = None if transaction.is_empty(QUOTE_QUARANTINE) else transaction.read(QUOTE_QUARANTINE)
+    counts = transaction.split(
         days,
         reject_if=IS_CONFLICT,
         accepted=Destination(LANDED_QUOTES, [*QUOTE_KEY, "rate"], append=False),
-        rejected=Destination(QUOTE_QUARANTINE, days.columns),
+        rejected=Destination(QUOTE_QUARANTINE, days.columns, append=False),
     )
+    if earlier is not None:
+        transaction.append_missing(QUOTE_QUARANTINE, earlier, QUOTE_KEY)
+    return counts
 
 
 def accept_payloads(transaction: Transaction, payloads: DataFrame) -> DataFrame:
@@ -41,9 +49,10 @@ def accept_payloads(transaction: Transaction, payloads: DataFrame) -> DataFrame:
 
 
 def load_rate_folder(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Append the quotes of a folder's XML files, each file once, and report on every file."""
+    """Append the quotes of a folder's XML files, each file once, and report on every file that has an id."""
     with warehouse.transaction() as transaction:
-        files = accept_payloads(transaction, read_rate_xml(warehouse.spark, folder))
+        named = without_strays(transaction, read_rate_xml(warehouse.spark, folder), ["payload_id"])
+        files = accept_payloads(transaction, named)
         transaction.append_missing(FILE_QUOTES, quote_rows(files), ["payload_id"])
     add_rate = as_total("coalesce(so_far + rate, so_far, rate)")
     return files.selectExpr(

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.operators import reports, restatements, valuation
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.ledger_trees import group_totals
-from fxledger.operators.tax import tax_returns
+from fxledger.operators.tax import EXAMPLE_SCALE, TaxScale, tax_forms, tax_returns
+from fxledger.plans.calendar.store import calendar_at, stored_calendar
+from fxledger.plans.loads import runs
+from fxledger.plans.loads.facts import FACTS
+from fxledger.plans.loads.steps import LoadOptions
 from fxledger.plans.views import QUARTER_INCOME_VIEW
-from fxledger.sources.tables import read_table, read_tables
+from fxledger.sources.tables import read_optional_table, read_table, read_tables
+from fxledger.storage.scratch import scratch_scope
 from fxledger.storage.warehouse import Warehouse
 
 
@@ -15,86 +20,157 @@ def _history_and_rates(spark: SparkSession, data_dir: str, *others: str) -> list
     return read_tables(spark, data_dir, "income_history", "daily_rates", *others)
 
 
-def _store_by_year(spark: SparkSession, output_dir: str | None, table: str, rows: DataFrame) -> DataFrame:
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        transaction.replace(table, rows, partition_by=["calendar_year"])
-    return transaction.read(table).selectExpr(*rows.columns)
+def _store_by_year(warehouse: Warehouse, table: str, rows: DataFrame, year: int | None) -> DataFrame:
+    """Replace the stored rows of one year, or of all, and return them."""
+    years = None if year is None else [year]
+    with warehouse.transaction() as transaction:
+        transaction.replace_partitions(table, rows, "calendar_year", years)
+    return transaction.read(table, years)
 
 
-def quarter_income(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def _statements(spark: SparkSession, data_dir: str, calendar: Calendar | None, year: int | None) -> DataFrame:
+    calendar = calendar or calendar_at(spark, data_dir)
+    ledgers = read_optional_table(spark, data_dir, "ledgers")
+    days = calendar if year is None else calendar.within_year(year)
+    return reports.annual_statements(*_history_and_rates(spark, data_dir), ledgers, days)
+
+
+def _store_forms(warehouse: Warehouse, totals: DataFrame, tax_dir: str, year: int) -> DataFrame:
+    tables = read_tables(warehouse.spark, tax_dir, "tax_regimes", "tax_brackets", "tax_entries")
+    with scratch_scope():
+        return _store_by_year(warehouse, "tax_forms", tax_forms(totals, *tables, year), year)
+
+
+def quarter_income(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Total each ledger's ruble income and exchange gains by quarter; also the SQL view ``quarter_income``.
 
     This is the figure that a trader files. It is computed from the current versions and the stored rates, so it
     needs no fact table. A quarter without a rated lot is absent.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     totals = valuation.quarter_totals(valuation.build_fact_income(*_history_and_rates(spark, data_dir)), calendar)
     totals.createOrReplaceTempView(QUARTER_INCOME_VIEW)
     return totals
 
 
 def annual_income_statement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar | None = None,
+    year: int | None = None,
 ) -> DataFrame:
-    """Store each ledger's quarterly and cumulative income per year, partitioned by year.
+    """Store each ledger's quarterly and cumulative income for one year or all, partitioned by year.
 
-    Quarters without income show 0, and ``gain_value`` is the part of the year that came from exchange gains.
+    Quarters without income show 0, and ``gain_value`` is the part of the year that came from exchange gains. The
+    title is null where no table ``ledgers`` gives one.
     """
-    statements = reports.annual_statements(*_history_and_rates(spark, data_dir, "ledgers"), calendar)
-    return _store_by_year(spark, output_dir, "annual_statements", statements)
+    statements = _statements(spark, data_dir, calendar, year)
+    return _store_by_year(Warehouse(spark, output_dir), "annual_statements", statements, year)
 
 
 def fill_tax_declarations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar | None = None,
+    year: int | None = None,
+    scale: TaxScale = EXAMPLE_SCALE,
+) -> DataFrame:
+    """Store each ledger's income tax and advance payments under one scale, for one year or all.
+
+    A return has the receipts, gains, tax base and tax, with the three advance payments and the final one. Nothing is
+    deducted; for regimes, expenses and payments see :func:`fill_tax_forms`. The default scale is only an example.
+    """
+    returns = tax_returns(_statements(spark, data_dir, calendar, year), scale)
+    return _store_by_year(Warehouse(spark, output_dir), "tax_declarations", returns, year)
+
+
+def fill_tax_forms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int | None = None,
+    tax_dir: str | None = None,
+) -> DataFrame:
+    """Store one year's tax forms, by each ledger's regime, expenses and payments; by default the calendar's last year.
+
+    The three tax tables are read from ``tax_dir``, or from where the history is. The forms of other years stay.
+    """
+    calendar = calendar_at(spark, data_dir)
+    year = year or calendar.last_day.year
+    facts = valuation.build_fact_income(*_history_and_rates(spark, data_dir))
+    totals = valuation.quarter_totals(facts, calendar.within_year(year))
+    return _store_forms(Warehouse(spark, output_dir), totals, tax_dir or data_dir, year)
+
+
+def declare_year_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar | None = None,
+    year: int = 2021,
 ) -> DataFrame:
-    """Store the figures of each ledger's yearly income tax return, partitioned by year.
+    """Go all the way from Excel uploads and feed answers, through a new warehouse, to the tax forms of a year.
 
-    A return has the receipts, gains, tax base and tax, with the three advance payments and the final one. The
-    statutory scale is applied without deductions, since the books hold no expenses.
+    The load covers every year of the calendar. On a warehouse that is loaded already, only the forms are filled, from
+    its stored facts, so choosing another year needs no new load.
     """
-    statements = reports.annual_statements(*_history_and_rates(spark, data_dir, "ledgers"), calendar)
-    return _store_by_year(spark, output_dir, "tax_declarations", tax_returns(statements))
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.snapshot().has(FACTS):
+        workbooks, payloads = read_tables(spark, data_dir, "workbook_files", "rate_payloads")
+        runs.bootstrap(warehouse, workbooks, payloads, options=LoadOptions(calendar))
+    published = warehouse.snapshot()
+    facts = published.read(FACTS).where(f"calendar_year = {year}")
+    totals = valuation.quarter_totals(facts, stored_calendar(published).within_year(year))
+    return _store_forms(warehouse, totals, data_dir, year)
 
 
-def income_calendar_rollup(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def income_calendar_rollup(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Total the income of all ledgers at every level of the calendar.
 
     A ``period`` is a day, a month, a quarter, a year or all time. Ledgers are counted exactly in each.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return reports.calendar_rollup(*_history_and_rates(spark, data_dir), calendar)
 
 
-def top_ledgers_per_quarter(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def top_ledgers_per_quarter(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Rank each quarter's ten highest-earning ledgers and give their share of its income.
 
     Of ledgers with equal income, the one with the lower id ranks first.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return reports.top_ledgers(reports.ledger_quarter_values(*_history_and_rates(spark, data_dir), calendar))
 
 
-def group_quarter_income(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def group_quarter_income(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Consolidate quarter totals for each managing ledger over everything it manages, at any depth.
 
     A group includes its manager. Groups nest, so their totals must not be added up.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     values = reports.ledger_quarter_values(*_history_and_rates(spark, data_dir), calendar)
     return group_totals(values, read_table(spark, data_dir, "ledgers"))
 
 
 def exchange_results_by_sale_quarter(
-    spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Set the exchange losses, which income ignores, beside the gains, by quarter of the sale.
 
     Both compare the official rates of the two days. Losses are negative, and ``net_value`` is the balance.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return reports.exchange_results(*_history_and_rates(spark, data_dir), calendar)
 
 
-def bank_rate_spread(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def bank_rate_spread(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Show what the bank's rate cost each ledger per year against the official one.
 
     A positive ``spread_value`` is money lost. Typed rates are taken as they are, mistakes included.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return reports.bank_spreads(*_history_and_rates(spark, data_dir), calendar)
 
 
@@ -114,34 +190,38 @@ def unpriced_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.pricing_obstacles(*_history_and_rates(spark, data_dir))
 
 
-def price_lots_from_quotes(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def price_lots_from_quotes(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Price the current lots from the published quotes, so that lots after the last stored rate count.
 
     Each lot shows the quote that priced it, whose age tells how far to trust the value.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return valuation.price_from_quotes(*read_tables(spark, data_dir, "income_history", "rate_quotes"), calendar)
 
 
-def restated_quarters(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def restated_quarters(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Find the quarters that changed after they were reported and may need an amended filing.
 
     A quarter counts as reported by the first batch after its end. Both totals use today's rates, so only
     changes to the books show.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return restatements.restated_totals(*_history_and_rates(spark, data_dir, "load_batches"), calendar)
 
 
-def quarter_income_deltas(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def quarter_income_deltas(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Break each ledger's quarter total into the increments that the batches made to it.
 
     ``income_value`` is the running total, whose last value is the quarter's income today.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return restatements.quarter_deltas(*_history_and_rates(spark, data_dir), calendar)
 
 
-def rate_correction_impact(spark: SparkSession, data_dir: str, calendar: Calendar = BOOKKEEPING_YEARS) -> DataFrame:
+def rate_correction_impact(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Show the quarter totals that refreshing the stored rates from all quotes would change.
 
     Nothing is refreshed. Lots that would get their first rate count towards the corrected total.
     """
+    calendar = calendar or calendar_at(spark, data_dir)
     return restatements.correction_impact(*_history_and_rates(spark, data_dir, "rate_quotes"), calendar)

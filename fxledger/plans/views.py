@@ -2,16 +2,17 @@
 
 from fxledger.functions.catalog import register_functions
 from fxledger.operators.books import with_hash_keys
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.valuation import quarter_totals
+from fxledger.plans.calendar.store import stored_calendar
 from fxledger.plans.history.store import HISTORY
-from fxledger.plans.loads.steps import FACTS
+from fxledger.plans.loads.facts import FACTS
 from fxledger.storage.warehouse import Warehouse
 
 QUARTER_INCOME_VIEW = "quarter_income"
 
 
-def create_views(warehouse: Warehouse, calendar: Calendar = BOOKKEEPING_YEARS) -> None:
+def create_views(warehouse: Warehouse, calendar: Calendar | None = None) -> None:
     """Define a view of every table as last published, the quarter totals and the library's SQL functions."""
     snapshot = warehouse.snapshot()
     views = {name: snapshot.read(name) for name in snapshot.tables}
@@ -19,7 +20,7 @@ def create_views(warehouse: Warehouse, calendar: Calendar = BOOKKEEPING_YEARS) -
         # The hash keys are not stored; they are computed only for queries that select them.
         views[HISTORY] = with_hash_keys(views[HISTORY])
     if FACTS in views:
-        views[QUARTER_INCOME_VIEW] = quarter_totals(views[FACTS], calendar)
+        views[QUARTER_INCOME_VIEW] = quarter_totals(views[FACTS], calendar or stored_calendar(snapshot))
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     register_functions(warehouse.spark)

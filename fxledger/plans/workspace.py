@@ -1,27 +1,66 @@
 """Setting up the warehouse in which a job works, and keeping it tidy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from fxledger.plans.calendar.store import CALENDAR_MARK, CALENDAR_TABLE
+from fxledger.plans.history.store import HISTORY, MERGED_BOOKS
 from fxledger.plans.intake.landing import BOOK_ROWS, landed_workbooks
 from fxledger.schemas import SCHEMAS
 from fxledger.sources.tables import read_parquet_table, table_location
+from fxledger.storage.audit import LOG_SCHEMA, LOG_TABLE, NEW_LOG_MARK
 from fxledger.storage.files import Folder, schema_ddl
-from fxledger.storage.warehouse import Warehouse
+from fxledger.storage.warehouse import Snapshot, StoredTable, Warehouse
 
 
 def working_copy(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Warehouse:
     """The warehouse at ``output_dir``. Of the named tables, those it lacks start as they are in ``data_dir``."""
-    warehouse, source = Warehouse(spark, output_dir), Warehouse(spark, data_dir).snapshot()
+    warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction() as transaction:
-        for name in tables:
-            if source.has(name):
-                transaction.tables.setdefault(name, source.tables[name])
-            elif not transaction.has(name):
-                schema = schema_ddl(read_parquet_table(spark, data_dir, name))
-                transaction.create(name, schema, table_location(data_dir, name))
+        _adopt(transaction, warehouse.root, data_dir, tables)
     return warehouse
 
 
+def guarded_copy(
+    spark: SparkSession, data_dir: str, output_dir: str | None, apply: bool, *tables: str
+) -> tuple[Snapshot, Warehouse | None]:
+    """For a job that destroys data: the tables of its :func:`working_copy`, and the warehouse if it may change it.
+
+    A named warehouse changes only with ``apply``. Without a name, the job rehearses on a copy of its own.
+    """
+    if apply and not output_dir:
+        raise ValueError("name the warehouse to which the change is to be applied")
+    if output_dir and not apply:
+        warehouse = Warehouse(spark, output_dir)
+        unpublished = warehouse.snapshot()
+        _adopt(unpublished, warehouse.root, data_dir, tables)
+        return unpublished, None
+    warehouse = working_copy(spark, data_dir, output_dir, *tables)
+    return warehouse.snapshot(), warehouse
+
+
+def _adopt(state: Snapshot, root: str, data_dir: str, names: Sequence[str]) -> None:
+    """Add the tables by reference. A history brings its calendar and its list of merged books."""
+    origin = Warehouse(state.spark, data_dir)
+    source = origin.snapshot()
+
+    def find(name: str) -> StoredTable:
+        if source.has(name):
+            return source.tables[name]
+        schema = schema_ddl(read_parquet_table(state.spark, data_dir, name))
+        return StoredTable(schema, [table_location(origin.root, name)])
+
+    if not state.has(CALENDAR_TABLE) and CALENDAR_MARK not in state.marks:
+        state.marks.update({mark: value for mark, value in source.marks.items() if mark == CALENDAR_MARK})
+        names = [*names, *filter(source.has, [CALENDAR_TABLE])]
+    if HISTORY in names and not state.has(HISTORY):
+        names = [*names, *filter(source.has, [MERGED_BOOKS])]
+    if LOG_TABLE in names and origin.root != root and state.marks.pop(NEW_LOG_MARK, False):
+        state.tables[LOG_TABLE] = StoredTable(LOG_SCHEMA, [*find(LOG_TABLE).folders, *state.tables[LOG_TABLE].folders])
+    state.tables.update({name: find(name) for name in names if not state.has(name)})
+
+
 def adopt_tables(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     """The warehouse at ``root``, given every bookkeeping table of a Parquet folder that it doesn't have yet."""
     folder = Folder(spark, data_dir)
@@ -32,7 +71,7 @@ def adopt_tables(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
 
 
 def compact_tables(warehouse: Warehouse) -> None:
-    """Bring every table into one folder, leaving out the rows of workbooks that newer ones have replaced."""
+    """Rewrite every table that several writes have made, leaving out the rows of replaced workbooks."""
     with warehouse.transaction() as transaction:
         for name, table in list(transaction.tables.items()):
             if name == BOOK_ROWS and len(table.folders) > 1:

@@ -61,6 +61,16 @@ SCHEMAS = {
         "ended_at TIMESTAMP_NTZ, duration_ms BIGINT, row_count BIGINT, step STRING, params STRING, "
         "info STRING, error_text STRING"
     ),
+    # What the rate feed answered on each successive attempt of a load.
+    "feed_answers": "answer_id BIGINT, attempt INT, currency STRING, from_date DATE, to_date DATE, body STRING",
+    # The tax regime that a ledger chose, from a year on.
+    "tax_regimes": "choice_id BIGINT, ledger_id BIGINT, from_year INT, regime STRING",
+    # The rate, as a fraction, on the part of a year's tax base above an amount of rubles.
+    "tax_brackets": "bracket_id BIGINT, regime STRING, tax_year INT, from_value DECIMAL(19,4), rate DECIMAL(19,4)",
+    # Expenses claimed and tax paid, in rubles.
+    "tax_entries": (
+        "entry_id BIGINT, ledger_id BIGINT, tax_year INT, kind STRING, amount DECIMAL(19,4), booked_on DATE"
+    ),
 }
 
 # Rubles get more digits than dollars, so that one absurd amount in a book cannot fail everyone's load.

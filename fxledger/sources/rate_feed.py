@@ -45,6 +45,15 @@ def recorded_feed(payloads: DataFrame) -> Feed:
     return answer
 
 
+def recorded_attempts(answers: DataFrame, limit: int = 100) -> dict[int, Feed]:
+    """The feed as it answered on each recorded attempt, in order. More than ``limit`` attempts are an error."""
+    attempts = [attempt for (attempt,) in answers.select("attempt").distinct().orderBy("attempt").take(limit + 1)]
+    if len(attempts) > limit:
+        raise ValueError(f"more than {limit} attempts are recorded")
+    payloads = answers.withColumnRenamed("answer_id", "payload_id")
+    return {attempt: recorded_feed(payloads.where(f"attempt = {attempt}")) for attempt in attempts}
+
+
 def http_feed(
     base_url: str,
     codes: Mapping[str, str] = FEED_CODES,

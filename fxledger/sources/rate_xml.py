@@ -1,14 +1,15 @@
-"""Answers of the rate feed: XML documents whose root holds one ``Record`` per published day."""
+"""Answers of the rate feed: XML documents that hold one ``Record`` per published day, at any depth."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.functions.dates import parse_dotted_date
 from fxledger.functions.money import parse_comma_decimal
 from fxledger.functions.text import parse_integer
+from fxledger.storage.files import listed_files
 
 # All fields are read as text: as a decimal, Spark would take 61,9057 for 619057.
 ANSWER_SCHEMA = "Record ARRAY<STRUCT<_Date: STRING, Nominal: STRING, Value: STRING>>, _corrupt_record STRING"
+_IS_MALFORMED = "_answer IS NULL OR _answer._corrupt_record IS NOT NULL"
 
 # Each quote column, the Record field it comes from and its conversion.
 _FIELDS = {
@@ -26,42 +27,53 @@ _TAG_BODY = r'(?:[^<>"\x27]++|"[^"]*+"|\x27[^\x27]*+\x27)*+'
 _ROOT_WITH_CONTENT = rf"(?s)({_PROLOG})<([^\s/>]++)({_TAG_BODY}(?<!/)>.*)</\2\s*>{_ASIDES}\z"
 _EMPTY_ROOT = rf"(?s){_PROLOG}<{_TAG_BODY}(?<=/)>{_ASIDES}\z"
 
+# Spark's parser sees only the Records directly below the root. Deeper ones are cut out and parsed as a flat list.
+_NO_MARKUP = r"<!--(?>.*?-->)|<!\[CDATA\[(?>.*?\]\]>)|<\?(?>.*?\?>)"
+_RECORD_START = rf"(?s){_NO_MARKUP}|(<Record)[\s/>]"
+_WHOLE_RECORD = rf"(?s){_NO_MARKUP}|(<Record(?=[\s/>]){_TAG_BODY}(?:(?<=/)>|>.*?</Record\s*>))"
+
 
 def read_rate_xml(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``body`` of each file named ``<payload id>.xml``, or by its id alone. A missing folder is an error.
+    """The ``path``, ``payload_id`` and ``body`` of each file. A missing folder is an error.
 
-    Files are read as UTF-8. Quotes are ASCII, so they also survive in a single-byte encoding.
+    The id is null unless the file is named ``<payload id>.xml``, or by its id alone. Files are read as UTF-8.
+    Quotes are ASCII, so they also survive in a single-byte encoding.
     """
-    digits = r"regexp_extract(path, r'/(-?\d+)(\.xml)?\z', 1)"
-    payload_id = f"coalesce(try_cast({digits} AS BIGINT), raise_error('no payload id in ' || path)) AS payload_id"
+    payload_id = r"try_cast(regexp_extract(path, r'/(-?\d+)(\.xml)?\z', 1) AS BIGINT) AS payload_id"
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    # Spark lists empty files but gives no row for them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.selectExpr(payload_id).join(files.selectExpr(payload_id), "payload_id", "left_anti")
-    bodies = files.selectExpr(payload_id, "make_valid_utf8(string(content)) AS body")
-    return bodies.unionByName(empty.selectExpr("*", "'' AS body"))
+    filled = files.selectExpr("_metadata.file_path AS path", "make_valid_utf8(string(content)) AS body")
+    listed = listed_files(files).selectExpr("regexp_replace(path, '^([^:/]+):///', '$1:/') AS path")
+    empty = listed.join(filled, "path", "left_anti").selectExpr("path", "'' AS body")
+    return filled.union(empty).selectExpr("path", payload_id, "body")
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
     """Add the array ``quotes`` of each ``body``, or else the ``reason`` for rejecting the whole answer.
 
-    The reason is no_body, malformed or bad_field. Missing and empty fields are null and no error.
+    The reason is no_body, malformed or bad_field. Missing and empty fields are null and no error. An answer also
+    counts as malformed if it uses an entity of its own declaring, since expanding those lets a small answer fill any
+    memory, or if it has a Record inside another.
     """
     document = f"""
         CASE WHEN body RLIKE r'{_EMPTY_ROOT}' THEN body
              WHEN body RLIKE r'{_ROOT_WITH_CONTENT}'
              THEN regexp_replace(body, r'{_ROOT_WITH_CONTENT}', '$1<whole-answer$3</whole-answer>') END
     """
+    in_flat_list = f"'<records>' || array_join(regexp_extract_all(body, r'{_WHOLE_RECORD}'), '') || '</records>'"
+    has_all = "coalesce(array_size(_answer.Record), 0) = _record_count"
+    all_records = f"IF({has_all} OR {_IS_MALFORMED}, _answer, from_xml({in_flat_list}, '{ANSWER_SCHEMA}'))"
+    record_count = f"size(array_remove(regexp_extract_all(body, r'{_RECORD_START}'), '')) AS _record_count"
     values = ", ".join(f"{parse(f'record.{field}')} AS {name}" for name, (field, parse) in _FIELDS.items())
     filled = " + ".join(f"int((record.{field} <> '') IS TRUE)" for field, _ in _FIELDS.values())
     converted = " + ".join(f"int(quote.{name} IS NOT NULL)" for name in _FIELDS)
     reason = f"""
         CASE WHEN body IS NULL THEN 'no_body'
-             WHEN _answer IS NULL OR _answer._corrupt_record IS NOT NULL THEN 'malformed'
+             WHEN {_IS_MALFORMED} OR NOT {has_all} THEN 'malformed'
              WHEN exists(_quotes, quote -> {converted} < quote.filled_fields) THEN 'bad_field' END
     """
     return (
-        answers.selectExpr("*", f"from_xml({document}, '{ANSWER_SCHEMA}') AS _answer")
+        answers.selectExpr("*", f"from_xml({document}, '{ANSWER_SCHEMA}') AS _answer", record_count)
+        .selectExpr("* EXCEPT (_answer)", f"{all_records} AS _answer")
         .selectExpr("*", f"transform(_answer.Record, record -> struct({values}, {filled} AS filled_fields)) AS _quotes")
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(*answers.columns, "reason", "IF(reason IS NULL, coalesce(_quotes, array()), NULL) AS quotes")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.schemas import SCHEMAS
-from fxledger.storage.warehouse import Warehouse
+from fxledger.storage.files import Folder
+from fxledger.storage.warehouse import Warehouse, empty_table
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -28,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A bookkeeping table, without rows if the folder has none of that name."""
+    exists = Warehouse(spark, data_dir).snapshot().has(name) or Folder(spark, data_dir).has(f"{name}.parquet")
+    return read_table(spark, data_dir, name) if exists else empty_table(spark, SCHEMAS[name])
+
+
 def spread(documents: DataFrame, key: str) -> DataFrame:
     """Share documents among all cores unless their scan already does, since parsing far outweighs moving them."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

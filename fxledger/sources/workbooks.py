@@ -35,12 +35,11 @@ def read_income_workbooks(spark: SparkSession, location: str, ledger_id: int | N
     """The uploads kept as ``<location>/<ledger id>/<file id>[-any text].xlsx``.
 
     With a ``ledger_id`` the location is that ledger's one workbook, under any name, and the file's id
-    is the time of its last change. A missing location is an error, and so is a missing id.
+    is the time of its last change. A missing location is an error. The ids of a file that is named otherwise are null.
     """
 
     def id_in_path(group: int) -> str:
-        digits = rf"regexp_extract(path, r'/(\d+)/(\d+)(-[^/]*)?\.xlsx\z', {group})"
-        return f"coalesce(try_cast({digits} AS BIGINT), raise_error('no ledger and file id in ' || path))"
+        return rf"try_cast(regexp_extract(path, r'/(\d+)/(\d+)(-[^/]*)?\.xlsx\z', {group}) AS BIGINT)"
 
     changed = "unix_millis(modificationTime)"
     files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
@@ -50,6 +49,7 @@ def read_income_workbooks(spark: SparkSession, location: str, ledger_id: int | N
         "substring_index(path, '/', -1) AS file_name",
         f"TIMESTAMP_NTZ'1970-01-01' + INTERVAL '0.001' SECOND * {changed} AS saved_at",
         "content",
+        "path",
     )
 
 

@@ -18,6 +18,9 @@ from fxledger.storage.warehouse import Warehouse, local_rows
 LOG_TABLE = "run_log"
 LOG_SCHEMA = f"{SCHEMAS['run_log']}, dropped_count BIGINT"
 
+# Set while the log holds only the warehouse's own runs, so that an earlier log can still be adopted.
+NEW_LOG_MARK = "log_is_new"
+
 logger = logging.getLogger("fxledger")
 
 
@@ -92,6 +95,8 @@ class RunLog:
     def _store(self) -> None:
         rows = local_rows(self._warehouse.spark, LOG_SCHEMA, [asdict(step) for step in self._steps])
         with self._warehouse.transaction() as transaction:
+            if not transaction.has(LOG_TABLE):
+                transaction.marks[NEW_LOG_MARK] = True
             transaction.append(LOG_TABLE, rows)
 
 

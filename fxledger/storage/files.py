@@ -61,10 +61,26 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{new_name} was written by someone else")
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The planner's estimate, which for a stored table is the size of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, even of empty ones, which give no row.
+
+    The scan's own listing is dealt out to the executors as it is. No path passes through Python or into a plan.
+    """
+    spark = scan.sparkSession
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.parallelize(getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(listing))
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths.rdd(), strings).toDF(), spark).toDF("path")
 
 
 def schema_ddl(rows: DataFrame, columns: Sequence[str] = ()) -> str:

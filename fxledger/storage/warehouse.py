@@ -3,13 +3,16 @@
 Every write goes to a new folder under ``tables/``. A numbered file under ``commits/`` lists the folders of
 each table, and readers follow the highest one. Writing that file is the only step that shows anything, so
 a job that fails earlier leaves the warehouse as it was. No file is ever changed or removed.
+
+A table that is changed in place is partitioned, and a change replaces only the partitions that it touches.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from functools import partial
 from threading import RLock
 from typing import Any
@@ -18,27 +21,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.concurrency import side_by_side
-from fxledger.storage.files import Counts, Folder, is_broadcastable, schema_ddl, write_parquet
-from fxledger.storage.scratch import lasting_folder
+from fxledger.storage.files import Counts, Folder, schema_ddl, size_in_bytes, write_parquet
+from fxledger.storage.scratch import lasting_folder, materialize_counting
 
 # The partition column by which one write fills two tables.
 _OUTCOME = "outcome"
 
-# The ending of folders whose rows are not expected to change again.
-_ARCHIVE = "-archive"
+# Whenever a table is rewritten whole, it gets a bucket for about so many bytes, up to a limit.
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 4_096
+
+# The numbers of some of a table's partitions, or None for the whole table.
+Partitions = Collection[int] | None
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is partitioned: by the hash of a column into ``buckets``, or else by its integer values."""
+
+    key: str
+    buckets: int | None = None
 
-# A table is rewritten with its upserts at the latest when it has this many.
-MAX_UPSERTS = 32
+    @property
+    def partition(self) -> str:
+        """SQL: the number of a row's partition."""
+        return f"pmod(xxhash64(string({self.key})), {self.buckets})" if self.buckets else self.key
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie. Those in ``upserts`` stand in for all earlier rows with the same ``keys``."""
+    """Where a table's rows lie. ``last_id`` is the highest id in it, if its last writer has noted that."""
 
     schema: str
     folders: Sequence[str]
-    upserts: Sequence[str] = field(default_factory=list)
-    keys: Sequence[str] = field(default_factory=list)
+    layout: Layout | None = None
+    last_id: int | None = None
+
+    @classmethod
+    def from_commit(cls, entry: Mapping[str, Any]) -> "StoredTable":
+        if entry.get("upserts"):
+            raise ValueError("this warehouse has pending upserts; compact it with fxledger 0.1 first")
+        layout = entry.get("layout") and Layout(**entry["layout"])
+        return cls(entry["schema"], entry["folders"], layout, entry.get("last_id"))
+
+    @property
+    def columns(self) -> set[str]:
+        return {column.split()[0] for column in _column_types(self.schema)}
+
+    def folders_of(self, partitions: Partitions) -> list[str]:
+        return [name for name in self.folders if partitions is None or int(name.rpartition("=")[2]) in partitions]
 
 
 @dataclass(frozen=True)
@@ -80,22 +111,23 @@ class Snapshot:
         """Whether the table has no files, which takes no Spark job to tell."""
         return not (self.has(name) and self.tables[name].folders)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, with its upserts applied."""
+    def read(self, name: str, partitions: Partitions = None) -> DataFrame:
         if not self.has(name):
             raise KeyError(f"the warehouse has no table {name}")
-        table = self.tables[name]
-        if not table.folders:
-            return empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(*table.folders)
-        if not table.upserts:
-            return rows
-        newer = self.spark.read.schema(f"{table.schema}, _upsert_no INT").parquet(*table.upserts)
-        kept = rows.join(newer, list(table.keys), "left_anti")
-        if len(table.upserts) > 1:
-            last = f"max(_upsert_no) OVER (PARTITION BY {', '.join(table.keys)}) AS _last"
-            newer = newer.selectExpr("*", last).where("_upsert_no = _last")
-        return newer.select(rows.columns).unionByName(kept)
+        schema, folders = self.tables[name].schema, self.tables[name].folders_of(partitions)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+
+    def buckets_of(self, name: str, keys: DataFrame) -> Partitions:
+        """The buckets in which the table keeps the given values of one of its columns."""
+        layout = self.tables[name].layout
+        if not (layout and layout.buckets and [layout.key] == keys.columns):
+            return None
+        found = {bucket for (bucket,) in keys.selectExpr(layout.partition).distinct().collect()}
+        return found if len(found) < layout.buckets else None
+
+    def read_around(self, name: str, keys: DataFrame) -> DataFrame:
+        """All rows with the given values of one column, and as few others as the table's layout allows."""
+        return self.read(name, self.buckets_of(name, keys))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it was never written."""
@@ -111,7 +143,6 @@ class Transaction(Snapshot):
     def __init__(self, base: Snapshot, root: str):
         super().__init__(base.spark, base.version + 1, base.tables, base.marks)
         self._root = root
-        self._recording = RLock()
 
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/tables/{name}/{self.version}-{uuid.uuid4().hex}"
@@ -121,16 +152,37 @@ class Transaction(Snapshot):
         if not self.is_empty(name) and not _column_types(self.tables[name].schema) <= _column_types(schema):
             raise ValueError(f"cannot {action} ({schema}) to {name} ({self.tables[name].schema})")
 
-    def _record(self, name: str, schema: str, folder: str, row_count: int, append: bool) -> None:
-        with self._recording:
-            earlier: Sequence[str] = []
-            if append and not self.is_empty(name):
-                self._check_columns("append", name, schema)
-                if self.tables[name].upserts:
-                    # They would hide appended rows that have one of their keys.
-                    self.compact(name)
-                earlier = self.tables[name].folders
-            self.tables[name] = StoredTable(schema, [*earlier, *([folder] if row_count else [])])
+    def _record(self, name: str, schema: str, kept: Sequence[str], added: Sequence[str], layout: Layout | None) -> None:
+        if kept:
+            self._check_columns("append", name, schema)
+        self.tables[name] = StoredTable(schema, [*kept, *added], layout)
+
+    def _folders(self, name: str) -> Sequence[str]:
+        return self.tables[name].folders if self.has(name) else []
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: Sequence[str] = (),
+        layout: Layout | None = None,
+        count: Mapping[str, str] | None = None,
+        columns: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> Counts:
+        """Make the table consist of the ``kept`` folders and the given rows."""
+        folder, schema = self._new_folder(name), schema_ddl(rows, columns)
+        if layout:
+            partition_by = [f"by_{layout.key}"]
+            columns = [*columns, *partition_by] if columns else ()
+            rows = rows.selectExpr("*", f"{layout.partition} AS by_{layout.key}")
+        if layout and layout.buckets:
+            # Otherwise every task would write a file into every bucket. Spark splits a crowded bucket itself.
+            rows = rows.hint("rebalance", *partition_by)
+        counts = write_parquet(rows, folder, partition_by, {"rows": "true", **(count or {})}, columns)
+        added = Folder(self.spark, folder).matching("by_*") if layout else [folder]
+        self._record(name, schema, kept, added if counts["rows"] else [], layout)
+        return counts
 
     def create(self, name: str, schema: str, location: str | None = None) -> None:
         """Declare a table unless it exists: empty, or starting as a copy of the Parquet at ``location``.
@@ -149,38 +201,50 @@ class Transaction(Snapshot):
         columns: Sequence[str] = (),
     ) -> Counts:
         """Make the given columns of the rows, or all, the whole content of the table."""
-        folder = self._new_folder(name)
-        counts = write_parquet(rows, folder, partition_by, {"rows": "true", **(count or {})}, columns)
-        self._record(name, schema_ddl(rows, columns), folder, counts["rows"], append=False)
-        return counts
+        return self._write(name, rows, count=count, columns=columns, partition_by=partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
         side_by_side(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that appends or upserts have spread over several folders."""
-        if len(self.tables[name].folders) + len(self.tables[name].upserts) > 1:
-            self.replace(name, self.read(name))
+    def replace_partitions(self, name: str, rows: DataFrame, key: str, values: Partitions = None) -> Counts:
+        """Put the rows in place of those with the given values of an integer column, such as a year, or of all."""
+        layout, kept = Layout(key), []
+        if values is not None and not self.is_empty(name):
+            if self.tables[name].layout != layout:
+                self._write(name, self.read(name), layout=layout)
+            kept = sorted(set(self._folders(name)) - set(self.tables[name].folders_of(values)))
+        return self._write(name, rows, kept, layout)
 
-    def take_out(self, name: str) -> DataFrame:
-        """Leave only the table's archived rows in it, and return the others for the caller to append anew."""
-        table = self.tables[name]
-        archived = [] if table.upserts else [folder for folder in table.folders if folder.endswith(_ARCHIVE)]
-        others = [folder for folder in table.folders if folder not in archived]
-        self.tables[name] = StoredTable(table.schema, others, table.upserts, table.keys)
-        rows = self.read(name)
-        self.tables[name] = StoredTable(table.schema, archived)
-        return rows
-
-    def append(
-        self, name: str, rows: DataFrame, count: Mapping[str, str] | None = None, archive: bool = False
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame],
+        keys: DataFrame | None = None,
+        count: Mapping[str, str] | None = None,
+        columns: Sequence[str] = (),
     ) -> Counts:
-        """Add the rows to the table. With ``archive`` they stay where they are when the rest is taken out."""
-        folder = self._new_folder(name) + (_ARCHIVE if archive else "")
-        counts = write_parquet(rows, folder, count={"rows": "true", **(count or {})})
-        self._record(name, schema_ddl(rows), folder, counts["rows"], append=True)
-        return counts
+        """Put ``change(rows)`` in place of the table's rows.
+
+        ``keys`` has the values of one column in all rows that the change removes, alters or adds. Only their
+        buckets are then read and written. A table that has no layout yet is bucketed by that column on the way.
+        """
+        table = self.tables[name]
+        buckets = None if keys is None else self.buckets_of(name, keys)
+        stored, layout = self.read(name, buckets), table.layout
+        if buckets is None and (layout.buckets if layout else keys is not None):
+            bucket_count = min(math.ceil(size_in_bytes(stored) / BUCKET_BYTES), MAX_BUCKETS)
+            layout = Layout(layout.key if layout else keys.columns[0], bucket_count) if bucket_count > 1 else None
+        kept = sorted(set(table.folders) - set(table.folders_of(buckets)))
+        return self._write(name, change(stored), kept, layout, count, columns)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that lies in the folders of several writes. Its buckets are fitted to its size again."""
+        if len(set(map(_written_with, self.tables[name].folders))) > 1:
+            self.rewrite(name, lambda rows: rows)
+
+    def append(self, name: str, rows: DataFrame, count: Mapping[str, str] | None = None) -> Counts:
+        return self._write(name, rows, self._folders(name), self.tables[name].layout if self.has(name) else None, count)
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Counts:
         """Add the rows whose key the table lacks; stored rows stay as they are."""
@@ -190,22 +254,18 @@ class Transaction(Snapshot):
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Counts:
         """Put the rows, a few per key, in place of all stored rows that share a key with one of them.
 
-        Only these rows are written, so that a stream's frequent, small changes don't rewrite a large table.
-        Once the upserts are too large to broadcast it is rewritten after all, or every read would shuffle it.
+        The first column of the key decides the bucket.
         """
-        if self.has(name) and self.tables[name].upserts and self.tables[name].keys != list(keys):
-            self.compact(name)
         if self.is_empty(name):
             return self.replace(name, rows)
-        table, schema, folder = self.tables[name], schema_ddl(rows), self._new_folder(name)
-        self._check_columns("upsert", name, schema)
-        numbered = rows.selectExpr("*", f"{len(table.upserts)} AS _upsert_no")
-        counts = write_parquet(numbered, folder, count={"rows": "true"})
+        self._check_columns("upsert", name, schema_ddl(rows))
+        newer, counts = materialize_counting(rows, rows="true")
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return newer.unionByName(stored.join(newer, list(keys), "left_anti"), allowMissingColumns=True)
+
         if counts["rows"]:
-            upserts = [*table.upserts, folder]
-            self.tables[name] = StoredTable(schema, table.folders, upserts, list(keys))
-            if len(upserts) >= MAX_UPSERTS or not is_broadcastable(self.spark.read.schema(schema).parquet(*upserts)):
-                self.compact(name)
+            self.rewrite(name, merge, newer.select(keys[0]))
         return counts
 
     def split(self, rows: DataFrame, reject_if: str, accepted: Destination, rejected: Destination) -> Counts:
@@ -224,8 +284,9 @@ class Transaction(Snapshot):
         ]
         counts = write_parquet(routed.selectExpr(*shared, *own, _OUTCOME), folder, [_OUTCOME], conditions)
         for outcome, target in outcomes.items():
-            part = f"{folder}/{_OUTCOME}={outcome}"
-            self._record(target.table, schema_ddl(rows, target.columns), part, counts[outcome], target.append)
+            kept = self._folders(target.table) if target.append else []
+            added = [f"{folder}/{_OUTCOME}={outcome}"] if counts[outcome] else []
+            self._record(target.table, schema_ddl(rows, target.columns), kept, added, layout=None)
         return counts
 
 
@@ -243,6 +304,15 @@ class Warehouse:
         self._last_seen = Snapshot(spark, 0, {}, {})
         self._turn = RLock()
 
+    @classmethod
+    def copy_of(cls, state: Snapshot) -> "Warehouse":
+        """A scratch warehouse that starts as the given state, sharing its files."""
+        copy = cls(state.spark)
+        with copy.transaction() as transaction:
+            transaction.tables.update(state.tables)
+            transaction.marks.update(state.marks)
+        return copy
+
     def snapshot(self) -> Snapshot:
         """The last published state."""
         version, stride = self._last_seen.version, 1
@@ -253,7 +323,7 @@ class Warehouse:
                 stride //= 2
         if version != self._last_seen.version:
             commit = json.loads(self._commits.read_text(_commit_name(version)))
-            tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
+            tables = {name: StoredTable.from_commit(table) for name, table in commit["tables"].items()}
             self._last_seen = Snapshot(self.spark, version, tables, commit["marks"])
         return self._last_seen
 
@@ -262,8 +332,7 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed writes, for an operator to remove while no job runs."""
-        tables = self.snapshot().tables.values()
-        used = {folder.split(f"/{_OUTCOME}=")[0] for table in tables for folder in (*table.folders, *table.upserts)}
+        used = {_written_with(folder) for table in self.snapshot().tables.values() for folder in table.folders}
         return sorted(set(Folder(self.spark, self.root).matching("tables/*/*")) - used)
 
     @contextmanager
@@ -283,6 +352,12 @@ class Warehouse:
         self._last_seen = Snapshot(self.spark, draft.version, draft.tables, draft.marks)
 
 
+def _written_with(folder: str) -> str:
+    """The folder of the write that made a table's folder, which may be one of its partitions."""
+    parent, _, name = folder.rpartition("/")
+    return parent if "=" in name else folder
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

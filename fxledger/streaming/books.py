@@ -5,58 +5,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxledger.functions.dates import quarter_columns
-from fxledger.functions.money import total
-from fxledger.operators.books import keep_latest, resolve_date_keys
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.functions.money import MONEY, total
+from fxledger.operators.books import BOOK_KEY, keep_latest, resolve_date_keys
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.changes import replay_books
-from fxledger.operators.combine import lookup
-from fxledger.operators.valuation import LEDGER_QUARTER, LOT_VALUE, PRICE_COLUMNS, lookup_rates
-from fxledger.plans.history.store import HISTORY, MERGED_BOOKS, record_calendar, upsert_changes
+from fxledger.operators.valuation import GAIN, INCOME, LEDGER_QUARTER, LOT_VALUE, lookup_rates, with_rate
+from fxledger.plans.calendar.store import stored_calendar
+from fxledger.plans.history.store import merge_books
 from fxledger.plans.intake.landing import land_workbooks
-from fxledger.schemas import SCHEMAS
 from fxledger.sources.tables import spread
 from fxledger.sources.workbooks import DEFAULT_SHEET
 from fxledger.storage.audit import utc_now
-from fxledger.storage.scratch import materialize, materialize_counting
+from fxledger.storage.scratch import materialize, scratch_scope
 from fxledger.storage.warehouse import Destination, Transaction, Warehouse
-from fxledger.streaming.runner import read_arrivals, start_stream
+from fxledger.streaming.runner import arriving_files, read_arrivals, read_deliveries, start_stream
 
 PRICED_RECEIPTS = "priced_receipts"
 HELD_RECEIPTS = "held_receipts"
 BOOK_TOTALS = "book_totals"
 
-_PRICED_COLUMNS = ("row_id", "ledger_id", "batch_id", "date_id", "income_value", "gain_value")
+PRICED_COLUMNS = ("row_id", "ledger_id", "batch_id", "date_id", "income_value", "gain_value")
+
+# What a priced receipt keeps of a sale whose day has no rate yet, so that its gain can be added later.
+_OPEN_SALE = """
+    IF(sale_rate IS NULL AND exchange_date_id IS NOT NULL AND exchange_value IS NOT NULL,
+       struct(exchange_date_id, exchange_value, income_rate), NULL) AS open_sale
+"""
 
 
 def watch_books(
-    warehouse: Warehouse, inbox: str, interval: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    warehouse: Warehouse, inbox: str, interval: str | None = None, calendar: Calendar | None = None
 ) -> StreamingQuery:
     """Merge arriving books into the history. Each book must arrive whole, in one delivery.
 
-    The warehouse remembers the last book merged for each ledger. A book that is not newer, because it is
-    delivered again or was overtaken, changes nothing.
+    A book that this stream or a load has merged before changes nothing. One that a newer book of its ledger has
+    overtaken goes to quarantine. A backlog is worked off in bounded sets of whole deliveries.
     """
 
-    def merge(transaction: Transaction, arrived: DataFrame) -> None:
-        record_calendar(transaction, calendar)
-        transaction.create(HISTORY, SCHEMAS[HISTORY])
-        transaction.create(MERGED_BOOKS, "ledger_id BIGINT, last_batch_id BIGINT")
-        receipts, counts = materialize_counting(
-            lookup(arrived, transaction.read(MERGED_BOOKS), ["ledger_id"], "left")
-            .where("last_batch_id IS NULL OR batch_id > last_batch_id")
-            .drop("last_batch_id")
-            .distinct(),
-            rows="true",
-        )
-        if not counts["rows"]:
-            return
-        changes = materialize(replay_books(receipts, transaction.read(HISTORY)))
-        upsert_changes(transaction, changes, utc_now())
-        senders = receipts.groupBy("ledger_id").agg(F.expr("max(batch_id) AS last_batch_id"))
-        transaction.upsert(MERGED_BOOKS, senders, ["ledger_id"])
+    def merge(transaction: Transaction, files: DataFrame) -> None:
+        rows = materialize(read_deliveries(files, "income_book").distinct())
+        merge_books(transaction, rows, calendar or stored_calendar(transaction), replay_books, utc_now())
 
-    arrivals = read_arrivals(warehouse.spark, inbox, "income_book", whole_deliveries=True)
-    return start_stream(warehouse, "books", resolve_date_keys(arrivals, calendar), merge, interval)
+    return start_stream(warehouse, "books", arriving_files(warehouse.spark, inbox), merge, interval)
 
 
 def watch_workbooks(
@@ -72,16 +62,22 @@ def watch_workbooks(
 
 
 def _price_or_hold(
-    transaction: Transaction, receipts: DataFrame, rates: DataFrame, calendar: Calendar, were_held: bool
+    transaction: Transaction, receipts: DataFrame, rates: DataFrame, calendar: Calendar | None, were_held: bool
 ) -> int:
+    calendar = calendar or stored_calendar(transaction)
     keyed = receipts.selectExpr(
         "*", f"{calendar.key('income_date')} AS date_id", f"{calendar.key('exchange_date')} AS exchange_date_id"
     )
+    prices = f"try_cast({INCOME} AS {MONEY}) AS income_value", f"try_cast({GAIN} AS {MONEY}) AS gain_value"
+    reason = """
+        CASE WHEN income_rate IS NULL THEN 'no_rate'
+             WHEN income_usd IS NOT NULL AND income_value IS NULL OR gain_value IS NULL THEN 'too_large' END AS reason
+    """
     counts = transaction.split(
-        lookup_rates(keyed, rates).selectExpr(*receipts.columns, "date_id", "income_rate", *PRICE_COLUMNS),
-        reject_if="income_rate IS NULL",
-        accepted=Destination(PRICED_RECEIPTS, _PRICED_COLUMNS),
-        rejected=Destination(HELD_RECEIPTS, receipts.columns, append=not were_held),
+        lookup_rates(keyed, rates).selectExpr("*", *prices, _OPEN_SALE).selectExpr("*", reason),
+        reject_if="reason IS NOT NULL",
+        accepted=Destination(PRICED_RECEIPTS, [*PRICED_COLUMNS, "open_sale"]),
+        rejected=Destination(HELD_RECEIPTS, [*receipts.columns, "reason"], append=not were_held),
     )
     return counts["accepted"]
 
@@ -91,9 +87,12 @@ def watch_receipts(
     inbox: str,
     rates: DataFrame,
     interval: str | None = None,
-    calendar: Calendar = BOOKKEEPING_YEARS,
+    calendar: Calendar | None = None,
 ) -> StreamingQuery:
-    """Append each arriving book row to the priced receipts, or to the held ones if its day has no rate."""
+    """Append each arriving book row to the priced receipts, or else to the held ones.
+
+    The ``reason`` for holding it is no_rate, or too_large if its rubles don't fit the money type.
+    """
 
     def price(transaction: Transaction, receipts: DataFrame) -> None:
         _price_or_hold(transaction, receipts, rates, calendar, were_held=False)
@@ -101,10 +100,18 @@ def watch_receipts(
     return start_stream(warehouse, "receipts", read_arrivals(warehouse.spark, inbox, "income_book"), price, interval)
 
 
-def release_held_receipts(warehouse: Warehouse, rates: DataFrame, calendar: Calendar = BOOKKEEPING_YEARS) -> int:
-    """Move the held receipts that the given rates can price to the priced ones; return their number."""
-    with warehouse.transaction() as transaction:
-        return _price_or_hold(transaction, transaction.read(HELD_RECEIPTS), rates, calendar, were_held=True)
+def release_held_receipts(warehouse: Warehouse, rates: DataFrame, calendar: Calendar | None = None) -> int:
+    """Move the held receipts that the given rates can price to the priced ones; return their number.
+
+    Receipts that were priced before the day of their sale had a rate get their gain now, if it has one.
+    """
+    with scratch_scope(), warehouse.transaction() as transaction:
+        waiting = transaction.read(PRICED_RECEIPTS).where("open_sale IS NOT NULL").select("*", "open_sale.*")
+        rated = with_rate(waiting, rates, "exchange_date_id", "sale_rate").where("sale_rate IS NOT NULL")
+        revised = rated.selectExpr(*PRICED_COLUMNS[:-1], f"try_cast({GAIN} AS {MONEY}) AS gain_value", _OPEN_SALE)
+        transaction.upsert(PRICED_RECEIPTS, revised.where("gain_value IS NOT NULL"), [*BOOK_KEY, "row_id"])
+        held = transaction.read(HELD_RECEIPTS).drop("reason")
+        return _price_or_hold(transaction, held, rates, calendar, were_held=True)
 
 
 def watch_quarter_totals(
@@ -112,7 +119,7 @@ def watch_quarter_totals(
     inbox: str,
     rates: DataFrame,
     interval: str | None = None,
-    calendar: Calendar = BOOKKEEPING_YEARS,
+    calendar: Calendar | None = None,
 ) -> StreamingQuery:
     """Keep the quarter totals of each ledger's newest book; its rows may arrive in any order and pieces.
 
@@ -132,6 +139,7 @@ def watch_quarter_totals(
             totals = add_up(arrived.unionByName(transaction.read(BOOK_TOTALS).join(arrived, "ledger_id", "left_semi")))
         transaction.upsert(BOOK_TOTALS, keep_latest(totals), ["ledger_id"])
 
+    calendar = calendar or stored_calendar(warehouse.snapshot())
     receipts = resolve_date_keys(read_arrivals(warehouse.spark, inbox, "income_book"), calendar)
     valued = lookup_rates(receipts, rates).selectExpr(
         "ledger_id",

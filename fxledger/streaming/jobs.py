@@ -6,9 +6,10 @@ Run again with the same ``output_dir``, a job reads only the files that were add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.history import last_version_id
 from fxledger.operators.rates import completed_rates
+from fxledger.plans.calendar.store import calendar_at
 from fxledger.plans.history.store import HISTORY
 from fxledger.plans.intake.landing import BOOK_INDEX
 from fxledger.plans.workspace import working_copy
@@ -19,7 +20,7 @@ from fxledger.streaming import books, rates, run_log
 
 
 def stream_income_books(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Merge every arriving book into the history once, in batch order, and return all versions.
 
@@ -45,41 +46,45 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_priced_receipts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Price book rows as they arrive, hold back those without a rate, and return the priced ones.
 
     Every row ends up in exactly one of the two tables, also across restarts.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     warehouse = Warehouse(spark, output_dir)
     inbox, stored_rates = table_location(data_dir, "income_book"), read_table(spark, data_dir, "daily_rates")
     books.watch_receipts(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
-    return warehouse.read(books.PRICED_RECEIPTS)
+    return warehouse.read(books.PRICED_RECEIPTS).select(*books.PRICED_COLUMNS)
 
 
 def price_held_receipts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Price, from the published quotes, the book rows that were held back for want of a stored rate.
 
-    New arrivals are worked off first. Rows that still have no rate stay held. Returns the rows released.
+    New arrivals are worked off first. Rows after the last quote stay held, since their rate may yet be published.
+    Rows priced earlier get the gain of a sale that now has a rate. Returns the rows released.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     warehouse = Warehouse(spark, output_dir)
     stored_rates, quotes = read_tables(spark, data_dir, "daily_rates", "rate_quotes")
     inbox = table_location(data_dir, "income_book")
     books.watch_receipts(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
     held = warehouse.read(books.HELD_RECEIPTS)
     books.release_held_receipts(warehouse, completed_rates(stored_rates, quotes, calendar), calendar)
-    return warehouse.read(books.PRICED_RECEIPTS).join(held, "row_id", "left_semi")
+    return warehouse.read(books.PRICED_RECEIPTS).join(held, "row_id", "left_semi").select(*books.PRICED_COLUMNS)
 
 
 def stream_quarter_income(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Keep each ledger's quarter totals in step with its newest book.
 
     A newer book withdraws all totals of the one before, also for quarters that it doesn't mention.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     warehouse = Warehouse(spark, output_dir)
     inbox, stored_rates = table_location(data_dir, "income_book"), read_table(spark, data_dir, "daily_rates")
     books.watch_quarter_totals(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
@@ -97,12 +102,13 @@ def stream_rate_payloads(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_daily_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar | None = None
 ) -> DataFrame:
     """Fill and revise every currency's daily rates as quotes arrive.
 
     Unlike a load, the stream settles a disputed day in favor of the last fetch.
     """
+    calendar = calendar or calendar_at(spark, output_dir, data_dir)
     warehouse = Warehouse(spark, output_dir)
     rates.watch_quotes(warehouse, table_location(data_dir, "rate_quotes"), calendar=calendar).awaitTermination()
     return warehouse.read(rates.LIVE_RATES)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fxledger.operators.calendar import BOOKKEEPING_YEARS, Calendar
+from fxledger.operators.calendar import Calendar
 from fxledger.operators.rates import QUOTE_KEY, forward_fill, usable_quotes
+from fxledger.plans.calendar.store import stored_calendar
 from fxledger.plans.rates.landing import accept_payloads
 from fxledger.sources.rate_xml import quote_rows
 from fxledger.storage.warehouse import Transaction, Warehouse
@@ -41,13 +42,13 @@ def watch_payloads(warehouse: Warehouse, inbox: str, interval: str | None = None
 
 
 def watch_quotes(
-    warehouse: Warehouse, inbox: str, interval: str | None = None, calendar: Calendar = BOOKKEEPING_YEARS
+    warehouse: Warehouse, inbox: str, interval: str | None = None, calendar: Calendar | None = None
 ) -> StreamingQuery:
     """Keep a daily series per currency; a late or corrected quote revises the days up to the next quote."""
 
     def refill(transaction: Transaction, quotes: DataFrame) -> None:
         _keep_newest(transaction, NEWEST_QUOTES, quotes, ["fetched_at", "rate"])
-        series = forward_fill(transaction.read(NEWEST_QUOTES), calendar).drop("day")
+        series = forward_fill(transaction.read(NEWEST_QUOTES), calendar or stored_calendar(transaction)).drop("day")
         revised = series.join(transaction.read_or_empty(LIVE_RATES, series), series.columns, "left_anti")
         transaction.upsert(LIVE_RATES, revised, ["currency", "date_id"])
 

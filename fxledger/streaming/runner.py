@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fxledger.schemas import SCHEMAS
 from fxledger.storage.files import Folder, write_parquet
 from fxledger.storage.scratch import scratch_scope
-from fxledger.storage.warehouse import Transaction, Warehouse
+from fxledger.storage.warehouse import Transaction, Warehouse, empty_table
 
 # A backlog is worked off in micro-batches of this many files, so that a stop loses little work.
-FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 2_000
+
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
@@ -26,20 +28,38 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     Folder(rows.sparkSession, inbox).rename(f"_{name}", name)
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, whole_deliveries: bool = False) -> DataFrame:
-    """The rows that arrive at or below a path, with the declared schema of a table.
-
-    With ``whole_deliveries`` a micro-batch takes all files that have arrived, so it never splits a delivery.
-    """
+def _inbox_pattern(spark: SparkSession, inbox: str) -> str:
+    """The inbox as a glob, in which form it may also be a single file."""
     parent, name = posixpath.split(inbox.rstrip("/"))
     folder = Folder(spark, parent or ".")
     if not folder.has(name):
         raise FileNotFoundError(f"no inbox at {inbox}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if not whole_deliveries:
-        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    # As a glob the path may also name a single file.
-    return reader.parquet(f"{folder.uri}/{{{name}}}")
+    return f"{folder.uri}/{{{name}}}"
+
+
+def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The rows that arrive at or below a path, with the declared schema of a table."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    return reader.schema(SCHEMAS[table]).parquet(_inbox_pattern(spark, inbox))
+
+
+def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``path`` of each file that arrives at or below a path, oldest first, for :func:`read_deliveries`."""
+    # Without a cache of unread files, a micro-batch that isn't full has all that had arrived.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxCachedFiles=0)
+    return reader.load(_inbox_pattern(spark, inbox), "binaryFile", _FILE_SCHEMA).select("path")
+
+
+def read_deliveries(files: DataFrame, table: str) -> DataFrame:
+    """The rows in a micro-batch of files. If it is full, its deliveries are completed, so that none is seen in part.
+
+    The files that complete them come again in a later micro-batch, which must treat them as redelivered.
+    """
+    paths = [path for (path,) in files.take(FILES_PER_BATCH)]
+    if len(paths) == FILES_PER_BATCH:
+        paths = sorted(set(map(posixpath.dirname, paths)))
+    spark, schema = files.sparkSession, SCHEMAS[table]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 def start_stream(

@@ -29,7 +29,9 @@ RATES = ["60.4996", "66.1001", "72.0005", "0.0001", "0", "-1.5"]
 LEDGERS = [-3, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 2**53 + 1]
 BATCHES = [-1, 0, 3, 4, 7, 10**12]
 CURRENCIES = ["USD", "USD", "USD", "usd", "USD ", "EUR", ""]
+REGIMES = ["flat", "stepped", "stepped", "FLAT", "flat ", "other"]
 TEXTS = [None, "", " ", "load", "Load", "a/b", "ошибка 12 в строке ٣٤", "row 7\n", "row 815\n"]
+WRONG_CALLS = [(-1, "USD"), (7, "USD"), (7, "usd")]
 
 GOOD_DATE_CELLS = [None, "", "  ", " 2020-02-29 ", "2020-03-31 23:59:59", "2022-12-31", "1970-01-01", "9999-12-31"]
 BAD_DATE_CELLS = ["2021-02-29", "2020-1-1", "01.02.2020", "2020-01-01T10:00:00", "2020-01-01 24:00:00", "2020-01-01\n"]
@@ -193,6 +195,36 @@ class _Draw(random.Random):
             for log_id in log_ids
         ]
 
+    def feed_answers(self):
+        """Every window from a month's first day, of which the first attempt lacks most. The rest are wrong answers."""
+        firsts = [date(year, month, 1) for year in range(2018, 2024) for month in range(1, 13)] + [date(2024, 1, 1)]
+        starts = {first + timedelta(days) for first in firsts for days in range(0, (firsts[-1] - first).days + 1, 55)}
+        rows = []
+        for start in sorted(starts):
+            body = answer(f"<Page>{record(f'{start:%d.%m.%Y}', RATES[start.day % 3])}</Page>")
+            ends = {start + timedelta(54), *[first for first in firsts if 0 <= (first - start).days < 54]}
+            rows += [(7, "USD", start, end, body) for end in sorted(ends)]
+        wrong = [(attempt, currency, *row[2:4], self.body()) for row in rows[::50] for attempt, currency in WRONG_CALLS]
+        return [(answer_id, *row) for answer_id, row in enumerate(wrong + rows)]
+
+    def tax_regimes(self):
+        return [(key, self.choice(LEDGERS), self.randint(2020, 2023), self.maybe(REGIMES, 0.1)) for key in self.ids(40)]
+
+    def tax_brackets(self):
+        amounts, rates = ["-5", "0", "0.0001", "100", "20000"], ["0", "0.0001", "0.1135", "1.5"]
+        return [
+            (key, self.choice(REGIMES[:3]), self.randint(2021, 2022), self.choice(amounts), self.choice(rates))
+            for key in self.ids(20)
+        ]
+
+    def tax_entries(self):
+        kinds = ["expense", "expense", "payment", "payment ", "EXPENSE", "fine"]
+        rows = [
+            (key, self.choice(LEDGERS), self.maybe([2021, 2022]), self.maybe(kinds, 0.1), self.choice(AMOUNTS[:-1]))
+            for key in self.ids(100)
+        ]
+        return rows + rows[::3]
+
     def children(self, count, parents):
         return [(key, self.maybe(range(parents + 1), 0.1)) for key in range(count)]
 
@@ -200,13 +232,13 @@ class _Draw(random.Random):
         return [(0, "ASIA"), (1, "asia"), (2, None)]
 
     def nation(self):
-        return [*self.children(5, 3), (5, 0)]
+        return [*self.children(5, 3), (5, 0), (19, 1), (24, 1)]
 
     def customer(self):
-        return self.children(20, 6)
+        return [(key, 19 if nation == 1 else nation) for key, nation in self.children(20, 6)]
 
     def supplier(self):
-        return self.children(10, 6)
+        return [(key, 19 if key < 2 else nation) for key, nation in self.children(10, 6)]
 
     def orders(self):
         return self.children(40, 20)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
 from fxledger.definitions import sql_definition
@@ -82,12 +83,105 @@ def fetch_rate_quotes(folder):
     return rows
 
 
-def _load(connection):
+def _statement(name, years=(2019, 2022)):
+    """A statement as it reads under another calendar."""
+    days = sql_definition("calendar_days")
+    return sql_definition(name).replace(days, days.replace("2019", str(years[0])).replace("2023", str(years[1] + 1)))
+
+
+def _load(connection, years=(2019, 2022)):
     """Merge the latest books into the database's rates and history."""
-    connection.execute(f"CREATE OR REPLACE TABLE merged_rates AS {sql_definition('transform_daily_rates')}")
-    connection.execute(f"CREATE OR REPLACE TABLE merged_history AS {sql_definition('transform_income_history')}")
+    connection.execute(f"CREATE OR REPLACE TABLE merged_rates AS {_statement('transform_daily_rates', years)}")
+    connection.execute(f"CREATE OR REPLACE TABLE merged_history AS {_statement('transform_income_history', years)}")
     connection.execute("CREATE OR REPLACE TABLE daily_rates AS SELECT * EXCLUDE (action) FROM merged_rates")
     connection.execute("CREATE OR REPLACE TABLE income_history AS SELECT * EXCLUDE (is_new) FROM merged_history")
+    connection.execute(
+        "UPDATE income_history SET version_id = rowid + (SELECT ifnull(max(version_id), 0) + 1 FROM income_history)"
+        " WHERE version_id IS NULL"
+    )
+
+
+def _load_from_answers(connection, folder, years):
+    """Load with the quotes of the first attempt that answers all windows; return that attempt and the totals."""
+    periods = connection.sql(f"SELECT DISTINCT start_date_id, end_date_id FROM ({_statement('extract_batch', years)})")
+    windows = [
+        (first + timedelta(days), min(first + timedelta(days + 54), last))
+        for first, last in (map(date.fromisoformat, map(str, period)) for period in periods.fetchall())
+        for days in range(0, (last - first).days + 1, 55)
+    ]
+    recorded = sorted(tuple(row.values()) for row in read_rows(folder, "feed_answers"))
+    bodies, succeeded = {tuple(call): body for _, *call, body in recorded}, None
+    for attempt in sorted({call[0] for call in bodies}):
+        answers = [read_answer(bodies.get((attempt, "USD", *window)))[1] for window in windows]
+        if None not in answers:
+            connection.execute("DROP TABLE rate_quotes")
+            quotes = [("USD", *quote) for quotes in answers for quote in quotes]
+            connection.from_arrow(arrow_table("rate_quotes", quotes)).create("rate_quotes")
+            _load(connection, years)
+            succeeded = attempt
+            break
+    return succeeded, {row[:3]: row[3] for row in connection.sql(_statement("quarter_income", years)).fetchall()}
+
+
+def load_from_rate_feed(folder):
+    attempt, totals = _load_from_answers(database(folder), folder, (2019, 2022))
+    return [(*quarter, total, attempt) for quarter, total in totals.items()]
+
+
+def open_calendar_years(folder):
+    connection = database(folder)
+    _, before = _load_from_answers(connection, folder, (2019, 2022))
+    attempt, after = _load_from_answers(connection, folder, (2018, 2023))
+    return [(*quarter, before.get(quarter), after.get(quarter), attempt) for quarter in {*before, *after}]
+
+
+def purge_loaded_ledgers(folder):
+    connection = database(folder)
+    _load(connection)
+    return connection.sql(f"""
+        WITH RECURSIVE purged(id) AS (
+            SELECT old_ledger_id FROM move_requests WHERE operation = 1 AND old_ledger_id IS NOT NULL
+            UNION SELECT ledger_id FROM ledgers JOIN purged ON parent_id = id
+        )
+        SELECT stage, calendar_year, calendar_quarter, count(DISTINCT ledger_id), count(*), sum(income_value)
+        FROM ({sql_definition("income_facts")}) JOIN ({sql_definition("calendar_days")}) USING (date_id),
+             unnest(['loaded', 'purged', 'rerun']) AS stages(stage)
+        WHERE stage = 'loaded' OR ledger_id NOT IN (FROM purged)
+        GROUP BY ALL
+    """).fetchall()
+
+
+def _tax_forms(folder, totals, year):
+    def in_entry_order(table):
+        return sorted({tuple(row.values()) for row in read_rows(folder, table)})
+
+    choices = sorted(in_entry_order("tax_regimes"), key=lambda choice: choice[2])
+    regimes = {ledger: regime for _, ledger, since, regime in choices if since <= year}
+    brackets = {(regime, low): rate for _, regime, when, low, rate in in_entry_order("tax_brackets") if when == year}
+    sums, quarters = Counter(), {}
+    for _, ledger, of_year, kind, amount, _ in in_entry_order("tax_entries"):
+        sums[ledger, of_year, kind] += amount or 0
+    for ledger, of_year, quarter, total in totals:
+        if of_year == year:
+            quarters.setdefault(ledger, [0] * 4)[quarter - 1] = total or 0
+    rows = []
+    for ledger, incomes in quarters.items():
+        regime, expenses, paid = regimes.get(ledger), sums[ledger, year, "expense"], sums[ledger, year, "payment"]
+        base = max(sum(incomes) - expenses, 0)
+        lows = sorted(low for name, low in brackets if name == regime)
+        parts = [max(min(base, high) - low, 0) * brackets[regime, low] for low, high in zip(lows, [*lows[1:], base])]
+        tax = sum(part.quantize(Decimal("0.0001"), ROUND_HALF_UP) for part in parts) if parts else None
+        due = tax - paid if parts else None
+        rows.append((ledger, year, regime, *incomes, sum(incomes), expenses, base, tax, paid, due))
+    return rows
+
+
+def fill_tax_forms(folder):
+    return _tax_forms(folder, database(folder).sql(sql_definition("quarter_income")).fetchall(), 2022)
+
+
+def declare_year_from_workbooks(folder):
+    return _tax_forms(folder, bootstrap_warehouse(folder), 2021)
 
 
 def _totals_after_load(connection, income_book, **tables):
@@ -173,6 +267,11 @@ BRUTE_FORCE = {
         resume_warehouse_load,
         fill_fact_income,
         audit_warehouse_load,
+        load_from_rate_feed,
+        open_calendar_years,
+        purge_loaded_ledgers,
+        fill_tax_forms,
+        declare_year_from_workbooks,
     )
 }
 

@@ -32,6 +32,6 @@ def read_answer(body):
     except ElementTree.ParseError:
         return "malformed", None
     try:
-        return "loaded", [_quote(element) for element in root.findall("Record")]
+        return "loaded", [_quote(element) for element in root.findall(".//Record")]
     except (AttributeError, TypeError, ValueError):
         return "bad_field", None

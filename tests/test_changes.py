@@ -7,6 +7,7 @@ import pytest
 from fxledger.definitions import sql_definition
 from fxledger.jobs import JOBS
 from fxledger.operators.books import resolve_date_keys
+from fxledger.operators.calendar import BOOKKEEPING_YEARS
 from fxledger.operators.changes import replay_books, stage_changes
 from fxledger.sources.tables import read_tables
 from tests.support.awkward import write_awkward_tables
@@ -36,11 +37,12 @@ def test_a_busy_day_changes_no_result(spark, busy_tables, as_if_large, job):
 
 def test_a_busy_day_is_numbered_in_slices(spark, busy_tables, as_if_large):
     books, history = read_tables(spark, str(busy_tables), "income_book", "income_history")
-    assert "_slice" in final_plan(stage_changes(resolve_date_keys(books.where("batch_id = 3")), history))
+    receipts = resolve_date_keys(books.where("batch_id = 3"), BOOKKEEPING_YEARS)
+    assert "_slice" in final_plan(stage_changes(receipts, history))
 
 
 @pytest.mark.parametrize("compare", [stage_changes, replay_books])
 def test_ordinary_days_are_shuffled_once(spark, busy_tables, compare):
     books, history = read_tables(spark, str(busy_tables), "income_book", "income_history")
-    plan = final_plan(compare(resolve_date_keys(books.where("batch_id = 3")), history))
+    plan = final_plan(compare(resolve_date_keys(books.where("batch_id = 3"), BOOKKEEPING_YEARS), history))
     assert len(re.findall(r"\bExchange ", plan)) == 1

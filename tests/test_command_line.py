@@ -38,7 +38,7 @@ def test_options_that_a_job_lacks_are_refused(capsys, option, message):
 
 def test_stored_facts_can_be_queried_after_a_rollback(spark, data_root, tmp_path, capsys):
     data_dir, root = str(data_root / "sf0.001"), str(tmp_path)
-    main(["run", "roll_back_batches", data_dir, "--warehouse", root, "--set", "before=2020-01-01"])
+    main(["run", "roll_back_batches", data_dir, "--warehouse", root, "--apply", "--set", "before=2020-01-01"])
     main(["run", "fill_fact_income", data_dir, "--warehouse", root])
     capsys.readouterr()
     main(["sql", root, "SELECT 'until ' || decimal_to_string(max(calendar_year)) FROM quarter_income"])
@@ -63,7 +63,7 @@ def test_reports_read_a_warehouse_as_maintenance_left_it(spark, tmp_path):
     assert tuples(JOBS["quarter_income"](spark, root)) == [(7, 2020, 1, 600)]
 
 
-def test_one_command_loads_a_workbook_of_any_year(spark, tmp_path):
+def test_two_commands_take_a_workbook_of_any_year_to_its_tax(spark, tmp_path):
     # The book and the feed's answer are made up; the answer lies in a file named like its address.
     book, result = tmp_path / "book.xlsx", str(tmp_path / "result")
     book.write_bytes(workbook([["2025-03-05", 10, "2025-03-20", 10]]))
@@ -76,6 +76,30 @@ def test_one_command_loads_a_workbook_of_any_year(spark, tmp_path):
     keyed = spark.sql("SELECT day_name, length(version_key) FROM income_history JOIN dim_date USING (date_id)")
     assert tuples(keyed) == [("среда", 36)]
 
+    options = ["--set=year=2025", '--set=scale={"2020": {"0": 10, "800": 20.5}}', f"--result={tmp_path}/tax"]
+    main(["run", "fill_tax_declarations", str(tmp_path / "warehouse"), *options])
+    assert tuples(spark.read.parquet(f"{tmp_path}/tax"), "calendar_year", "tax_base", "tax_value") == [(2025, 815, 83)]
+
+
+@pytest.mark.parametrize(
+    ("call", "report", "sales"),
+    [
+        ("report shop 1 --apply", [("note", "dependent"), ("sale", "dependent")], [(10, 1), (20, 2)]),
+        ("merge shop 1 2", [("sale", "moved"), ("shop", "deleted")], None),
+        ("repoint shop 1 2 --apply", [("sale", "moved")], [(10, 2), (20, 2)]),
+        ("repoint shop 1 9 --apply", [("sale", "skipped")], [(10, 1), (20, 2)]),
+        ("delete shop 1 --apply --exclude=sale", [("sale", "dangling"), ("shop", "deleted")], [(10, 1), (20, 2)]),
+        ("delete sale 10 --apply --no-deletes=note", [("note", "dangling"), ("sale", "deleted")], [(20, 2)]),
+    ],
+)
+def test_one_named_key_of_any_table_is_maintained(spark, warehouse, tmp_path, call, report, sales):
+    for name, rows in {"shop": [(1,), (2,)], "sale": [(10, 1), (20, 2)], "note": [(100, 10)]}.items():
+        write_table(tmp_path, name, rows, "id BIGINT, owner INT")
+    options = ["--reference=sale.owner=shop", "--reference=note.owner=sale", f"--tables={tmp_path}"]
+    main(["maintain", warehouse.root, *call.split(), *options, f"--result={tmp_path}/report"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/report"), "table_name", "action") == report
+    assert tuples(warehouse.read("sale")) == sales if sales else not warehouse.snapshot().tables
+
 
 def test_a_traders_own_bad_workbook_stops_the_load(spark, tmp_path):
     # A deliberately corrupted book, made up for the test.

@@ -13,6 +13,7 @@ from fxledger.models.bank_rates import predict_bank_rates
 from fxledger.models.income_forecast import forecast_next_quarter
 from fxledger.models.sale_likelihood import sale_probabilities
 from fxledger.operators import similarity
+from fxledger.operators.calendar import BOOKKEEPING_YEARS
 from fxledger.operators.estimates import amount_quantiles
 from fxledger.operators.tax import Bracket, income_tax
 from fxledger.sources.tables import read_table
@@ -32,8 +33,9 @@ def rewritten(history, condition, **values):
     return history.repartition(5).withColumns(changed)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
-def test_similar_pairs_equal_a_comparison_of_all_pairs(frame, monkeypatch, threshold):
+@pytest.mark.parametrize(("threshold", "crowd"), [(Fraction(1, 2), 64), (Fraction(1, 2), 12), (Fraction(4, 5), 5)])
+def test_similar_pairs_equal_a_comparison_of_all_pairs(frame, monkeypatch, threshold, crowd):
+    monkeypatch.setattr(similarity, "LEDGERS_PER_KEY", crowd)
     monkeypatch.setattr(similarity, "COPIES_PER_BLOCK", 4)
     draw = random.Random(7)
     sets = [{0, *draw.sample(range(16), draw.randint(2, 12))} for _ in range(80)] + [set(range(1, 9))] * 15
@@ -59,6 +61,17 @@ def test_ledgers_of_any_size_match_exactly_at_the_threshold(frame):
     assert tuples(similarity.similar_pairs(frame("income_history", lots))) == expected
 
 
+@pytest.mark.parametrize("with_neighbour", [0, 1])
+def test_a_common_block_too_small_for_a_match_pairs_nobody(spark, monkeypatch, with_neighbour):
+    # 2,000 ledgers have six of their ten receipts in common, and may share a seventh with one neighbour.
+    amount = f"CASE WHEN day < 6 THEN 0 WHEN day < {6 + with_neighbour} THEN id DIV 2 ELSE id END AS income_usd"
+    days = spark.range(2_000).selectExpr("id", "explode(sequence(0, 9)) AS day")
+    lots = days.selectExpr("id AS ledger_id", "day AS date_id", amount, "bigint(NULL) AS end_batch_id")
+    find, candidates = similarity.candidate_pairs, []
+    monkeypatch.setattr(similarity, "candidate_pairs", lambda *given: candidates.append(find(*given)) or candidates[0])
+    assert similarity.similar_pairs(lots).count() == candidates[0].count() == 1_000 * with_neighbour
+
+
 def test_a_match_must_need_two_shared_receipts(frame):
     with pytest.raises(ValueError, match="single shared receipt"):
         similarity.similar_pairs(frame("income_history", []), min_receipts=1)
@@ -67,11 +80,12 @@ def test_a_match_must_need_two_shared_receipts(frame):
 def test_quantiles_keep_every_digit_of_huge_amounts(frame):
     amounts = ["-999999999999999.9999"] * 6 + ["99999999999.9999"] * 3 + ["999999999999999.9999"]
     lots = frame("income_history", [{"date_id": 20200101, "income_usd": amount} for amount in amounts])
-    assert tuples(amount_quantiles(lots)) == [(2020, 1, 10, *map(Decimal, dict.fromkeys(amounts)))]
+    assert tuples(amount_quantiles(lots, BOOKKEEPING_YEARS)) == [(2020, 1, 10, *map(Decimal, dict.fromkeys(amounts)))]
 
 
 def test_forecasts_for_thousands_of_ledgers_cut_the_naive_error_by_a_tenth(spark, data_root):
-    forecasts = forecast_next_quarter(read_table(spark, str(data_root / "sf0.1"), "income_history"), CUTOFF)
+    lots = read_table(spark, str(data_root / "sf0.1"), "income_history")
+    forecasts = forecast_next_quarter(lots, CUTOFF, BOOKKEEPING_YEARS)
     ledgers, ratio = forecasts.selectExpr(
         "count(*)", "sum(abs(forecast_usd - actual_usd)) / sum(abs(previous_usd - actual_usd))"
     ).first()
@@ -81,20 +95,20 @@ def test_forecasts_for_thousands_of_ledgers_cut_the_naive_error_by_a_tenth(spark
 
 def test_forecasts_ignore_later_lots(history):
     altered = rewritten(history, "date_id >= 20220101", income_usd="7", ledger_id="ledger_id + 1")
-    one, other = (forecast_next_quarter(lots, CUTOFF) for lots in (history, altered))
+    one, other = (forecast_next_quarter(lots, CUTOFF, BOOKKEEPING_YEARS) for lots in (history, altered))
     assert tuples(one, "ledger_id", "forecast_usd") == tuples(other, "ledger_id", "forecast_usd")
 
 
 def test_sale_probabilities_ignore_later_sales(history):
     altered = rewritten(history, "date_id >= 20220101", exchange_value="NULL", exchange_date_id="NULL", batch_id="0")
-    one, other = (sale_probabilities(lots, CUTOFF) for lots in (history, altered))
+    one, other = (sale_probabilities(lots, CUTOFF, BOOKKEEPING_YEARS) for lots in (history, altered))
     assert tuples(one, "version_id", "sale_probability") == tuples(other, "version_id", "sale_probability")
 
 
 def test_predicted_rates_ignore_later_typed_rates(spark, data_root, history):
     rates = read_table(spark, str(data_root / "sf0.01"), "daily_rates")
     altered = rewritten(history, "exchange_date_id >= 20220101", exchange_rate="70")
-    one, other = (predict_bank_rates(lots, rates, CUTOFF) for lots in (history, altered))
+    one, other = (predict_bank_rates(lots, rates, CUTOFF, BOOKKEEPING_YEARS) for lots in (history, altered))
     assert tuples(one, "version_id", "predicted_rate") == tuples(other, "version_id", "predicted_rate")
 
 

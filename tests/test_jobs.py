@@ -10,6 +10,7 @@ import pytest
 
 from fxledger.definitions import has_definition, sql_definition
 from fxledger.jobs import JOBS
+from fxledger.storage import warehouse as storage
 from tests.support.awkward import write_awkward_tables, write_empty_tables
 from tests.support.expected import BRUTE_FORCE, FREE_COLUMNS
 from tests.support.rows import database, multiset, tuples
@@ -23,6 +24,21 @@ ESTIMATED = [
     "impute_bank_rates",
 ]
 
+JOIN_HEAVY = [
+    "run_warehouse_load",
+    "merge_partial_books",
+    "dependency_impact",
+    "cascade_delete",
+    "bulk_delete",
+    "repoint_references",
+    "merge_ledgers",
+    "maintain_named_key",
+    "ordered_change_report",
+    "group_quarter_income",
+    "run_call_tree",
+    "similar_ledgers",
+]
+
 # Results must not depend on the session that the caller brings.
 UNUSUAL_SETTINGS = {
     "spark.sql.ansi.enabled": "false",
@@ -77,6 +93,15 @@ def test_jobs_that_depend_on_the_calendar_take_one():
     assert [name for name in dependent if "calendar" in inspect.signature(JOBS[name]).parameters] == dependent != []
 
 
+def test_join_heavy_jobs_give_the_same_rows_by_the_plans_for_large_tables(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(storage, "BUCKET_BYTES", 4_000)
+    write_awkward_tables(tmp_path, seed=4)
+    with ThreadPoolExecutor(6) as pool:
+        results = pool.map(lambda job: multiset(tuples(JOBS[job](spark, str(tmp_path)))), JOIN_HEAVY)
+    sql = database(tmp_path).sql
+    assert dict(zip(JOIN_HEAVY, results)) == {job: multiset(sql(sql_definition(job)).fetchall()) for job in JOIN_HEAVY}
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
 def test_job_equals_its_sql_statement(run, job, result):
     expected = run.sql(sql_definition(job)).to_arrow_table()

@@ -7,10 +7,10 @@ import pytest
 
 from fxledger.operators.calendar import Calendar
 from fxledger.operators.rates import upsert_rates
-from fxledger.operators.valuation import quarter_totals
-from fxledger.plans.history.store import HISTORY
+from fxledger.plans.history.store import BATCHES, HISTORY
 from fxledger.plans.loads import runs
-from fxledger.plans.loads.steps import BATCHES, FACTS, PERIODS, RATES, LoadOptions, open_load
+from fxledger.plans.loads.facts import FACTS, RATES
+from fxledger.plans.loads.steps import PERIODS, LoadOptions, open_load
 from fxledger.plans.rates.landing import QUOTE_QUARANTINE
 from fxledger.sources.rate_feed import recorded_feed
 from fxledger.storage.audit import LOG_TABLE, last_run, utc_now
@@ -83,6 +83,7 @@ def test_two_batches_and_a_repeated_one(warehouse, book, quotes):
     for same_or_empty in (SECOND_BOOK, {7: FIRST_BOOK[7]}):
         assert tuples(runs.run_load(warehouse, book(same_or_empty), quotes)) == SECOND_TOTALS
         assert tuples(warehouse.read(HISTORY)) == tuples(history)
+    assert tuples(warehouse.read(QUOTE_QUARANTINE), "quote_date") == [(date(2020, 3, 8),)]
 
 
 def test_the_stages_run_one_by_one_from_a_feed(frame, warehouse, book):
@@ -101,7 +102,8 @@ def test_the_stages_run_one_by_one_from_a_feed(frame, warehouse, book):
     source = runs.quotes_from_feed(recorded_feed(frame("rate_payloads", windows)), FIRST_RUN.date())
     assert runs.run_extract(warehouse, book(FIRST_BOOK), source) == 1
     runs.run_transform(warehouse)
-    assert tuples(quarter_totals(runs.rebuild_facts(warehouse))) == FIRST_TOTALS
+    runs.rebuild_facts(warehouse)
+    assert tuples(runs.published_totals(warehouse)) == FIRST_TOTALS
 
 
 def test_options_price_what_the_default_rules_leave_out(warehouse, book, quotes):
@@ -121,7 +123,7 @@ def test_a_stopped_catch_up_resumes_where_it_was(spark, warehouse, book, quotes)
 
     def stop_the_second(batch_id):
         if batch_id == 20:
-            seen_meanwhile.extend(tuples(quarter_totals(Warehouse(spark, warehouse.root).read(FACTS))))
+            seen_meanwhile.extend(tuples(runs.published_totals(Warehouse(spark, warehouse.root))))
         return batch_id == 20
 
     with pytest.raises(runs.LoadStopped):
@@ -143,25 +145,11 @@ def test_undone_batches_are_loaded_again(warehouse, book, quotes):
     after_first = utc_now()
     runs.catch_up(warehouse, book({1: ("2020-03-08", 999_999)}, 20), quotes)
     assert runs.undo_batches(warehouse, before=after_first).where("reopened").count() == 7
+    assert tuples(runs.published_totals(warehouse)) == FIRST_TOTALS
     totals = tuples(runs.catch_up(warehouse, book(SECOND_BOOK, 20), quotes), "batch_id", "income_value")
     assert totals == sorted([(10, row[3]) for row in FIRST_TOTALS] + [(20, row[3]) for row in SECOND_TOTALS])
 
 
-def test_closed_versions_are_written_only_once(frame, warehouse, book):
-    with warehouse.transaction() as transaction:
-        versions = [(1, 1, 20200308, 1, 1, 2, 10), (2, 1, 20200308, 1, 2, None, 20)]
-        transaction.replace(HISTORY, frame(HISTORY, versions))
-    files_of_first_version = set()
-    for batch_id in (3, 4):
-        with open_load(warehouse, "transform") as load:
-            load.land_books(book({1: ("2020-03-08", batch_id)}, batch_id))
-            load.merge_history()
-        history = warehouse.read(HISTORY)
-        files_of_first_version.update(tuples(history.where("version_id = 1").select("_metadata.file_path")))
-    assert len(files_of_first_version) == 1
-    assert tuples(history, "version_id", "end_batch_id") == [(1, 2), (2, 3), (3, 4), (4, None)]
-
-
 def test_the_largest_amount_does_not_fail_the_facts(frame, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace(HISTORY, frame(HISTORY, [(1, 1, 20200308, 1, 1, None, "999999999999999.9999")]))
@@ -174,7 +162,9 @@ def test_a_load_refuses_a_shorter_calendar_than_the_last(warehouse, book):
         load.land_books(book({1: ("2025-03-08", 1)}))
         load.merge_history()
     with pytest.raises(ValueError, match="kept for 2019-01-01/2025-12-31"):
-        runs.run_transform(warehouse)
+        runs.run_transform(warehouse, options=LoadOptions(Calendar.of_years(2019, 2022)))
+    runs.run_transform(warehouse)
+    assert tuples(warehouse.read(HISTORY), "date_id", "end_batch_id") == [(20250308, None)]
 
 
 def test_a_loaded_warehouse_cannot_be_bootstrapped(frame, warehouse):

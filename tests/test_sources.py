@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from fxledger.plans.intake.landing import SHEET_QUARANTINE, WORKBOOK_QUARANTINE, load_sheets, load_workbooks
 from fxledger.plans.rates.landing import FILE_QUOTES, PAYLOAD_QUARANTINE, load_rate_folder, serve_requests
+from fxledger.plans.strays import STRAY_FILES
 from fxledger.sources.rate_feed import http_feed, recorded_feed
 from fxledger.sources.rate_xml import parse_answers
 from fxledger.sources.workbooks import read_income_workbooks, workbook_rows, workbook_verdicts
@@ -68,7 +69,9 @@ def test_an_upload_replaces_only_its_own_ledgers_book(frame, warehouse):
 def test_workbooks_load_from_a_folder(warehouse, tmp_path):
     (tmp_path / "uploads" / "17").mkdir(parents=True)
     (tmp_path / "uploads" / "17" / "3-доходы.xlsx").write_bytes(workbook([[None, 8]], sheet="Income"))
+    (tmp_path / "uploads" / "17" / "~$3.xlsx").write_bytes(b"lock file")
     landed = load_workbooks(warehouse, str(tmp_path / "uploads"), sheet="Income")
+    assert warehouse.read(STRAY_FILES).first().path.endswith("/17/~$3.xlsx")
     assert tuples(landed, "ledger_id", "file_id", "row_no", "income_usd") == [(17, 3, 2, 8)]
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_workbooks(warehouse, str(tmp_path / "nowhere"))
@@ -97,6 +100,10 @@ def test_only_whole_documents_are_accepted(frame):
         "<ValCurs name='a > b' />": (None, 0),
         "<a><Record><Value>\n <![CDATA[1,5]]>\t</Value></Record></a>": (None, 1),
         answer(*[QUOTE] * 20_000): (None, 20_000),
+        f"<V><G>{QUOTE}</G></V>": (None, 1),
+        f"<V>{QUOTE}<Records><G><Record/>{QUOTE}</G></Records><!-- {QUOTE} --><![CDATA[{QUOTE}]]></V>": (None, 3),
+        f"<V><G>{QUOTE}</V>": ("malformed", None),
+        f"<V><Record>{QUOTE}</Record></V>": ("malformed", None),
         None: ("no_body", None),
         "": ("malformed", None),
         f"<a>{QUOTE}": ("malformed", None),
@@ -115,8 +122,9 @@ def test_only_whole_documents_are_accepted(frame):
 def test_a_folder_of_answers_loads_each_file_once(warehouse, tmp_path):
     good = [answer(QUOTE, record("01.03.2020", "1"), "<Record/>"), answer()]
     bodies = [*good, "", answer(QUOTE)[:-2], answer(record("", "?"))]
-    folder = tmp_path / "landing"
+    folder = tmp_path / "landing курсы"
     folder.mkdir()
+    (folder / "notes.txt").write_text("a stray file")
     for payload_id, body in enumerate(bodies):
         (folder / f"{payload_id}.xml").write_text(body)
     for _ in range(2):
@@ -129,6 +137,7 @@ def test_a_folder_of_answers_loads_each_file_once(warehouse, tmp_path):
         ]
     assert tuples(warehouse.read(FILE_QUOTES), "payload_id", "record_no") == [(0, 1), (0, 2), (0, 3)]
     assert tuples(warehouse.read(PAYLOAD_QUARANTINE), "payload_id", "body") == list(enumerate(bodies))[2:]
+    assert warehouse.read(STRAY_FILES).count() == 1
 
 
 def test_failed_requests_are_recorded_and_retried(frame, warehouse):

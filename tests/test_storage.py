@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from fxledger.concurrency import side_by_side
 from fxledger.plans.workspace import compact_tables, working_copy
 from fxledger.sources.tables import read_table
+from fxledger.storage import warehouse as storage
 from fxledger.storage.audit import RunLog, last_run
 from fxledger.storage.scratch import materialize, scratch_scope, shared_folder
 from fxledger.storage.warehouse import Destination, Warehouse
@@ -83,8 +84,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_single_machine_may_name_its_folder_otherwise(monkeypatch):
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    monkeypatch.setenv("FXLEDGER_SCRATCH_DIR", "/chosen")
+    assert shared_folder(session) == "/chosen"
+    monkeypatch.delenv("FXLEDGER_SCRATCH_DIR")
+    assert shared_folder(session) == "file:/tables"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -150,7 +161,7 @@ def test_a_retried_task_is_written_and_counted_once(spark, warehouse):
     assert counts["rows"] == warehouse.read("numbers").count() == 50_000
 
 
-def test_upserts_write_only_their_rows_and_the_last_one_wins(spark, frame, warehouse):
+def test_the_last_upsert_wins(spark, frame, warehouse):
     versions = [[(1, "a"), (1, "b"), (2, "a"), (3, "a")], [(1, "c"), (2, "c")], [], [(2, "d"), (2, "e")]]
     for rows in versions:
         with warehouse.transaction() as transaction:
@@ -163,23 +174,36 @@ def test_upserts_write_only_their_rows_and_the_last_one_wins(spark, frame, wareh
     assert tuples(warehouse.read("names")) == [(1, "c"), (2, "e"), (3, "a"), (4, "d"), (5, "d")]
 
 
-def test_upserts_too_large_to_broadcast_are_folded_in_at_once(frame, warehouse, as_if_large):
+def test_an_upsert_replaces_only_the_buckets_of_its_keys(spark, frame, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(storage, "MAX_BUCKETS", 4)
+    with warehouse.transaction() as first:
+        first.replace("names", frame(SCHEMA, [(key, "old") for key in range(50)]))
+        first.upsert("names", frame(SCHEMA, [(1, "first")]), ["id"])
+        first.append("names", frame(SCHEMA, [(50, "old")]))
+    with Warehouse(spark, warehouse.root).transaction() as second:
+        second.upsert("names", frame(SCHEMA, [(50, "second")]), ["id"])
+    before, after = (set(transaction.tables["names"].folders) for transaction in (first, second))
+    assert (len(before & after), len(after)) == (3, 4)
+    assert dict(tuples(warehouse.read("names"))) == dict.fromkeys(range(50), "old") | {1: "first", 50: "second"}
+
+
+def test_replacing_a_partition_leaves_the_others(frame, warehouse):
     with warehouse.transaction() as transaction:
-        transaction.replace("names", frame(SCHEMA, [(1, "old"), (2, "old")]))
-        transaction.upsert("names", frame(SCHEMA, [(2, "new")]), ["id"])
-    assert not transaction.tables["names"].upserts
+        transaction.replace("names", frame(SCHEMA, [(1, "old"), (2, "old"), (3, "old")]))
+        transaction.replace_partitions("names", frame(SCHEMA, [(2, "new")]), "id", [2, 3])
     assert tuples(warehouse.read("names")) == [(1, "old"), (2, "new")]
+    assert tuples(transaction.read("names", [2])) == [(2, "new")]
 
 
 def test_compacting_keeps_every_row(frame, warehouse):
     with warehouse.transaction() as transaction:
-        for number in range(2):
+        for number in range(3):
             transaction.append("names", frame(SCHEMA, [(number, "appended")]))
-        transaction.upsert("names", frame(SCHEMA, [(1, "upserted")]), ["id"])
     assert warehouse.unused_folders() == []
     compact_tables(warehouse)
     assert len(warehouse.unused_folders()) == 3
-    assert tuples(warehouse.read("names")) == [(0, "appended"), (1, "upserted")]
+    assert tuples(warehouse.read("names")) == [(number, "appended") for number in range(3)]
 
 
 def test_a_warehouse_serves_as_input_and_as_the_source_of_a_copy(spark, frame, warehouse):

@@ -8,12 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from fxledger.definitions import has_definition, sql_definition
 from fxledger.jobs import JOBS
-from fxledger.plans.history.store import HISTORY
+from fxledger.plans.history.store import HISTORY, LATE_BOOKS
 from fxledger.plans.loads.runs import undo_batches
 from fxledger.sources.tables import read_table
-from fxledger.storage import warehouse as storage
 from fxledger.storage.warehouse import Warehouse
-from fxledger.streaming import books
+from fxledger.streaming import books, runner
 from fxledger.streaming.runner import deliver
 from tests.support.awkward import write_awkward_tables, write_empty_tables
 from tests.support.expected import BRUTE_FORCE
@@ -99,13 +98,23 @@ def send_book(frame, warehouse, tmp_path):
     return send
 
 
-def test_recent_changes_are_folded_into_the_history_table(warehouse, send_book, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERTS", 2)
-    for batch_id in (1, 2, 3):
+def test_a_late_book_is_quarantined_and_counted_once(warehouse, send_book):
+    for batch_id in (5, 20, 10, 10, 5, 20):
         send_book(7, batch_id, amount=batch_id)
-        assert bool(warehouse.snapshot().tables[HISTORY].upserts) == (batch_id == 2)
-        closed = [(earlier, earlier + 1) for earlier in range(1, batch_id)]
-        assert tuples(warehouse.read(HISTORY), "version_id", "end_batch_id") == [*closed, (batch_id, None)]
+    assert tuples(warehouse.read(HISTORY), "version_id", "batch_id", "end_batch_id") == [(1, 5, 20), (2, 20, None)]
+    assert tuples(warehouse.read(LATE_BOOKS), "batch_id", "income_usd") == [(10, 10)]
+    assert warehouse.snapshot().marks[LATE_BOOKS] == 1
+
+
+def test_a_backlog_is_taken_in_bounded_sets_of_whole_deliveries(frame, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "FILES_PER_BATCH", 2)
+    inbox = str(tmp_path / "in box")
+    for batch_id in (1, 2):
+        rows = frame("income_book", [(row, 7, batch_id, "2020-01-01", batch_id) for row in range(3)])
+        deliver(rows.repartitionByRange(3, "row_id"), inbox)
+    books.watch_books(warehouse, inbox).awaitTermination()
+    assert warehouse.snapshot().marks["stream.books"] == 2
+    assert tuples(warehouse.read(HISTORY), "batch_id", "end_batch_id") == [(1, 2)] * 3 + [(2, None)] * 3
 
 
 def test_a_delete_reaches_versions_that_the_stream_just_wrote(spark, warehouse, send_book, tmp_path):
@@ -140,6 +149,18 @@ def test_held_receipts_are_released_when_their_rate_arrives(frame, warehouse, tm
     assert tuples(warehouse.read(books.HELD_RECEIPTS), "row_id") == [(3,)]
 
 
+def test_an_oversized_amount_is_held_and_a_late_sale_rate_adds_its_gain(frame, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    sales = [(row, 7, 1, "2020-01-01", 10, day, 10) for row, day in ((1, "2020-01-02"), (2, "2020-01-03"))]
+    deliver(frame("income_book", [*sales, (3, 8, 1, "2020-01-01", 99_999_999_999_999)]), inbox)
+    books.watch_receipts(warehouse, inbox, frame("daily_rates", [(20200101, 1, 60)])).awaitTermination()
+    assert tuples(warehouse.read(books.PRICED_RECEIPTS), "row_id", "gain_value") == [(1, 0), (2, 0)]
+
+    assert books.release_held_receipts(warehouse, frame("daily_rates", [(20200101, 1, 60), (20200102, 1, 63)])) == 0
+    assert tuples(warehouse.read(books.PRICED_RECEIPTS), "row_id", "gain_value") == [(1, 30), (2, 0)]
+    assert tuples(warehouse.read(books.HELD_RECEIPTS), "row_id", "reason") == [(3, "too_large")]
+
+
 def test_a_missing_inbox_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         books.watch_books(warehouse, str(tmp_path / "nowhere"))
