@@ -12,7 +12,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one per row. Node n, from 1, sends a row to 2n, or to 2n + 1 if its bin is past the cut."""
+    """Complete binary trees, one per row. Node n, from 1, leads to 2n, or to 2n + 1 if the bin is past the cut."""
 
     edges: list[np.ndarray]
     features: np.ndarray
@@ -62,7 +62,7 @@ def _best_splits(
 
 
 def fit_calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and the shift that turn logits into probabilities on rows that the trees have not seen (Platt, 1999)."""
+    """The slope and the shift that turn logits into probabilities on held-out rows (Platt, 1999)."""
     positives = labels.sum()
     targets = np.where(labels > 0, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     design, line = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)

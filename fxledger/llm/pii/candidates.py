@@ -24,9 +24,21 @@ class Generator(NamedTuple):
     pattern: str
 
 
+# Words that announce a kind of value, in English, German, French and Spanish.
+ANNOUNCERS = {
+    "contact": "call phone tel mobile cell fax contact mail email write telefon handy téléphone teléfono móvil correo",
+    "identity": "ssn social passport licence taxpayer ausweis steuernummer passeport pasaporte dni",
+    "payment": "card visa iban account pay konto karte carte compte cuenta tarjeta",
+    "credential": "password passwd pwd secret token key bearer passwort contraseña",
+    "network": "ip ipv mac host client login address adresse dirección",
+    "business": "order invoice ticket part sku isbn serial total price ref item rechnung commande facture pedido",
+    "technical": "version build commit sha md checksum hash uuid id date time timestamp line file datum fecha",
+}
+
 _AT = r"(?: ?[\[(]at[\])] ?| at | @ )"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-_SECRET_NAME = r"(?i)(?:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?"
+_MAILBOX = r"(?<![\w.+-])[\w.+-]{1,64}+(?: dot \w{1,32}){0,3}"
+_SECRET_NAME = rf"(?i)(?:{'|'.join(ANNOUNCERS['credential'].split())})(?:[\"']? ?[=:] ?| is | no\. | )"
 
 # Repetitions are bounded, or start only at the beginning of a word, so that no search takes quadratic time.
 GENERATORS = (
@@ -34,29 +46,14 @@ GENERATORS = (
     Generator("number", r"[0-9]([./-]?[0-9]){6}", r"[0-9](?<!\w.)(?:[./-]?[0-9]){6,18}(?!\w)"),
     Generator("account", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     Generator("device", r"[0-9a-fA-F:]:[0-9a-fA-F]{0,4}:", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}\b"),
-    Generator(
-        "mailbox",
-        rf"(?i){_AT}[a-z0-9-]+{_DOT}[a-z]",
-        rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+(?: dot \w{{1,32}}){{0,3}}{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z]{{2,24}}){{1,4}}\b",
-    ),
+    Generator("mailbox", rf"(?i){_AT}[\w-]+{_DOT}\w", rf"(?i){_MAILBOX}{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z]+){{1,4}}"),
     Generator("secret", _SECRET_NAME, rf"{_SECRET_NAME}[\"']?([^\s\"',;]{{3,}}[^\s\"',;.])"),
-    Generator("secret", r"[0-9][\w-]{9}|[\w-]{9}[0-9]|[A-Z]{20}", r"(?a)(?<![\w-])(?=[\w-]*[0-9]|[A-Z]{20})[\w-]{18,}"),
+    Generator("secret", r"\d[\w-]{9}|[\w-]{9}\d|[A-Z]{20}", r"(?a)(?<![\w-])(?=[\w-]*\d|[A-Z]{20})[\w-]{18,}"),
 )
 
 PROPOSED_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 ANY_CUE = "|".join(f"(?:{generator.cue})" for generator in GENERATORS)
 
-# Words that announce a kind of value, in English, German, French and Spanish.
-ANNOUNCERS = {
-    "contact": "call phone tel mobile cell fax contact mail email write telefon handy téléphone teléfono móvil correo",
-    "identity": "ssn social passport licence taxpayer ausweis steuernummer passeport pasaporte dni",
-    "payment": "card visa iban account pay konto karte carte compte cuenta tarjeta",
-    "credential": "password passwd pwd secret token key bearer passwort contraseña",
-    "network": "ip ipv mac host client login address adresse dirección",
-    "business": "order invoice ticket part sku isbn serial total price ref item rechnung commande facture pedido",
-    "technical": "version build commit sha md checksum hash uuid id date time timestamp line file datum fecha",
-}
-
 # The beginnings that well-known services give their access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 

@@ -49,7 +49,7 @@ FAMILIES = (
     Family("device", "network", 0.5, ("2001:&&&:&&&&::&&&&", ":".join(["&&&&"] * 8), ":".join(["&&"] * 6))),
     Family("mailbox", "contact", 0.5, ("~~~~~ at ~~~~~~ dot com", "~~~.~~~~ [at] ~~~~ [dot] org", "~~~~~(at)~~~~~.de")),
     Family("secret", "credential", 1.0, ("~~~~~~##", "^~~~~~~####", "?" * 12, "?" * 24, "&" * 16, "&" * 32, "&" * 40)),
-    Family("secret", "credential", 0.2, tuple(prefix + body for prefix in KEY_PREFIXES for body in ("!" * 16, "?" * 32))),
+    Family("secret", "credential", 0.2, tuple(head + body for head in KEY_PREFIXES for body in ("!" * 16, "?" * 32))),
     Family(None, "business", 0.6, ("%######", "%########", "%#########", "%###-######", "978-#-###-#####-#", "%" * 16)),
     Family(None, "business", 0.4, ("% ### ###", "%#.###.###", "%####.##", "#.########", "%# %# %# %#", "19##-20##")),
     Family(None, "business", 0.5, ("^^##" + "!" * 12, "^^## #### ####", "^" * 20, "^" * 24, "%###.####.####.####")),
@@ -57,7 +57,8 @@ FAMILIES = (
     Family(None, "technical", 0.4, ("1#:3#:4#", "%:1#:2#", "%:%:%", "abc::def")),
     Family(None, "technical", 0.6, ("&" * 32, "&" * 40, "&" * 64, "&&&&&&&&-&&&&-4&&&-a&&&-&&&&&&&&&&&&")),
     Family(None, "technical", 0.2, ("~~~~~~_~~~~~_20##_~~~~~", "~~~~-~~~~~~~-~~~~~-##", "~~~~~~ at ~~~~~~.com")),
-    Family(None, "credential", 1.0, ("none", "null", "true", "required", "********", "xxxxxxxx", "<value>", "${^^^^^}")),
+    Family(None, "credential", 1.0, ("none", "null", "true", "required", "********", "xxxxxxxx", "<value>", "${^^^}")),
+    Family(None, "credential", 1.0, ("~~~~", "~~~~~~~", "^~~~~~~~~", "~~~~~~~~~~~~", "~~~~~-~~~~~", "20##", "")),
 )
 
 _JOINERS = (" ", " ", ": ", "=", " = ", ' = "', " is ", " no. ")
@@ -76,10 +77,10 @@ def planted_examples(docs: DataFrame, count: int = 8_000) -> DataFrame:
 
     The snippets lose their digits and the signs of addresses, since nobody knows whether those were personal.
     """
-    chosen = bounded_sample(docs.selectExpr("doc_id", f"{TEXT} AS text"), count, "doc_id")
-    start = f"1 + pmod(hash(text), greatest(char_length(text) - {2 * CONTEXT}, 1))"
-    snippet = f"regexp_replace(substring(text, {start}, {2 * CONTEXT}), '[0-9@=:]', '') AS snippet"
-    snippets, found = materialize_counting(chosen.selectExpr("doc_id", snippet), rows="true")
+    start = f"1 + pmod(hash(text), greatest(char_length({TEXT}) - {2 * CONTEXT}, 1))"
+    snippet = f"regexp_replace(substring({TEXT}, {start}, {2 * CONTEXT}), '[0-9@=:]', '') AS snippet"
+    chosen = bounded_sample(docs.selectExpr("doc_id", snippet), count, "doc_id")
+    snippets, found = materialize_counting(chosen, rows="true")
     uses = snippets.selectExpr("*", f"explode(sequence(1, {count // max(found['rows'], 1)})) AS use")
     seeded = uses.selectExpr("snippet", "xxhash64(doc_id, snippet, use) AS seed")
     return map_batches(seeded, _plant_all, "text string, spans array<struct<kind: string, start: int, end: int>>")
