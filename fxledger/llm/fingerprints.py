@@ -6,7 +6,7 @@ longest common extension of two positions is found by binary search. Three prime
 bases are fixed so that fingerprints can be stored, which means that they don't withstand a deliberate attack.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 import numpy as np
@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.support.arrays import owners, struct_array
-from fxledger.llm.support.documents import RAW_TEXT, REFERENCE, bounded_sample, with_fields
+from fxledger.llm.support.documents import with_fields
 from fxledger.llm.support.tasks import chunks, ship_library, text_function
 from fxledger.llm.support.text import code_points
-from fxledger.operators import crowding
 
 # The three largest primes below 2 ** 31, and an arbitrary base for each; one row per prime.
 PRIMES = np.array([[2_147_483_647], [2_147_483_629], [2_147_483_587]], np.int64)
@@ -66,7 +65,7 @@ class PrefixHashes:
         block, place = np.divmod(positions, _BLOCK)
         return self._before[:, block] + self._scales[:, block] * self._within[:, block, place]
 
-    def _measured_from(self, origins: np.ndarray):
+    def _measured_from(self, origins: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         """A function that hashes the spans between the origins and other positions, wherever the origins lie."""
         at_origins, unshift = self._prefix(origins), _power(_INVERSES, origins + 1)
         return lambda positions: (self._prefix(positions) - at_origins) % PRIMES * unshift % PRIMES
@@ -132,26 +131,6 @@ def compare_spans(pairs: DataFrame, left: str, right: str, spans: str) -> DataFr
     return pairs.withColumn("answers", answer(_readable(left), _readable(right), asked))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``text``, with the ``next_text`` by descending id; after the last comes the first.
-
-    Null ids are the highest, and rows that share an id follow each other in a fixed order. The texts are shuffled
-    once, into ranges that end at sampled documents; each of those also goes to the range above, to be its next.
-    """
-    rows = docs.selectExpr("doc_id", f"{REFERENCE} AS ref", f"{RAW_TEXT} AS text")
-    ids = rows.select("ref.id")
-    sample = bounded_sample(ids, crowding.probe_size(crowding.task_count(docs))).union(ids.select(F.max("id")))
-    cuts = sorted({cut for (cut,) in sample.collect() if cut is not None})
-    all_cuts = f"from_json('{cuts}', 'array<bigint>')"
-    strides = ", ".join(str(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1))
-    step = f"(below, stride) -> IF(get({all_cuts}, below + stride - 1) < ref.id, below + stride, below)"
-    ranged = rows.selectExpr("*", f"aggregate(array({strides}), 0, {step}) AS own_range")
-    roles = f"explode(IF(get({all_cuts}, own_range) = ref.id, array(0, 1), array(0))) AS lent"
-    dealt = ranged.selectExpr("*", roles).selectExpr("*", f"(own_range + lent) % {max(len(cuts), 1)} AS range")
-    previous = "lag(text) OVER (PARTITION BY range ORDER BY lent DESC, ref) AS next_text"
-    return dealt.selectExpr("doc_id", "text", "lent", previous).where("lent = 0").drop("lent")
-
-
 def _readable(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.llm import production
 from fxledger.llm.exact_dedup import find_exact_duplicates
-from fxledger.llm.fingerprints import fingerprint_texts, with_next_text
+from fxledger.llm.fingerprints import fingerprint_texts
 from fxledger.llm.language import identify_language, train_language_model
 from fxledger.llm.mixing import plan_mix
 from fxledger.llm.near_dedup import find_near_duplicates
@@ -38,22 +38,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and show how near that puts it to a half-rewritten version and to a stranger.
-
-    The stranger is the next document by descending id, and its beginning replaces the second half of the text.
-    """
-    paired = with_next_text(_texts(spark, data_dir)).selectExpr("*", "char_length(text) AS n_chars")
-    edited = "concat(left(text, int(n_chars - n_chars DIV 2)), left(next_text, int(n_chars DIV 2))) AS edited"
-    compared = fingerprint_texts(paired.selectExpr("*", edited), {"edited": "edited", "next": "next_text"})
-    return compared.selectExpr(
-        "doc_id",
-        "bigint(n_chars) AS n_chars",
-        "sha2(edited, 256) AS edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    )
+    """Give every document a fingerprint that equal texts share."""
+    return fingerprint_texts(_texts(spark, data_dir)).select("doc_id", "fingerprint")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -116,3 +102,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     scored = score_toxicity(docs, production.toxicity_model(spark, docs, data_dir))
     return scored.select("doc_id", "toxic", "toxic_score", "severity", "grade")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        document_fingerprints,
+        packed_sequences,
+        source_mix,
+        repeated_passages,
+        document_languages,
+        exact_duplicates,
+        personal_data,
+        near_duplicates,
+        toxicity_scores,
+    )
+}

@@ -5,6 +5,7 @@ its texts to each would multiply the shuffle. So every bucket moves, whole, into
 one of its members is in. Any two documents with a common key then share a pool, and most are in a single one.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def rare_shingle_keys(docs: DataFrame, wanted: DataFrame, similarity: Similarity
     own gets none.
     """
 
-    def shingle_lists(texts):
+    def shingle_lists(texts: pa.Array) -> pa.ListArray:
         hashes, offsets = similarity.shingle_sets(texts)
         return list_array(hashes.view("int64"), offsets)
 

@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.near_dedup.signatures import Similarity
@@ -61,7 +61,7 @@ def confirm_in_blocks(docs: DataFrame, members: DataFrame, similarity: Similarit
     return within.union(across).select("node", "other")
 
 
-def _blocks(name: str):
+def _blocks(name: str) -> Column:
     return F.expr(f"least(ceil(sum({_WEIGHT}) / {BLOCK_WEIGHT}), count(*)) AS {name}")
 
 

@@ -94,11 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of equal length are ordered by a hash of their row, so reruns agree. Repeated rows are all placed, in
     different sequences where the plan allows. A length that is null, not positive or too large is an error.
     """
-    keyed = materialize(
-        pieces.selectExpr(
-            "struct(*) AS piece", "length", "xxhash64(string(struct(*))) AS mark", "monotonically_increasing_id() AS tie"
-        )
-    )
+    order = "xxhash64(string(struct(*))) AS mark", "monotonically_increasing_id() AS tie"
+    keyed = materialize(pieces.selectExpr("struct(*) AS piece", "length", *order))
     histogram = dict(keyed.groupBy("length").count().take(capacity + 1))
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")

@@ -124,8 +124,8 @@ def _clear(window: int, batches: Batches) -> Batches:
 
         firsts, ends = true_runs(np.pad(once.T, [(0, 0), (0, 1)]).ravel())
         row, column = np.divmod(firsts, reach + 2)
-        first_window = start[row] + lead[row] - reach + column
-        yield pa.record_batch({"ref": rows["ref"].take(row), "start": first_window, "end": first_window + ends - firsts})
+        cleared = start[row] + lead[row] - reach + column
+        yield pa.record_batch({"ref": rows["ref"].take(row), "start": cleared, "end": cleared + ends - firsts})
 
 
 def _classes(group: np.ndarray, strings: np.ndarray, depths: np.ndarray) -> np.ndarray:
