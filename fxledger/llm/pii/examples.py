@@ -61,6 +61,9 @@ FAMILIES = (
     Family(None, "credential", 1.0, ("~~~~", "~~~~~~~", "^~~~~~~~~", "~~~~~~~~~~~~", "~~~~~-~~~~~", "20##", "")),
 )
 
+# So many examples also get a word of any topic further back, which teaches that the nearest one decides.
+DISTRACTED_SHARE = 0.4
+
 _JOINERS = (" ", " ", ": ", "=", " = ", ' = "', " is ", " no. ")
 _ENDINGS = (" ", " ", ". ", ", ", "\n", '" ')
 
@@ -96,6 +99,8 @@ def _plant(snippet: str, chance: random.Random) -> dict:
     family = chance.choice(FAMILIES)
     value = _invent(family, chance)
     before, after = snippet[: len(snippet) // 2] + " ", snippet[len(snippet) // 2 :]
+    if chance.random() < DISTRACTED_SHARE:
+        before += f"{chance.choice(' '.join(ANNOUNCERS.values()).split())} {chance.choice(['', 'and ', 'or the '])}"
     if chance.random() < family.announced:
         before += chance.choice(ANNOUNCERS[family.topic].split()) + chance.choice(_JOINERS)
     spans = [Span(family.kind, len(before), len(before) + len(value))] if family.kind else []
