@@ -44,7 +44,7 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fold_case: b
     collided, found = materialize_counting(_repeated_hashes(groups), hashes="true")
     if found["hashes"]:
         groups, hashed = (lookup(rows, collided, ["hash"], "left_anti") for rows in (groups, hashed))
-    placed = sparse_lookup(hashed.drop("ref"), groups.where("group_size > 1"), "hash", "left")
+    placed = sparse_lookup(hashed.drop("ref"), groups.where("group_size > 1"), "hash", "group_size", "left")
     if found["hashes"]:
         # The hash doesn't tell these texts apart, so they find their group by their bytes.
         mixed = lookup(contents, collided, ["hash"], "left_semi")
@@ -91,10 +91,10 @@ def _hash_contents(docs: DataFrame, content: str) -> DataFrame:
 
 
 def _repeated_hashes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hash").count().where("count > 1").select("hash")
+    return rows.groupBy("hash").count().where("count > 1")
 
 
 def _with_shared_hash(hashed: DataFrame) -> DataFrame:
     """The ``ref`` of every document whose hash occurs more than once."""
-    shared = sparse_lookup(hashed.select("ref", "hash"), materialize(_repeated_hashes(hashed)), "hash", "left_semi")
-    return materialize(shared.select("ref"))
+    repeated = materialize(_repeated_hashes(hashed))
+    return materialize(sparse_lookup(hashed.select("ref", "hash"), repeated, "hash", "count").select("ref"))

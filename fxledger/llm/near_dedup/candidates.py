@@ -23,7 +23,7 @@ def gather_pools(keys: DataFrame) -> DataFrame:
 
     A member's ``pull`` is the size of all its buckets together, which is highest in the middle of a family.
     """
-    shared = sparse_lookup(keys, _shared_keys(keys), "key")
+    shared = sparse_lookup(keys, _shared_keys(keys), "key", "holders")
     members = materialize(
         shared.selectExpr(
             "ref",
@@ -55,7 +55,7 @@ def rare_shingle_keys(docs: DataFrame, wanted: DataFrame, similarity: Similarity
     keys = sets.selectExpr("ref", "bigint(size(shingles)) AS n_shingles", "shingles")
     keys = keys.selectExpr("ref", "n_shingles", "explode(shingles) AS key")
     rank = "row_number() OVER (PARTITION BY ref ORDER BY holders DESC, key) AS rank"
-    ranked = sparse_lookup(keys, _shared_keys(keys), "key").selectExpr("*", rank)
+    ranked = sparse_lookup(keys, _shared_keys(keys), "key", "holders").selectExpr("*", rank)
     return materialize(ranked.where(f"100L * rank >= {similarity.percent} * n_shingles").select(keys.columns))
 
 

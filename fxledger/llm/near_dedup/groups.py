@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.near_dedup.candidates import gather_pools, rare_shingle_keys
+from fxledger.llm.near_dedup.candidates import gather_pools
 from fxledger.llm.near_dedup.components import connected_components
 from fxledger.llm.near_dedup.signatures import SKETCH_TYPE, Similarity
-from fxledger.llm.near_dedup.verification import confirm_in_blocks, confirm_pools, crowded_pools
+from fxledger.llm.near_dedup.verification import confirm_links
 from fxledger.llm.support.documents import NO_ID, RAW_TEXT, REFERENCE, boxed
 from fxledger.llm.support.screening import screen, sparse_lookup
 from fxledger.llm.support.tasks import text_function
-from fxledger.operators.combine import lookup
 from fxledger.storage.scratch import materialize, materialize_outcome
 
 
@@ -29,11 +28,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     sketches = _sketch(docs, similarity)
     roots = materialize_outcome(partial(_find_roots, docs, sketches, similarity))
-    return sparse_lookup(sketches.select("ref", "doc_id", "n_shingles"), roots, "ref", "left").selectExpr(
+    return sparse_lookup(sketches.drop("bands"), roots, "set_hash", "copies", "left").selectExpr(
         "doc_id",
         "n_shingles",
         f"coalesce(nullif(root.id, {NO_ID}), doc_id) AS component_id",
-        "root IS NULL AS kept",
+        "coalesce(root, ref) = ref AS kept",
     )
 
 
@@ -42,10 +41,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     def decide() -> DataFrame:
         sketches = _sketch(docs, similarity)
-        repeated = sketches.where("n_shingles > 0").groupBy("ref").count().where("count > 1")
-        dropped = _find_roots(docs, sketches, similarity)
-        verdicts = repeated.selectExpr("ref", "false AS goes").union(dropped.selectExpr("ref", "true AS goes"))
-        return verdicts.groupBy("ref").agg(F.max("goes").alias("goes"))
+        roots = materialize(_find_roots(docs, sketches, similarity))
+        grouped = sparse_lookup(sketches.select("ref", "set_hash"), roots, "set_hash", "copies")
+        return grouped.groupBy("ref", F.expr("ref != root AS goes")).count().where("goes OR count > 1")
 
     verdicts = materialize_outcome(decide)
     suspects, cleared = screen(boxed(docs, f"{REFERENCE} AS ref"), verdicts, "ref")
@@ -63,24 +61,11 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _find_roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``ref`` and ``root`` of every document that is not the first of its component."""
-    worded = sketches.where("n_shingles > 0")
-    equal_sets = worded.groupBy("set_hash").agg(F.min("ref").alias("first"), F.count("*").alias("copies"))
-    firsts = materialize(equal_sets.where("copies > 1").select("set_hash", "first"))
-    with_first = sparse_lookup(worded.select("ref", "set_hash"), firsts, "set_hash")
-    copies = materialize(with_first.where("ref != first").select("ref", "first").distinct())
-
-    distinct = sparse_lookup(worded.select("ref", "n_shingles", "bands"), copies, "ref", "left").where("first IS NULL")
-    members = gather_pools(distinct.selectExpr("ref", "n_shingles", "explode(bands) AS key"))
-    links = _confirm_links(docs, members, similarity).union(copies)
-    return connected_components(links).toDF("ref", "root")
-
-
-def _confirm_links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    crowded, crowded_count = crowded_pools(members)
-    if not crowded_count:
-        return confirm_pools(docs, members, similarity)
-    ordinary = confirm_pools(docs, lookup(members, crowded, ["pool"], "left_anti"), similarity)
-    in_crowds = materialize(lookup(members, crowded, ["pool"], "left_semi").select("ref").distinct())
-    regrouped = gather_pools(rare_shingle_keys(docs, in_crowds, similarity))
-    return ordinary.union(confirm_in_blocks(docs, regrouped, similarity))
+    """The ``root`` document of each ``set_hash`` that has several ``copies`` or is linked to an earlier set."""
+    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "bands")]
+    by_set = sketches.where("n_shingles > 0").groupBy("set_hash")
+    sets = materialize(by_set.agg(F.min("ref").alias("ref"), F.count("*").alias("copies"), *alike))
+    members = gather_pools(sets.selectExpr("ref", "n_shingles", "explode(bands) AS key"))
+    roots = connected_components(confirm_links(docs, members, similarity)).toDF("ref", "root")
+    placed = sets.join(roots, "ref", "left").where("root IS NOT NULL OR copies > 1")
+    return placed.selectExpr("set_hash", "copies", "coalesce(root, ref) AS root")

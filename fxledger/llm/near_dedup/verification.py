@@ -16,49 +16,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.llm.near_dedup.candidates import gather_pools, rare_shingle_keys
 from fxledger.llm.near_dedup.signatures import Similarity
 from fxledger.llm.support.arrays import offsets_of, owners, reduce_lists
 from fxledger.llm.support.documents import REFERENCE_TYPE, fetch_texts
 from fxledger.llm.support.tasks import Batches, chunks, map_batches, whole_groups
 from fxledger.operators.combine import lookup
+from fxledger.storage.files import Counts
 from fxledger.storage.scratch import materialize, materialize_counting
 
 # A block holds documents of about this weight: their shingles, plus a share that keeps their number below 1,000.
 BLOCK_WEIGHT = 1_000_000
 _WEIGHT = "n_shingles + 1000"
 
-
-def crowded_pools(members: DataFrame) -> tuple[DataFrame, int]:
-    """The pools that need several ``blocks``, each with its ``pivot``, and their number."""
+# The documents of a pool with more blocks than this are first regrouped by their rarest shingles. For fewer, that
+# would move more data than comparing the blocks does.
+MAX_BLOCKS = 8
+
+
+def confirm_links(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from ``node`` to ``other`` that connect whatever is linked within a pool."""
+    crowded, found = _crowded_pools(members)
+    if found["huge"]:
+        huge = crowded.where(f"blocks > {MAX_BLOCKS}")
+        crowd = materialize(lookup(members, huge, ["pool"], "left_semi").select("ref").distinct())
+        regrouped = gather_pools(rare_shingle_keys(docs, crowd, similarity))
+        members = lookup(members, huge, ["pool"], "left_anti").unionByName(regrouped)
+        crowded, found = _crowded_pools(members)
+    if found["pools"]:
+        links = _confirm_in_blocks(docs, members, crowded, similarity)
+    else:
+        links = _confirm(docs, members.selectExpr("ref", "pool", "pool AS tile", "false AS anchored"), similarity)
+    return links.select("node", "other")
+
+
+def _crowded_pools(members: DataFrame) -> tuple[DataFrame, Counts]:
+    """The pools that need several ``blocks``, each with its ``pivot``."""
     pools = members.groupBy("pool").agg(_blocks("blocks"), F.expr("max(struct(pull, ref)).ref AS pivot"))
-    crowded, found = materialize_counting(pools.where("blocks > 1"), pools="true")
-    return crowded, found["pools"]
-
-
-def confirm_pools(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from ``node`` to ``other`` that connect whatever is linked within a pool of at most one block."""
-    seats = members.selectExpr("ref", "pool", "pool AS tile", "false AS anchored")
-    return _confirm(docs, seats, similarity).select("node", "other")
+    return materialize_counting(pools.where("blocks > 1"), pools="true", huge=f"blocks > {MAX_BLOCKS}")
 
 
-def confirm_in_blocks(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The same for pools of any size."""
-    crowded, crowded_count = crowded_pools(members)
-    if not crowded_count:
-        return confirm_pools(docs, members, similarity)
+def _confirm_in_blocks(docs: DataFrame, members: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
     blocked = lookup(members, crowded, ["pool"], "left").selectExpr(
         "*", "pmod(xxhash64(ref), coalesce(blocks, 1)) AS block"
     )
     others = blocked.where("NOT ref <=> pivot").selectExpr("ref", "pool", "block", "false AS anchored")
     pivots = crowded.selectExpr("pivot AS ref", "pool", "explode(sequence(0, blocks - 1)) AS block", "true AS anchored")
     seats = others.unionByName(pivots).selectExpr("ref", "pool", "xxhash64(pool, block) AS tile", "anchored")
-    within = _confirm(docs, seats, similarity)
+    within = _confirm(docs, materialize(seats), similarity)
 
     reached = within.where("anchored").selectExpr("pool", "node AS ref", "anchored")
     judged = blocked.where("blocks > 1").join(reached, ["pool", "ref"], "left")
     judged = materialize(judged.withColumn("anchored", F.expr("anchored IS NOT NULL OR ref = pivot")))
-    across = _confirm(docs, _stray_seats(judged), similarity)
-    return within.union(across).select("node", "other")
+    return within.union(_confirm(docs, materialize(_stray_seats(judged)), similarity))
 
 
 def _blocks(name: str) -> Column:
@@ -79,7 +89,7 @@ def _stray_seats(members: DataFrame) -> DataFrame:
 
 def _confirm(docs: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """The links within each tile. Its ``anchored`` documents are known to be connected; links to them say so."""
-    tiles = fetch_texts(docs, materialize(seats)).repartition("tile")
+    tiles = fetch_texts(docs, seats).repartition("tile")
     in_order = tiles.sortWithinPartitions("tile", F.desc("anchored"), "ref")
     schema = f"node {REFERENCE_TYPE}, other {REFERENCE_TYPE}, pool bigint, anchored boolean"
     return materialize(map_batches(in_order, partial(_link_tiles, similarity), schema))

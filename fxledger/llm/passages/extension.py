@@ -54,8 +54,8 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, window: int) -> DataFram
 def _disputed_passages(docs: DataFrame, matches: DataFrame, window: int) -> DataFrame:
     """One of each passage, with its ``bytes``, of the heads that have different ones and one that occurs only once."""
     passages = materialize(_count_copies(matches, "seed", "digest").drop("digest"))
-    heads = passages.groupBy("seed").agg(F.expr("count(*) > 1 AND min(copies) = 1 AS disputed"))
-    disputed = sparse_lookup(passages, materialize(heads.where("disputed").select("seed")), "seed", "left_semi")
+    heads = passages.groupBy("seed").agg(F.expr("count(*) AS rivals"), F.expr("min(copies) AS fewest"))
+    disputed = sparse_lookup(passages, materialize(heads.where("rivals > 1 AND fewest = 1")), "seed", "rivals")
     asked = F.expr("collect_list(struct(seed, copies, start, windows, lead)) AS asked")
     texts = fetch_texts(docs, materialize(disputed.groupBy("ref").agg(asked)))
     located = texts.selectExpr("ref", "binary(text) AS content", "asked").selectExpr("ref", "content", "inline(asked)")

@@ -111,8 +111,9 @@ class SuffixIndex:
             scan = scan.join(level.hint("merge"), "head", "left").selectExpr(
                 "head", "own", "earlier + coalesce(copies, 0) AS earlier", "coalesce(met, place) AS met"
             )
-        shared = materialize(scan.where("own + earlier > 1").selectExpr("head", "IF(earlier = 1, met, NULL) AS lone"))
-        new = sparse_lookup(suffixes, shared, "head", "left_semi").select("head", "copies", *_PLACE)
+        lone = "IF(earlier = 1, met, NULL) AS lone"
+        shared = materialize(scan.where("own + earlier > 1").selectExpr("head", "own", lone))
+        new = sparse_lookup(suffixes, shared, "head", "own", "left_semi").select("head", "copies", *_PLACE)
         old = shared.where("lone IS NOT NULL").selectExpr("head", "1L AS copies", "lone.*")
         return new.union(old).selectExpr("xxhash64(head) AS seed", "copies", *_PLACE)
 

@@ -1,42 +1,58 @@
-"""Joins in which most rows have no partner and so need not be shuffled, which matters when they carry texts."""
+"""Joins in which most rows have no partner and so need not be shuffled, which matters when they carry texts.
+
+The keys of the smaller side are broadcast as a Bloom filter of bounded size, in DataFrame operations only. Up to four
+million keys it lets one stranger in a hundred pass. With more it passes more, until the join is an ordinary one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.operators.combine import lookup
-from fxledger.storage.files import is_broadcastable
+from fxledger.operators import crowding
 
-# The Bloom filter is a table of at most this many 64-bit words, whatever the number of keys.
+# The filter is a table of at most this many 64-bit words, whatever the number of keys.
 MAX_FILTER_WORDS = 1 << 20
+KEYS_PER_WORD = 4
 BITS_PER_KEY = 3
 
-# At the usual load one stranger in a hundred passes the filter; at the highest, every second one.
-USUAL_KEYS_PER_WORD = 4
-MOST_KEYS_PER_WORD = 32
+_PASSES = "(coalesce(_set, 0) & _own) = _own"
 
 
 def screen(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-    """Divide rows, without a shuffle, into those whose key may be in a written table and those whose key is not.
+    """Divide rows, without a shuffle, into those whose key may be in a written table and those whose key is not."""
+    tested = _Filter(keys, on).attach(rows)
+    return tested.where(_PASSES).select(rows.columns), tested.where(f"NOT {_PASSES}").select(rows.columns)
+
+
+def sparse_lookup(rows: DataFrame, per_key: DataFrame, on: str, partners: str, how: str = "inner") -> DataFrame:
+    """An inner, semi or left join to a written table with one row per key, which says how many ``partners`` it has.
 
-    If the table is too large for a filter of bounded size, all rows are of the first kind.
+    A key with more partners than one task's share is salted. The number of salts travels with the filter, so the rows
+    need not be counted first. A row's salt comes out the same when a lost task is run again.
     """
-    if is_broadcastable(keys):
-        return rows.join(keys.select(on), on, "left_semi"), rows.join(keys.select(on), on, "left_anti")
-    key_count = keys.count()
-    if key_count > MAX_FILTER_WORDS * MOST_KEYS_PER_WORD:
-        return rows, rows.limit(0)
-    word = f"pmod(xxhash64({on}), {min(key_count // USUAL_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)}) AS _word"
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({on}), {6 * number}) & 63)" for number in range(BITS_PER_KEY))
-    bloom = keys.selectExpr(word, f"{bits} AS _own").groupBy("_word").agg(F.bit_or("_own").alias("_set"))
-    tested = rows.selectExpr("*", word, f"{bits} AS _own").join(F.broadcast(bloom), "_word", "left")
-    passes = F.expr("(coalesce(_set, 0) & _own) = _own")
-    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
-
-
-def sparse_lookup(rows: DataFrame, per_key: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """An inner, semi or left join to a written table with one row per key. Crowded keys are salted."""
-    if is_broadcastable(per_key):
-        return rows.join(per_key, on, how)
-    likely, strangers = screen(rows, per_key, on)
-    joined = lookup(likely, per_key, [on], how)
-    return joined.unionByName(strangers, allowMissingColumns=True) if how == "left" else joined
+    bloom = _Filter(per_key, on, partners)
+    tested = bloom.attach(rows)
+    salt = f"pmod(hash({', '.join(rows.columns)}, spark_partition_id()), _salts) AS _salt"
+    copies = bloom.attach(per_key).selectExpr(*per_key.columns, "explode(sequence(0, _salts - 1)) AS _salt")
+    joined = tested.where(_PASSES).selectExpr(*rows.columns, salt).join(copies, [on, "_salt"], how).drop("_salt")
+    if how != "left":
+        return joined
+    return joined.unionByName(tested.where(f"NOT {_PASSES}").select(rows.columns), allowMissingColumns=True)
+
+
+class _Filter:
+    """For each word the bits that are ``_set``, and the ``_salts`` that its most crowded key needs."""
+
+    def __init__(self, keys: DataFrame, on: str, partners: str = "1"):
+        key_count, partner_count = keys.selectExpr("count(*)", f"coalesce(sum({partners}), 0)").first()
+        word = f"pmod(xxhash64({on}), {min(key_count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)}) AS _word"
+        bits = " | ".join(f"shiftleft(1L, shiftright(hash({on}), {6 * number}) & 63)" for number in range(BITS_PER_KEY))
+        self._place = word, f"{bits} AS _own"
+        share = partner_count // crowding.task_count(keys) + 1
+        self._words = (
+            keys.selectExpr(*self._place, f"{partners} AS _partners")
+            .groupBy("_word")
+            .agg(F.expr("bit_or(_own) AS _set"), F.expr(f"int(ceil(max(_partners) / {share})) AS _salts"))
+        )
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *self._place).join(F.broadcast(self._words), "_word", "left")

@@ -56,6 +56,7 @@ def test_the_threshold_is_inclusive_and_links_chain(documents):
 
 def test_crowded_pools_lose_no_link(documents, monkeypatch, as_if_large):
     monkeypatch.setattr(verification, "BLOCK_WEIGHT", 25_000)
+    monkeypatch.setattr(verification, "MAX_BLOCKS", 3)
     draw = random.Random(3)
     story, passage = prose(draw, 150), prose(draw, 90)
     cousin = edited(draw, story, 6)

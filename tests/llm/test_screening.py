@@ -1,5 +1,8 @@
 """The Bloom filter that keeps rows without a partner out of joins."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from fxledger.llm.support import screening
 from fxledger.llm.support.screening import screen, sparse_lookup
 from fxledger.storage.scratch import materialize
@@ -12,9 +15,17 @@ def test_all_partners_and_few_strangers_pass(spark, as_if_large):
     assert 5_000 <= likely.count() == 50_000 - strangers.count() < 5_600
 
 
-def test_a_join_is_the_same_with_a_crowded_filter_and_without_any(spark, monkeypatch, as_if_large):
-    rows = spark.range(300).selectExpr("nullif(id % 150, 7) AS key")
-    per_key = materialize(spark.range(0, 200, 4).selectExpr("id AS key", "-id AS value"))
-    for words in (1_000, 2, 1):
-        monkeypatch.setattr(screening, "MAX_FILTER_WORDS", words)
-        assert tuples(sparse_lookup(rows, per_key, "key", "left")) == tuples(rows.join(per_key, "key", "left"))
+@pytest.mark.parametrize(("words", "how"), [(1_000, "left"), (1_000, "inner"), (1, "left"), (1, "left_semi")])
+def test_a_join_is_the_same_however_full_the_filter_is(spark, monkeypatch, words, how):
+    monkeypatch.setattr(screening, "MAX_FILTER_WORDS", words)
+    rows = spark.range(600).selectExpr("IF(id % 2 = 0, 8, nullif(id % 150, 7)) AS key", "id")
+    per_key = materialize(rows.where("key % 3 > 0").groupBy("key").count())
+    assert tuples(sparse_lookup(rows, per_key, "key", "count", how)) == tuples(rows.join(per_key, "key", how))
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": 60, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    joined = sparse_lookup(rows, materialize(rows.groupBy("key").count()), "key", "count")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 2_500
