@@ -99,8 +99,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade how offensive every document is, and mark those to reject."""
-    docs = _texts(spark, data_dir)
-    scored = score_toxicity(docs, production.toxicity_model(spark, docs, data_dir))
+    scored = score_toxicity(_texts(spark, data_dir), production.toxicity_model(spark, data_dir))
     return scored.select("doc_id", "toxic", "toxic_score", "severity", "grade")
 
 

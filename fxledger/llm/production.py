@@ -6,7 +6,7 @@ from fxledger.llm.mixing import Recipe
 from fxledger.llm.near_dedup import Similarity
 from fxledger.llm.packing import cut_into_pieces, pack_pieces, tokenizer_file
 from fxledger.llm.toxicity import ToxicityModel, train_toxicity_model
-from fxledger.sources.tables import read_table
+from fxledger.sources.tables import read_tables
 
 QUALITY_THRESHOLD = 0.3
 REPEAT_BYTES = 200
@@ -22,9 +22,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The severity model for the documents, from the yes-or-no ``labels`` in the folder."""
-    return train_toxicity_model(docs, read_table(spark, data_dir, "labels"), spread_over=TOXIC_GRADES)
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The severity model that the ``documents`` and the yes-or-no ``labels`` of a folder give."""
+    return train_toxicity_model(*read_tables(spark, data_dir, "documents", "labels"), spread_over=TOXIC_GRADES)
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
