@@ -20,8 +20,8 @@ from fxledger.storage.scratch import materialize_outcome
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's ``labels`` calls toxic. Texts without words stay."""
-    return drop_toxic(docs, production.toxicity_model(spark, docs, sf_dir))
+    """Drop what a model trained on the folder's labelled documents calls toxic. Texts without words stay."""
+    return drop_toxic(docs, production.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
