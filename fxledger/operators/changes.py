@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.operators.books import BOOK_KEY, CENTS, book_order, compared_values, number_lots
-from fxledger.operators.combine import lookup, union_all
+from fxledger.operators.combine import lookup, sized, union_all
 from fxledger.operators.history import current_versions
 from fxledger.operators.ordering import crowded_groups
 from fxledger.schemas import LOT_KEY, LOT_VALUES
@@ -42,7 +42,7 @@ def stage_changes(
     """
     if delete_scope not in ("all", "range"):
         raise ValueError(f"unknown delete scope {delete_scope!r}")
-    books = materialize(
+    books = sized(
         receipts.groupBy("ledger_id").agg(
             F.expr("max(batch_id) AS batch_id"),
             F.expr("min(date_id) AS first_date_id"),

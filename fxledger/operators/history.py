@@ -14,6 +14,7 @@ from fxledger.functions.literals import literal
 from fxledger.operators.combine import lookup, sized
 from fxledger.operators.ordering import assign_ids
 from fxledger.schemas import LOT_KEY, LOT_VALUES
+from fxledger.storage.files import is_broadcastable
 
 IS_INSERT = "startswith(action, 'insert')"
 IS_CLOSURE = "startswith(action, 'close')"
@@ -42,7 +43,13 @@ def versions_to_close(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def new_versions(changes: DataFrame, after: Column | int, now: datetime) -> DataFrame:
     """The history rows that a change set inserts, with consecutive ids that continue ``after`` a value."""
-    numbered = assign_ids(changes.where(IS_INSERT), [*LOT_KEY, "batch_id"], "version_id", after)
+    inserts, order = changes.where(IS_INSERT), [*LOT_KEY, "batch_id"]
+    if is_broadcastable(inserts):
+        # One task numbers so few rows sooner than they could be sampled and sliced.
+        position = F.expr(f"bigint(row_number() OVER (ORDER BY {', '.join(order)}))")
+        numbered = inserts.withColumn("version_id", position + after)
+    else:
+        numbered = assign_ids(inserts, order, "version_id", after)
     return numbered.selectExpr(
         "version_id",
         *LOT_KEY,

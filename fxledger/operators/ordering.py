@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.literals import literal
 from fxledger.operators import crowding
+from fxledger.storage.files import is_broadcastable
 
 # The cuts become part of the plan, so their number is bounded.
 MAX_CUTS = 16_384
@@ -98,7 +99,7 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Ma
 
 def crowded_groups(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -> str | None:
     """SQL: whether a row's group is too large for one task; None if no group is."""
-    cuts = _sample_cuts(rows, by, row_key)
+    cuts = [] if is_broadcastable(rows) else _sample_cuts(rows, by, row_key)
     return _in_cut_group(by, cuts) if cuts else None
 
 

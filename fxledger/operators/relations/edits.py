@@ -74,8 +74,8 @@ def affected_rows(related: RelatedTables, edits: Mapping[str, Sequence[Edit]]) -
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS row_count"))
 
 
-def write_edits(transaction: Transaction, table: str, edits: Sequence[Edit], is_hit: bool = False) -> None:
-    """Apply edits to a stored table. Unless it is known to be hit, it is searched first, and left alone if it isn't."""
+def write_edits(transaction: Transaction, table: str, edits: Sequence[Edit]) -> None:
+    """Apply edits to a stored table. Its key columns are searched first, and without a hit it is left alone."""
     edits = changing(edits)
     if not edits:
         return
@@ -83,10 +83,8 @@ def write_edits(transaction: Transaction, table: str, edits: Sequence[Edit], is_
     if len({edit.column for edit in edits}) == 1:
         ends = {"moved": "explode(array(old_key, new_key))"}
         keys = union_all(edit.keys.selectExpr(f"{ends.get(edit.action, 'old_key')} AS {edit.column}") for edit in edits)
-    if not is_hit:
-        stored = transaction.read(table) if keys is None else transaction.read_around(table, keys)
-        is_hit = not affected(stored, edits).isEmpty()
-    if is_hit:
+    stored = transaction.read(table) if keys is None else transaction.read_around(table, keys)
+    if not affected(stored, edits).isEmpty():
         transaction.rewrite(table, partial(edited, edits=edits), keys)
 
 
@@ -110,12 +108,9 @@ class Change:
         return {name: edited(self.related.tables[name], own) for name, own in self.edits.items() if changing(own)}
 
     def write(self, transaction: Transaction) -> None:
-        """Write the report, and then the tables in which a row changes."""
-        is_changed = {f"in_{name}": f"table_name = '{name}' AND action IN {_CHANGING}" for name in self.edits}
-        reported = transaction.replace(REPORT_TABLE, self.report, count=is_changed)
-        writes = [
-            partial(write_edits, transaction, name, own, reported[f"in_{name}"] > 0) for name, own in self.edits.items()
-        ]
+        """Write the report, and the tables in which a row changes."""
+        writes = [partial(write_edits, transaction, name, own) for name, own in self.edits.items()]
+        writes.append(partial(transaction.replace, REPORT_TABLE, self.report))
         if self.refused is not None:
             writes.append(partial(transaction.replace, f"{REPORT_TABLE}_refused", self.refused))
         side_by_side(transaction.spark, *writes)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 Counts = dict[str, int]
 
+# A folder is used only after its write has returned, so it needs no file that says so.
+_NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and its path there."""
@@ -106,5 +109,5 @@ def write_parquet(
         rows = rows.observe(observation, *counters)
     if columns:
         rows = rows.selectExpr(*columns)
-    rows.write.parquet(location, partitionBy=list(partition_by) or None)
+    rows.write.options(**_NO_SUCCESS_MARK).parquet(location, partitionBy=list(partition_by) or None)
     return observation.get if count else {}

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import Context, ContextVar, copy_context
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.storage.files import Counts, hadoop_path, schema_ddl, write_parquet
@@ -44,15 +45,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared one, and see to its removal."""
-    location = f"{shared_folder(spark)}/fxledger-scratch/{uuid.uuid4().hex}"
-    system, just_made = hadoop_path(spark, location)
-    system.mkdirs(just_made)
+def _new_location(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/fxledger-scratch/{uuid.uuid4().hex}"
+
+
+def _remove_later(system: JavaObject, just_made: JavaObject) -> None:
     if cleanup := _scope.get():
         cleanup.callback(system.delete, just_made, True)
     else:
         system.deleteOnExit(just_made)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder in the shared one, and see to its removal."""
+    location = _new_location(spark)
+    system, path = hadoop_path(spark, location)
+    system.mkdirs(path)
+    _remove_later(system, path)
     return location
 
 
@@ -64,8 +73,9 @@ def lasting_folder(spark: SparkSession) -> str:
 def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, Counts]:
     """Compute the rows once; return them as a written table, with the number meeting each condition."""
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    location = _new_location(spark)
     counts = write_parquet(rows, location, count=conditions)
+    _remove_later(*hadoop_path(spark, location))
     return spark.read.schema(schema_ddl(rows)).parquet(location), counts
 
 

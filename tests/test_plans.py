@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fxledger.jobs import JOBS
+from fxledger.storage import files, scratch, warehouse
 from tests.support.rows import final_plan
 
 RANGE_AND_AS_OF_JOBS = [
@@ -40,3 +41,19 @@ def test_listing_unpriced_lots_takes_no_shuffle(plan):
 @pytest.mark.parametrize("job", RANGE_AND_AS_OF_JOBS)
 def test_ranges_are_joined_on_equal_keys_and_in_the_jvm(plan, job):
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan(job))
+
+
+@pytest.mark.parametrize("job", ["transform_income_history", "cascade_delete"])
+def test_writes_join_on_equal_keys_and_pass_over_the_history_twice(spark, data_root, monkeypatch, job):
+    write, plans, sources = files.write_parquet, [], []
+
+    def watched(rows, *place, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        sources.extend(file for file in rows.inputFiles() if file.endswith("income_history.parquet"))
+        return write(rows, *place, **options)
+
+    for module in (scratch, warehouse):
+        monkeypatch.setattr(module, "write_parquet", watched)
+    JOBS[job](spark, str(data_root / "sf0.01"))
+    assert not re.search("NestedLoop|Cartesian|EvalPython", "".join(plans))
+    assert len(sources) == 2, "once to find what changes, and once to write it"
