@@ -7,6 +7,7 @@
 ``storage``    all-or-nothing publishing of tables, scratch tables and the audit log
 ``plans``      batch jobs
 ``streaming``  Structured Streaming jobs
+``llm``        operators for training corpora, on which nothing else depends
 """
 
 __version__ = "0.2.0"

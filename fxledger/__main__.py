@@ -15,6 +15,7 @@ from fxledger.operators.relations.model import Reference
 from fxledger.operators.relations.named_key import OPERATIONS, KeyCall
 from fxledger.operators.tax import TaxScale, parse_scale
 from fxledger.plans.calendar.store import store_calendar, stored_calendar
+from fxledger.plans.history.store import HISTORY
 from fxledger.plans.intake.landing import WORKBOOK_QUARANTINE, load_workbooks, workbook_books
 from fxledger.plans.loads.runs import quotes_from_feed, run_load
 from fxledger.plans.maintenance.jobs import maintain_named_key
@@ -123,8 +124,10 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     rejected = warehouse.read(WORKBOOK_QUARANTINE).join(uploads, ["ledger_id", "file_id"], "left_semi")
     if options.ledger is not None and (upload := rejected.first()):
         raise SystemExit(f"{options.workbooks} was rejected: {upload.reason}")
-    calendar = options.calendar or stored_calendar(warehouse.snapshot())
-    store_calendar(warehouse, calendar.first_day, calendar.last_day)
+    published = warehouse.snapshot()
+    wanted = options.calendar or stored_calendar(published)
+    kept = wanted if published.is_empty(HISTORY) else stored_calendar(published)
+    store_calendar(warehouse, min(kept.first_day, wanted.first_day), max(kept.last_day, wanted.last_day))
     books = workbook_books(warehouse.snapshot()).join(uploads.select("ledger_id"), "ledger_id", "left_semi")
     return run_load(warehouse, books, quotes_from_feed(http_feed(options.feed), date.today()))
 
