@@ -7,6 +7,7 @@ from fxledger.llm.passages.index import SuffixIndex
 from fxledger.llm.passages.suffixes import sample_suffixes
 from fxledger.llm.support.documents import REFERENCE, boxed
 from fxledger.llm.support.screening import screen
+from fxledger.llm.support.shuffles import dropping_shuffle_files
 from fxledger.storage.scratch import materialize_outcome, scratch_folder, scratch_scope
 
 
@@ -32,7 +33,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, batches: int =
                 index.add_suffixes(written.where(f"batch = {batch}").drop("batch"))
         return index.repeated_spans(docs)
 
-    return cut_spans(docs, materialize_outcome(find_spans))
+    with dropping_shuffle_files(spark):
+        spans = materialize_outcome(find_spans)
+    return cut_spans(docs, spans)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
