@@ -43,12 +43,13 @@ def guarded_copy(
 def _adopt(state: Snapshot, root: str, data_dir: str, names: Sequence[str]) -> None:
     """Add the tables by reference. A history brings its calendar and its list of merged books."""
     origin = Warehouse(state.spark, data_dir)
-    source = origin.snapshot()
+    source, folder = origin.snapshot(), Folder(state.spark, data_dir)
 
     def find(name: str) -> StoredTable:
         if source.has(name):
             return source.tables[name]
-        schema = schema_ddl(read_parquet_table(state.spark, data_dir, name))
+        is_declared = name in SCHEMAS and folder.has(f"{name}.parquet")
+        schema = SCHEMAS[name] if is_declared else schema_ddl(read_parquet_table(state.spark, data_dir, name))
         return StoredTable(schema, [table_location(origin.root, name)])
 
     if not state.has(CALENDAR_TABLE) and CALENDAR_MARK not in state.marks:
