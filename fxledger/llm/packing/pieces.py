@@ -3,10 +3,12 @@
 import os
 from array import array
 from functools import lru_cache, partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -18,11 +20,14 @@ from fxledger.llm.support.text import raw_bytes, split_words
 
 ID_BYTES = 4
 
-# The ids of so many words are remembered by each worker, which takes about 100 MB.
+# The ids of so many words are remembered by each worker, which takes about 20 MB.
 REMEMBERED_WORDS = 600_000
 
 # Larger chunks repeat more of their words.
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
+
+# The tokenizer needs about a kilobyte for each word that it is given at once.
+_ENCODED_AT_ONCE = 500
 
 _PROBE = " It's 12 o'clock,\tNAÏVE  words.\r\n\nOne\x0bmore\x0cline "
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -55,30 +60,36 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = [b"".join(self._encode(_PROBE.split()))] == self._encode([_PROBE])
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        # Frequent words are met early, so it is the latest that are forgotten.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
-        unknown = [word for word in words if word not in self._known]
-        self._known.update(zip(unknown, self._encode(unknown)))
-        return [self._known[word] for word in words]
+        whole, *words = self._encode(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        self._by_word = whole == b"".join(words)
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        ids = (
+            array("I", encoding.ids).tobytes()
+            for some in batched(texts.to_numpy(zero_copy_only=False), _ENCODED_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        )
+        return pa.array(ids, pa.binary(), size=len(texts))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent words are met early, so once the memory is full it stays as it is."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        fresh = pa.table([unknown, self._encode(unknown)], schema=self._known.schema)
+        if len(self._known) < REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, fresh])
+        both = pa.concat_tables([found, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._by_word:
             words = split_words(texts)
-            table = pa.array(self._look_up(words.distinct.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-            data, word_offsets = raw_bytes(table.take(words.codes))
+            data, word_offsets = raw_bytes(self._look_up(words.distinct).take(words.codes))
             offsets = word_offsets[words.offsets]
         else:
-            data, offsets = raw_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, offsets = raw_bytes(self._encode(texts))
         return data.view(np.uint32), offsets // ID_BYTES
 
 
