@@ -5,6 +5,7 @@ from array import array
 from functools import lru_cache, partial
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from fxledger.llm.support.arrays import offsets_of, owners, places
 from fxledger.llm.support.documents import TEXT
 from fxledger.llm.support.tasks import Batches, chunks, map_batches
-from fxledger.llm.support.text import raw_bytes, split_words
+from fxledger.llm.support.text import Parts, raw_bytes, split_words
 
 ID_BYTES = 4
 
@@ -29,7 +30,10 @@ _CHUNK_BYTES = 1 << 20
 # The tokenizer needs about a kilobyte for each word that it is given at once.
 _ENCODED_AT_ONCE = 500
 
-_PROBE = " It's 12 o'clock,\tNAÏVE  words.\r\n\nOne\x0bmore\x0cline "
+_MARKS = ".,;:!?#$%&*"
+_IS_LETTER, _IS_MARK = (np.isin(np.arange(256), list(some.encode())) for some in (ascii_letters, _MARKS))
+
+_PROBE = " It's 12 o'clock,\tNAÏVE  words.\r\n\nOne\x0bmore\x0cline " + "word".join(_MARKS) + " end!!"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -53,15 +57,26 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_i
     return map_batches(texts, partial(_cut, definition, capacity, end_id), _PIECES)
 
 
+def _split_bare_words(texts: pa.Array) -> Parts:
+    """Split at white space, and between a letter and a punctuation mark, which leaves far fewer distinct words."""
+    data, offsets = raw_bytes(texts)
+    cuts = np.flatnonzero(_IS_LETTER.take(data[:-1]) & _IS_MARK.take(data[1:])) + 1
+    spaced, moved = np.insert(data, cuts, ord(" ")), (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    return split_words(pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced)))
+
+
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once and then looked up."""
+    """Encodes texts. If a probe shows that it makes no difference, each distinct word is encoded only once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        self._by_word = whole == b"".join(words)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added])])
+        words = _split_bare_words(probe)
+        by_word = self._encode(words.distinct.take(words.codes)).to_pylist()
+        self._by_word = [b"".join(by_word)] == self._encode(probe).to_pylist()
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def _encode(self, texts: pa.Array) -> pa.Array:
@@ -85,7 +100,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._by_word:
-            words = split_words(texts)
+            words = _split_bare_words(texts)
             data, word_offsets = raw_bytes(self._look_up(words.distinct).take(words.codes))
             offsets = word_offsets[words.offsets]
         else:
