@@ -6,7 +6,7 @@ one of its members is in. Any two documents with a common key then share a pool,
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.near_dedup.signatures import Similarity
@@ -42,8 +42,9 @@ def rare_shingle_keys(docs: DataFrame, wanted: DataFrame, similarity: Similarity
 
     Bands crowd together all documents that quote one popular passage, however they differ otherwise. But linked sets
     share at least ``percent`` of each. If shingles are ranked from common to rare, the rarest one that they share
-    thus has at least that rank in both. These keys therefore lose no link, and a document with enough text of its
-    own gets none.
+    thus has at least that rank in both. That rank also bounds their overlap, which must be enough for a link even to
+    the smallest set with that shingle. These keys therefore lose no link, while a document with enough text of its
+    own gets none, and neither do the fillings of a form that all fall just short of being linked.
     """
 
     def shingle_lists(texts: pa.Array) -> pa.ListArray:
@@ -55,9 +56,11 @@ def rare_shingle_keys(docs: DataFrame, wanted: DataFrame, similarity: Similarity
     keys = sets.selectExpr("ref", "bigint(size(shingles)) AS n_shingles", "shingles")
     keys = keys.selectExpr("ref", "n_shingles", "explode(shingles) AS key")
     rank = "row_number() OVER (PARTITION BY ref ORDER BY holders DESC, key) AS rank"
-    ranked = sparse_lookup(keys, _shared_keys(keys), "key", "holders").selectExpr("*", rank)
-    return materialize(ranked.where(f"100L * rank >= {similarity.percent} * n_shingles").select(keys.columns))
+    shared = _shared_keys(keys, F.min("n_shingles").alias("smallest"))
+    ranked = sparse_lookup(keys, shared, "key", "holders").selectExpr("*", rank)
+    least_union = "n_shingles + greatest(smallest - rank, 0)"
+    return materialize(ranked.where(f"100L * rank >= {similarity.percent} * ({least_union})").select(keys.columns))
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    return materialize(keys.groupBy("key").agg(F.expr("count(*) AS holders")).where("holders > 1"))
+def _shared_keys(keys: DataFrame, *figures: Column) -> DataFrame:
+    return materialize(keys.groupBy("key").agg(F.expr("count(*) AS holders"), *figures).where("holders > 1"))

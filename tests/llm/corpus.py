@@ -27,6 +27,11 @@ def prose(draw: random.Random, count: int, lang: str = "en") -> str:
     return " ".join(words(draw, count, lang))
 
 
+def counting(first: int, shingles: int) -> str:
+    """Numbered words that make exactly so many shingles of five."""
+    return " ".join(f"w{number}" for number in range(first, first + shingles + 4))
+
+
 def edited(draw: random.Random, text: str, edits: int) -> str:
     """The text with some words replaced, removed or added."""
     parts = text.split(" ")

@@ -1,7 +1,8 @@
 """Near-duplicate detection."""
 
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from fxledger.llm.support.arrays import GOLDEN_GAMMA, offsets_of, scramble
 from fxledger.llm.support.documents import REFERENCE
 from fxledger.storage.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import counting, edited, prose
 from tests.support.rows import tuples
 
 
@@ -29,6 +30,14 @@ def signature_without_stopping(elements, slots):
     return signature
 
 
+def rare_keys(docs):
+    found = rare_shingle_keys(docs, materialize(docs.selectExpr(f"{REFERENCE} AS ref")), Similarity())
+    keys = defaultdict(set)
+    for doc_id, key in found.select("ref.id", "key").collect():
+        keys[doc_id].add(key)
+    return keys
+
+
 def test_stopping_early_gives_the_signatures_of_whole_permutations():
     offsets = offsets_of([1, 0, 2, 7, 40, 400])
     elements = np.random.default_rng(1).integers(0, 2**64, offsets[-1], np.uint64)
@@ -46,9 +55,6 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
 
 
 def test_the_threshold_is_inclusive_and_links_chain(documents):
-    def counting(first, shingles):
-        return " ".join(f"w{number}" for number in range(first, first + shingles + 4))
-
     texts = [counting(0, 100), counting(0, 85), counting(0, 73), counting(500, 100), counting(500, 84), "", ""]
     found = find_near_duplicates(documents(texts), Similarity(percent=85))
     assert [root for _, root in tuples(found, "doc_id", "component_id")] == [0, 0, 0, 3, 4, 5, 6]
@@ -69,8 +75,24 @@ def test_crowded_pools_lose_no_link(documents, monkeypatch, as_if_large):
 def test_a_popular_passage_alone_makes_no_candidates(documents):
     draw = random.Random(4)
     passage = prose(draw, 100)
-    docs = documents([f"{passage} {prose(draw, 40)}" for _ in range(300)])
-    assert rare_shingle_keys(docs, materialize(docs.selectExpr(f"{REFERENCE} AS ref")), Similarity()).isEmpty()
+    assert not rare_keys(documents([f"{passage} {prose(draw, 40)}" for _ in range(300)]))
+
+
+def test_fillings_of_a_form_that_fall_just_short_make_no_candidates(documents):
+    def fillings(own_words):
+        return documents([f"{counting(0, 80)} {counting(100 * n, own_words - 4)}" for n in range(1, 301)])
+
+    assert not rare_keys(fillings(own_words=11))
+    assert len(rare_keys(fillings(own_words=10))) == 300
+
+
+def test_every_linked_pair_shares_a_rare_key(documents):
+    draw = random.Random(6)
+    stories = [prose(draw, length) for length in (6, 30, 90, 200)]
+    texts = [edited(draw, story, draw.randint(0, 5)) for story in stories for _ in range(60)]
+    keys, sets = rare_keys(documents(texts)), enumerate(map(brute_force.shingles, texts))
+    linked = [(m, n) for (m, one), (n, other) in combinations(sets, 2) if 5 * len(one & other) >= 4 * len(one | other)]
+    assert len(linked) > 1000 and all(keys[m] & keys[n] for m, n in linked)
 
 
 def test_components_of_long_paths_and_large_stars(frame):
