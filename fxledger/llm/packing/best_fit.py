@@ -6,7 +6,7 @@ and its plan are bounded by the sequence length, not by the corpus. Spark then n
 and each piece works out its own place from the plan. Nothing is lost by packing in shards, as there are none.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -88,6 +88,21 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Iterator
             sequences.put(room, run[len(used) :])
 
 
+def plan_by_block(histogram: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
+    """The placements, each listed under every ``block`` of ``stride`` ranks that it reaches into.
+
+    A short length can have thousands of placements. Its ranks are cut into as many blocks, so the plan at most
+    doubles, and the average piece is tried against a few placements instead of all.
+    """
+    placements = list(best_fit_decreasing(histogram, capacity))
+    per_length = Counter(placement.length for placement in placements)
+    for placement in placements:
+        stride = -(-histogram[placement.length] // per_length[placement.length])
+        last_rank = placement.first_rank + placement.sequences * placement.each - 1
+        for block in range(placement.first_rank // stride, last_rank // stride + 1):
+            yield {**placement._asdict(), "stride": stride, "block": block}
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to rows with a ``length`` their ``sequence_id``, counted from 0, and their gapless ``offset`` in it.
 
@@ -99,11 +114,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(keyed.groupBy("length").count().take(capacity + 1))
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    placements = [placement._asdict() for placement in best_fit_decreasing(histogram, capacity)]
-    plan = local_rows(pieces.sparkSession, ", ".join(f"{name} bigint" for name in Placement._fields), placements)
+    schema = ", ".join(f"{name} bigint" for name in (*Placement._fields, "stride", "block"))
+    plan = local_rows(pieces.sparkSession, schema, list(plan_by_block(histogram, capacity)))
+    strides = plan.where("first_rank = 0 AND block = 0").select("length", "stride")
 
     ranked = scan_groups(keyed, ["length"], ["mark", "tie"], position="rank")
-    turns = ranked.join(F.broadcast(plan), "length").selectExpr("*", "rank - 1 - first_rank AS turn")
+    blocked = ranked.join(F.broadcast(strides), "length").selectExpr("*", "(rank - 1) DIV stride AS block")
+    tried = blocked.join(F.broadcast(plan.drop("stride")), ["length", "block"])
+    turns = tried.selectExpr("*", "rank - 1 - first_rank AS turn")
     placed = (
         F.col("piece")
         .withField("sequence_id", F.expr("first_sequence + turn % sequences"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fxledger.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, tokenizer_file
-from fxledger.llm.packing.best_fit import best_fit_decreasing
+from fxledger.llm.packing.best_fit import best_fit_decreasing, plan_by_block
 from tests.llm.brute_force import best_fit_loads, gapless_loads
 from tests.support.rows import tuples
 
@@ -57,3 +57,10 @@ def test_sequences_give_back_every_document(awkward, vocabulary):
 def test_a_piece_must_fit_a_sequence(frame, length):
     with pytest.raises(ValueError, match="from 1 to 10"):
         pack_pieces(frame("length BIGINT", [(3,), (length,)]), 10)
+
+
+def test_a_piece_of_a_dominant_length_is_tried_against_few_placements():
+    histogram = {length: 10**6 for length in range(2049, 4097)} | {7: 10**9}
+    plan = list(plan_by_block(histogram, 4096))
+    assert len(plan) <= 2 * len(list(best_fit_decreasing(histogram, 4096)))
+    assert sum(entry["stride"] for entry in plan) <= 2 * sum(histogram.values())
