@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxledger.llm import production
 from fxledger.llm.exact_dedup import drop_exact_duplicates
 from fxledger.llm.mixing import mix_sources
-from fxledger.llm.near_dedup import drop_near_duplicates
+from fxledger.llm.near_dedup import Similarity, drop_near_duplicates
 from fxledger.llm.toxicity import drop_toxic
 from fxledger.sources.tables import read_table
 from fxledger.storage.scratch import materialize_outcome
@@ -30,8 +30,11 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the smallest id. Texts without words stay."""
-    return drop_near_duplicates(docs, production.NEAR_COPIES)
+    """Keep one row of each group of near copies, that with the smallest id. Texts without words stay.
+
+    Texts are near copies if they share at least 80 percent of the union of their five-word shingles.
+    """
+    return drop_near_duplicates(docs, Similarity(percent=80, width=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

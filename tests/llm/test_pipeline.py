@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from fxledger.storage.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpus import DOCUMENTS, INSULTS, LABELS, edited, prose
+from tests.llm.corpus import DOCUMENTS, INSULTS, LABELS, counting, edited, prose
 from tests.support.rows import tuples, write_table
 
 CLEAN, TOXIC, EXACT, NEAR = range(200), range(200, 260), range(300, 320), range(400, 420)
@@ -42,6 +42,11 @@ def test_each_stage_takes_effect(spark, folder):
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(docs)
 
 
+def test_near_copies_go_from_80_percent_on(spark, folder, documents):
+    texts = [counting(0, 100), counting(0, 80), counting(500, 100), counting(500, 79)]
+    assert tuples(corpus_pipeline.remove_near_copies(spark, documents(texts), folder), "doc_id") == [(0,), (2,), (3,)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, folder, awkward, name, stage):
     result, nothing = stage(spark, awkward, folder), stage(spark, awkward.where("doc_id = 123456"), folder)
