@@ -69,7 +69,8 @@ def run(request, spark, data_root, tmp_path_factory):
         write_awkward_tables(folder, seed=1)
     else:
         write_empty_tables(folder)
-    selected = [item.callspec.params.get("job") for item in request.session.items if "run" in item.fixturenames]
+    own_tests = [item for item in request.session.items if item.path == request.path]
+    selected = [item.callspec.params.get("job") for item in own_tests if "run" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         results = {
             name: pool.submit(lambda job: job(session, str(folder)).toArrow(), JOBS[name])
