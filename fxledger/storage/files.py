@@ -4,7 +4,10 @@ PySpark has no API for the file system or for a table's size, so this module, an
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +18,16 @@ Counts = dict[str, int]
 # A folder is used only after its write has returned, so it needs no file that says so.
 _NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# A task of a partitioned write keeps so many files open. Only if it meets more partitions does it sort its rows.
+OPEN_FILES = 16
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Per session, the partitioned writes that are running, and the setting as it was before the first of them.
+_running_writes: Counter[str] = Counter()
+_own_settings: dict[str, str] = {}
+_switching = Lock()
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and its path there."""
@@ -92,6 +105,24 @@ def schema_ddl(rows: DataFrame, columns: Sequence[str] = ()) -> str:
     return ", ".join(f"`{name}` {types[name]}" for name in columns or types)
 
 
+@contextmanager
+def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+    """Within the block, rows go straight to their partitions' files. By default a task would first sort them all."""
+    session = spark._jsparkSession.sessionUUID()
+    with _switching:
+        own = _own_settings.setdefault(session, spark.conf.get(_OPEN_FILES_SETTING))
+        spark.conf.set(_OPEN_FILES_SETTING, max(int(own), OPEN_FILES))
+        _running_writes[session] += 1
+    try:
+        yield
+    finally:
+        with _switching:
+            _running_writes[session] -= 1
+            if not _running_writes[session]:
+                del _running_writes[session]
+                spark.conf.set(_OPEN_FILES_SETTING, _own_settings.pop(session))
+
+
 def write_parquet(
     rows: DataFrame,
     location: str,
@@ -109,5 +140,6 @@ def write_parquet(
         rows = rows.observe(observation, *counters)
     if columns:
         rows = rows.selectExpr(*columns)
-    rows.write.options(**_NO_SUCCESS_MARK).parquet(location, partitionBy=list(partition_by) or None)
+    with _keeping_files_open(rows.sparkSession) if partition_by else nullcontext():
+        rows.write.options(**_NO_SUCCESS_MARK).parquet(location, partitionBy=list(partition_by) or None)
     return observation.get if count else {}
