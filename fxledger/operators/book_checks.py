@@ -1,14 +1,18 @@
 """Checks on landed books that catch mistakes before they reach a report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.money import as_total, product, total
 from fxledger.operators.books import BOOK_KEY, book_order, keep_latest
 from fxledger.operators.calendar import Calendar
-from fxledger.operators.combine import lookup, sized
+from fxledger.operators.combine import count_salts, lookup, sized
+from fxledger.operators.crowding import share_out
 from fxledger.operators.ordering import exact_quantiles
 from fxledger.operators.valuation import with_rate
+from fxledger.storage.files import is_broadcastable
 
 
 def content_differences(books: DataFrame) -> DataFrame:
@@ -23,16 +27,28 @@ def content_differences(books: DataFrame) -> DataFrame:
     # A row counts for its own book and against the next one, so unchanged rows cancel out.
     votes = """
         stack(2, batch_id, previous_batch_id, 1,
-                 next_batch_id, batch_id, -1) AS (batch_id, previous_batch_id, vote)
+                 next_batch_id, batch_id, -1) AS (batch_id, previous_batch_id, row_change)
     """
-    return (
+    cells = [f"{value} AS {name}" for name, value in content.items()]
+    key = [*BOOK_KEY, "previous_batch_id", *content]
+    changes = (
         lookup(books, sized(book_order(books)), BOOK_KEY)
-        .selectExpr("ledger_id", votes, *[f"{value} AS {name}" for name, value in content.items()])
+        .selectExpr("ledger_id", votes, *cells)
         .where("batch_id IS NOT NULL AND previous_batch_id IS NOT NULL")
-        .groupBy(*BOOK_KEY, "previous_batch_id", *content)
-        .agg(F.expr("sum(vote) AS row_change"))
-        .where("row_change <> 0")
     )
+    if is_broadcastable(books):
+        return _net_changes(changes, key)
+
+    # Nearly every content is unique, so summing before the shuffle would hold a task's whole input in memory.
+    vote_count = 2 * books.count()
+    if salts := count_salts(books.selectExpr("ledger_id", *cells), ["ledger_id", *content]):
+        salted, salted_key = changes.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt"), [*key, "_salt"]
+        changes = _net_changes(share_out(salted, salted_key, vote_count), salted_key)
+    return _net_changes(share_out(changes, key, vote_count), key)
+
+
+def _net_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return changes.groupBy(*key).agg(F.expr("sum(row_change) AS row_change")).where("row_change <> 0")
 
 
 def row_fates(books: DataFrame, rates: DataFrame, calendar: Calendar) -> DataFrame:

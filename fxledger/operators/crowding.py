@@ -1,5 +1,8 @@
 """When a key or group holds too many rows for one task, and how much may be collected to find out."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 PROBES_PER_TASK = 16
@@ -10,6 +13,9 @@ MAX_PROBE_SIZE = 131_072
 # A group of fewer rows is not worth splitting.
 SMALL_GROUP_ROWS = 10_000
 
+# A task that holds all its rows in memory, to sort or group them, gets about so many.
+ROWS_PER_TASK = 250_000
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks among which the rows can be shared."""
@@ -26,3 +32,11 @@ def is_crowded(group_rows: float, all_rows: int, tasks: int) -> bool:
     """Whether a group holds over half of one task's share, as far as a probe can tell, and is not small."""
     shares = probe_size(tasks) // PROBES_PER_TASK
     return group_rows * shares * 2 > all_rows and group_rows >= SMALL_GROUP_ROWS
+
+
+def share_out(rows: DataFrame, by: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by a key into as many tasks as the rows need, so that a task's memory doesn't grow with the table."""
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(row_count / ROWS_PER_TASK / cores) * cores, *by)
