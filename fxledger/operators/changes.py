@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators.books import BOOK_KEY, CENTS, book_order, compared_values, number_lots
 from fxledger.operators.combine import lookup, union_all
+from fxledger.operators.crowding import share_out
 from fxledger.operators.history import current_versions
 from fxledger.operators.ordering import crowded_groups
 from fxledger.schemas import LOT_KEY, LOT_VALUES
@@ -99,16 +100,16 @@ def _line_up(receipts: DataFrame, versions: DataFrame, scale: int) -> list[DataF
         *[name for name in receipts.columns if name not in ("batch_id", *LOT_VALUES)], "lot_order"
     )
     entries = receipts.unionByName(versions, allowMissingColumns=True)
-    is_busy = crowded_groups(entries, _DAY, ["in_book", "row_id"])
+    is_busy, entry_count = crowded_groups(entries, _DAY, ["in_book", "row_id"])
     if not is_busy:
-        return [_numbered_by_day(entries)]
+        return [_numbered_by_day(entries, entry_count)]
     busy = number_lots(receipts.where(is_busy)).unionByName(versions.where(is_busy), allowMissingColumns=True)
-    return [_numbered_by_day(entries.where(f"NOT {is_busy}")), busy.drop("row_id")]
+    return [_numbered_by_day(entries.where(f"NOT {is_busy}"), entry_count), busy.drop("row_id")]
 
 
-def _numbered_by_day(entries: DataFrame) -> DataFrame:
+def _numbered_by_day(entries: DataFrame, entry_count: int) -> DataFrame:
     position = "row_number() OVER (PARTITION BY ledger_id, date_id, batch_id ORDER BY row_id)"
-    return entries.repartition(*_DAY).withColumn("lot_order", F.expr(f"IF(in_book, {position}, lot_order)"))
+    return share_out(entries, _DAY, entry_count).withColumn("lot_order", F.expr(f"IF(in_book, {position}, lot_order)"))
 
 
 def _differing_lots(entries: DataFrame) -> DataFrame:

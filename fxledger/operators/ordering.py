@@ -46,7 +46,7 @@ def scan_groups(
         sample_from: A cheaper frame with the same values of ``by`` and ``order``, to sample instead.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
-    cuts = _sample_cuts(rows if sample_from is None else sample_from, by, order)
+    cuts, _ = _sample_cuts(rows if sample_from is None else sample_from, by, order)
     if not cuts:
         return rows.selectExpr("*", *_window_columns(by, order, position, running, overall, previous))
 
@@ -97,10 +97,13 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Ma
     return ranked.groupBy(*by, "value_count").agg(*picks)
 
 
-def crowded_groups(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -> str | None:
-    """SQL: whether a row's group is too large for one task; None if no group is."""
-    cuts = [] if is_broadcastable(rows) else _sample_cuts(rows, by, row_key)
-    return _in_cut_group(by, cuts) if cuts else None
+def crowded_groups(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -> tuple[str | None, int]:
+    """SQL for whether a row's group is too large for one task, or None if no group is, and the number of rows.
+
+    A table that is small enough to broadcast is not read, and counts as 0 rows.
+    """
+    cuts, row_count = ([], 0) if is_broadcastable(rows) else _sample_cuts(rows, by, row_key)
+    return _in_cut_group(by, cuts) if cuts else None, row_count
 
 
 def _window(by: Sequence[str], order: Sequence[str] = ()) -> str:
@@ -163,8 +166,11 @@ def _place(by: Sequence[str], order: Sequence[str]) -> str:
     return f"struct({_group_hash(by)} AS _group, {', '.join(order)})"
 
 
-def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """The sampled rows of crowded groups, sorted, each with its ``group`` hash and its ``place`` as JSON."""
+def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[list[Row], int]:
+    """The sampled rows of crowded groups, sorted, each with its ``group`` hash and its ``place`` as JSON.
+
+    The number of all rows comes with them.
+    """
     tasks = crowding.task_count(rows)
     sample_size = crowding.probe_size(tasks)
     key = [*by, *order]
@@ -188,7 +194,7 @@ def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> li
     cuts = [draw for draw in sample if draw.group in crowded]
     # Cuts cost planning time, so in a small table they lie at least a quarter of a small group apart.
     draws_per_slice = crowding.SMALL_GROUP_ROWS // 4 * len(sample) // max(row_count, 1)
-    return cuts[:: max(draws_per_slice, len(cuts) // MAX_CUTS + 1)]
+    return cuts[:: max(draws_per_slice, len(cuts) // MAX_CUTS + 1)], row_count
 
 
 def _with_slices(rows: DataFrame, place: str, is_crowded: str, cuts: Sequence[str]) -> DataFrame:

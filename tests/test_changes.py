@@ -6,6 +6,7 @@ import pytest
 
 from fxledger.definitions import sql_definition
 from fxledger.jobs import JOBS
+from fxledger.operators import changes, crowding
 from fxledger.operators.books import resolve_date_keys
 from fxledger.operators.calendar import BOOKKEEPING_YEARS
 from fxledger.operators.changes import replay_books, stage_changes
@@ -46,3 +47,20 @@ def test_ordinary_days_are_shuffled_once(spark, busy_tables, compare):
     books, history = read_tables(spark, str(busy_tables), "income_book", "income_history")
     plan = final_plan(compare(resolve_date_keys(books.where("batch_id = 3"), BOOKKEEPING_YEARS), history))
     assert len(re.findall(r"\bExchange ", plan)) == 1
+
+
+@pytest.mark.parametrize("ledgers", [1_000, 3_000])
+def test_more_lots_are_compared_in_more_tasks_not_in_larger_ones(frame, as_if_large, monkeypatch, ledgers):
+    compare, task_sizes = changes._differing_lots, []
+
+    def watched(entries):
+        task_sizes.extend(entries.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return compare(entries)
+
+    monkeypatch.setattr(crowding, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(changes, "_differing_lots", watched)
+    books = frame("income_book", [(n, n, 2, "2020-04-01", 5) for n in range(ledgers)])
+    history = frame("income_history", [(1, 0, 20200401, 1, 1, None, 5)])
+    staged = stage_changes(resolve_date_keys(books, BOOKKEEPING_YEARS), history)
+    assert tuples(staged, "action", "ledger_id") == [("insert_new", n) for n in range(1, ledgers)]
+    assert max(size for _, size in task_sizes) <= 150
