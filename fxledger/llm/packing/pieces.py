@@ -112,7 +112,10 @@ class Encoder:
 def _worker_encoder(definition: str) -> Encoder:
     # A task has one core, so the tokenizer must not start a thread for every core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    encoder = Encoder(definition)
+    # Parsing the vocabulary takes far more memory than keeping it.
+    pa.system_memory_pool().release_unused()
+    return encoder
 
 
 def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Batches:

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -24,6 +25,11 @@ from fxledger.storage.scratch import lasting_folder
 # Array code needs some dozen times the size of its texts, so it gets about this much at a time, or one longer text.
 CHUNK_BYTES = 1 << 19
 
+# A batch lies several times over outside the executor's heap: as it is built, as it is sent, and in the worker.
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -45,6 +51,24 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and bound the batches unless the caller has. Spark reads the bound only when a query runs."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+@contextmanager
+def _one_allocator() -> Iterator[None]:
+    """Let Arrow allocate where numpy and the tokenizer do. Its own pool keeps freed memory that they cannot reuse."""
+    own = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own)
+
+
 def chunks(*columns: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     """Cut the rows of some text columns into runs of about ``limit`` bytes."""
     ends = np.cumsum(sum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1 for texts in columns))
@@ -55,17 +79,25 @@ def text_function(
     spark: SparkSession, function: Callable[..., pa.Array], return_type: str
 ) -> Callable[..., Column]:
     """Turn a function of text arrays, with one result per row, into a function of columns without nulls."""
-    ship_library(spark)
+    _prepare_session(spark)
 
     def by_chunks(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*[texts[rows] for texts in columns]) for rows in chunks(*columns)])
+        with _one_allocator():
+            return pa.concat_arrays([function(*[texts[rows] for texts in columns]) for rows in chunks(*columns)])
 
     return F.arrow_udf(by_chunks, return_type)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """Apply a function to each task's batches. Workers outlive their tasks, so they hand back what it has freed."""
+    _prepare_session(rows.sparkSession)
+
+    def in_task(batches: Batches) -> Batches:
+        with _one_allocator():
+            yield from function(batches)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(in_task, schema)
 
 
 def whole_groups(batches: Batches, key: str, payload: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
