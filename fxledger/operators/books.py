@@ -13,11 +13,11 @@ from fxledger.functions.dates import date_key, dotted_date
 from fxledger.functions.keys import guid, key_digest
 from fxledger.functions.money import decimal_to_string
 from fxledger.operators.calendar import Calendar
-from fxledger.operators.combine import lookup, sized
+from fxledger.operators.combine import lookup
 from fxledger.operators.ordering import scan_groups
 from fxledger.schemas import BOOK_CELLS, DATE_CELLS, LOT_VALUES
 from fxledger.storage.files import is_broadcastable
-from fxledger.storage.scratch import materialize
+from fxledger.storage.scratch import materialize, materialize_counting
 
 BOOK_KEY = ("ledger_id", "batch_id")
 CENTS = 2
@@ -37,8 +37,13 @@ def latest_books(books: DataFrame, reread: bool = False) -> DataFrame:
 
     With ``reread`` they are to be read several times, and so are written if picking them takes a shuffle.
     """
-    latest = books.groupBy("ledger_id").agg(F.expr("max(batch_id) AS batch_id"))
-    latest = materialize(latest) if reread else sized(latest)
+    latest = books.groupBy("ledger_id").agg(F.expr("max(batch_id) AS batch_id"), F.expr("min(batch_id) AS first_book"))
+    if reread or not is_broadcastable(latest):
+        latest, found = materialize_counting(latest, resent="first_book < batch_id")
+        if not found["resent"]:
+            # Every ledger has one book, so a join would only drop the rows that belong to none.
+            return books.where("ledger_id IS NOT NULL AND batch_id IS NOT NULL")
+    latest = latest.select(*BOOK_KEY)
     rows = lookup(books, latest, BOOK_KEY, "left_semi").selectExpr(*books.columns)
     return materialize(rows) if reread and not is_broadcastable(latest) else rows
 

@@ -74,12 +74,19 @@ def merge_books(
     if not transaction.is_empty(MERGED_BOOKS):
         is_due = "standing IN ('new', 'current')" if again else "standing = 'new'"
         merged = transaction.read(MERGED_BOOKS).join(books, "ledger_id", "left_semi")
-        judged, found = materialize_counting(judge_books(books, merged), due=is_due, late="standing = 'late'")
+        judged, found = materialize_counting(
+            judge_books(books, merged),
+            due=is_due,
+            late="standing = 'late'",
+            overruled=f"({is_due} AND merged_in = {stamp}) IS NOT TRUE OR ledger_id IS NULL OR batch_id IS NULL",
+        )
         late = _quarantine(transaction, rows, judged.where("standing = 'late'")) if found["late"] else 0
         if not found["due"]:
             return {"inserted": 0, "closed": 0, LATE_BOOKS: late}
         books = judged.where(is_due).drop("standing")
-        receipts = lookup(receipts.drop("merged_in"), books, BOOK_KEY)
+        # Every pass over the receipts repeats this join, so it is made only if it drops or restamps a book.
+        if found["overruled"]:
+            receipts = lookup(receipts.drop("merged_in"), books, BOOK_KEY)
 
     def stage() -> tuple[DataFrame, Counts]:
         stamped = receipts.selectExpr("* EXCEPT (batch_id, merged_in)", "merged_in AS batch_id")

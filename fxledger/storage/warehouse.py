@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.concurrency import side_by_side
-from fxledger.storage.files import Counts, Folder, schema_ddl, size_in_bytes, write_parquet
+from fxledger.storage.files import OPEN_FILES, Counts, Folder, schema_ddl, size_in_bytes, write_parquet
 from fxledger.storage.scratch import lasting_folder, materialize_counting
 
 # The partition column by which one write fills two tables.
@@ -176,8 +176,9 @@ class Transaction(Snapshot):
             partition_by = [f"by_{layout.key}"]
             columns = [*columns, *partition_by] if columns else ()
             rows = rows.selectExpr("*", f"{layout.partition} AS by_{layout.key}")
-        if layout and layout.buckets:
-            # Otherwise every task would write a file into every bucket. Spark splits a crowded bucket itself.
+        if layout and (layout.buckets or 0) >= OPEN_FILES:
+            # Otherwise every task would write a file into every bucket, which beats a shuffle only while they are few.
+            # Spark splits a crowded bucket itself.
             rows = rows.hint("rebalance", *partition_by)
         counts = write_parquet(rows, folder, partition_by, {"rows": "true", **(count or {})}, columns)
         added = Folder(self.spark, folder).matching("by_*") if layout else [folder]
