@@ -35,25 +35,43 @@ def lookup(
 
     Spark broadcasts the table if its size allows. Otherwise the keys are counted first, in the rows or in
     ``count_in`` if that is a cheaper frame with much the same keys, and the crowded ones are salted.
+    More rows are joined in more tasks, so that a task's memory doesn't grow with them.
     """
-    salts = None if is_broadcastable(per_key) else count_salts(rows if count_in is None else count_in, on)
-    return salted_join(rows, per_key, on, how, salts)
-
-
-def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str, salts: str | None) -> DataFrame:
-    """Join with each key spread over as many salts as :func:`count_salts` gave it.
+    counted = rows if count_in is None else count_in
+    if is_broadcastable(per_key) or is_broadcastable(counted):
+        return salted_join(rows, per_key, on, how, None)
+    tasks = crowding.task_count(counted)
+    salts, row_count = _count_keys(counted, on, tasks)
+    needed = crowding.tasks_needed(counted, row_count, crowding.JOINED_ROWS_PER_TASK)
+    if needed <= counted.sparkSession.sparkContext.defaultParallelism:
+        return salted_join(rows, per_key, on, how, salts)
+    if needed > tasks:
+        # Among more tasks a smaller key is crowded, and it takes finer buckets to find it.
+        salts, _ = _count_keys(counted, on, needed)
+    return salted_join(rows, per_key, on, how, salts, max(needed, tasks))
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str, salts: str | None, tasks: int | None = None
+) -> DataFrame:
+    """Join with each key spread over as many salts as :func:`count_salts` gave it, in so many ``tasks`` if given.
 
     A row's salt is a hash of its first three other columns and of its partition, which spreads even exact
     copies. Unlike a random number it comes out the same when a lost task is run again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+
+    def join(many: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
+        # Spark shuffles the other side to match, and merges no partitions whose number was asked for.
+        return many.join(few.repartition(tasks, *key) if tasks else few, key, how)
+
     if not salts:
-        return rows.join(per_key, list(on), how)
+        return join(rows, per_key, list(on))
     others = [f"`{name}`" for name in rows.columns if name not in on][:3]
     salted = rows.selectExpr("*", f"pmod(hash({', '.join([*others, 'spark_partition_id()'])}), {salts}) AS _salt")
     copies = per_key.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return join(salted, copies, [*on, "_salt"]).drop("_salt")
 
 
 def count_salts(rows: DataFrame, on: Sequence[str]) -> str | None:
@@ -61,9 +79,12 @@ def count_salts(rows: DataFrame, on: Sequence[str]) -> str | None:
 
     Keys are counted in a fixed number of hash buckets, and a crowded bucket is salted as a whole.
     """
-    if is_broadcastable(rows):
-        return None
-    tasks, types = crowding.task_count(rows), dict(rows.dtypes)
+    return None if is_broadcastable(rows) else _count_keys(rows, on, crowding.task_count(rows))[0]
+
+
+def _count_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> tuple[str | None, int]:
+    """SQL for the salts that a key needs among so many tasks, or None if no key is crowded, and the number of rows."""
+    types = dict(rows.dtypes)
     key = ", ".join(f"try_cast({name} AS {types[name]})" for name in on)
     bucket = f"pmod(xxhash64({key}), {crowding.probe_size(tasks)})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
@@ -73,4 +94,4 @@ def count_salts(rows: DataFrame, on: Sequence[str]) -> str | None:
         for number, size in sorted(sizes.items())
         if crowding.is_crowded(size, row_count, tasks)
     ]
-    return f"coalesce(try_element_at(map({', '.join(salts)}), {bucket}), 1)" if salts else None
+    return f"coalesce(try_element_at(map({', '.join(salts)}), {bucket}), 1)" if salts else None, row_count

@@ -16,6 +16,9 @@ SMALL_GROUP_ROWS = 10_000
 # A task that holds all its rows in memory, to sort or group them, gets about so many.
 ROWS_PER_TASK = 250_000
 
+# A task of a join holds its rows only once, so it can take more.
+JOINED_ROWS_PER_TASK = 500_000
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks among which the rows can be shared."""
@@ -23,6 +26,12 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_needed(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
+    """The number of tasks that leaves each at most so many rows, rounded up to a multiple of the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(row_count / rows_per_task / cores) * cores
+
+
 def probe_size(tasks: int) -> int:
     """The number of hash buckets to count or sample, enough to tell one task's share from two."""
     return min(tasks * PROBES_PER_TASK, MAX_PROBE_SIZE)
@@ -38,5 +47,4 @@ def share_out(rows: DataFrame, by: Sequence[str], row_count: int) -> DataFrame:
     """Shuffle by a key into as many tasks as the rows need, so that a task's memory doesn't grow with the table."""
     if row_count <= ROWS_PER_TASK:
         return rows.repartition(*by)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(row_count / ROWS_PER_TASK / cores) * cores, *by)
+    return rows.repartition(tasks_needed(rows, row_count, ROWS_PER_TASK), *by)

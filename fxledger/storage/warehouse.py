@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger.concurrency import side_by_side
+from fxledger.operators.combine import lookup
 from fxledger.storage.files import OPEN_FILES, Counts, Folder, schema_ddl, size_in_bytes, write_parquet
 from fxledger.storage.scratch import lasting_folder, materialize_counting
 
@@ -263,7 +264,7 @@ class Transaction(Snapshot):
         newer, counts = materialize_counting(rows, rows="true")
 
         def merge(stored: DataFrame) -> DataFrame:
-            return newer.unionByName(stored.join(newer, list(keys), "left_anti"), allowMissingColumns=True)
+            return newer.unionByName(lookup(stored, newer.select(*keys), keys, "left_anti"), allowMissingColumns=True)
 
         if counts["rows"]:
             self.rewrite(name, merge, newer.select(keys[0]))

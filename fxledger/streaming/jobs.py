@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators.calendar import Calendar
+from fxledger.operators.combine import lookup
 from fxledger.operators.history import last_version_id
 from fxledger.operators.rates import completed_rates
 from fxledger.plans.calendar.store import calendar_at
@@ -72,9 +73,9 @@ def price_held_receipts(
     stored_rates, quotes = read_tables(spark, data_dir, "daily_rates", "rate_quotes")
     inbox = table_location(data_dir, "income_book")
     books.watch_receipts(warehouse, inbox, stored_rates, calendar=calendar).awaitTermination()
-    held = warehouse.read(books.HELD_RECEIPTS)
+    held = warehouse.read(books.HELD_RECEIPTS).select("row_id")
     books.release_held_receipts(warehouse, completed_rates(stored_rates, quotes, calendar), calendar)
-    return warehouse.read(books.PRICED_RECEIPTS).join(held, "row_id", "left_semi").select(*books.PRICED_COLUMNS)
+    return lookup(warehouse.read(books.PRICED_RECEIPTS), held, ["row_id"], "left_semi").select(*books.PRICED_COLUMNS)
 
 
 def stream_quarter_income(
