@@ -46,7 +46,7 @@ def scan_groups(
         sample_from: A cheaper frame with the same values of ``by`` and ``order``, to sample instead.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
-    cuts, _ = _sample_cuts(rows if sample_from is None else sample_from, by, order)
+    cuts, _ = _sample_cuts(rows if sample_from is None else sample_from, by, order, crowding.task_count(rows))
     if not cuts:
         return rows.selectExpr("*", *_window_columns(by, order, position, running, overall, previous))
 
@@ -100,9 +100,16 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Ma
 def crowded_groups(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -> tuple[str | None, int]:
     """SQL for whether a row's group is too large for one task, or None if no group is, and the number of rows.
 
-    A table that is small enough to broadcast is not read, and counts as 0 rows.
+    The tasks are those of :func:`.crowding.share_out`, so the size at which a group is too large doesn't grow with
+    the table. A table that is small enough to broadcast is not read, and counts as 0 rows.
     """
-    cuts, row_count = ([], 0) if is_broadcastable(rows) else _sample_cuts(rows, by, row_key)
+    if is_broadcastable(rows):
+        return None, 0
+    tasks = crowding.task_count(rows)
+    cuts, row_count = _sample_cuts(rows, by, row_key, tasks)
+    needed = crowding.tasks_needed(rows, row_count, crowding.ROWS_PER_TASK)
+    if needed > tasks:
+        cuts, _ = _sample_cuts(rows, by, row_key, needed)
     return _in_cut_group(by, cuts) if cuts else None, row_count
 
 
@@ -166,12 +173,11 @@ def _place(by: Sequence[str], order: Sequence[str]) -> str:
     return f"struct({_group_hash(by)} AS _group, {', '.join(order)})"
 
 
-def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[list[Row], int]:
+def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], tasks: int) -> tuple[list[Row], int]:
     """The sampled rows of crowded groups, sorted, each with its ``group`` hash and its ``place`` as JSON.
 
     The number of all rows comes with them.
     """
-    tasks = crowding.task_count(rows)
     sample_size = crowding.probe_size(tasks)
     key = [*by, *order]
 

@@ -64,3 +64,21 @@ def test_more_lots_are_compared_in_more_tasks_not_in_larger_ones(frame, as_if_la
     staged = stage_changes(resolve_date_keys(books, BOOKKEEPING_YEARS), history)
     assert tuples(staged, "action", "ledger_id") == [("insert_new", n) for n in range(1, ledgers)]
     assert max(size for _, size in task_sizes) <= 150
+
+
+def test_a_day_with_a_small_share_of_many_lots_is_not_left_to_one_task(frame, as_if_large, monkeypatch):
+    number, task_sizes = changes._numbered_by_day, []
+
+    def watched(*arguments):
+        entries = number(*arguments)
+        task_sizes.extend(entries.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return entries
+
+    monkeypatch.setattr(crowding, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(changes, "_numbered_by_day", watched)
+    books = frame("income_book", [(n, n if n > 200 else 0, 2, "2020-04-01", 5) for n in range(1, 8_000)])
+    history = frame("income_history", [(1, 0, 20200401, 1, 1, None, 5)])
+    staged = stage_changes(resolve_date_keys(books, BOOKKEEPING_YEARS), history)
+    new_lots = [*[(0, n) for n in range(2, 201)], *[(n, 1) for n in range(201, 8_000)]]
+    assert tuples(staged, "action", "ledger_id", "lot_order") == [("insert_new", *lot) for lot in new_lots]
+    assert max(size for _, size in task_sizes) <= 150
