@@ -3,7 +3,7 @@
 A plain window sorts each group in one task. Here a bounded sample first shows which groups are too large
 for that. Those are cut, at the sampled rows, into slices of consecutive rows; windows run per slice, and
 each slice starts from the totals of the slices before it. The sample only decides where work is divided:
-results are exact, and the same for any choice of cuts.
+results are exact, and the same for any choice of cuts. More rows are sorted in more tasks, not in larger ones.
 """
 
 from collections import Counter
@@ -46,9 +46,10 @@ def scan_groups(
         sample_from: A cheaper frame with the same values of ``by`` and ``order``, to sample instead.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
-    cuts, _ = _sample_cuts(rows if sample_from is None else sample_from, by, order, crowding.task_count(rows))
+    cuts, row_count = _fitted_cuts(rows if sample_from is None else sample_from, by, order)
     if not cuts:
-        return rows.selectExpr("*", *_window_columns(by, order, position, running, overall, previous))
+        windows = _window_columns(by, order, position, running, overall, previous)
+        return _in_bounded_tasks(rows, by, row_count).selectExpr("*", *windows)
 
     is_crowded = _in_cut_group(by, cuts)
     sliced = _with_slices(rows, _place(by, order), is_crowded, [cut.place for cut in cuts])
@@ -60,7 +61,8 @@ def scan_groups(
     opens_slice = f"row_number() OVER ({_window(slices, order)}) = 1 AS _opens_slice"
     same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in slices)
     return (
-        sliced.selectExpr("*", *windows, opens_slice)
+        _in_bounded_tasks(sliced, slices, row_count)
+        .selectExpr("*", *windows, opens_slice)
         .alias("own")
         # There is one carried row per slice, and there are at most two slices per cut.
         .join(F.broadcast(carried).alias("carried"), F.expr(same_slice), "left")
@@ -105,12 +107,21 @@ def crowded_groups(rows: DataFrame, by: Sequence[str], row_key: Sequence[str]) -
     """
     if is_broadcastable(rows):
         return None, 0
+    cuts, row_count = _fitted_cuts(rows, by, row_key)
+    return _in_cut_group(by, cuts) if cuts else None, row_count
+
+
+def _fitted_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[list[Row], int]:
+    """Cuts that are fine enough for as many tasks as the rows need, and the number of rows."""
     tasks = crowding.task_count(rows)
-    cuts, row_count = _sample_cuts(rows, by, row_key, tasks)
+    cuts, row_count = _sample_cuts(rows, by, order, tasks)
     needed = crowding.tasks_needed(rows, row_count, crowding.ROWS_PER_TASK)
-    if needed > tasks:
-        cuts, _ = _sample_cuts(rows, by, row_key, needed)
-    return _in_cut_group(by, cuts) if cuts else None, row_count
+    return _sample_cuts(rows, by, order, needed) if needed > tasks else (cuts, row_count)
+
+
+def _in_bounded_tasks(rows: DataFrame, by: Sequence[str], row_count: int) -> DataFrame:
+    """The rows, shuffled for a window. Those that one task could hold are left to Spark, which may need no shuffle."""
+    return crowding.share_out(rows, by, row_count) if row_count > crowding.ROWS_PER_TASK else rows
 
 
 def _window(by: Sequence[str], order: Sequence[str] = ()) -> str:
