@@ -92,7 +92,7 @@ def _line_up(receipts: DataFrame, versions: DataFrame, scale: int) -> list[DataF
     """Receipts (``in_book``) and versions together, each with its ``lot_order`` and compared content.
 
     The first frame holds the ordinary days. It is partitioned by ledger and day, so that neither numbering
-    nor any grouping by lot shuffles it again. A second one follows if some days are too busy for one task.
+    nor any grouping by lot shuffles it again. Others follow if some days are too busy for one task.
     """
     content = [f"{value} AS {name}" for name, value in zip(_CONTENT, compared_values(scale))]
     receipts = receipts.selectExpr("*", *content, "true AS in_book")
@@ -104,7 +104,21 @@ def _line_up(receipts: DataFrame, versions: DataFrame, scale: int) -> list[DataF
     if not is_busy:
         return [_numbered_by_day(entries, entry_count)]
     busy = number_lots(receipts.where(is_busy)).unionByName(versions.where(is_busy), allowMissingColumns=True)
-    return [_numbered_by_day(entries.where(f"NOT {is_busy}"), entry_count), busy.drop("row_id")]
+    ordinary = _numbered_by_day(entries.where(f"NOT {is_busy}"), entry_count)
+    return [ordinary, *_shared_by_lot(busy.drop("row_id"), unnumbered=entries.where(is_busy))]
+
+
+def _shared_by_lot(entries: DataFrame, unnumbered: DataFrame) -> list[DataFrame]:
+    """The entries of busy days, partitioned by lot into as many tasks as they need.
+
+    Lots with too many versions for one task follow in a second frame, unshuffled, to be combined where they lie.
+    """
+    # Every receipt is a lot of its own, so a hash can stand in for its number while the lots are counted.
+    lots = unnumbered.withColumn("lot_order", F.expr("IF(in_book, hash(row_id), lot_order)"))
+    is_piled, entry_count = crowded_groups(lots, LOT_KEY, ["in_book", "row_id"])
+    if not is_piled:
+        return [share_out(entries, LOT_KEY, entry_count)]
+    return [share_out(entries.where(f"NOT {is_piled}"), LOT_KEY, entry_count), entries.where(is_piled)]
 
 
 def _numbered_by_day(entries: DataFrame, entry_count: int) -> DataFrame:

@@ -42,3 +42,35 @@ def test_groups_are_scanned_in_tasks_of_bounded_size(spark, owner):
     numbered = scan_groups(rows, ["owner"], ["id"], position="place")
     assert tuples(numbered) == tuples(rows.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY id)"))
     assert max(sizes(numbered.where("place > 0"))) <= 3 * TASK_ROWS
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of rows that each task of a comparison takes in, and that each gives out."""
+    compare, seen = changes._differing_lots, {"entries": [], "lots": []}
+
+    def watched(entries):
+        seen["entries"].extend(sizes(entries))
+        seen["lots"].extend(sizes(compare(entries)))
+        return compare(entries)
+
+    monkeypatch.setattr(changes, "_differing_lots", watched)
+    return seen
+
+
+def test_a_busy_day_is_compared_in_tasks_of_bounded_size(spark, tmp_path, compared):
+    log = JOBS["audit_warehouse_load"](spark, write_books(tmp_path, [0] * LOTS))
+    assert tuples(log.where("step = 'merge_history'"), "row_count") == [(LOTS - 1,)]
+    assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
+
+
+def test_versions_piled_on_one_lot_are_not_brought_to_one_task(spark, compared):
+    lot = ["0L AS ledger_id", "20200401L AS date_id", "bigint(NULL) AS exchange_date_id"]
+    values = ["5.0 AS income_usd", "0.0 AS exchange_value", "0.0 AS exchange_rate"]
+    receipts = spark.range(3).selectExpr("id AS row_id", "2L AS batch_id", *lot, *values)
+    history = spark.range(LOTS, numPartitions=LOTS // TASK_ROWS).selectExpr(
+        "id AS version_id", "1 AS lot_order", "bigint(NULL) AS end_batch_id", *lot, *values
+    )
+    staged = changes.stage_changes(receipts, history)
+    assert tuples(staged, "action", "lot_order") == [("insert_new", 2), ("insert_new", 3)]
+    assert max(compared["entries"]) <= 2 * TASK_ROWS
