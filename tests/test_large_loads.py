@@ -74,3 +74,15 @@ def test_versions_piled_on_one_lot_are_not_brought_to_one_task(spark, compared):
     staged = changes.stage_changes(receipts, history)
     assert tuples(staged, "action", "lot_order") == [("insert_new", 2), ("insert_new", 3)]
     assert max(compared["entries"]) <= 2 * TASK_ROWS
+
+
+def write_feed(folder):
+    """A feed with one attempt, which no load needs to ask while its days are rated."""
+    write_table(folder, "feed_answers", [(1, 1, "USD", "2020-04-01", "2020-04-02")])
+
+
+def test_a_load_from_the_feed_compares_in_tasks_of_bounded_size(spark, tmp_path, compared):
+    write_feed(tmp_path)
+    totals = JOBS["load_from_rate_feed"](spark, write_books(tmp_path, [0] * LOTS))
+    assert tuples(totals) == [(0, 2020, 2, 300 * LOTS, 1)]
+    assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
