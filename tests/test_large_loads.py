@@ -86,3 +86,13 @@ def test_a_load_from_the_feed_compares_in_tasks_of_bounded_size(spark, tmp_path,
     totals = JOBS["load_from_rate_feed"](spark, write_books(tmp_path, [0] * LOTS))
     assert tuples(totals) == [(0, 2020, 2, 300 * LOTS, 1)]
     assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
+
+
+def test_a_busy_day_of_an_opened_year_is_compared_in_tasks_of_bounded_size(spark, tmp_path, compared):
+    folder = write_books(tmp_path, [])
+    write_feed(folder)
+    write_table(folder, "income_book", [(n, 7, 2, "2023-04-01", 5) for n in range(LOTS)])
+    write_table(folder, "daily_rates", [(20200401, 1, 60), (20230401, 1, 70)])
+    totals = JOBS["open_calendar_years"](spark, folder)
+    assert tuples(totals) == [(0, 2020, 2, 300, 300, 1), (7, 2023, 2, None, 350 * LOTS, 1)]
+    assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
