@@ -96,3 +96,13 @@ def test_a_busy_day_of_an_opened_year_is_compared_in_tasks_of_bounded_size(spark
     totals = JOBS["open_calendar_years"](spark, folder)
     assert tuples(totals) == [(0, 2020, 2, 300, 300, 1), (7, 2023, 2, None, 350 * LOTS, 1)]
     assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
+
+
+def test_the_loads_around_a_purge_compare_in_tasks_of_bounded_size(spark, tmp_path, compared):
+    for table in ("ledgers", "sheet_rows", "workbook_files", "run_log"):
+        write_table(tmp_path, table, [])
+    write_table(tmp_path, "move_requests", [(1, 1, 7)])
+    stages = JOBS["purge_loaded_ledgers"](spark, write_books(tmp_path, [0] * LOTS + [7]))
+    loaded, left = (2020, 2, 2, LOTS + 1, 300 * (LOTS + 1)), (2020, 2, 1, LOTS, 300 * LOTS)
+    assert tuples(stages) == [("loaded", *loaded), ("purged", *left), ("rerun", *left)]
+    assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
