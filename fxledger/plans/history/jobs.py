@@ -17,6 +17,7 @@ from fxledger.plans.workspace import guarded_copy, working_copy
 from fxledger.schemas import LOT_KEY, LOT_VALUES, SCHEMAS
 from fxledger.sources.tables import read_table, read_tables
 from fxledger.storage.audit import RunLog, utc_now
+from fxledger.storage.files import small_splits
 from fxledger.storage.scratch import materialize
 from fxledger.storage.warehouse import Warehouse, empty_table
 
@@ -71,8 +72,9 @@ def stage_income_changes(spark: SparkSession, data_dir: str, calendar: Calendar
     """
     calendar = calendar or calendar_at(spark, data_dir)
     landed, stored = read_tables(spark, data_dir, "income_book", HISTORY)
-    receipts = books.resolve_date_keys(books.latest_books(landed, reread=True), calendar)
-    changes = materialize(stage_changes(receipts, stored))
+    with small_splits(spark):
+        receipts = books.resolve_date_keys(books.latest_books(landed, reread=True), calendar)
+        changes = materialize(stage_changes(receipts, stored))
     inserts = changes.where(history.IS_INSERT).selectExpr(
         "action", *LOT_KEY, "bigint(NULL) AS version_id", "batch_id", *LOT_VALUES
     )
@@ -118,7 +120,8 @@ def backfill_income_history(
         rebuilt = runs.replace_history(target, landed, calendar)
     else:
         changes = replay_books(books.resolve_date_keys(landed, calendar), empty_table(spark, SCHEMAS[HISTORY]))
-        rebuilt = history.new_versions(materialize(changes), after=0, now=utc_now())
+        with small_splits(spark):
+            rebuilt = history.new_versions(materialize(changes), after=0, now=utc_now())
     return rebuilt.select(*LOT_KEY, "batch_id", "end_batch_id", *LOT_VALUES)
 
 

@@ -22,6 +22,7 @@ from fxledger.plans.loads.steps import Load, LoadOptions, QuoteSource, open_load
 from fxledger.sources.rate_feed import Feed, fetch_quotes
 from fxledger.sources.workbooks import DEFAULT_SHEET
 from fxledger.storage.audit import utc_now
+from fxledger.storage.files import small_splits
 from fxledger.storage.scratch import scratch_scope
 from fxledger.storage.warehouse import Snapshot, Warehouse
 
@@ -207,7 +208,7 @@ def undo_batches(warehouse: Warehouse, before: datetime) -> DataFrame:
 
 def replace_history(warehouse: Warehouse, books: DataFrame, calendar: Calendar) -> DataFrame:
     """Discard the history, and publish and return the one that all the given books make, with its facts."""
-    with scratch_scope(), warehouse.transaction() as transaction:
+    with small_splits(warehouse.spark), scratch_scope(), warehouse.transaction() as transaction:
         for table in (HISTORY, MERGED_BOOKS):
             transaction.tables.pop(table, None)
         merge_books(transaction, books, calendar, replay_books, utc_now())

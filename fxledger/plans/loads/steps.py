@@ -24,6 +24,7 @@ from fxledger.schemas import FACT_SCHEMA, SCHEMAS
 from fxledger.sources.rate_xml import quote_rows
 from fxledger.sources.tables import spread
 from fxledger.storage.audit import RunLog, describe, logger, utc_now
+from fxledger.storage.files import small_splits
 from fxledger.storage.scratch import scratch_scope
 from fxledger.storage.warehouse import Transaction, Warehouse, empty_table, local_rows
 
@@ -157,7 +158,12 @@ def open_load(
     now = now or utc_now()
     options = replace(options, calendar=options.calendar or stored_calendar(warehouse.snapshot()))
     log = RunLog(warehouse)
-    with log.step(name, now=now, **asdict(options.calendar)), scratch_scope(), warehouse.transaction() as transaction:
+    with (
+        log.step(name, now=now, **asdict(options.calendar)),
+        small_splits(warehouse.spark),
+        scratch_scope(),
+        warehouse.transaction() as transaction,
+    ):
         for table in (BATCHES, RATES, HISTORY):
             transaction.create(table, SCHEMAS[table])
         transaction.create(FACTS, FACT_SCHEMA)

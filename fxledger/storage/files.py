@@ -6,7 +6,7 @@ PySpark has no API for the file system or for a table's size, so this module, an
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from threading import Lock
 
 from py4j.java_gateway import JavaObject
@@ -23,9 +23,12 @@ OPEN_FILES = 16
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
-# Per session, the partitioned writes that are running, and the setting as it was before the first of them.
-_running_writes: Counter[str] = Counter()
-_own_settings: dict[str, str] = {}
+# Within :func:`small_splits` a task reads about so much Parquet, which is many times larger as rows in memory.
+SPLIT_BYTES = 32 << 20
+
+# Per session and setting, the running blocks that override it, and its value before the first of them.
+_running_blocks: Counter[tuple[str, str]] = Counter()
+_own_settings: dict[tuple[str, str], str | None] = {}
 _switching = Lock()
 
 
@@ -106,21 +109,44 @@ def schema_ddl(rows: DataFrame, columns: Sequence[str] = ()) -> str:
 
 
 @contextmanager
-def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
-    """Within the block, rows go straight to their partitions' files. By default a task would first sort them all."""
-    session = spark._jsparkSession.sessionUUID()
+def _overriding(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a session's setting until the last of the blocks that do so, in whichever thread, has ended."""
+    key = spark._jsparkSession.sessionUUID(), setting
     with _switching:
-        own = _own_settings.setdefault(session, spark.conf.get(_OPEN_FILES_SETTING))
-        spark.conf.set(_OPEN_FILES_SETTING, max(int(own), OPEN_FILES))
-        _running_writes[session] += 1
+        _own_settings.setdefault(key, spark.conf.get(setting, None))
+        spark.conf.set(setting, value)
+        _running_blocks[key] += 1
     try:
         yield
     finally:
         with _switching:
-            _running_writes[session] -= 1
-            if not _running_writes[session]:
-                del _running_writes[session]
-                spark.conf.set(_OPEN_FILES_SETTING, _own_settings.pop(session))
+            _running_blocks[key] -= 1
+            if not _running_blocks[key]:
+                del _running_blocks[key]
+                if (own := _own_settings.pop(key)) is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, own)
+
+
+def _keeping_files_open(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, rows go straight to their partitions' files. By default a task would first sort them all."""
+    return _overriding(spark, _OPEN_FILES_SETTING, max(int(spark.conf.get(_OPEN_FILES_SETTING)), OPEN_FILES))
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, larger tables are read in more tasks, and written in row groups that allow the same later.
+
+    A task that feeds a shuffle of more than 200 partitions holds all that it has read in memory, and by default its
+    split grows with the table up to 128 MB. A session's own smaller limit stays in force.
+    """
+    split_bytes = min(spark._jconf.filesMaxPartitionBytes(), SPLIT_BYTES)
+    with (
+        _overriding(spark, "spark.sql.files.maxPartitionBytes", split_bytes),
+        _overriding(spark, "parquet.block.size", SPLIT_BYTES // 4),
+    ):
+        yield
 
 
 def write_parquet(

@@ -16,6 +16,7 @@ from fxledger.plans.intake.landing import land_workbooks
 from fxledger.sources.tables import spread
 from fxledger.sources.workbooks import DEFAULT_SHEET
 from fxledger.storage.audit import utc_now
+from fxledger.storage.files import small_splits
 from fxledger.storage.scratch import materialize, scratch_scope
 from fxledger.storage.warehouse import Destination, Transaction, Warehouse
 from fxledger.streaming.runner import arriving_files, read_arrivals, read_deliveries, start_stream
@@ -44,7 +45,9 @@ def watch_books(
 
     def merge(transaction: Transaction, files: DataFrame) -> None:
         rows = materialize(read_deliveries(files, "income_book").distinct())
-        merge_books(transaction, rows, calendar or stored_calendar(transaction), replay_books, utc_now())
+        # A micro-batch comes in a session of its own.
+        with small_splits(rows.sparkSession), small_splits(transaction.spark):
+            merge_books(transaction, rows, calendar or stored_calendar(transaction), replay_books, utc_now())
 
     return start_stream(warehouse, "books", arriving_files(warehouse.spark, inbox), merge, interval)
 

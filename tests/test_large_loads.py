@@ -5,6 +5,8 @@ import pytest
 from fxledger.jobs import JOBS
 from fxledger.operators import changes, crowding
 from fxledger.operators.ordering import scan_groups
+from fxledger.plans.loads.steps import open_load
+from fxledger.storage import files
 from tests.support.rows import tuples, write_table
 
 TASK_ROWS = 100
@@ -106,3 +108,39 @@ def test_the_loads_around_a_purge_compare_in_tasks_of_bounded_size(spark, tmp_pa
     loaded, left = (2020, 2, 2, LOTS + 1, 300 * (LOTS + 1)), (2020, 2, 1, LOTS, 300 * LOTS)
     assert tuples(stages) == [("loaded", *loaded), ("purged", *left), ("rerun", *left)]
     assert max(compared["entries"] + compared["lots"]) <= 2 * TASK_ROWS
+
+
+@pytest.fixture
+def fed_to(monkeypatch):
+    """Makes splits tiny. Given a function that shuffles, lists the number of rows that each task hands to it."""
+    monkeypatch.setattr(files, "SPLIT_BYTES", 4_000, raising=False)
+
+    def watch(module, name):
+        shuffle, seen = getattr(module, name), []
+
+        def watched(rows, *arguments):
+            seen.extend(sizes(rows))
+            return shuffle(rows, *arguments)
+
+        monkeypatch.setattr(module, name, watched)
+        return seen
+
+    return watch
+
+
+def test_a_load_from_the_feed_reads_its_books_in_splits_of_bounded_size(spark, tmp_path, fed_to):
+    write_feed(tmp_path)
+    splits = fed_to(changes, "share_out")
+    totals = JOBS["load_from_rate_feed"](spark, write_books(tmp_path, range(LOTS)))
+    assert tuples(totals) == [(ledger, 2020, 2, 300, 1) for ledger in range(LOTS)]
+    assert max(splits) <= LOTS // 4
+
+
+@pytest.mark.parametrize(("own", "used"), [("1g", 32 << 20), ("2m", 2 << 20)])
+def test_a_load_only_lowers_the_split_size_and_restores_it_after_a_failure(spark, warehouse, settings, own, used):
+    settings({"spark.sql.files.maxPartitionBytes": own})
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), open_load(warehouse, "load"):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(used)
+        raise InterruptedError
+    assert spark.conf.getAll == before
