@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.operators import crowding
-from fxledger.storage.files import is_broadcastable
-from fxledger.storage.scratch import materialize
+from fxledger.storage.files import is_broadcastable, small_splits
+from fxledger.storage.scratch import materialize, materialize_counting
 
 # A crowded key is spread over this many salts for each task's share of the rows that it holds.
 SALTS_PER_SHARE = 8
@@ -28,6 +28,18 @@ def sized(derived: DataFrame) -> DataFrame:
     return derived if is_broadcastable(derived) else materialize(derived)
 
 
+def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full join of two aggregates with one row per key, in as many tasks as their rows need.
+
+    Both are written and counted first. Otherwise each of a fixed number of tasks would group and sort both at once.
+    """
+    with small_splits(left.sparkSession):
+        sides = [materialize_counting(side, rows="true") for side in (left, right)]
+    row_count = sum(counts["rows"] for _, counts in sides)
+    left, right = [crowding.share_out(side, on, row_count) for side, _ in sides]
+    return left.join(right, list(on), "full")
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner", count_in: DataFrame | None = None
 ) -> DataFrame:

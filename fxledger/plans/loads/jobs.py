@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.money import MONEY
 from fxledger.operators import rates
 from fxledger.operators.calendar import Calendar
+from fxledger.operators.combine import full_join
 from fxledger.operators.history import last_version_id
 from fxledger.operators.spans import span_days
 from fxledger.operators.valuation import LEDGER_QUARTER
@@ -197,4 +198,4 @@ def open_calendar_years(
         totals.append(runs.published_totals(warehouse))
     create_views(warehouse)
     before = totals[0].withColumnRenamed("income_value", "before_value")
-    return before.join(totals[1], list(LEDGER_QUARTER), "full").select("*", attempt)
+    return full_join(before, totals[1], LEDGER_QUARTER).select("*", attempt)

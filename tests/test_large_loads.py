@@ -4,6 +4,7 @@ import pytest
 
 from fxledger.jobs import JOBS
 from fxledger.operators import changes, crowding
+from fxledger.operators.combine import full_join
 from fxledger.operators.ordering import scan_groups
 from fxledger.plans.loads.steps import open_load
 from fxledger.storage import files
@@ -144,3 +145,16 @@ def test_a_load_only_lowers_the_split_size_and_restores_it_after_a_failure(spark
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(used)
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_the_totals_before_and_after_opening_years_meet_in_tasks_of_bounded_size(spark, tmp_path):
+    write_feed(tmp_path)
+    totals = JOBS["open_calendar_years"](spark, write_books(tmp_path, range(LOTS)))
+    assert tuples(totals) == [(ledger, 2020, 2, 300, 300, 1) for ledger in range(LOTS)]
+    assert max(sizes(totals)) <= TASK_ROWS
+
+
+def test_a_full_join_keeps_unmatched_and_null_keys(spark):
+    left = spark.range(300).selectExpr("nullif(id, 0) AS owner", "id AS earlier")
+    right = spark.range(200, 500).selectExpr("nullif(id, 499) AS owner", "id AS later")
+    assert tuples(full_join(left, right, ["owner"])) == tuples(left.join(right, "owner", "full"))
