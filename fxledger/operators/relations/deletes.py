@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from fxledger.operators.relations.edits import Change, Edit, affected_rows
 from fxledger.operators.relations.impact import Reach
 from fxledger.operators.relations.model import Reference, RelatedTables
+from fxledger.storage.files import small_splits
 
 _ACTIONS = {"cascade": "deleted", "set_null": "nulled", "keep": "dangling"}
 
@@ -18,8 +19,9 @@ def plan_cascade_delete(related: RelatedTables, table: str, keys: DataFrame, shi
     Rows that point at a key are handled even if ``table`` lacks it. Shielded tables never change. The
     report counts rows by ``table_name``, ``action`` (deleted, nulled or dangling) and ``row_key``.
     """
-    edits = cascade_edits(related.shielding(shielded), table, keys)
-    return Change(related, edits, affected_rows(related, edits))
+    with small_splits(keys.sparkSession):
+        edits = cascade_edits(related.shielding(shielded), table, keys)
+        return Change(related, edits, affected_rows(related, edits))
 
 
 def cascade_edits(related: RelatedTables, table: str, keys: DataFrame) -> dict[str, list[Edit]]:

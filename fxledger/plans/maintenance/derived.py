@@ -10,6 +10,7 @@ from fxledger.plans.history.store import HISTORY, LATE_BOOKS, MERGED_BOOKS
 from fxledger.plans.intake.landing import SHEET_QUARANTINE, WORKBOOK_QUARANTINE
 from fxledger.plans.loads.facts import FACTS, refresh_facts
 from fxledger.plans.loads.steps import LANDED_BOOKS
+from fxledger.storage.files import small_splits
 from fxledger.storage.warehouse import Warehouse
 from fxledger.streaming.books import HELD_RECEIPTS, PRICED_RECEIPTS
 
@@ -24,7 +25,7 @@ def publish(change: Change, warehouse: Warehouse) -> DataFrame:
     If ledgers go or hand over their rows, every stored table with a ``ledger_id`` follows and the facts are rebuilt,
     so that no report shows the old ledgers and no transform brings them back.
     """
-    with warehouse.transaction() as transaction:
+    with small_splits(warehouse.spark), warehouse.transaction() as transaction:
         history = transaction.tables.get(HISTORY)
         change.write(transaction)
         derived = [

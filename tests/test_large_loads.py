@@ -1,11 +1,13 @@
 """Loads of tables too large to broadcast take more tasks as the tables grow, not larger ones."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from fxledger.jobs import JOBS
 from fxledger.operators import changes, crowding
 from fxledger.operators.combine import full_join
 from fxledger.operators.ordering import scan_groups
+from fxledger.operators.relations import edits
 from fxledger.plans.loads.steps import open_load
 from fxledger.storage import files
 from tests.support.rows import tuples, write_table
@@ -158,3 +160,16 @@ def test_a_full_join_keeps_unmatched_and_null_keys(spark):
     left = spark.range(300).selectExpr("nullif(id, 0) AS owner", "id AS earlier")
     right = spark.range(200, 500).selectExpr("nullif(id, 499) AS owner", "id AS later")
     assert tuples(full_join(left, right, ["owner"])) == tuples(left.join(right, "owner", "full"))
+
+
+def test_a_purge_reads_its_tables_in_splits_of_bounded_size(spark, tmp_path, fed_to):
+    for table in ("ledgers", "sheet_rows", "workbook_files", "run_log"):
+        write_table(tmp_path, table, [])
+    write_table(tmp_path, "move_requests", [(1, 1, 7)])
+    folder, books = write_books(tmp_path, range(LOTS)), tmp_path / "income_book.parquet"
+    pq.write_table(pq.read_table(books), books, row_group_size=TASK_ROWS)
+    splits = fed_to(edits, "lookup")
+    stages = JOBS["purge_loaded_ledgers"](spark, folder)
+    counts = {"loaded": LOTS, "purged": LOTS - 1, "rerun": LOTS - 1}
+    assert tuples(stages) == [(stage, 2020, 2, count, count, 300 * count) for stage, count in counts.items()]
+    assert max(splits) <= LOTS // 4
